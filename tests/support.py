@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+import random
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from tidewatch.streaming.job import StreamJob
+
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
 
@@ -50,3 +53,18 @@ def assert_same_rows(actual, expected) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def random_texts(pieces: Sequence[str], count: int, longest: int, seed: int = 0) -> list[str]:
+    """Texts of up to ``longest`` random pieces, which reach the corners that hand-picked cases miss."""
+    draw = random.Random(seed)
+    return ["".join(draw.choices(pieces, k=draw.randint(0, longest))) for _ in range(count)]
+
+
+def deliver(make_job: Callable[[], StreamJob], batches: Iterable[DataFrame]) -> StreamJob:
+    """Hand each batch to a new job, and the last one to another again, as restarts and a retry would."""
+    for batch_id, batch in enumerate(batches):
+        make_job().process(batch, batch_id)
+    job = make_job()
+    job.process(batch, batch_id)
+    return job

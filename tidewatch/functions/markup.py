@@ -1,7 +1,7 @@
 """Removing markup from text.
 
-Each pattern has a second branch that captures an unclosed construct up to the end of the text and puts it
-back. Without it, text full of unclosed ``<`` would be rescanned from each of them, in quadratic time.
+Each pattern starts where the previous match ended and captures the text that it skips, so the search stops at
+the first construct that is never closed. Otherwise text full of ``<`` would be rescanned from each of them.
 """
 
 from __future__ import annotations
@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.text import trim_controls
 
+_NEXT_TAG = r"((?:[^<]++|<>)*+)<[^>]++>"
+
 
 def _delete_tags(text: Column) -> Column:
-    return F.regexp_replace(text, r"<[^>]++>|(<[^>]*+\z)", "$1")
+    return F.regexp_replace(text, rf"\G{_NEXT_TAG}", "$1")
 
 
 def _delete_blocks(text: Column, element: str) -> Column:
-    return F.regexp_replace(text, f"(?is)<{element}[^>]*+>.*?</{element}>|(<{element}.*+)", "$1")
+    return F.regexp_replace(text, rf"(?is)\G((?:[^<]++|<(?!{element}))*+)<{element}[^>]*+>.*?</{element}>", "$1")
 
 
 def strip_tags(text: Column) -> Column:
     """Delete ``<...>`` tags. The text is trimmed only if it had one."""
-    has_tag = text.contains("<") & text.rlike(r"^(?:[^<]++|<>)*+<[^>]++>")
+    has_tag = text.contains("<") & text.rlike(f"^{_NEXT_TAG}")
     return F.when(has_tag, trim_controls(_delete_tags(text))).otherwise(text)
 
 

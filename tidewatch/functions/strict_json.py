@@ -1,67 +1,80 @@
 """Strict JSON decoding with Spark's own parser.
 
-``from_json`` alone is lenient: it ignores whatever follows the first value and reads the number 7 as the
-text "7". Here members are declared as ``variant``, which keeps their JSON type, and the text is parsed
-inside an array that ends with a seal. The seal is reached only if everything before it was well-formed, and
-as it holds a hash of the text, the text cannot supply it. Of a repeated member, the last counts.
+``from_json`` alone is lenient: it reads the number 7 as the text "7" and ignores whatever follows the first
+value. So every string of the text first gets a leading mark, by which a member's value shows its type. The text
+is then parsed inside an array that ends with an unmarked seal, which the text cannot supply and which is
+reached only if nothing is amiss before it. Of a repeated member, the last counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from tidewatch.functions.text import strict_integer
+
+_MARK = "s"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _WHITE_SPACE = " \t\r\n"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _parse_listed(text: Column, members: str) -> Column:
-    """The structs of comma-separated objects; null if ``text`` is anything else."""
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    return _let(
-        F.from_json(sealed, f"array<struct<{members}, _seal: bigint>>", _STRICT),
-        lambda items: F.when(
-            F.try_element_at(items, F.lit(-1))["_seal"] == seal, F.slice(items, 1, F.size(items) - 1)
+def _fields(names: Sequence[str]) -> str:
+    return ", ".join(f"`{_MARK}{name}`: string" for name in names)
+
+
+def _parse_listed(text: Column, names: Sequence[str]) -> Column:
+    """The comma-separated objects that make up ``text``; null if it is anything else."""
+    marked = F.regexp_replace(text, r'(?s)"((?:[^"\\]++|\\.)*+"?)', f'"{_MARK}$1')
+    sealed = F.concat(F.lit('{"objects":['), marked, F.lit(',{"end":true}]}'))
+    schema = f"objects array<struct<{_fields(names)}, end: boolean>>, corrupt string"
+    return let(
+        F.from_json(sealed, schema, _STRICT),
+        lambda parsed: F.when(
+            parsed.corrupt.isNull() & F.try_element_at(parsed.objects, F.lit(-1))["end"],
+            F.slice(parsed.objects, 1, F.size(parsed.objects) - 1),
         ),
     )
 
 
-def parse_object(text: Column, members: str) -> Column:
-    """A struct of ``members``, such as ``"id: variant"``; null unless ``text`` is exactly one object."""
-    return _let(_parse_listed(text, members), lambda items: F.when(F.size(items) == 1, items[0]))
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """An object whose members ``names`` the functions below can read; null unless ``text`` is just one."""
+    return let(_parse_listed(text, names), lambda objects: F.when(F.size(objects) == 1, objects[0]))
 
 
-def parse_objects(text: Column, members: str) -> Column:
-    """An array of such structs from one object or an array of objects; null for any other text."""
+def parse_objects(text: Column, names: Sequence[str]) -> Column:
+    """An array of such objects from one object or an array of them; null for any other text."""
     trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    inner = F.substring(trimmed, F.lit(2), F.length(trimmed) - 2)
-    return (
-        F.when(trimmed.rlike(rf"^\[[{_WHITE_SPACE}]*\]\z"), F.array())
-        .when(trimmed.startswith("[") & trimmed.endswith("]"), _parse_listed(inner, members))
-        .otherwise(_let(parse_object(text, members), lambda one: F.when(one.isNotNull(), F.array(one))))
-    )
+    is_array = trimmed.startswith("[") & trimmed.endswith("]")
+    listed = F.when(is_array, F.substring(trimmed, F.lit(2), F.length(trimmed) - 2)).otherwise(text)
+    objects = let(_parse_listed(listed, names), lambda found: F.when(is_array | (F.size(found) == 1), found))
+    return F.when(trimmed.rlike(rf"^\[[{_WHITE_SPACE}]*\]\z"), F.array()).otherwise(objects)
 
 
-def json_string(member: Column) -> Column:
-    """The text of a variant member; null unless it is a JSON string."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def string_member(parsed: Column, name: str) -> Column:
+    """A member's text; null unless it is a JSON string."""
+    value = parsed[_MARK + name]
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
-def json_int(member: Column) -> Column:
-    """The value of a variant member; null unless it is a 32-bit number without fraction or exponent."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("int"))
+def int_member(parsed: Column, name: str) -> Column:
+    """A member's value; null unless it is a 32-bit number without fraction or exponent."""
+    return strict_integer(parsed[_MARK + name], "int")
 
 
-def encode_object(**members: Column) -> Column:
-    """A one-line JSON object in which null members are written, not left out."""
-    return F.to_json(
-        F.struct(*[value.alias(name) for name, value in members.items()]), {"ignoreNullFields": "false"}
-    )
+def object_member(parsed: Column, name: str, names: Sequence[str]) -> Column:
+    """A nested object with the members ``names``, all of which are missing if it is no object."""
+    value = parsed[_MARK + name]
+    return F.from_json(F.when(value.startswith("{"), value), f"struct<{_fields(names)}>")
+
+
+def encode_object(*columns: str, **members: Column) -> Column:
+    """A one-line JSON object of ``columns`` and further ``members``. Nulls are written, not left out."""
+    named = [value.alias(name) for name, value in members.items()]
+    return F.to_json(F.struct(*columns, *named), {"ignoreNullFields": "false"})

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HAN = "[一-龿]"
+# The Han characters, U+4E00 to U+9FBF, as a character class.
+HAN = "[\u4e00-\u9fbf]"
+
+_CONTROLS = "".join(map(chr, range(0x21)))
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -19,7 +23,17 @@ def split_fields(line: Column, separator: str) -> Column:
     trimmed = F.rtrim(line, F.lit(separator))
     # A bare character takes Spark's fast path, which compiles no regular expression.
     pattern = separator if separator in " \t#,;" else re.escape(separator)
-    return F.when((line == "") | (trimmed != ""), F.split(trimmed, pattern)).otherwise(F.array())
+    return (
+        F.when(~line.endswith(separator), F.split(line, pattern))
+        .when(trimmed != "", F.split(trimmed, pattern))
+        .otherwise(F.array())
+    )
+
+
+def sliding(items: str, names: Sequence[str]) -> Column:
+    """For each element of an array column, a struct of it and its successors, which are null past the end."""
+    size = F.size(items)
+    return F.arrays_zip(*[F.slice(items, ahead + 1, size).alias(name) for ahead, name in enumerate(names)])
 
 
 def strict_integer(text: Column, data_type: str = "bigint") -> Column:
@@ -29,7 +43,12 @@ def strict_integer(text: Column, data_type: str = "bigint") -> Column:
 
 def trim_controls(text: Column) -> Column:
     """Remove spaces and control characters (up to U+0020) from both ends. Wide spaces stay."""
-    return F.btrim(text, F.lit("".join(map(chr, range(0x21)))))
+    return F.btrim(text, F.lit(_CONTROLS))
+
+
+def is_blank(text: Column) -> Column:
+    """Whether the text has no character above U+0020."""
+    return F.ltrim(text, F.lit(_CONTROLS)) == ""
 
 
 def render(template: str) -> Column:

@@ -9,17 +9,20 @@ that holds one rule's counters at a time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidewatch.functions.strict_json import encode_object
 from tidewatch.functions.text import format_counts, render
 from tidewatch.functions.times import interval_start
 from tidewatch.operators.joins import balanced_join
@@ -45,8 +48,11 @@ ALARM_SCHEMA = """
     has_sent int, is_problem int
 """
 
-_EVENT_COLUMNS = ["rule_id", "factor", "period", "word", "hits", "version", "stored"]
 _ROWS_PER_BATCH = 10_000
+# A rule's events are flat rows of ``hits`` and ``text``, which cross to Python far faster than nested ones. The
+# text of a count is its word. Two negative counts mark the rare rows whose text is a JSON object.
+_STORED, _VERSION = -2, -1
+_BEFORE_ALL_PERIODS = -(2**63)
 
 
 def _follow_rule(events: Iterable[tuple]) -> Iterator[tuple]:
@@ -54,16 +60,15 @@ def _follow_rule(events: Iterable[tuple]) -> Iterator[tuple]:
     edit_id = game_id = needed = alarm_period = None
     pending, alarm_no, alarm_counts = {}, 0, {}
     for period, steps in groupby(events, key=itemgetter(2)):
-        for *_, word, hits, version, stored in steps:
-            if stored:
-                game_id, alarm_no, alarm_period = stored["game_id"], stored["alarm_no"], stored["alarm_period"]
-                pending, alarm_counts = dict(stored["pending"]), dict(stored["alarm_counts"])
-            elif version:
-                surviving = pending if version["game_id"] == game_id else {}
-                pending = {term: surviving.get(term, 0) for term in version["terms"]}
-                edit_id, game_id, needed = version["edit_id"], version["game_id"], version["needed"]
-            elif word in pending:
-                pending[word] += hits
+        for _, _, _, hits, text in steps:
+            if hits == _STORED:
+                game_id, pending, alarm_no, alarm_period, alarm_counts = json.loads(text).values()
+            elif hits == _VERSION:
+                edit_id, new_game_id, terms, needed = json.loads(text).values()
+                pending = {term: pending.get(term, 0) if new_game_id == game_id else 0 for term in terms}
+                game_id = new_game_id
+            elif text in pending:
+                pending[text] += hits
         total = sum(pending.values())
         if edit_id is None or total == 0:
             continue
@@ -96,32 +101,29 @@ def follow_counters(
     run with the thresholds multiplied by it.
     """
     each_factor = F.explode(F.lit(list(factors)))
-    version = F.struct("edit_id", "game_id", "terms", (hits_needed() * F.col("factor")).alias("needed"))
-    versions = rules.withColumn("factor", each_factor).select(
-        "rule_id", "factor", F.col("valid_from").alias("period"), version.alias("version")
+    version = encode_object("edit_id", "game_id", "terms", needed=hits_needed() * F.col("factor"))
+    events = hits.select("rule_id", each_factor.alias("factor"), "period", "hits", F.col("word").alias("text")).union(
+        rules.withColumn("factor", each_factor).select("rule_id", "factor", "valid_from", F.lit(_VERSION), version)
     )
-    events = hits.withColumn("factor", each_factor).unionByName(versions, allowMissingColumns=True)
-    if stored is None:
-        events = events.withColumn("stored", F.lit(False))
-    else:
-        fired_at = F.unix_micros("alarm_period").alias("alarm_period")
-        counters = F.struct("game_id", "pending", "alarm_no", fired_at, "alarm_counts").alias("stored")
-        resumed = stored.where(F.col("pending").isNotNull()).select("rule_id", "factor", counters)
-        events = events.unionByName(resumed, allowMissingColumns=True)
+    if stored is not None:
+        counters = encode_object(
+            "game_id", "pending", "alarm_no", period=F.unix_micros("alarm_period"), counts=F.col("alarm_counts")
+        )
+        resumed = stored.where(F.col("pending").isNotNull())
+        events = events.union(resumed.select("rule_id", "factor", F.lit(None), F.lit(_STORED), counters))
 
     schema = to_arrow_schema(StructType.fromDDL(LEDGER_SCHEMA))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = chain.from_iterable(zip(*[np.asarray(column).tolist() for column in batch.columns]) for batch in batches)
         ledger = (key + row for key, steps in groupby(rows, key=itemgetter(0, 1)) for row in _follow_rule(steps))
         while chunk := list(islice(ledger, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
     return (
-        events.withColumn("period", F.unix_micros("period"))
-        .select(*_EVENT_COLUMNS)
+        events.withColumn("period", F.coalesce(F.unix_micros("period"), F.lit(_BEFORE_ALL_PERIODS)))
         .repartition("rule_id", "factor")
-        .sortWithinPartitions("rule_id", "factor", "period", F.isnull("stored"), F.isnull("version"))
+        .sortWithinPartitions("rule_id", "factor", "period", "hits")
         .mapInArrow(follow, LEDGER_SCHEMA)
     )
 

@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.text import split_fields, strict_integer
 from tidewatch.functions.times import day_bounds, epoch_seconds, format_epoch, utc_date
-from tidewatch.operators.layout import compute_once
+from tidewatch.operators.delimited import parse_delimited
 
 # Sketch sizes: distinct users within about 1.1%, and quantile ranks within about 0.02%.
 _DISTINCT_SKETCH_BITS = 13
@@ -22,21 +21,8 @@ def parse_events(feed: DataFrame) -> DataFrame:
 
     A line that cannot be decoded has nulls there, and the ``reason`` short, bad_time or bad_item.
     """
-    fields = feed.withColumn("_fields", split_fields(F.col("payload"), "\t"))
-    typed = fields.withColumns(
-        {
-            "event_ms": strict_integer(F.get("_fields", 0)),
-            "user_name": F.get("_fields", 1),
-            "item": strict_integer(F.get("_fields", 2)),
-        }
-    )
-    reason = (
-        F.when(F.size("_fields") < 3, "short")
-        .when(F.col("event_ms").isNull(), "bad_time")
-        .when(F.col("item").isNull(), "bad_item")
-    )
-    values = {name: F.when(reason.isNull(), F.col(name)) for name in ("event_ms", "user_name", "item")}
-    return compute_once(typed, **values, reason=reason).drop("_fields")
+    names = ["event_ms", "user_name", "item"]
+    return parse_delimited(feed, "payload", "\t", names, {"event_ms": "bad_time", "item": "bad_item"})
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import interval_start, month_label, utc_date
@@ -45,3 +45,14 @@ def watched_on_arrival(found: DataFrame, every: timedelta = WATCH_RELOAD) -> Dat
     """Keep the finds whose word was on the list at the last reload before the comment arrived."""
     loaded_at = interval_start(F.col("arrived_at"), every)
     return found.where(F.col("added_at").isNull() | (F.col("added_at") <= loaded_at))
+
+
+def spikes(counts: DataFrame, days: int = 7, factor: int = 2, minimum: int = 3) -> DataFrame:
+    """The daily counts of at least ``minimum`` that are ``factor`` times the ``usual`` of the days before.
+
+    ``usual`` is the word's mean over the previous ``days`` days, days without a comment counting as 0.
+    """
+    before = Window.partitionBy("word").orderBy(F.unix_date("count_date")).rangeBetween(-days, -1)
+    compared = counts.withColumn("earlier", F.coalesce(F.sum("comments").over(before), F.lit(0)))
+    high = (F.col("comments") >= minimum) & (F.col("comments") * days >= F.col("earlier") * factor)
+    return compared.where(high).select("word", "count_date", "comments", (F.col("earlier") / days).alias("usual"))

@@ -1,7 +1,7 @@
 """Keyed rows with a time to live: every write replaces a key's values and renews its expiry.
 
-A *life* is a run of writes in which the key never expired. It is one row with the key, the ``msg_id`` and
-values of its last write, ``created_at``, ``expires_at`` and the number of ``writes``.
+A *life* is a run of writes in which the key never expired. It is one row with the key, the values of its last
+write, ``created_at``, ``expires_at`` and the number of ``writes``.
 """
 
 from __future__ import annotations
@@ -15,40 +15,44 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import interval_start, shifted
 
 
-def _combine(lives: DataFrame, key: str, group: Column) -> DataFrame:
-    values = [name for name in lives.columns if name not in (key, "created_at", "expires_at", "msg_id", "writes")]
-    combined = lives.groupBy(key, group.alias("_group")).agg(
-        F.min("created_at").alias("created_at"),
-        F.sum("writes").alias("writes"),
-        F.max(F.struct("expires_at", "msg_id", *values)).alias("_last"),
-    )
-    return combined.select(key, "created_at", "writes", "_last.*")
-
+def single_lives(writes: DataFrame, ttl: timedelta) -> DataFrame:
+    """Each write, made at ``arrived_at``, as a life of its own within a ``ttl``-long ``interval``.
 
-def summarize_writes(writes: DataFrame, key: str, values: Sequence[str], ttl: timedelta) -> DataFrame:
-    """Reduce writes, ordered by ``arrived_at`` and ``msg_id``, to one life per key and ``ttl`` interval.
-
-    A key cannot expire within such an interval, so this plain aggregation loses nothing, and it leaves a
-    hot key with a handful of rows.
+    A key cannot expire within such an interval. A plain aggregation by key and interval therefore loses
+    nothing, and leaves even a hot key with a handful of rows for :func:`last_chain`.
     """
-    single = writes.select(
-        key,
-        "msg_id",
-        *values,
-        F.col("arrived_at").alias("created_at"),
-        shifted(F.col("arrived_at"), ttl).alias("expires_at"),
-        F.lit(1).alias("writes"),
+    time = F.col("arrived_at")
+    return writes.withColumns(
+        {"interval": interval_start(time, ttl), "created_at": time, "expires_at": shifted(time, ttl)}
     )
-    return _combine(single, key, interval_start(F.col("created_at"), ttl))
 
 
-def merge_writes(lives: DataFrame, key: str) -> DataFrame:
-    """Chain the lives that begin before their predecessor expires, and keep each key's last chain."""
+def last_chain(lives: DataFrame, key: str) -> DataFrame:
+    """Each key's lives since it last expired, that is since one began after all earlier ones had ended."""
     earlier = Window.partitionBy(key).orderBy("created_at").rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("created_at") <= F.max("expires_at").over(earlier)
     births = lives.withColumn("_born", F.when(continues, None).otherwise(F.col("created_at")))
     marked = births.withColumn("_born", F.max("_born").over(Window.partitionBy(key)))
-    return _combine(marked.where(F.col("created_at") >= F.col("_born")).drop("_born"), key, F.lit(True))
+    return marked.where(F.col("created_at") >= F.col("_born")).drop("_born")
+
+
+def _last_write(lives: DataFrame, keys: Sequence[str], values: Sequence[str], writes: Column) -> DataFrame:
+    combined = lives.groupBy(*keys).agg(
+        F.max(F.struct("expires_at", *values)).alias("_last"),
+        F.min("created_at").alias("created_at"),
+        writes.alias("writes"),
+    )
+    return combined.select(keys[0], "_last.*", "created_at", "writes")
+
+
+def merge_lives(lives: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Each key's current life. Among writes of the same instant, the one with the greatest ``values`` wins."""
+    return _last_write(last_chain(lives, key), [key], values, F.sum("writes"))
+
+
+def apply_writes(writes: DataFrame, key: str, values: Sequence[str], ttl: timedelta) -> DataFrame:
+    """Each key's current life after ``writes`` alone."""
+    return merge_lives(_last_write(single_lives(writes, ttl), [key, "interval"], values, F.count("*")), key, values)
 
 
 def is_alive(now: Column) -> Column:

@@ -12,8 +12,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import interval_start, shifted
-from tidewatch.operators.expiry import merge_writes, summarize_writes
+from tidewatch.functions.times import interval_start, next_boundary, shifted
+from tidewatch.operators.expiry import last_chain, single_lives
 from tidewatch.operators.ranking import top_per_key
 
 # A user's history is stored under their name followed by this suffix.
@@ -24,10 +24,13 @@ HISTORY_TYPE = "array<struct<item: bigint, event_ms: bigint>>"
 _PAIR = ["user_name", "item"]
 
 
-def gather_histories(entries: DataFrame, *keep: str) -> DataFrame:
+def _entry() -> Column:
+    return F.when(F.col("item").isNotNull(), F.struct("item", "event_ms"))
+
+
+def gather_histories(entries: DataFrame) -> DataFrame:
     """One row per user with their entries as ``history``, ascending by item, then time."""
-    entry = F.when(F.col("item").isNotNull(), F.struct("item", "event_ms"))
-    return entries.groupBy("user_name", *keep).agg(F.sort_array(F.collect_list(entry)).alias("history"))
+    return entries.groupBy("user_name").agg(F.sort_array(F.collect_list(_entry())).alias("history"))
 
 
 def look_up_histories(users: DataFrame, histories: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ class Retention:
 
     def is_fresh(self, event_ms: Column, now: Column) -> Column:
         """Whether an event is at most ``horizon`` old. Events in the future are fresh."""
-        return event_ms > F.unix_millis(shifted(now, -self.horizon - timedelta(microseconds=1)))
+        return event_ms >= self._oldest_ms(now)
 
     def recent(self, events: DataFrame, now: Column) -> DataFrame:
         """The entries that are kept at ``now``; ``recency`` numbers an item's entries from the newest."""
@@ -80,30 +83,32 @@ class Retention:
         kept = self.recent(earlier.union(events.select(*_PAIR, "event_ms")), now)
         return gather_histories(users.join(kept, "user_name", "left"))
 
-    def advance(self, stored: DataFrame, events: DataFrame) -> DataFrame:
-        """The ``history`` and ``expires_at`` of each user in ``events`` when arrival times are the clock.
+    def follow_arrivals(self, events: DataFrame) -> DataFrame:
+        """Each user's ``history``, ``created_at`` and ``expires_at`` when arrival times are the clock.
 
         Rewriting a history on every event equals one rewrite at the user's last arrival, over the entries
         that came since the user last idled for longer than ``ttl``. That is what is computed here.
         """
-        writes = summarize_writes(events, "user_name", [], self.ttl)
-        known = stored.join(writes, "user_name", "left_semi").withColumn(
-            "arrived_at", shifted(F.col("expires_at"), -self.ttl)
+        writes = single_lives(events, self.ttl)
+        span = [F.min("created_at").alias("created_at"), F.max("expires_at").alias("expires_at")]
+        spans = writes.groupBy("user_name", "interval").agg(*span)
+        entries = self._newest(writes.select(*_PAIR, "interval", "event_ms"), "interval")
+        both = entries.unionByName(spans, allowMissingColumns=True).repartition("user_name")
+        return self.merge(both.groupBy("user_name", "interval").agg(F.collect_list(_entry()).alias("history"), *span))
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        """Combine what :meth:`follow_arrivals` gave for successive stretches of a feed."""
+        chains = last_chain(parts, "user_name").groupBy("user_name")
+        joined = chains.agg(
+            F.flatten(F.collect_list("history")).alias("history"),
+            F.min("created_at").alias("created_at"),
+            F.max("expires_at").alias("expires_at"),
+            self._oldest_ms(shifted(F.max("expires_at"), -self.ttl)).alias("oldest_ms"),
         )
-        last_writes = known.select("user_name", F.col("arrived_at").alias("created_at"), "expires_at")
-        lives = merge_writes(writes.unionByName(last_writes, allowMissingColumns=True), "user_name")
-
-        earlier = known.select("user_name", F.inline("history"), "arrived_at")
-        entries = earlier.union(events.select(*earlier.columns))
-        # No key expires within one ttl-long interval, so there the newest entries supersede the others.
-        candidates = self._newest(entries, interval_start(F.col("arrived_at"), self.ttl))
-        survives = (
-            (F.col("owner") == F.col("user_name"))
-            & (F.col("arrived_at") >= F.col("created_at"))
-            & self.is_fresh(F.col("event_ms"), shifted(F.col("expires_at"), -self.ttl))
-        )
-        kept = lives.join(candidates.withColumnRenamed("user_name", "owner").hint("merge"), survives, "left")
-        return gather_histories(self._newest(kept), "expires_at").select("user_name", "history", "expires_at")
+        fresh = F.sort_array(F.filter("history", lambda entry: entry.event_ms >= F.col("oldest_ms")))
+        # In sorted order, an entry is among its item's newest unless the one ``cap`` places on has its item.
+        newest = F.filter("history", lambda entry, at: ~F.get("history", at + self.cap).item.eqNullSafe(entry.item))
+        return joined.withColumn("history", fresh).withColumn("history", newest).drop("oldest_ms")
 
     def buffer_tails(self, events: DataFrame) -> DataFrame:
         """The last events of each user and item that :meth:`buffers` can need: twice the cap."""
@@ -130,5 +135,8 @@ class Retention:
         start = F.greatest(front, F.size("events") - self.cap + 1)
         return counted.select(*_PAIR, F.slice("events.event_ms", start, self.cap).alias("times_ms"))
 
-    def _newest(self, entries: DataFrame, *within: Column) -> DataFrame:
+    def _oldest_ms(self, now: Column) -> Column:
+        return F.unix_millis(next_boundary(shifted(now, -self.horizon), timedelta(milliseconds=1)))
+
+    def _newest(self, entries: DataFrame, *within: str) -> DataFrame:
         return top_per_key(entries, [*_PAIR, *within], [F.desc("event_ms")], self.cap, "recency")

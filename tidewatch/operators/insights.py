@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.text import HAN
 from tidewatch.functions.times import utc_date
 from tidewatch.operators.joins import grid
+from tidewatch.operators.layout import compute_once
 from tidewatch.operators.ranking import top_per_key
 from tidewatch.operators.rules import match_terms, rule_terms
 from tidewatch.operators.spam import SpamPolicy
@@ -55,3 +56,25 @@ def watch_word_grid(reviews: DataFrame, games: DataFrame, words: DataFrame) -> D
     counted = mentions.groupBy("game_id", "word").agg(F.count("*").alias("reviews"))
     cells = grid(games.select("game_id"), words.select("word"))
     return cells.join(counted, ["game_id", "word"], "left").fillna({"reviews": 0})
+
+
+def missed_mentions(reviews: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per game and rule word, the reviews whose text holds the word, and those of them that do not match.
+
+    A mention is ``missed`` if it begins or ends inside a token, or spans too many tokens.
+    """
+    reviews = materialize(reviews.select("msg_id", "arrived_at", "game_id", "review_seg"))
+    game_words = rule_terms(rules).groupBy("game_id").agg(F.collect_set("word").alias("words"))
+    texts = compute_once(reviews, text=F.replace("review_seg", F.lit("\t"))).join(game_words, "game_id")
+    held = texts.select("game_id", F.explode(F.filter("words", lambda word: F.contains("text", word))).alias("word"))
+    matched = match_terms(reviews, rules).select("msg_id", "game_id", "word").distinct()
+    counted = held.unionByName(matched, allowMissingColumns=True).groupBy("game_id", "word")
+    mentions = F.count_if(F.col("msg_id").isNull())
+    return counted.agg(mentions.alias("mentions"), (mentions - F.count("msg_id")).alias("missed"))
+
+
+def lexicon_gaps(reviews: DataFrame, entries: DataFrame) -> DataFrame:
+    """The Han words of segmented reviews that a lexicon lacks, with the reviews and games that use them."""
+    words = _distinct_tokens(reviews).groupBy("word", "game_id").agg(F.count("*").alias("reviews"))
+    counted = words.groupBy("word").agg(F.sum("reviews").alias("reviews"), F.count("*").alias("games"))
+    return counted.where(F.col("word").rlike(rf"^{HAN}{{2,}}\z")).join(entries, "word", "left_anti")

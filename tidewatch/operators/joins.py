@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.operators.aggregates import gather
+from tidewatch.operators.layout import MAX_HOT_KEYS, ROWS_PER_TASK, shuffle_partitions
+from tidewatch.operators.ranking import running_sum
 from tidewatch.session import materialize
 
 BROADCAST_SETTING = "spark.tidewatch.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
-_MAX_HOT_KEYS = 1000
 
 
 def _pin(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -38,10 +39,6 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
     return pinned.toArrow() if small else None
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
     """The keys whose join gives more than ``rows_per_task`` rows, their larger side and their split."""
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
@@ -53,7 +50,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_t
         .agg(work.alias("_work"), (on_left >= on_right).alias("_left_larger"))
         .where(F.col("_work") > rows_per_task)
         .orderBy(F.desc("_work"))
-        .limit(_MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS)
         .select(*keys, "_left_larger", parts.cast("int").alias("_parts"))
     )
 
@@ -73,7 +70,7 @@ def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], side: str) ->
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = 20_000
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, with each hot key's work split over many tasks.
 
@@ -82,9 +79,10 @@ def balanced_join(
     all others, each below a thousandth of the work, are joined as usual. The salt is a hash of the whole
     row, which is stable under retries, so keep an id column on rows that may otherwise be equal.
     """
-    hot = lookup_table(_hot_keys(left, right, keys, rows_per_task))
-    if hot.isEmpty():
+    heaviest = _hot_keys(left, right, keys, rows_per_task).toArrow()
+    if heaviest.num_rows == 0:
         return left.join(right, list(keys), how)
+    hot = F.broadcast(left.sparkSession.createDataFrame(heaviest))
     joined = _salted(left, hot, keys, "left").join(_salted(right, hot, keys, "right"), [*keys, "_salt"], how)
     # A copied row has partners under some salt, so its copies that found none are not outer rows.
     matched = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
@@ -100,6 +98,18 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
     return joined.withColumns({name: F.coalesce(name, F.array()) for name in (left_value, right_value)})
 
 
+def cogroup_pages(
+    left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str, page_size: int
+) -> DataFrame:
+    """:func:`cogroup` for keys too large for one row: the lists continue over rows numbered by ``page_no``."""
+    both = left.select(key, F.lit(True).alias("_left"), left_value).unionByName(
+        right.select(key, F.lit(False).alias("_left"), right_value), allowMissingColumns=True
+    )
+    numbered = running_sum(both, "_place", F.lit(1), [key, "_left"], [left_value, right_value])
+    pages = numbered.groupBy(key, F.ceil(F.col("_place") / page_size).alias("page_no"))
+    return pages.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in (left_value, right_value)])
+
+
 def grid(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every combination of a left and a right row, for reports that must list their zeros.
 

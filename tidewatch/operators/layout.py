@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot. Only the heaviest are split: each other holds under a thousandth of all rows.
+ROWS_PER_TASK = 20_000
+MAX_HOT_KEYS = 1000
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan before costly text work. Large inputs are left unshuffled."""
@@ -17,6 +25,11 @@ def balanced_shards(rows: DataFrame, shards: int) -> DataFrame:
     return rows.repartition(shards).withColumn("shard_no", F.spark_partition_id())
 
 
+def cluster_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring equal values together ahead of a partitioned write, for few files. A hot value is split up."""
+    return rows.hint("rebalance", F.col(column))
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly columns that later steps filter on.
 

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.text import HAN
+from tidewatch.functions.text import HAN, sliding
 from tidewatch.functions.times import shifted
 from tidewatch.operators.joins import lookup_table
 from tidewatch.operators.ranking import running_sum
@@ -37,17 +37,12 @@ def _odds(rate: Column) -> Column:
     return rate / (1 - rate)
 
 
-def _ahead(items: str, steps: int) -> Column:
-    return F.slice(items, steps + 1, F.size(items))
-
-
 def _gaps(rows: DataFrame, segmented: str) -> DataFrame:
     """One row per pair of adjacent characters of tab-separated text: ``before``, ``after`` and ``cut``."""
     characters = rows.select(F.split(F.regexp_replace(segmented, "\t\t+", "\t"), "").alias("all"))
-    triples = F.arrays_zip(F.col("all").alias("before"), _ahead("all", 1).alias("b"), _ahead("all", 2).alias("c"))
     cut = F.col("b") == "\t"
     return (
-        characters.select(F.inline(triples))
+        characters.select(F.inline(sliding("all", ["before", "b", "c"])))
         .select("before", F.when(cut, F.col("c")).otherwise(F.col("b")).alias("after"), cut.alias("cut"))
         .where((F.col("before") != "\t") & F.col("after").isNotNull())
     )
@@ -110,7 +105,7 @@ class BoundaryModel:
 
     def _merge(self, rows: DataFrame, key: str, may_merge: Column) -> DataFrame:
         """Join adjacent ``tokens`` where ``may_merge`` allows it and the model predicts no cut."""
-        neighbours = F.arrays_zip(F.col("tokens").alias("before"), _ahead("tokens", 1).alias("after"))
+        neighbours = sliding("tokens", ["before", "after"])
         gaps = rows.select(key, F.posexplode_outer(neighbours).alias("place", "gap")).select(key, "place", "gap.*")
         merged = may_merge & ~F.col("predicted")
         piece = F.concat("before", F.when(merged, "").otherwise("\t"))

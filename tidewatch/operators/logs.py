@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.text import split_fields
 from tidewatch.functions.times import utc_date
-from tidewatch.operators.layout import compute_once
+from tidewatch.operators.delimited import parse_delimited
 
 # The levels that need attention, exactly as applications write them.
 ERROR = "[error]"
@@ -18,18 +17,11 @@ WARNING = "[warn]"
 
 def parse_logs(lines: DataFrame) -> DataFrame:
     """Split each ``line`` into ``log_level``, ``method`` and ``content``; the ``reason`` is short if it can't."""
-    fields = lines.withColumn("_fields", split_fields(F.col("line"), "\t"))
-    return compute_once(
-        fields,
-        log_level=F.get("_fields", 0),
-        method=F.get("_fields", 1),
-        content=F.get("_fields", 2),
-        reason=F.when(F.size("_fields") < 3, "short"),
-    ).drop("_fields")
+    return parse_delimited(lines, "line", "\t", ["log_level", "method", "content"])
 
 
 def important_logs(parsed: DataFrame, levels: Sequence[str] = (ERROR, WARNING)) -> DataFrame:
-    chosen = parsed.where(F.col("reason").isNull() & F.col("log_level").isin(*levels))
+    chosen = parsed.where(F.col("log_level").isin(*levels))
     return chosen.select("file_name", "line_no", "log_level", "method", "content")
 
 

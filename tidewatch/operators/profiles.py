@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.strict_json import encode_object, json_int, json_string, parse_objects
-from tidewatch.functions.text import split_fields, strict_integer
+from tidewatch.functions.strict_json import encode_object, int_member, let, object_member, parse_objects, string_member
 from tidewatch.operators.aggregates import gather
 from tidewatch.operators.components import connected_components
+from tidewatch.operators.delimited import parse_delimited
 from tidewatch.operators.joins import balanced_join
 from tidewatch.operators.layout import compute_once
 from tidewatch.session import materialize
@@ -23,13 +23,7 @@ NO_PHONE = "空值"
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Split each ``line`` at spaces into ``user_name`` and ``value``; the ``reason`` is short if it can't."""
-    fields = lines.withColumn("_fields", split_fields(F.col("line"), " "))
-    return compute_once(
-        fields,
-        user_name=F.get("_fields", 0),
-        value=F.get("_fields", 1),
-        reason=F.when(F.size("_fields") < 2, "short"),
-    ).drop("_fields")
+    return parse_delimited(lines, "line", " ", ["user_name", "value"])
 
 
 def file_records(lines: DataFrame, value: str) -> DataFrame:
@@ -40,16 +34,9 @@ def file_records(lines: DataFrame, value: str) -> DataFrame:
 
 def parse_tagged(lines: DataFrame) -> DataFrame:
     """Split each topic ``line`` at tabs into ``user_name``, ``value`` and ``tag``, or give a ``reason``."""
-    fields = lines.withColumn("_fields", split_fields(F.col("line"), "\t"))
-    tagged = fields.withColumn("tag", strict_integer(F.get("_fields", 2), "int"))
-    known = F.coalesce(F.col("tag").isin(ADDRESS_TAG, PHONE_TAG), F.lit(False))
-    return compute_once(
-        tagged,
-        user_name=F.get("_fields", 0),
-        value=F.get("_fields", 1),
-        tag=F.col("tag"),
-        reason=F.when(F.size("_fields") < 3, "short").when(~known, "bad_tag"),
-    ).drop("_fields")
+    parsed = parse_delimited(lines, "line", "\t", ["user_name", "value", "tag"], {"tag": "bad_tag"})
+    unknown = F.when(~F.col("tag").isin(ADDRESS_TAG, PHONE_TAG), "bad_tag")
+    return parsed.withColumn("reason", F.coalesce("reason", unknown))
 
 
 def select_tag(parsed: DataFrame, tag: int, value: str) -> DataFrame:
@@ -113,22 +100,20 @@ def decode_persons(lines: DataFrame) -> DataFrame:
     A person is ``{"username": text, "attribute": {"age": integer, "weight": integer}}``. One bad person
     rejects the whole line.
     """
-    line = F.col("line")
-    objects = parse_objects(line, "username: variant, attribute: struct<age: variant, weight: variant>")
-    persons = F.transform(
-        objects,
-        lambda one: F.struct(
-            json_string(one.username).alias("user_name"),
-            json_int(one.attribute.age).alias("age"),
-            json_int(one.attribute.weight).alias("weight"),
-        ),
-    )
-    complete = F.forall(
-        "persons", lambda one: one.user_name.isNotNull() & one.age.isNotNull() & one.weight.isNotNull()
-    )
-    # Spark skips a repeated member of the wrong type. Read as text, the last one shows whatever it is.
-    nested = F.forall(parse_objects(line, "attribute: string"), lambda one: one.attribute.startswith("{"))
-    reason = F.when(F.col("persons").isNull(), "bad_json").when(complete & nested, None).otherwise("bad_person")
+
+    def person(parsed: Column) -> Column:
+        return let(
+            object_member(parsed, "attribute", ["age", "weight"]),
+            lambda attribute: F.struct(
+                string_member(parsed, "username").alias("user_name"),
+                int_member(attribute, "age").alias("age"),
+                int_member(attribute, "weight").alias("weight"),
+            ),
+        )
+
+    persons = F.transform(parse_objects(F.col("line"), ["username", "attribute"]), person)
+    incomplete = F.exists("persons", lambda one: one.user_name.isNull() | one.age.isNull() | one.weight.isNull())
+    reason = F.when(F.col("persons").isNull(), "bad_json").when(incomplete, "bad_person")
     return compute_once(lines.withColumn("persons", persons), persons=F.col("persons"), reason=reason)
 
 

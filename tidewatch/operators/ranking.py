@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidewatch.operators.layout import MAX_HOT_KEYS, ROWS_PER_TASK, shuffle_partitions
 from tidewatch.session import materialize
 
 Order = Sequence[Column | str]
@@ -20,8 +21,8 @@ Order = Sequence[Column | str]
 _ROW_IN_PARTITION = 2**33 - 1
 
 
-def _raised(ranges: DataFrame, name: str, within_range: Column) -> DataFrame:
-    """Add to ``within_range`` what the row's group brings along from earlier ranges."""
+def _raised(within_range: DataFrame, name: str, ranges: DataFrame) -> DataFrame:
+    """Add to the sum ``name`` what the row's group brings along from earlier ``ranges``."""
     earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have begun earlier, so this is at most one row per partition.
     carried = (
@@ -31,20 +32,37 @@ def _raised(ranges: DataFrame, name: str, within_range: Column) -> DataFrame:
         .where(F.col("_carried").isNotNull())
     )
     return (
-        ranges.withColumn(name, within_range)
-        .join(F.broadcast(carried), ["_range", "_group"], "left")
+        within_range.join(F.broadcast(carried), ["_range", "_group"], "left")
         .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
         .drop("_range", "_group", "_step", "_carried")
     )
 
 
-def running_sum(rows: DataFrame, name: str, step: Column, keys: Sequence[str], order_by: Order) -> DataFrame:
-    """Add ``name``: per key, the sum of ``step`` over the rows up to and including this one."""
-    ranges = materialize(
-        rows.repartitionByRange(*keys, *order_by).withColumns({"_range": F.spark_partition_id(), "_step": step})
-    ).withColumn("_group", F.struct(*keys))
-    so_far = Window.partitionBy(*keys, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return _raised(ranges, name, F.sum("_step").over(so_far))
+def running_sum(
+    rows: DataFrame, name: str, step: Column, keys: Sequence[str], order_by: Order, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Add ``name``: per key, the sum of ``step`` over the rows up to and including this one.
+
+    Only the keys with more than ``rows_per_task`` rows are cut into ranges; the others take a plain window.
+    ``rows`` is read more than once, so it should be cached or cheap.
+    """
+
+    def so_far(*within: str) -> WindowSpec:
+        return Window.partitionBy(*keys, *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+
+    key_hash = F.xxhash64(*keys)
+    sizes = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_task)
+    hot = [row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    summed = rows.where(~key_hash.isin(hot)).withColumn(name, F.sum(step).over(so_far()))
+    if not hot:
+        return summed
+
+    parts = shuffle_partitions(rows)
+    cut = rows.where(key_hash.isin(hot)).repartitionByRange(parts, *keys, *order_by)
+    ranges = materialize(cut.withColumns({"_range": F.spark_partition_id(), "_step": step}))
+    within_range = ranges.repartitionById(parts, "_range").withColumn(name, F.sum("_step").over(so_far("_range")))
+    group = F.struct(*keys)
+    return summed.union(_raised(within_range.withColumn("_group", group), name, ranges.withColumn("_group", group)))
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Order) -> DataFrame:
@@ -55,7 +73,7 @@ def number_rows(rows: DataFrame, name: str, order_by: Order) -> DataFrame:
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), "_group": F.lit(0), "_step": F.lit(1), name: place})
     )
-    return _raised(ranges, name, F.col(name))
+    return _raised(ranges, name, ranges)
 
 
 def top_per_key(rows: DataFrame, keys: Order, order_by: Order, count: int, name: str) -> DataFrame:

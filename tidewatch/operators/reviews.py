@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.strict_json import encode_object, json_string, parse_object
-from tidewatch.functions.text import strict_integer, trim_controls
+from tidewatch.functions.strict_json import encode_object, parse_object, string_member
+from tidewatch.functions.text import is_blank, strict_integer
 from tidewatch.operators.joins import lookup_table
 from tidewatch.operators.layout import compute_once
 from tidewatch.operators.segmentation import Lexicon
@@ -26,16 +26,16 @@ def validate_reviews(feed: DataFrame) -> DataFrame:
     The reasons, in order: ``bad_json`` (not one well-formed object), ``bad_fields`` (``gameId`` or
     ``review`` is not a JSON string), ``bad_game_id`` (not a 32-bit integer) and ``blank_review``.
     """
-    parsed = feed.withColumn("_json", parse_object(F.col("payload"), "gameId: variant, review: variant"))
+    parsed = feed.withColumn("_json", parse_object(F.col("payload"), ["gameId", "review"]))
     members = parsed.withColumns(
-        {"_id": json_string(F.col("_json.gameId")), "review": json_string(F.col("_json.review"))}
+        {"_id": string_member(F.col("_json"), "gameId"), "review": string_member(F.col("_json"), "review")}
     ).withColumn("game_id", strict_integer(F.col("_id"), "int").cast("bigint"))
     judged = members.withColumn(
         "reason",
         F.when(F.col("_json").isNull(), "bad_json")
         .when(F.col("_id").isNull() | F.col("review").isNull(), "bad_fields")
         .when(F.col("game_id").isNull(), "bad_game_id")
-        .when(trim_controls(F.col("review")) == "", "blank_review"),
+        .when(is_blank(F.col("review")), "blank_review"),
     )
     valid = F.col("reason").isNull()
     return compute_once(

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.text import format_counts
+from tidewatch.functions.text import format_counts, sliding
 from tidewatch.operators.aggregates import latest
 from tidewatch.operators.joins import lookup_table
 from tidewatch.operators.timeline import in_force_at, validity_spans
@@ -78,26 +77,22 @@ def report_faulty_rules(rules: DataFrame, shown: int = 100) -> None:
         log.warning("Ignoring faulty rules: %s%s", names, " and more" if len(faulty) > shown else "")
 
 
-def _phrases(reviews: DataFrame, keep: Sequence[str], max_tokens: int) -> DataFrame:
-    """One row per run of 1 to ``max_tokens`` adjacent tokens, joined into ``word``."""
-    tokens = reviews.select(*keep, F.split("review_seg", "\t").alias("_tokens"))
-    names = [f"_token{ahead}" for ahead in range(max_tokens)]
-    shifted = [F.slice("_tokens", ahead + 1, F.size("_tokens")).alias(name) for ahead, name in enumerate(names)]
-    windows = tokens.select(*keep, F.inline(F.arrays_zip(*shifted)))
-    phrases = F.array(*[F.concat(*names[:length]) for length in range(1, max_tokens + 1)])
-    return windows.select(*keep, F.explode(phrases).alias("word"))
-
-
 def match_terms(reviews: DataFrame, rules: DataFrame, max_tokens: int = MAX_PHRASE_TOKENS) -> DataFrame:
     """One row per review and rule word of its game that equals 1 to ``max_tokens`` adjacent tokens.
 
-    Phrases stream through an equi-join, so the cost does not grow with the number of a game's rules, and
-    while the rules are small enough to broadcast only the matches are shuffled.
+    Each token is looked up once, by its game and first two characters, and phrases are put together only for
+    the words that begin that way. While the rules are small enough to broadcast, only matches are shuffled.
     """
-    phrases = _phrases(reviews, ["msg_id", "arrived_at", "game_id"], max_tokens)
+    names = [f"_token{ahead}" for ahead in range(max_tokens)]
+    tokens = reviews.select("msg_id", "arrived_at", "game_id", F.split("review_seg", "\t").alias("_tokens"))
+    runs = tokens.select("msg_id", "arrived_at", "game_id", F.inline(sliding("_tokens", names)))
+    phrases = [F.concat(*names[:length]) for length in range(1, max_tokens + 1)]
+    openings = F.array_distinct(F.array(F.substring("word", 1, 1), F.substring("word", 1, 2)))
+    terms = rule_terms(rules, "valid_from", "valid_to").withColumn("_opening", F.explode(openings))
     return (
-        phrases.join(rule_terms(rules, "valid_from", "valid_to"), ["game_id", "word"])
-        .where(in_force_at(F.col("arrived_at")))
+        runs.withColumn("_opening", F.substring(names[0], 1, 2))
+        .join(terms, ["game_id", "_opening"])
+        .where(F.col("word").isin(*phrases) & in_force_at(F.col("arrived_at")))
         .select("msg_id", "arrived_at", *_COUNTER_KEY)
         .distinct()
     )

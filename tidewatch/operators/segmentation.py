@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import HAN
-from tidewatch.operators.joins import collect_if_small, shuffle_partitions
+from tidewatch.operators.joins import collect_if_small
 from tidewatch.operators.lattice import Lattice, Trie, build_trie
 from tidewatch.operators.layout import compute_once
 from tidewatch.session import materialize
@@ -142,10 +142,7 @@ def reestimate_lexicon(rows: DataFrame, text: str, entries: DataFrame, iteration
     weight 1 plus its expected uses over all ways to cut each run of Han characters. Equal runs are cut once.
     """
     all_runs = rows.select(F.explode(F.regexp_extract_all(text, F.lit(f"{HAN}+"), 0)).alias("run"))
-    # Runs are small but costly, so keep every partition rather than let adaptive execution merge them.
-    runs = materialize(
-        all_runs.groupBy("run").agg(F.count("*").alias("copies")).repartition(shuffle_partitions(rows), "run")
-    )
+    runs = materialize(all_runs.groupBy("run").agg(F.count("*").alias("copies")))
     characters = runs.select(F.explode(F.split("run", "")).alias("word"), F.lit(1.0).alias("weight"))
     words = entries.where(F.col("word").rlike(rf"^{HAN}+\z"))
     weights = words.unionByName(characters).groupBy("word").agg(F.max("weight").alias("weight"))

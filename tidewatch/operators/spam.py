@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.markup import strip_tags
+from tidewatch.functions.prefilter import contains_any, opening_words
 from tidewatch.functions.text import HAN
 from tidewatch.operators.layout import compute_once
 from tidewatch.sources.tables import from_rows
@@ -50,11 +53,17 @@ def _compiles(spark: SparkSession, regex: str) -> bool:
     return True
 
 
+class SpamPattern(NamedTuple):
+    pattern_id: int
+    topic: str | None
+    expanded: str
+
+
 @dataclass(frozen=True)
 class SpamPolicy:
     """What a review must pass: it holds a ``script`` character, is short enough, and matches no pattern."""
 
-    patterns: tuple[Row, ...] = ()
+    patterns: tuple[SpamPattern, ...] = ()
     script: str = HAN
     max_length: int = MAX_LENGTH
 
@@ -64,41 +73,34 @@ class SpamPolicy:
         expanded = _expand(entries).where(F.col("fault").isNull()).orderBy("pattern_id").take(MAX_PATTERNS + 1)
         if len(expanded) > MAX_PATTERNS:
             raise ValueError(f"the spam filter takes at most {MAX_PATTERNS} patterns")
-        usable = [pattern for pattern in expanded if _compiles(entries.sparkSession, pattern.expanded)]
+        usable = [SpamPattern(*row[:3]) for row in expanded if _compiles(entries.sparkSession, row.expanded)]
         return cls(tuple(usable), script, max_length)
 
     def judge(self, reviews: DataFrame) -> DataFrame:
-        """Add ``reason``, null for a review that is kept, and the deciding ``pattern_id`` and ``topic``.
+        """Add ``reason``, which is null for a review that is kept, and the deciding ``pattern_id``.
 
         The first failed test decides: ``malformed``, ``no_han``, ``too_long`` or ``pattern``. The script
         test sees the raw text; the others see it without tags.
         """
-        first_ids: dict[str, int] = {}
-        for pattern in self.patterns:
-            first_ids.setdefault(pattern.expanded, pattern.pattern_id)
-        first_found = F.when(F.col("reason").isNotNull(), F.lit(None))
-        for regex, pattern_id in first_ids.items():
-            first_found = first_found.when(F.rlike("_cleaned", F.lit(regex)), pattern_id)
-
-        found = compute_once(self._screen(reviews), reason=F.col("reason"), pattern_id=first_found.cast("bigint"))
-        return found.drop("_cleaned").withColumns(
-            {
-                "reason": F.when(F.col("pattern_id").isNotNull(), "pattern").otherwise(F.col("reason")),
-                "topic": F.try_element_at(self._topics(), F.col("pattern_id")),
-            }
-        )
+        found = compute_once(self._screen(reviews), reason=F.col("reason"), pattern_id=F.coalesce(*self._tests))
+        reason = F.when(F.col("pattern_id").isNotNull(), "pattern").otherwise(F.col("reason"))
+        return found.withColumn("reason", reason).drop("_searched", "_suspect")
 
     def keep(self, reviews: DataFrame) -> DataFrame:
         """The reviews that pass every test."""
         return self.judge(reviews).where(F.col("reason").isNull()).select(*reviews.columns)
 
+    def topics(self, spark: SparkSession) -> DataFrame:
+        """The ``topic`` of each ``pattern_id``."""
+        listed = [(pattern.pattern_id, pattern.topic) for pattern in self.patterns]
+        return from_rows(spark, listed, "pattern_id bigint, topic string")
+
     def pattern_hits(self, reviews: DataFrame) -> DataFrame:
         """Per pattern, the reviews in which it is ``found``, is the first (``decided``) and is ``alone``."""
-        tests = [F.when(F.rlike("_cleaned", F.lit(one.expanded)), one.pattern_id) for one in self.patterns]
-        searched = self._screen(reviews).where(F.col("reason").isNull())
-        results = compute_once(searched, _ids=F.array(*tests).cast("array<bigint>"))
+        results = compute_once(self._screen(reviews), _ids=F.array(*self._tests))
         hits = (
-            results.select(F.array_compact("_ids").alias("_ids"))
+            results.where(F.array_min("_ids").isNotNull())
+            .select(F.array_compact("_ids").alias("_ids"))
             .select(F.size("_ids").alias("finds"), F.posexplode_outer("_ids").alias("place", "pattern_id"))
             .groupBy("pattern_id")
             .agg(
@@ -107,23 +109,33 @@ class SpamPolicy:
                 F.count_if(F.col("finds") == 1).alias("alone"),
             )
         )
-        listed = [(pattern.pattern_id, pattern.topic) for pattern in self.patterns]
-        patterns = from_rows(reviews.sparkSession, listed, "pattern_id bigint, topic string")
-        return patterns.join(hits, "pattern_id", "left").fillna(0)
+        return self.topics(reviews.sparkSession).join(hits, "pattern_id", "left").fillna(0)
 
     def _screen(self, reviews: DataFrame) -> DataFrame:
-        """Add ``_cleaned`` and the ``reason`` of the cheap tests that come before the patterns."""
-        cleaned = reviews.withColumn("_cleaned", strip_tags(F.col("review")))
+        """Add the ``reason`` of the tests before the patterns, and the cleaned text of the reviews that pass.
+
+        That text is ``_searched``, and also ``_suspect`` if it holds a word with which some pattern begins.
+        """
         reason = (
             F.when(F.col("review").isNull() | F.col("review_seg").isNull(), "malformed")
             .when(~F.col("review").rlike(self.script), "no_han")
-            .when(F.length("_cleaned") >= self.max_length, "too_long")
+            .when(F.length("_searched") >= self.max_length, "too_long")
         )
-        return compute_once(cleaned, _cleaned=F.col("_cleaned"), reason=reason)
-
-    def _topics(self) -> Column:
-        ids = F.lit([pattern.pattern_id for pattern in self.patterns]).cast("array<bigint>")
-        return F.map_from_arrays(ids, F.lit([pattern.topic for pattern in self.patterns]).cast("array<string>"))
+        cleaned = reviews.withColumn("_searched", strip_tags(F.col("review"))).withColumn("reason", reason)
+        text, words = F.col("_searched"), {word for one in self.patterns for word in opening_words(one.expanded)}
+        passed = cleaned.withColumn("_searched", F.when(F.col("reason").isNull(), text))
+        suspect = F.when(contains_any(text, words), text)
+        return compute_once(passed, reason=F.col("reason"), _searched=text, _suspect=suspect)
+
+    @cached_property
+    def _tests(self) -> list[Column]:
+        """For each pattern in order, its id where it is found in a screened review, and else null."""
+        searched, suspect = F.col("_searched"), F.col("_suspect")
+        tests = [
+            F.when((suspect if opening_words(regex) else searched).rlike(regex), pattern_id)
+            for pattern_id, _, regex in self.patterns
+        ]
+        return [*tests, F.lit(None).cast("bigint")]
 
 
 def pattern_report(entries: DataFrame) -> DataFrame:

@@ -145,6 +145,11 @@ def game_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.top_words(_kept_reviews(spark, data_dir), _rules(spark, data_dir))
 
 
+def missed_keyword_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often segmentation hides a rule word that a review does mention, so that it goes uncounted."""
+    return insights.missed_mentions(_kept_reviews(spark, data_dir), _rules(spark, data_dir))
+
+
 def game_watch_word_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review count of every monitored game and watched word, zeros included."""
     words = watch_words(read_table(spark, data_dir, "word_lists"))

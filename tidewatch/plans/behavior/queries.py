@@ -11,7 +11,6 @@ from tidewatch.functions.times import interval_start, shifted
 from tidewatch.operators import behavior, expiry
 from tidewatch.operators.aggregates import gather, latest, time_range
 from tidewatch.operators.history import HISTORY_TYPE, Retention, look_up_histories
-from tidewatch.operators.layout import spread
 from tidewatch.operators.ranking import smallest
 from tidewatch.session import materialize, scratch_folder
 from tidewatch.sources.clients import folder_writer, write_in_chunks
@@ -61,7 +60,8 @@ def event_time_labels(spark: SparkSession, data_dir: str, zone: str = "+08:00")
 
 def user_batch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events of a user within each three seconds of arrival, as one sorted list."""
-    events = _events(spark, data_dir).withColumn("batch_start", interval_start(F.col("arrived_at"), UserHistories.interval))
+    batch_start = interval_start(F.col("arrived_at"), UserHistories.interval)
+    events = _events(spark, data_dir).withColumn("batch_start", batch_start)
     gathered = gather(events, ["batch_start", "user_name"], F.struct("item", "event_ms"), "batch_events")
     return gathered.withColumn("event_count", F.size("batch_events").cast("bigint"))
 
@@ -104,7 +104,8 @@ def history_chunked_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "exported-histories")
     Folder(spark, path).create()
     write_in_chunks(RETENTION.histories(_events(spark, data_dir), _now(spark, data_dir)), folder_writer(path))
-    received = spark.read.schema(f"user_name string, history {HISTORY_TYPE}, writer_id string, chunk_no int").json(path)
+    schema = f"user_name string, history {HISTORY_TYPE}, writer_id string, chunk_no int"
+    received = spark.read.schema(schema).parquet(path)
     return received.select(
         "user_name",
         F.size("history").alias("entries"),
@@ -138,16 +139,17 @@ def user_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events, now = _events(spark, data_dir), _now(spark, data_dir)
     cut = shifted(now, -NEW_LOAD)
-
-    def merge(lives: DataFrame) -> DataFrame:
-        return expiry.merge_writes(lives, "user_name")
+    values = ["msg_id", "item", "event_ms"]
 
     def lives(writes: DataFrame) -> DataFrame:
-        return merge(expiry.summarize_writes(writes, "user_name", ["item", "event_ms"], RETENTION.ttl))
+        return expiry.apply_writes(writes, "user_name", values, RETENTION.ttl)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return expiry.merge_lives(rows, "user_name", values)
 
     schema = """
-        user_name string, item bigint, event_ms bigint, created_at timestamp, expires_at timestamp,
-        writes bigint, msg_id bigint
+        user_name string, msg_id bigint, item bigint, event_ms bigint,
+        created_at timestamp, expires_at timestamp, writes bigint
     """
     table = KeyedTable(spark, scratch_folder(spark, "snapshot"), schema, merge)
     table.upsert(lives(events.where(F.col("arrived_at") < cut)), batch_id=0, keep=expiry.is_alive(cut))
@@ -157,9 +159,9 @@ def user_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history store after the whole feed has streamed through it."""
-    return replay(spread(_feed(spark, data_dir)), lambda output: UserHistories(spark, output, RETENTION)).result()
+    return replay(_feed(spark, data_dir), lambda output: UserHistories(spark, output, RETENTION)).result()
 
 
 def frequency_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and item, the last 25 event times in order of arrival, after the whole feed."""
-    return replay(spread(_feed(spark, data_dir)), lambda output: FrequencyBuffers(spark, output, RETENTION)).result()
+    return replay(_feed(spark, data_dir), lambda output: FrequencyBuffers(spark, output, RETENTION)).result()

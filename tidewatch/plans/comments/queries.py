@@ -64,6 +64,13 @@ def comment_watch_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("msg_id", "word").distinct()
 
 
+def watch_word_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a watched word is in at least twice as many comments as in the week before."""
+    feed = spread(read_table(spark, data_dir, "comment_feed").select("arrived_at", "body"))
+    found = comments.find_watch_words(feed, _lexicon(spark, data_dir), _watch_words(spark, data_dir))
+    return comments.spikes(comments.daily_counts(found, F.col("arrived_at")))
+
+
 def daily_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts by the day of posting, after the last week's comments were merged into the stored ones.
 

@@ -22,6 +22,7 @@ from tidewatch.streaming.replay import loads_by_arrival, loads_by_offset, replay
 log = logging.getLogger(__name__)
 
 OUTAGE = timedelta(minutes=10)
+LATENESS = timedelta(seconds=30)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,12 @@ def sliding_line_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed(_timed_lines(spark, data_dir), lines.SlidingLineCounts)
 
 
+def closed_window_counts_stream(spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS) -> DataFrame:
+    """The sliding counts that are final, each stored once when the watermark has passed its window."""
+    job = replay(_timed_lines(spark, data_dir), lambda output: lines.SlidingLineCounts(spark, output, lateness))
+    return job.result()
+
+
 def running_line_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of every distinct line, as emitted after the last batch."""
     return _streamed(loads_by_arrival(_timed_lines(spark, data_dir), 3), lines.RunningLineTotals)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.text import render
 from tidewatch.operators import profiles
-from tidewatch.operators.joins import cogroup
+from tidewatch.operators.joins import cogroup, cogroup_pages
 from tidewatch.operators.ranking import number_rows
 from tidewatch.session import materialize, scratch_folder
 from tidewatch.sources.exports import write_lines, write_table
@@ -95,6 +95,13 @@ def profile_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.toDF("user_name", "addresses", "phones")
 
 
+def profile_contact_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """The same two lists in pages, so that no row or task has to hold all records of a placeholder name."""
+    addresses, phones = _addresses(spark, data_dir), _phones(spark, data_dir)
+    pages = cogroup_pages(addresses, phones, "user_name", "address", "phone", page_size)
+    return pages.toDF("user_name", "page_no", "addresses", "phones")
+
+
 def address_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of the file and of the tagged topic in one table, duplicates kept."""
     filed = _addresses(spark, data_dir).select("user_name", "address", F.lit("address_file").alias("origin"))

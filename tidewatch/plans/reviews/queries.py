@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tidewatch.functions.markup import strip_html, strip_tags
 from tidewatch.operators import reviews
 from tidewatch.operators.aggregates import time_range
+from tidewatch.operators.insights import lexicon_gaps
 from tidewatch.operators.layout import sample_by_id, spread
 from tidewatch.operators.learning import BoundaryModel, cut_with_unknown_words, split_by_time
-from tidewatch.operators.segmentation import Lexicon
+from tidewatch.operators.segmentation import Lexicon, lexicon_entries
 from tidewatch.session import scratch_folder
 from tidewatch.sources.exports import write_table
 from tidewatch.sources.tables import read_dimension, read_table, table_path
@@ -80,6 +81,12 @@ def live_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "review_feed"), lambda output: TopicRelay(spark, output)).result()
 
 
+def lexicon_gap_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the upstream segmenter knows and the lexicon does not, which the intake cuts apart."""
+    entries = lexicon_entries(read_table(spark, data_dir, "word_lists"))
+    return lexicon_gaps(read_table(spark, data_dir, "segmented_reviews"), entries)
+
+
 def learned_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's reviews, cut by word boundaries learned from the earlier ones. Logs the accuracy."""
     table = read_table(spark, data_dir, "segmented_reviews")

@@ -22,8 +22,12 @@ def load_policy(spark: SparkSession, data_dir: str) -> SpamPolicy:
     return SpamPolicy.from_table(read_table(spark, data_dir, "spam_patterns"))
 
 
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "segmented_reviews"))
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_policy(spark, data_dir).judge(spread(read_table(spark, data_dir, "segmented_reviews")))
+    return load_policy(spark, data_dir).judge(_reviews(spark, data_dir))
 
 
 def spam_pattern_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +37,14 @@ def spam_pattern_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_spam_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each review the first spam test that it fails, if any, and the deciding pattern."""
-    return _judged(spark, data_dir).select("msg_id", "reason", "pattern_id", "topic")
+    policy = load_policy(spark, data_dir)
+    judged = policy.judge(_reviews(spark, data_dir))
+    return judged.join(policy.topics(spark), "pattern_id", "left").select("msg_id", "reason", "pattern_id", "topic")
 
 
 def spam_pattern_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews each pattern finds, decides and finds alone, which shows dead and redundant ones."""
-    return load_policy(spark, data_dir).pattern_hits(spread(read_table(spark, data_dir, "segmented_reviews")))
+    return load_policy(spark, data_dir).pattern_hits(_reviews(spark, data_dir))
 
 
 def spam_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,45 +2,62 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
-from itertools import count, islice
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from itertools import chain
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CHUNK_SIZE = 64
 
-Send = Callable[[list[Row]], None]
+Send = Callable[[pa.Table], None]
 OpenWriter = Callable[[int], AbstractContextManager[Send]]
 
 
-def write_in_chunks(rows: DataFrame, open_writer: OpenWriter, chunk_size: int = CHUNK_SIZE) -> None:
-    """Hand each partition's rows, ``chunk_size`` at a time, to a writer that is opened once for them.
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Tables of exactly ``size`` rows, and then one with the rest."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*rest, batch])
+        whole = len(rows) - len(rows) % size
+        yield from (rows.slice(start, size) for start in range(0, whole, size))
+        rest = rows.slice(whole).to_batches() if whole < len(rows) else []
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def write_in_chunks(rows: DataFrame, open_writer: OpenWriter, chunk_size: int = CHUNK_SIZE) -> int:
+    """Hand each partition's rows, as Arrow tables of ``chunk_size``, to a writer that is opened once for them.
 
     ``open_writer(partition_no)`` runs on the executor and returns a context manager that yields the function
     to call per chunk. It is left also after an error, which fails the job. A retried task sends its rows
-    again, so a writer should store by key, or publish only when it is left without an error.
+    again, so a writer should store by key, or publish only when it is left without an error. Returns the
+    number of rows sent.
     """
 
-    def send_partition(records: Iterator[Row]) -> None:
-        chunk = list(islice(records, chunk_size))
-        if chunk:
+    def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks, sent = _chunks(batches, chunk_size), 0
+        first = next(chunks, None)
+        if first is not None:
             with open_writer(TaskContext.get().partitionId()) as send:
-                while chunk:
+                for chunk in chain([first], chunks):
                     send(chunk)
-                    chunk = list(islice(records, chunk_size))
+                    sent += len(chunk)
+        yield pa.record_batch({"sent": [sent]})
 
-    rows.foreachPartition(send_partition)
+    return rows.mapInArrow(send_partition, "sent bigint").agg(F.sum("sent")).first()[0] or 0
 
 
 def folder_writer(path: str) -> OpenWriter:
-    """A writer that saves each record as a JSON line, with its ``writer_id`` and ``chunk_no``.
+    """A writer that saves what it gets as one Parquet file, adding ``writer_id`` and ``chunk_no``.
 
-    Its file gets a name that depends on the partition only, and only once it is complete, so a retried task
+    The file gets a name that depends on the partition only, and only once it is complete, so a retried task
     leaves no second copy.
     """
 
@@ -48,15 +65,19 @@ def folder_writer(path: str) -> OpenWriter:
     def open_writer(partition_no: int) -> Iterator[Send]:
         files, folder = fs.FileSystem.from_uri(path.replace("s3a://", "s3://"))
         files.create_dir(folder)
-        writer_id, attempt, chunk_numbers = f"writer-{partition_no:05d}", f"{folder}/_{uuid.uuid4().hex}", count(1)
-        with files.open_output_stream(attempt) as output:
-
-            def send(chunk: list[Row]) -> None:
-                labels = {"writer_id": writer_id, "chunk_no": next(chunk_numbers)}
-                lines = [json.dumps(record.asDict(recursive=True) | labels, default=str) + "\n" for record in chunk]
-                output.write("".join(lines).encode())
-
+        writer_id, attempt = f"writer-{partition_no:05d}", f"{folder}/_{uuid.uuid4().hex}"
+        output, chunk_no = None, 0
+
+        def send(chunk: pa.Table) -> None:
+            nonlocal output, chunk_no
+            chunk_no += 1
+            chunk = chunk.append_column("writer_id", pa.repeat(writer_id, len(chunk)))
+            chunk = chunk.append_column("chunk_no", pa.repeat(pa.scalar(chunk_no, pa.int32()), len(chunk)))
+            output = output or opened.enter_context(pq.ParquetWriter(attempt, chunk.schema, filesystem=files))
+            output.write_table(chunk)
+
+        with ExitStack() as opened:
             yield send
-        files.move(attempt, f"{folder}/{writer_id}.json")
+        files.move(attempt, f"{folder}/{writer_id}.parquet")
 
     return open_writer

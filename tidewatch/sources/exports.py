@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import utc_date
+from tidewatch.operators.layout import cluster_by
 from tidewatch.sources.filesystem import Folder
 from tidewatch.sources.tables import from_rows
 
@@ -32,7 +33,7 @@ def quarantine(rejects: DataFrame, path: str) -> DataFrame:
     missing = rejects
     if Folder(rejects.sparkSession, path).names():
         missing = rejects.join(reader.parquet(path), ["reject_date", "msg_id"], "left_anti")
-    missing.hint("rebalance", F.col("reject_date")).write.partitionBy("reject_date").parquet(path, mode="append")
+    cluster_by(missing, "reject_date").write.partitionBy("reject_date").parquet(path, mode="append")
     return reader.parquet(path).select(*rejects.columns)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewatch.operators.layout import cluster_by
 from tidewatch.session import materialize
 from tidewatch.sources.filesystem import Folder
 
@@ -33,11 +34,9 @@ class _FolderTable:
         self._made: dict[str, int] = {}
 
     def _commit(self, rows: DataFrame, name: str) -> None:
-        rows = rows.select(*self._schema.names)
-        if self._partition_by:
-            rows = rows.hint("rebalance", *map(F.col, self._partition_by))
         attempt = f"_attempt-{uuid.uuid4().hex}"
-        rows.write.format(self._form).partitionBy(*self._partition_by).save(self._folder / attempt)
+        declared = rows.select(*self._schema.names).to(self._schema)
+        declared.write.save(self._folder / attempt, self._form, partitionBy=self._partition_by)
         self._folder.rename(attempt, name)
 
     def _scan(self, names: Iterable[str]) -> DataFrame:
@@ -152,7 +151,7 @@ class PartitionedTable(_FolderTable):
         current = self._current()
         touched = [row[0] for row in changes.select(self._partition).distinct().collect()] if current else []
         stored = self._scan(current).where(F.col(self._partition).isin(touched))
-        self._commit(self._merge(changes.union(stored)), f"batch_id={batch_id}")
+        self._commit(cluster_by(self._merge(changes.union(stored)), self._partition), f"batch_id={batch_id}")
         self._retire(f"batch_id={batch_id}", [name.split("/")[0] for name in current], batch_id)
 
     def read(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import interval_start
 from tidewatch.operators import alarms
 from tidewatch.operators.aggregates import latest, time_range
+from tidewatch.operators.layout import cluster_by
 from tidewatch.operators.reviews import screen_reviews, segment_reviews
 from tidewatch.operators.rules import current_rules, match_terms, report_faulty_rules, rule_timeline
 from tidewatch.operators.segmentation import Lexicon
@@ -66,7 +67,7 @@ class ReviewAlarms(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.judge(batch)) as judged:
-            self.quarantine.write(rejected(judged), batch_id)
+            self.quarantine.write(cluster_by(rejected(judged), "reject_date"), batch_id)
             self.ledger.replace(self._count(judged, self.ledger.read(before=batch_id)), batch_id)
         self.alarms.write(alarms.alarm_records(self.ledger.read(before=batch_id + 1)), batch_id)
         if self._database:

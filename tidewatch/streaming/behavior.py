@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators.aggregates import latest, time_range
+from tidewatch.operators.aggregates import time_range
 from tidewatch.operators.behavior import accepted_events, parse_events, valid_events
 from tidewatch.operators.expiry import is_alive
 from tidewatch.operators.history import HISTORY_TYPE, STORE_KEY_SUFFIX, Retention
@@ -18,30 +18,24 @@ from tidewatch.streaming.job import StreamJob, cached
 class UserHistories(StreamJob):
     """Keep each user's newest events per item in a keyed table that forgets idle users.
 
-    A batch rewrites only the users it holds. Expired and empty histories are never read, and leave the files
-    when their folder is next merged after their expiry. The clock is the latest arrival seen.
+    A batch upserts only the users it holds and need not read the table to do so. Expired and empty histories
+    are never returned, and leave the files once their folder is merged after their expiry. The clock is the
+    latest arrival seen.
     """
 
     def __init__(self, spark: SparkSession, output: str, retention: Retention = Retention()):
         super().__init__(spark, output)
-        self.histories = KeyedTable(
-            spark,
-            self.output / "histories",
-            f"user_name string, history {HISTORY_TYPE}, expires_at timestamp, version bigint",
-            lambda rows: latest(rows, ["user_name"], ["version"]),
-        )
+        schema = f"user_name string, history {HISTORY_TYPE}, created_at timestamp, expires_at timestamp"
+        self.histories = KeyedTable(spark, self.output / "histories", schema, retention.merge, fan_in=2)
         self.clock = KeyedTable(spark, self.output / "clock", "arrived_at timestamp")
         self.rejected = self.reject_table(SCHEMAS["behavior_feed"])
         self._retention = retention
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_events(batch).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        with cached(parsed):
-            self.rejected.write(rejected(parsed), batch_id)
-            _, now = time_range(parsed.select("arrived_at").union(self.clock.read(before=batch_id)))
-            changed = self._retention.advance(self.histories.read(before=batch_id), accepted_events(parsed))
-            versioned = changed.withColumn("version", F.lit(batch_id).cast("bigint"))
-            self.histories.upsert(versioned, batch_id, keep=is_alive(now))
+        parsed = parse_events(batch)
+        _, now = time_range(batch.select("arrived_at").union(self.clock.read(before=batch_id)))
+        self.rejected.write(rejected(parsed), batch_id)
+        self.histories.upsert(self._retention.follow_arrivals(accepted_events(parsed)), batch_id, keep=is_alive(now))
         self.clock.replace(self.spark.range(1, numPartitions=1).select(now.alias("arrived_at")), batch_id)
 
     def result(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.text import render
 from tidewatch.operators import cells, words
 from tidewatch.operators.aggregates import sum_by_key
+from tidewatch.operators.layout import shuffle_partitions
 from tidewatch.operators.ranking import running_sum
 from tidewatch.sources.folders import AppendTable, KeyedTable
 from tidewatch.streaming.job import PREVIEW_ROWS, StreamJob, cached
@@ -58,7 +59,9 @@ class SavedWordCount(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counts = words.count_words_per_interval(batch, self.interval)
-        with cached(counts.withColumn("start_ms", F.unix_millis("batch_start"))) as counts:
+        # Ranges give most intervals a single file, yet split a hot one and keep every task writing.
+        ranged = counts.repartitionByRange(shuffle_partitions(batch), "batch_start", "word")
+        with cached(ranged.withColumn("start_ms", F.unix_millis("batch_start"))) as counts:
             self.typed.write(counts, batch_id)
             self.text.write(counts.withColumn("value", render(words.SAVED_COUNT)), batch_id)
 

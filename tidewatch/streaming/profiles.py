@@ -28,7 +28,7 @@ class ProfileJoin(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        records = "batch_start timestamp, user_name string, line_id bigint, value string, tag int"
+        records = "batch_start timestamp, user_name string, line_id bigint, value string, tag bigint"
         profiles = "batch_start timestamp, user_name string, address string, phone string, profile string"
         self.records = KeyedTable(spark, self.output / "records", records)
         self.profiles = AppendTable(spark, self.output / "profiles", profiles)
