@@ -8,7 +8,8 @@ from tidewatch.sources.tables import SCHEMAS, from_rows
 
 
 def pytest_addoption(parser):
-    parser.addoption("--data", default="sf0.01", help="the folder under TEST_DATA_DIR on which all queries are checked")
+    text = "what all queries are checked on: a folder under TEST_DATA_DIR, or generated, single or empty tables"
+    parser.addoption("--data", default="sf0.01", help=text)
 
 
 @pytest.fixture(scope="session")

@@ -146,10 +146,10 @@ def frequent_words_approx_stream(rows, tables):
 
 @check
 def table_to_cells(rows, tables):
-    reviews = tables.table("SELECT * REPLACE (epoch_ms(arrived_at) AS arrived_at) FROM segmented_reviews").to_pylist()
+    reviews = tables.table("SELECT * REPLACE (epoch_us(arrived_at) // 1000 AS arrived_at) FROM segmented_reviews")
     cells = [
         (str(review["msg_id"]), "review", name, str(value))
-        for review in reviews
+        for review in reviews.to_pylist()
         for name, value in review.items()
         if name != "msg_id" and value is not None
     ]

@@ -5,15 +5,22 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.expectations import check_query
+from tests.odd_tables import write_odd_tables
 from tests.support import data_folder
 from tidewatch.plans.catalog import all_queries
 
 QUERIES = all_queries()
+GENERATED_ROWS = {"generated": 600, "single": 1, "empty": 0}
 
 
 @pytest.fixture(scope="module")
-def data_dir(request):
-    return data_folder(request.config.getoption("--data"))
+def data_dir(request, spark, tmp_path_factory):
+    name = request.config.getoption("--data")
+    if name not in GENERATED_ROWS:
+        return data_folder(name)
+    folder = str(tmp_path_factory.mktemp(name))
+    write_odd_tables(folder, GENERATED_ROWS[name])
+    return folder
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,6 @@ FROM comment_feed JOIN comment_watch_words found USING (msg_id)
 WHERE EXISTS (
     FROM word_lists listed
     WHERE listed.word = found.word AND list_name = 'watch'
-        AND (added_at IS NULL OR epoch_us(added_at) <= epoch_us(arrived_at) // 300000000 * 300000000)
+        AND (added_at IS NULL OR epoch_us(added_at) <= epoch_us(arrived_at) // 300_000_000 * 300_000_000)
 )
 GROUP BY word
