@@ -72,8 +72,11 @@ def check(function):
 
 @check
 def rule_reload_alarm_stream(rows, tables):
-    phrases = "SELECT arrived_at, game_id, list(word) FROM review_phrases WHERE feed = 'segmented' GROUP BY msg_id, 1, 2"
-    reviews, edits = tables.rows(phrases, "review_phrases"), tables.table("FROM alarm_rules").to_pylist()
+    reviews = tables.rows(
+        "SELECT arrived_at, game_id, list(word) FROM review_phrases WHERE feed = 'segmented' GROUP BY msg_id, 1, 2",
+        "review_phrases",
+    )
+    edits = tables.table("FROM alarm_rules").to_pylist()
     assert_same_rows(rows, models.alarms_with_reloads(edits, reviews, tables.now("segmented_reviews")))
 
 
@@ -210,7 +213,8 @@ def profile_json_encode(rows, tables):
 
 @check
 def review_json_round_trip(rows, tables):
-    assert_same_rows([(row[0], *row[3:]) for row in rows], tables.rows("SELECT * EXCLUDE arrived_at FROM segmented_reviews"))
+    originals = tables.rows("SELECT * EXCLUDE arrived_at FROM segmented_reviews")
+    assert_same_rows([(row[0], *row[3:]) for row in rows], originals)
     for _, key, message, *values in rows:
         assert key == str(values[0]) and "\n" not in message
         assert json.loads(message) == dict(zip(["gameId", "gameName", "review", "reviewSeg"], values))

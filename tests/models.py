@@ -199,8 +199,9 @@ def alarms_with_reloads(edits: list[dict], reviews, end: datetime) -> list[tuple
                 continue
             kept = counters[rule_id] if previous.get(rule_id, {}).get("game_id") == rule["game_id"] else {}
             active = rule["rule_state"] == 0 and rule["threshold"] >= 1
+            mentions = [phrases for game_id, phrases in batches[time] if game_id == rule["game_id"]]
             counts = counters[rule_id] = {
-                word: kept.get(word, 0) + sum(game == rule["game_id"] and word in found for game, found in batches[time])
+                word: kept.get(word, 0) + sum(word in phrases for phrases in mentions)
                 for word in sorted(set((rule["words"] or "").split(" ")) - {""} if active else [])
             }
             if counts and sum(counts.values()) / (len(counts) if rule["rule_type"] == 0 else 1) >= rule["threshold"]:

@@ -89,7 +89,8 @@ class OddRows:
 
     def text_lines(self, key):
         offset = self.pick(0, 5, 2**40 + self.draw.randrange(99), self.draw.randrange(99))
-        return key, self.time(), self.pick(0, 1, 9), offset, self.maybe(self.text([*NAMES, " ", " ", " ", "\n", "\t"], 5))
+        line = self.text([*NAMES, " ", " ", " ", "\n", "\t"], 5)
+        return key, self.time(), self.pick(0, 1, 9), offset, self.maybe(line)
 
     def profile_lines(self, key):
         origin = self.pick("address_file", "phone_file", "topic", "person_json", "Topic")

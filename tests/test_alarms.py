@@ -60,7 +60,8 @@ def test_the_mean_includes_words_without_hits(table):
 
 
 def test_counters_follow_a_rule_edit(table):
-    counters = table("game_id bigint, rule_id bigint, word string, hits bigint", [(7, 1, "x", 2), (7, 1, "y", 1), (7, 2, "y", 4)])
+    stored = [(7, 1, "x", 2), (7, 1, "y", 1), (7, 2, "y", 4)]
+    counters = table("game_id bigint, rule_id bigint, word string, hits bigint", stored)
     rule_set = rules.current_rules(table("alarm_rules", [edit(1, "y z", 9), edit(2, "y", 9, rule_id=2, game_id=8)]))
     expected = [(7, 1, "y", 1, True), (7, 1, "z", 0, False), (8, 2, "y", 0, False)]
     assert_same_rows(rules.carry_counters(counters, rule_set), expected)
@@ -155,7 +156,7 @@ def test_a_failure_after_the_counters_were_stored_doubles_nothing(spark, table,
 
     inbox, rule_set = str(tmp_path / "in"), rules.current_rules(table("alarm_rules", [edit(1, "x", 2)]))
     malformed = (9, at(), 7, None, None, "x")
-    table("segmented_reviews", [review(1, 0, "x"), review(2, 3, "x"), review(3, 6, "x"), malformed]).write.parquet(inbox)
+    table("segmented_reviews", [*[review(time, time, "x") for time in (0, 3, 6)], malformed]).write.parquet(inbox)
     with pytest.raises(StreamingQueryException, match="the database is down"):
         run(Database(reachable=False))
     job = run(database := Database(reachable=True))

@@ -88,7 +88,8 @@ def test_profile_report_of_two_text_files(spark, command, tmp_path):
     html = "<h2>姓名：ann</h2><p>地址：hill#01</p><p>电话：007</p>"
     assert rows_of(spark.read.text(str(tmp_path / "out/html"))) == [(html,)]
     assert rows_of(spark.read.parquet(str(tmp_path / "out/postcodes"))) == [("01", 2)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out/rejected")).drop("line_id")) == [("cid", "address_file", "short")]
+    rejected = spark.read.parquet(str(tmp_path / "out/rejected"))
+    assert rows_of(rejected.drop("line_id")) == [("cid", "address_file", "short")]
 
 
 def test_a_query_is_shown_by_name(command, capsys):

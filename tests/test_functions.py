@@ -49,7 +49,8 @@ def test_markup_equals_the_plain_regular_expressions(apply):
     tag = re.compile("<[^>]+>")
     script, style = (re.compile(f"(?is)<{name}[^>]*>.*?</{name}>") for name in ("script", "style"))
     assert apply(strip_tags, texts) == [tag.sub("", one).strip(CONTROLS) if tag.search(one) else one for one in texts]
-    assert apply(strip_html, texts) == [tag.sub("", style.sub("", script.sub("", one))).strip(CONTROLS) for one in texts]
+    plain = [tag.sub("", style.sub("", script.sub("", one))).strip(CONTROLS) for one in texts]
+    assert apply(strip_html, texts) == plain
 
 
 def test_unclosed_markup_of_any_length_is_kept(apply):
@@ -127,7 +128,8 @@ def test_epoch_times_are_formatted_in_the_given_zone(apply):
     for unit, values in (("milliseconds", labels), ("seconds", [value // 1000 for value in labels])):
         found = apply(lambda epoch: times.format_epoch(epoch, unit, "yyyy-MM-dd HH:mm:ss", "+08:00"), values, "bigint")
         assert found == list(labels.values())
-    assert apply(lambda epoch: times.format_epoch(epoch, "seconds", "d MMM, H", "Europe/Paris"), [0], "int") == ["1 Jan, 1"]
+    named = apply(lambda epoch: times.format_epoch(epoch, "seconds", "d MMM, H", "Europe/Paris"), [0], "int")
+    assert named == ["1 Jan, 1"]
 
 
 def test_day_bounds_follow_the_local_midnight(apply):

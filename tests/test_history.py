@@ -19,12 +19,13 @@ NOW_MS = models.epoch_ms(at())
 def events():
     """Users whose pauses and event ages lie on and around the limits, with repeats and future times."""
     draw, rows = random.Random(0), []
+    pauses = [0, 0, 1, 1000, 4000, 86_400_000] * 3 + [HORIZON_MS, HORIZON_MS + 1]
     for user in range(60):
         time = at(days=draw.choice([27, 28, 30]), milliseconds=draw.choice([0, -1]))
         for _ in range(draw.randint(1, 30)):
             age = draw.choice([0, 5, HORIZON_MS, HORIZON_MS + 1, HORIZON_MS + 4000, -9 * HORIZON_MS])
             rows += [(time, len(rows), f"u{user}", draw.randrange(2), models.epoch_ms(time) - age)] * draw.randint(1, 2)
-            time -= timedelta(milliseconds=draw.choice([0, 0, 1, 1000, 4000, 86_400_000] * 3 + [HORIZON_MS, HORIZON_MS + 1]))
+            time -= timedelta(milliseconds=draw.choice(pauses))
     return sorted(rows)
 
 
@@ -73,9 +74,8 @@ def test_a_buffer_loses_only_its_expired_front(table):
 
 def test_expiring_keys_do_not_depend_on_how_writes_are_loaded(table, events):
     values = ["msg_id", "item", "event_ms"]
-    first, second = (
-        expiry.apply_writes(table(EVENTS, load), "user_name", values, models.TTL) for load in (events[:700], events[700:])
-    )
+    loads = table(EVENTS, events[:700]), table(EVENTS, events[700:])
+    first, second = (expiry.apply_writes(load, "user_name", values, models.TTL) for load in loads)
     merged = expiry.merge_lives(first.union(second), "user_name", values).where(expiry.is_alive(F.lit(at(days=30))))
     found = merged.select("user_name", "item", "event_ms", "created_at", "expires_at", "writes")
     assert_same_rows(found, models.user_snapshot(events, at(days=30)))
@@ -91,4 +91,5 @@ def test_sketches_stay_close_on_large_groups_and_ignore_repeats(spark):
     once = behavior.estimate_item_users(rows).first().user_estimate
     assert once == pytest.approx(200_000, rel=0.04)
     assert once == behavior.estimate_item_users(rows.union(rows).repartition(3)).first().user_estimate
-    assert behavior.delay_quantiles(rows, timedelta(hours=72)).first()[3:] == pytest.approx((1e5, 1.8e5, 1.98e5), abs=200)
+    quantiles = behavior.delay_quantiles(rows, timedelta(hours=72)).first()[3:]
+    assert quantiles == pytest.approx((1e5, 1.8e5, 1.98e5), abs=200)

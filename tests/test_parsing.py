@@ -107,7 +107,8 @@ def test_malformed_events_get_the_first_reason_that_applies(table):
 
 
 def test_only_exact_levels_are_important(table):
-    lines = ['[error]\t\t"a\\b\textra', "[warn]\tm\tc", "[ERROR]\tm\tc", " [warn]\tm\tc", "[info]\tm\tc", "[error]\tm\t"]
+    lines = ['[error]\t\t"a\\b\textra', "[warn]\tm\tc"]
+    lines += ["[ERROR]\tm\tc", " [warn]\tm\tc", "[info]\tm\tc", "[error]\tm\t"]
     parsed = parse_logs(table("log_lines", [("f", number, at(), line) for number, line in enumerate(lines, 1)]))
     assert_same_rows(important_logs(parsed), [("f", 1, "[error]", "", '"a\\b'), ("f", 2, "[warn]", "m", "c")])
 
@@ -122,7 +123,8 @@ def test_tags_and_postcodes(table):
 
 def test_paragraphs_of_pages_that_are_not_well_formed(table):
     pages = {
-        "<ARTICLE id=1><h1>t</h1><P class=x> a <b>b<br><p>&amp;lt;&#39;</p><p></p></article><p>out": [" a b", "&lt;'", ""],
+        "<ARTICLE id=1><h1>t</h1><P class=x> a <b>b<br><p></p></article><p>out": [" a b", ""],
+        "<article><p>&amp;lt;&#39;</p></article>": ["&lt;'"],
         '<article><p>a<script>var t="</p>";</script><!-- <p>no --><style>p{}</style>b': ["ab"],
         "<article><div><p>nested</p></div><img src=x><p>a<i>b</article>c": ["ab"],
         "<article><p>one</p></span><p>1 < 2<![x]></p></article><article><p>one": ["one", "1 < 2", "one"],
@@ -136,4 +138,5 @@ def test_paragraphs_of_pages_that_are_not_well_formed(table):
 
 def test_a_container_can_be_chosen_by_class(table):
     page = '<div class="wide text"><p>yes</p></div><div class="texts"><p>no</p></div><div class><p>no</p></div>'
-    assert rows_of(extract_paragraphs(table("page_id bigint, html string", [(1, page)]), "DIV", "text")) == [(1, 1, "yes")]
+    pages = table("page_id bigint, html string", [(1, page)])
+    assert rows_of(extract_paragraphs(pages, "DIV", "text")) == [(1, 1, "yes")]

@@ -151,6 +151,7 @@ def test_the_newest_request_decides_a_cell(table):
     rows = [(number, op, key, "info", "name", *rest) for number, (op, key, *rest) in enumerate(changes)]
     requests = table("cell_requests", rows * 2)
     live = cells.live_cells(cells.newest_versions(cells.cell_versions(requests)))
-    assert_same_rows(cells.scan_family(live, "info", ["name", "city"]), [("nulled", None, None), ("again", "new", None)])
+    scanned = cells.scan_family(live, "info", ["name", "city"])
+    assert_same_rows(scanned, [("nulled", None, None), ("again", "new", None)])
     answers = [(8, True, 2, None), (9, False, None, None), (10, True, 5, "new"), (11, False, None, None)]
     assert_same_rows(cells.look_up_cells(requests.where(F.col("op") == "get"), live), answers)

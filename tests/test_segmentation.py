@@ -86,8 +86,15 @@ def test_long_texts_are_cut_whole(table):
     assert rows_of(lexicon.cut_longest(rows, "body").selectExpr("size(tokens)")) == [(140_000,), (0,), (300_000,)]
 
 
+def test_text_cut_off_within_a_character_does_not_fail_the_job(table):
+    # The broken bytes are made up for the test.
+    rows = table("body binary", [("好玩好".encode()[:-1],)]).selectExpr("cast(body as string)")
+    cut = Lexicon(table("word string, weight double", [("好玩", 9.0)])).cut_longest(rows, "body")
+    assert_same_rows(cut.select("tokens"), [(["好玩", "\ufffd"],)])
+
+
 def test_reestimation_equals_the_model(table, join_strategy):
-    listed = [("好玩", "lexicon", 5, None), ("好", "lexicon", 0, None), ("未用", "lexicon", 7, None), ("a好", "lexicon", 9, None)]
+    listed = [(word, "lexicon", freq, None) for word, freq in {"好玩": 5, "好": 0, "未用": 7, "a好": 9}.items()]
     texts = [None, "好玩好玩吗，好玩", "好玩好玩吗", "a好" * 3, "好玩" * 400]
     entries = lexicon_entries(table("word_lists", listed))
     fitted = reestimate_lexicon(table("body string", [(text,) for text in texts]), "body", entries, iterations=2)

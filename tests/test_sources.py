@@ -102,7 +102,8 @@ def test_a_failed_transaction_leaves_nothing_and_can_be_repeated(spark, table, d
 
 
 def test_dimensions_come_from_tables_or_queries_and_are_checked(spark, table, database, tmp_path):
-    games = table("ENTRY_ID int, GAME_ID int, GAME_NAME string, ADDED_AT timestamp", [(1, 7, "a", at()), (2, 8, None, at())])
+    schema = "ENTRY_ID int, GAME_ID int, GAME_NAME string, ADDED_AT timestamp"
+    games = table(schema, [(1, 7, "a", at()), (2, 8, None, at())])
     games.write.jdbc(database, "games")
     assert_same_rows(read_dimension(spark, f"{database}#games", "monitor_games"), games)
     chosen = read_dimension(spark, f"{database}#select * from games where game_id = 7", "monitor_games")

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,14 +65,15 @@ def test_a_line_counts_in_two_sliding_windows(run):
 
 
 def test_a_cell_holds_the_latest_count_not_the_total(run, tmp_path):
-    job = run(lines.WordCountCells, [(0, 0, 0, "a a a b"), (2, 0, 1, "a")], [(9, 0, 2, " ")], [(3, 0, 3, "a"), (1, 0, 4, "a")])
+    batches = [(0, 0, 0, "a a a b"), (2, 0, 1, "a")], [(9, 0, 2, " ")], [(3, 0, 3, "a"), (1, 0, 4, "a")]
+    job = run(lines.WordCountCells, *batches)
     start_ms = int(at().timestamp() * 1000)
     assert_same_rows(job.result().drop("family", "qualifier"), [("a", start_ms + 2000, 2), ("b", start_ms, 1)])
     assert len(list(tmp_path.glob("cells/*"))) == 2
 
 
 def test_frequent_words_are_found_with_bounded_state(run):
-    texts = [" ".join(["hot"] * 40 + ["warm"] * 12 + [f"rare{batch}-{word}" for word in range(60)]) for batch in range(3)]
+    texts = ["hot " * 40 + "warm " * 12 + " ".join(f"rare{batch}-{word}" for word in range(60)) for batch in range(3)]
     job = run(
         lambda spark, output: lines.FrequentWords(spark, output, share=0.1, error=0.05),
         *[[(0, 0, 0, text)] for text in texts],
@@ -90,12 +92,13 @@ def test_ranking_skips_consumed_offsets_and_revises_open_intervals(run):
 
 def test_offset_ranges_adjoin_across_micro_batches(run):
     batches = [(0, 0, 4, ""), (6, 0, 7, ""), (0, 1, 1, "")], [(7, 0, 9, ""), (9, 0, 8, None)], [(3, 1, 5, "")]
-    ranges = [(at(0), 0, 0, 5, 1), (at(6), 0, 5, 10, 2), (at(9), 0, 10, 10, 1), (at(0), 1, 0, 2, 1), (at(3), 1, 2, 6, 1)]
+    ranges = [(at(0), 0, 0, 5, 1), (at(6), 0, 5, 10, 2), (at(9), 0, 10, 10, 1)]
+    ranges += [(at(0), 1, 0, 2, 1), (at(3), 1, 2, 6, 1)]
     assert_same_rows(run(OffsetRanges, *batches).result(), ranges)
 
 
 def test_partitions_start_at_their_offset_the_beginning_or_the_end(table):
-    topic = table("partition_no int, msg_offset bigint", [(partition, offset) for partition in range(4) for offset in (3, 8)])
+    topic = table("partition_no int, msg_offset bigint", product(range(4), (3, 8)))
     stored = table("partition_no int, next_offset bigint", [(0, 4), (1, 4), (2, 4)])
     unread = records_from(topic, seek(stored, topic, to_beginning=[1], to_end=[2]))
     assert_same_rows(unread, [(0, 8, 4), (1, 3, 0), (1, 8, 0), (3, 3, 0), (3, 8, 0)])
@@ -146,7 +149,9 @@ def test_profiles_pair_within_an_interval_and_upsert_across_intervals(spark, tab
     # Names, addresses and numbers are made up for the test.
     first = [(1, 0, "ann\thill\t0"), (2, 1, "ann\t1\t1"), (3, 1, "bob\tdale\t0"), (4, 1, "broken")]
     second = [(5, 0.5, "ann\t2\t1"), (6, 2, "bob\t\t1")]
-    batches = [table("profile_lines", [(key, at(time), "topic", line) for key, time, line in one]) for one in (first, second)]
+    batches = [
+        table("profile_lines", [(key, at(time), "topic", line) for key, time, line in rows]) for rows in (first, second)
+    ]
     joined = deliver(lambda: ProfileJoin(spark, str(tmp_path / "join")), batches)
     assert_same_rows(joined.result().select("profile"), [(f"姓名：ann, 地址：hill, 电话：{phone}",) for phone in "12"])
     assert rows_of(joined.rejected.read().select("line", "reason")) == [("broken", "short")]

@@ -192,20 +192,19 @@ def try_thresholds(matches: DataFrame, rules: DataFrame, period: timedelta, fact
 
 def link_evidence(matches: DataFrame, rules: DataFrame, period: timedelta = ALARM_PERIOD) -> DataFrame:
     """Per rule and matching review, the words it matched and the alarm that it went into, if any yet."""
-    matches = materialize(matches)
-    hits = period_hits(matches, period)
-    fired = firings(follow_counters(hits, rules)).select(
-        "rule_id", F.col("alarm_period").alias("period"), "alarm_period"
-    )
+    timed = matches.groupBy("rule_id", "msg_id", interval_start(F.col("arrived_at"), period).alias("period"))
+    reviews = materialize(timed.agg(F.sort_array(F.collect_list("word")).alias("matched_words")))
+    # When a rule fires depends on its total alone, so all its words are counted as one.
+    totals = materialize(reviews.groupBy("rule_id", "period").agg(F.sum(F.size("matched_words")).alias("hits")))
+    pooled = rules.withColumns({"threshold": hits_needed(), "terms": F.array(F.lit("any"))})
+    fired = firings(follow_counters(totals.withColumn("word", F.lit("any")), pooled))
     from_here_on = Window.partitionBy("rule_id").orderBy(F.desc("period"))
     next_alarms = (
-        hits.select("rule_id", "period")
-        .unionByName(fired, allowMissingColumns=True)
-        .select("rule_id", "period", F.min("alarm_period").over(from_here_on).alias("alarm_batch_start"))
-        .distinct()
-    )
-    reviews = matches.groupBy("rule_id", "msg_id", interval_start(F.col("arrived_at"), period).alias("period")).agg(
-        F.sort_array(F.collect_list("word")).alias("matched_words")
+        fired.select("rule_id", F.col("alarm_period").alias("period"), "alarm_period")
+        .unionByName(totals, allowMissingColumns=True)
+        .withColumn("alarm_batch_start", F.min("alarm_period").over(from_here_on))
+        .where(F.col("hits").isNotNull())
+        .select("rule_id", "period", "alarm_batch_start")
     )
     linked = balanced_join(reviews, materialize(next_alarms), ["rule_id", "period"])
     return linked.select("rule_id", "msg_id", "alarm_batch_start", "matched_words")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.text import HAN
 from tidewatch.functions.times import utc_date
-from tidewatch.operators.joins import grid
+from tidewatch.operators.joins import grid, lookup_table
 from tidewatch.operators.layout import compute_once
 from tidewatch.operators.ranking import top_per_key
 from tidewatch.operators.rules import match_terms, rule_terms
@@ -64,7 +64,7 @@ def missed_mentions(reviews: DataFrame, rules: DataFrame) -> DataFrame:
     A mention is ``missed`` if it begins or ends inside a token, or spans too many tokens.
     """
     reviews = materialize(reviews.select("msg_id", "arrived_at", "game_id", "review_seg"))
-    game_words = rule_terms(rules).groupBy("game_id").agg(F.collect_set("word").alias("words"))
+    game_words = lookup_table(rule_terms(rules).groupBy("game_id").agg(F.collect_set("word").alias("words")))
     texts = compute_once(reviews, text=F.replace("review_seg", F.lit("\t"))).join(game_words, "game_id")
     held = texts.select("game_id", F.explode(F.filter("words", lambda word: F.contains("text", word))).alias("word"))
     matched = match_terms(reviews, rules).select("msg_id", "game_id", "word").distinct()

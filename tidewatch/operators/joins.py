@@ -113,7 +113,7 @@ def cogroup_pages(
 def grid(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every combination of a left and a right row, for reports that must list their zeros.
 
-    Both sides are cut into stripes and joined on the tile, so no task sees a whole side.
+    Both sides are cut into stripes and joined on the tile, so every task builds a share of the result.
     """
     stripes = int(shuffle_partitions(left) ** 0.5) + 1
 
@@ -124,4 +124,6 @@ def grid(left: DataFrame, right: DataFrame) -> DataFrame:
             F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias(other),
         )
 
-    return tiled(left, "_x", "_y").join(tiled(right, "_y", "_x"), ["_x", "_y"]).drop("_x", "_y")
+    # The sides are small next to the result, so adaptive execution must not merge their partitions.
+    tiles = tiled(left, "_x", "_y").repartition(shuffle_partitions(left), "_x", "_y")
+    return tiles.join(tiled(right, "_y", "_x"), ["_x", "_y"]).drop("_x", "_y")

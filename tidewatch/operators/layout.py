@@ -15,9 +15,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan before costly text work. Large inputs are left unshuffled."""
+    """Ahead of costly text work, deal out a scan that would leave half the cores idle. Others stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    partitions = rows.rdd.getNumPartitions()
+    if cores < 2 * partitions <= 4 * cores:
+        # Spark cuts a small file into about one split per core, but only those with a row group get rows.
+        partitions = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * partitions > cores else rows.repartition(cores)
 
 
 def balanced_shards(rows: DataFrame, shards: int) -> DataFrame:

@@ -71,5 +71,6 @@ def extract_paragraphs(pages: DataFrame, container: str = "article", css_class:
         return pa.array(found, pa.list_(pa.string()))
 
     candidates = pages.where(F.col("html").rlike(rf"(?i)<\Q{container}\E"))
-    listed = candidates.select("page_id", F.posexplode(paragraphs("html")).alias("place", "paragraph"))
+    found = paragraphs(F.make_valid_utf8("html"))
+    listed = candidates.select("page_id", F.posexplode(found).alias("place", "paragraph"))
     return listed.select("page_id", (F.col("place") + 1).alias("paragraph_no"), "paragraph")

@@ -12,6 +12,7 @@ from tidewatch.functions.text import format_counts, sliding
 from tidewatch.operators.aggregates import latest
 from tidewatch.operators.joins import lookup_table
 from tidewatch.operators.timeline import in_force_at, validity_spans
+from tidewatch.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ def _described(versions: DataFrame) -> DataFrame:
 
 def _timeless(versions: DataFrame) -> DataFrame:
     unbounded = F.lit(None).cast("timestamp")
-    return lookup_table(_described(versions).withColumns({"valid_from": unbounded, "valid_to": unbounded}))
+    return materialize(_described(versions).withColumns({"valid_from": unbounded, "valid_to": unbounded}))
 
 
 def current_rules(edits: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def previous_rules(edits: DataFrame) -> DataFrame:
 
 def rule_timeline(edits: DataFrame, every: timedelta = RULE_RELOAD) -> DataFrame:
     """The rule set in which an edit applies from the first reload at or after its ``edited_at``."""
-    return lookup_table(_described(validity_spans(edits, "rule_id", "edit_id", "edited_at", every)))
+    return materialize(_described(validity_spans(edits, "rule_id", "edit_id", "edited_at", every)))
 
 
 def rule_terms(rules: DataFrame, *columns: str | Column) -> DataFrame:
@@ -88,7 +89,7 @@ def match_terms(reviews: DataFrame, rules: DataFrame, max_tokens: int = MAX_PHRA
     runs = tokens.select("msg_id", "arrived_at", "game_id", F.inline(sliding("_tokens", names)))
     phrases = [F.concat(*names[:length]) for length in range(1, max_tokens + 1)]
     openings = F.array_distinct(F.array(F.substring("word", 1, 1), F.substring("word", 1, 2)))
-    terms = rule_terms(rules, "valid_from", "valid_to").withColumn("_opening", F.explode(openings))
+    terms = lookup_table(rule_terms(rules, "valid_from", "valid_to").withColumn("_opening", F.explode(openings)))
     return (
         runs.withColumn("_opening", F.substring(names[0], 1, 2))
         .join(terms, ["game_id", "_opening"])

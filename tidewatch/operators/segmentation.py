@@ -95,7 +95,7 @@ class Lexicon:
             trie, _, scores = compiled_for(entries)
             return pa.concat_arrays([cut(Lattice(texts[part], trie), scores) for part in _slices(texts)])
 
-        spaced = F.replace(F.col(text), F.lit("\t"), F.lit(" "))
+        spaced = F.replace(F.make_valid_utf8(text), F.lit("\t"), F.lit(" "))
         segmented = compute_once(self._with_entries(rows, spaced), **{name: segment(spaced, "_entries")})
         return segmented.drop("_entries")
 

@@ -5,7 +5,8 @@ WITH RECURSIVE runs(run, feed, seconds, factor) AS (
     VALUES (1, 'intake', 3, 1), (2, 'segmented', 3, 1), (3, 'segmented', 3600, 1), (4, 'segmented', 3600, 2),
         (5, 'segmented', 3600, 5), (6, 'segmented', 3600, 10), (7, 'segmented', 3600, 100)
 ), matches AS MATERIALIZED (
-    SELECT run, feed, seconds, factor, rule_id, msg_id, word, epoch_us(arrived_at) // 1_000_000 // seconds * seconds AS period,
+    SELECT run, feed, seconds, factor, rule_id, msg_id, word,
+        epoch_us(arrived_at) // 1_000_000 // seconds * seconds AS period,
         threshold::BIGINT * factor * if(rule_type = 0, term_count, 1) AS needed
     FROM review_phrases JOIN active_rule_terms USING (game_id, word) JOIN runs USING (feed)
 ), periods AS MATERIALIZED (

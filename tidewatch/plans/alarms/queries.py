@@ -153,4 +153,5 @@ def missed_keyword_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_watch_word_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review count of every monitored game and watched word, zeros included."""
     words = watch_words(read_table(spark, data_dir, "word_lists"))
-    return insights.watch_word_grid(read_table(spark, data_dir, "segmented_reviews"), _games(spark, data_dir), words)
+    games = reviews.monitored_games(read_table(spark, data_dir, "monitor_games"))
+    return insights.watch_word_grid(read_table(spark, data_dir, "segmented_reviews"), games, words)

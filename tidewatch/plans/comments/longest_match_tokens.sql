@@ -19,7 +19,7 @@ WITH RECURSIVE lexicon AS (
     FROM letters
     WINDOW reading AS (PARTITION BY feed, msg_id ORDER BY place)
 ), candidates AS (
-    SELECT feed, msg_id, place, word AS token, length(word) AS preference
+    SELECT feed, msg_id, place, word AS token, length(word) AS priority
     FROM (SELECT *, unnest([ahead[:size] FOR size IN generate_series(1, length(ahead))]) AS word FROM positions)
     JOIN lexicon USING (word)
     UNION ALL
@@ -31,7 +31,7 @@ WITH RECURSIVE lexicon AS (
     UNION ALL
     SELECT feed, msg_id, place, letter, -1 FROM positions
 ), steps AS MATERIALIZED (
-    SELECT feed, msg_id, place, arg_max(token, preference) AS token FROM candidates GROUP BY ALL
+    SELECT feed, msg_id, place, arg_max(token, priority) AS token FROM candidates GROUP BY ALL
 ), walk AS (
     SELECT * FROM steps
     QUALIFY place >= coalesce(max(place + length(token)) OVER (

@@ -1,7 +1,7 @@
 -- The offset range of each three seconds and partition.
 WITH consumed AS (
-    SELECT to_timestamp(epoch_us(arrived_at) // 3_000_000 * 3) AS batch_start, partition_no, max(msg_offset) + 1 AS reached,
-        count(*) AS messages
+    SELECT to_timestamp(epoch_us(arrived_at) // 3_000_000 * 3) AS batch_start, partition_no,
+        max(msg_offset) + 1 AS reached, count(*) AS messages
     FROM text_lines
     GROUP BY ALL
 )

@@ -112,7 +112,8 @@ def address_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_address_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All addresses numbered by name, as written to files that are sorted within and across one another."""
     numbered = number_rows(_addresses(spark, data_dir), "sort_no", ["user_name", "line_id"])
-    return write_table(numbered.select("line_id", "sort_no", "user_name", "address"), scratch_folder(spark, "addresses"))
+    written = write_table(numbered, scratch_folder(spark, "addresses"))
+    return written.select("line_id", "sort_no", "user_name", "address")
 
 
 def profile_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,13 @@ from tidewatch.streaming.reviews import GameNaming, RepeatedReviewFilter, Review
 log = logging.getLogger(__name__)
 
 
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "review_feed"))
+
+
 def review_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw review, decoded or with the reason why it is invalid."""
-    validated = reviews.validate_reviews(read_table(spark, data_dir, "review_feed"))
+    validated = reviews.validate_reviews(_feed(spark, data_dir))
     return validated.select("msg_id", "game_id", "review", "reason")
 
 
@@ -59,26 +63,24 @@ def review_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the intake job publishes for the raw feed: the valid reviews of monitored games, segmented."""
     games = Reloading(lambda: reviews.game_lookup(read_table(spark, data_dir, "monitor_games")), reviews.GAME_RELOAD)
     lexicon = Lexicon.from_word_lists(read_table(spark, data_dir, "word_lists"))
-    feed = spread(read_table(spark, data_dir, "review_feed"))
-    job = replay(feed, lambda output: ReviewIntake(spark, output, games, lexicon))
+    job = replay(_feed(spark, data_dir), lambda output: ReviewIntake(spark, output, games, lexicon))
     return job.result().drop("arrived_at", "payload")
 
 
 def game_reload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid reviews whose game was on the hourly reloaded list when they arrived, with that entry."""
     games = Reloading(lambda: reviews.game_timeline(read_table(spark, data_dir, "monitor_games")), reviews.GAME_RELOAD)
-    return replay(read_table(spark, data_dir, "review_feed"), lambda output: GameNaming(spark, output, games)).result()
+    return replay(_feed(spark, data_dir), lambda output: GameNaming(spark, output, games)).result()
 
 
 def repeated_review_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each valid review, so that one that is fetched again does not count twice."""
-    feed = read_table(spark, data_dir, "review_feed")
-    return replay(feed, lambda output: RepeatedReviewFilter(spark, output)).result()
+    return replay(_feed(spark, data_dir), lambda output: RepeatedReviewFilter(spark, output)).result()
 
 
 def live_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw review as the relay publishes it, keyed by game. Folders take the place of the two topics."""
-    return replay(read_table(spark, data_dir, "review_feed"), lambda output: TopicRelay(spark, output)).result()
+    return replay(_feed(spark, data_dir), lambda output: TopicRelay(spark, output)).result()
 
 
 def lexicon_gap_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +107,5 @@ def pretrained_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lexicon = Lexicon.from_word_lists(read_table(spark, data_dir, "word_lists"))
     model = BoundaryModel.train(spread(read_table(spark, data_dir, "segmented_reviews")), "review_seg")
-    valid = reviews.valid_reviews(spread(read_table(spark, data_dir, "review_feed")))
+    valid = reviews.valid_reviews(_feed(spark, data_dir))
     return cut_with_unknown_words(valid, "msg_id", "review", lexicon, model)

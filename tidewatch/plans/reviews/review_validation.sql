@@ -1,6 +1,7 @@
 -- Every raw review, decoded or with the reason why it is invalid.
 WITH objects AS (
-    SELECT msg_id, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS doc
+    SELECT msg_id,
+        CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS doc
     FROM review_feed
 ), judged AS (
     SELECT msg_id, doc ->> 'gameId' AS id, doc ->> 'review' AS review,

@@ -26,6 +26,9 @@ class Folder:
         entries = [status.getPath().getName() for status in self._files.listStatus(self._to_path(self / name))]
         return [entry for entry in entries if not entry.startswith(("_", "."))]
 
+    def total_bytes(self) -> int:
+        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._to_path(self / name))
 

@@ -88,6 +88,8 @@ class KeyedTable(_FolderTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge = lambda rows: rows, fan_in: int = 4):
         super().__init__(spark, path, schema)
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, not {fan_in}")
         self._merge, self._fan_in = merge, fan_in
 
     def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None, compact: bool = False) -> None:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import interval_start
+from tidewatch.functions.times import instant, interval_start
 from tidewatch.operators import alarms
-from tidewatch.operators.aggregates import latest, time_range
+from tidewatch.operators.aggregates import latest
 from tidewatch.operators.layout import cluster_by
 from tidewatch.operators.reviews import screen_reviews, segment_reviews
 from tidewatch.operators.rules import current_rules, match_terms, report_faulty_rules, rule_timeline
@@ -82,8 +82,7 @@ class ReviewAlarms(StreamJob):
     def _count(self, judged: DataFrame, stored: DataFrame) -> DataFrame:
         """The ledger after this batch. Its ``clock`` is the newest interval that has been tested."""
         rules = self._rules()
-        _, clock = time_range(stored, "clock")
-        first, last = (F.greatest(interval_start(time, self.interval), clock) for time in time_range(judged))
+        clock, first, last = self._intervals(judged, stored)
         kept = judged.where(F.col("reason").isNull()).withColumn("arrived_at", F.greatest("arrived_at", clock))
         hits = alarms.period_hits(match_terms(kept, rules), self.interval)
         versions = rules.withColumn("valid_from", F.greatest(F.coalesce("valid_from", first), clock)).where(
@@ -91,6 +90,13 @@ class ReviewAlarms(StreamJob):
         )
         return alarms.name_rules(alarms.follow_counters(hits, versions, stored), rules).withColumn("clock", last)
 
+    def _intervals(self, judged: DataFrame, stored: DataFrame) -> list[Column]:
+        """The newest interval tested so far, the first of this batch, and the newest once it is done."""
+        intervals = judged.select(interval_start(F.col("arrived_at"), self.interval).alias("start"))
+        both = intervals.unionByName(stored.select("clock"), allowMissingColumns=True)
+        bounds = [F.max("clock"), F.min("start"), F.greatest(F.max("start"), F.max("clock"))]
+        return [instant(time) for time in both.agg(*map(F.unix_micros, bounds)).first()]
+
 
 class ReviewMonitoring(ReviewAlarms):
     """Review monitoring in one query: raw JSON reviews in, alarms out, with no topic in between."""

@@ -13,11 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.times import micros
+from tidewatch.session import overridden
 from tidewatch.sources.filesystem import Folder
 from tidewatch.sources.folders import AppendTable
 
 PREVIEW_ROWS = 10
 
+# What a stream runs with unless the session says otherwise.
+STREAM_SETTINGS = {
+    # Keyed state lives on disk rather than on the heap, and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Unlike Spark's default encoding, this one has statistics by which a read skips old intervals.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 T = TypeVar("T")
 
 
@@ -81,14 +95,16 @@ class StreamJob(ABC):
         if self.output.exists("_started") and not Folder(self.spark, checkpoint).exists("metadata"):
             raise ValueError(f"{self.output.path} was written from another checkpoint, whose batch ids would clash")
         every = f"{micros(self.interval) // 1000} milliseconds"
-        query = (
+        writer = (
             self.plan(stream)
             .writeStream.outputMode(self.state_mode or "append")
             .foreachBatch(self._process_state if self.state_mode else self.process)
             .option("checkpointLocation", checkpoint)
             .trigger(**({"availableNow": True} if available_now else {"processingTime": every}))
-            .start()
         )
+        unset = {name: value for name, value in STREAM_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        with overridden(self.spark, unset):
+            query = writer.start()
         self.output.create("_started")
         return query
 

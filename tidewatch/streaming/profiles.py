@@ -42,8 +42,9 @@ class ProfileJoin(StreamJob):
             earlier = self.records.read(before=batch_id).where(F.col("batch_start") >= first)
             new = timed.where(F.col("reason").isNull()).select(*earlier.columns)
             both = new.withColumn("new", F.lit(True)).union(earlier.withColumn("new", F.lit(False)))
-            phones = select_tag(both, PHONE_TAG, "phone").withColumnsRenamed({"new": "new_phone", "line_id": "phone_id"})
-            pairs = balanced_join(select_tag(both, ADDRESS_TAG, "address"), phones, ["batch_start", "user_name"])
+            addresses, phones = select_tag(both, ADDRESS_TAG, "address"), select_tag(both, PHONE_TAG, "phone")
+            phones = phones.withColumnsRenamed({"new": "new_phone", "line_id": "phone_line_id"})
+            pairs = balanced_join(addresses, phones, ["batch_start", "user_name"])
             completed = pairs.where(F.col("new") | F.col("new_phone"))
             self.profiles.write(completed.withColumn("profile", render(PROFILE_LINE)), batch_id)
             self.records.upsert(new, batch_id)

@@ -2,42 +2,61 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.aggregates import time_range
 from tidewatch.operators.joins import lookup_table
-from tidewatch.session import scratch_folder
+from tidewatch.operators.layout import shuffle_partitions
+from tidewatch.session import overridden, scratch_folder
 from tidewatch.sources.feeds import stream_folder
 from tidewatch.sources.filesystem import Folder
 from tidewatch.streaming.job import StreamJob
 
-LOADS = 2
+MIN_LOADS = 2
+# A load is one micro-batch, which jobs may cache, so its size follows the cluster rather than the table.
+_ROWS_PER_CORE = 2_000_000
+_BYTES_PER_PARTITION = 8 * 2**20
 
 Job = TypeVar("Job", bound=StreamJob)
 
 
+def _load_count(table: DataFrame, rows: int, at_least: int) -> int:
+    return max(at_least, math.ceil(rows / (table.sparkSession.sparkContext.defaultParallelism * _ROWS_PER_CORE)))
+
+
 def _load_of(value: Column, least: Column, greatest: Column, loads: int) -> Column:
     share = F.try_divide(value.cast("double") - least, greatest.cast("double") - least)
     return F.least(F.floor(share * loads), F.lit(loads - 1))
 
 
-def loads_by_arrival(table: DataFrame, loads: int = LOADS) -> DataFrame:
+def loads_by_arrival(table: DataFrame, at_least: int = MIN_LOADS) -> DataFrame:
     """Number each row's ``load`` from 0 by cutting the span of ``arrived_at`` into equal parts."""
-    first, last = map(F.unix_micros, time_range(table))
-    return table.withColumn("load", _load_of(F.unix_micros("arrived_at"), first, last, loads))
+    time = F.unix_micros("arrived_at")
+    rows, first, last = table.agg(F.count("*"), F.min(time), F.max(time)).first()
+    return table.withColumn("load", _load_of(time, F.lit(first), F.lit(last), _load_count(table, rows, at_least)))
 
 
-def loads_by_offset(topic: DataFrame, loads: int = LOADS) -> DataFrame:
+def loads_by_offset(topic: DataFrame, at_least: int = MIN_LOADS) -> DataFrame:
     """Number each row's ``load`` so that every partition is delivered in offset order, as a topic does."""
     spans = topic.groupBy("partition_no").agg(F.min("msg_offset").alias("_first"), F.max("msg_offset").alias("_last"))
-    load = _load_of(F.col("msg_offset"), F.col("_first"), F.col("_last"), loads)
+    load = _load_of(F.col("msg_offset"), F.col("_first"), F.col("_last"), _load_count(topic, topic.count(), at_least))
     return topic.join(lookup_table(spans), "partition_no").select(*topic.columns, load.alias("load"))
 
 
+def _stream_settings(table: DataFrame, input_bytes: int) -> dict[str, str]:
+    """Settings for a short-lived stream. Its state partitions are never merged, so they follow the input."""
+    wanted = max(table.sparkSession.sparkContext.defaultParallelism, input_bytes // _BYTES_PER_PARTITION)
+    return {
+        "spark.sql.shuffle.partitions": str(min(wanted, shuffle_partitions(table))),
+        # Otherwise every restart would compile its code again and start new Python workers.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+
+
 def replay(table: DataFrame, make_job: Callable[[str], Job], redeliver: bool = False) -> Job:
     """Stream a table through the job that ``make_job(output)`` builds, and return the finished job.
 
@@ -51,6 +70,7 @@ def replay(table: DataFrame, make_job: Callable[[str], Job], redeliver: bool = F
     root = Folder(spark, scratch_folder(spark, "replay"))
     loaded.write.partitionBy("load").parquet(root / "waiting")
     root.create("inbox")
+    settings = _stream_settings(table, root.total_bytes())
 
     job = None
     loads = sorted(root.names("waiting"), key=lambda name: int(name.removeprefix("load=")))
@@ -59,5 +79,7 @@ def replay(table: DataFrame, make_job: Callable[[str], Job], redeliver: bool = F
         if redeliver and batch_id > 0:
             job.process(spark.read.schema(schema).parquet(root / f"inbox/{batch_id - 1}"), batch_id - 1)
         root.rename(f"waiting/{load}", f"inbox/{batch_id}")
-        job.start(stream_folder(spark, root / "inbox", schema), root / "checkpoint", True).awaitTermination()
+        with overridden(spark, settings):
+            query = job.start(stream_folder(spark, root / "inbox", schema), root / "checkpoint", available_now=True)
+        query.awaitTermination()
     return job or make_job(root / "output")
