@@ -10,6 +10,7 @@ from tidewatch.sources.tables import SCHEMAS, from_rows
 def pytest_addoption(parser):
     text = "what all queries are checked on: a folder under TEST_DATA_DIR, or generated, single or empty tables"
     parser.addoption("--data", default="sf0.01", help=text)
+    parser.addoption("--harsh", action="store_true", help="check them without broadcasts and with lost work")
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.driver.memory": "6g",
         # The quick compiler alone warms up sooner, which is what many small jobs need.
         "spark.driver.extraJavaOptions": (
