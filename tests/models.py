@@ -25,8 +25,8 @@ def epoch_ms(time: datetime) -> int:
     return (time - EPOCH) // timedelta(milliseconds=1)
 
 
-def is_fresh(event_ms: int, now: datetime) -> bool:
-    return event_ms * 1000 >= (now - HORIZON - EPOCH) // timedelta(microseconds=1)
+def oldest_micros(now: datetime) -> int:
+    return (now - HORIZON - EPOCH) // timedelta(microseconds=1)
 
 
 def longest_cut(text: str, words) -> list[str]:
@@ -149,8 +149,8 @@ def user_histories(events, now: datetime, cap: int = 25) -> list[tuple]:
     for arrived_at, _, user, item, event_ms in sorted(events):
         entries, expires_at = store.pop(user, ([], arrived_at))
         entries = [*(entries if arrived_at <= expires_at else []), (item, event_ms)]
-        oldest = -epoch_ms(EPOCH - (arrived_at - HORIZON - EPOCH))
-        fresh = sorted(entry for entry in entries if entry[1] >= oldest)
+        oldest = oldest_micros(arrived_at)
+        fresh = sorted(entry for entry in entries if entry[1] * 1000 >= oldest)
         kept = [entry for _, group in groupby(fresh, key=lambda entry: entry[0]) for entry in list(group)[-cap:]]
         if kept:
             store[user] = kept, arrived_at + TTL
@@ -164,7 +164,7 @@ def frequency_buffers(events, cap: int = 25) -> list[tuple]:
         for _, _, user, item, event_ms in batch:
             arrivals[user, item].append(event_ms)
         for pair, times in arrivals.items():
-            while buffers[pair] and not is_fresh(buffers[pair][0], batch_start):
+            while buffers[pair] and buffers[pair][0] * 1000 < oldest_micros(batch_start):
                 del buffers[pair][0]
             buffers[pair] = (buffers[pair] + times)[-cap:]
     return [(*pair, times) for pair, times in buffers.items()]

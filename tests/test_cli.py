@@ -1,12 +1,15 @@
 """The commands, from files to files. Names, numbers and log lines are made up for the tests."""
 
 import uuid
+from datetime import datetime
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
 from tests.expectations import tables_of
 from tests.support import assert_same_rows, data_folder, rows_of
 from tidewatch.cli import JOBS, build_parser
+from tidewatch.sources import kafka
 from tidewatch.sources.jdbc import read_jdbc
 from tidewatch.sources.tables import read_table, table_path
 
@@ -73,6 +76,55 @@ def test_log_files_are_triaged_once_each(spark, job, tmp_path):
     assert rows_of(spark.read.parquet(str(output / "rejected")).select("line_no", "reason")) == [(2, "short")]
 
 
+def test_daily_counts_add_up_in_a_database(spark, job, tmp_path):
+    data_dir, counts = data_folder("sf0.001"), f"jdbc:derby:memory:{uuid.uuid4().hex};create=true#counts"
+    read_table(spark, data_dir, "comment_feed").repartition(2).write.parquet(str(tmp_path / "in"))
+    job("daily-word-frequency", tmp_path / "in", count_database=counts, max_per_batch=1)
+    expected = tables_of(data_dir).table("FROM daily_word_frequency_stream", "daily_word_frequency_stream")
+    assert_same_rows(read_jdbc(spark, counts), expected)
+
+
+def test_the_relay_reads_and_writes_topics_through_the_connector(spark, job, tmp_path, monkeypatch):
+    class Subscription(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            return self.readBetweenOffsets(start, {"offset": 1}), {"offset": 1}
+
+        def readBetweenOffsets(self, start, end):
+            records = [(None, b'{"gameId":"007","review":"a"}', 0, 5, datetime(2025, 1, 1), None)]
+            return iter(records[start["offset"] : end["offset"]])
+
+    class Publisher(DataSourceWriter):
+        def write(self, records):
+            for record in records:
+                (tmp_path / f"published-{record.key}").write_text(record.value)
+            return WriterCommitMessage()
+
+    class StandIn(DataSource):
+        """Takes the connector's place with one record, and saves the options and records that it is given."""
+
+        def schema(self):
+            headers = "array<struct<key: string, value: binary>>"
+            return f"key binary, value binary, partition int, offset bigint, timestamp timestamp, headers {headers}"
+
+        def simpleStreamReader(self, schema):
+            chosen = "{subscribe} {startingOffsets} {maxOffsetsPerTrigger}".format_map(self.options)
+            (tmp_path / "subscribed").write_text(chosen)
+            return Subscription()
+
+        def writer(self, schema, overwrite):
+            (tmp_path / "target").write_text(self.options["topic"])
+            return Publisher()
+
+    spark.dataSource.register(StandIn)
+    monkeypatch.setattr(kafka, "CONNECTOR", "StandIn")
+    job("topic-relay", "kafka://example.invalid/raw", topic="kafka://example.invalid/keyed", max_per_batch=15)
+    saved = [(tmp_path / name).read_text() for name in ("subscribed", "target", "published-7")]
+    assert saved == ["raw latest 15", "keyed", '{"gameId":"007","review":"a"}']
+
+
 def test_word_count_of_text_files(spark, command, tmp_path, caplog):
     (tmp_path / "lines.txt").write_text("a b\na\n")
     with caplog.at_level("INFO", "tidewatch"):

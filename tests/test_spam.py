@@ -28,6 +28,11 @@ def entries(table):
     return table("spam_patterns", reversed(macros + patterns))
 
 
+@pytest.fixture(autouse=True, params=[1000, 2], ids=["one pass", "several passes"])
+def page_size(request, monkeypatch):
+    monkeypatch.setattr(spam, "PAGE_SIZE", request.param)
+
+
 def reviews_of(table, texts):
     return table("segmented_reviews", [(number, at(), 1, None, text, "") for number, text in enumerate(texts)])
 
@@ -64,9 +69,3 @@ def test_equal_patterns_are_never_alone(table, entries):
 def test_script_and_length_are_settings_and_patterns_are_optional(table):
     judged = SpamPolicy(script="[a-z]", max_length=3).judge(reviews_of(table, ["ok", "好", "long"]))
     assert [row.reason for row in judged.collect()] == [None, "no_han", "too_long"]
-
-
-def test_too_many_patterns_are_refused_rather_than_cut_off(entries, monkeypatch):
-    monkeypatch.setattr(spam, "MAX_PATTERNS", 3)
-    with pytest.raises(ValueError, match="at most 3"):
-        SpamPolicy.from_table(entries)

@@ -20,9 +20,9 @@ def split_fields(line: Column, separator: str) -> Column:
 
     An empty line is one empty field. A null line, or one of separators only, has no field.
     """
-    trimmed = F.rtrim(line, F.lit(separator))
     # A bare character takes Spark's fast path, which compiles no regular expression.
     pattern = separator if separator in " \t#,;" else re.escape(separator)
+    trimmed = F.regexp_replace(line, rf"(?<!{pattern}){pattern}++\z", "")
     return (
         F.when(~line.endswith(separator), F.split(line, pattern))
         .when(trimmed != "", F.split(trimmed, pattern))
@@ -48,7 +48,7 @@ def trim_controls(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text has no character above U+0020."""
-    return F.ltrim(text, F.lit(_CONTROLS)) == ""
+    return (text < "!") & (trim_controls(text) == "")
 
 
 def render(template: str) -> Column:

@@ -21,10 +21,12 @@ REMAINDER_EDGES = 100_000
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``vertex`` with an edge, the ``leader`` that it merges into."""
-    lowest = F.least(
-        *[F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("id")) for end in ("a", "b")]
-    )
+    """For each ``vertex`` with an edge, the ``leader`` that it merges into.
+
+    Seed 0 goes by the ids themselves, which collapses a star around its least member in one pass.
+    """
+    draws = {end: F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in ("a", "b")}
+    lowest = F.least(*[F.struct(draw.alias("draw"), F.col(end).alias("id")) for end, draw in draws.items()])
     ends = edges.select(F.explode(F.array("a", "b")).alias("vertex"), lowest.alias("lowest"))
     return ends.groupBy("vertex").agg(F.min("lowest")["id"].alias("leader"))
 

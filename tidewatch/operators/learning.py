@@ -17,6 +17,7 @@ from tidewatch.functions.times import shifted
 from tidewatch.operators.joins import lookup_table
 from tidewatch.operators.ranking import running_sum
 from tidewatch.operators.segmentation import Lexicon
+from tidewatch.session import materialize
 
 HELD_OUT = timedelta(days=7)
 # How many observations the overall rate counts for in the rate of a rarely seen character or token.
@@ -65,7 +66,7 @@ class BoundaryModel:
     def train(cls, rows: DataFrame, segmented: str) -> BoundaryModel:
         """Learn from a column of text whose tokens are separated by tabs."""
         gaps = _gaps(rows, segmented).groupBy("before", "after")
-        pairs = lookup_table(gaps.agg(F.count("*").alias("seen"), F.count_if("cut").alias("cuts")))
+        pairs = materialize(gaps.agg(F.count("*").alias("seen"), F.count_if("cut").alias("cuts")))
         rate = F.col("cuts") / F.col("seen")
         cut_rate = pairs.agg(_smoothed(F.coalesce(F.sum(rate), F.lit(0)), F.count("*"), 0.5)).first()[0]
         sides = pairs.select(F.posexplode(F.array("before", "after")).alias("side", "character"), rate.alias("rate"))
@@ -75,7 +76,7 @@ class BoundaryModel:
             return _smoothed(F.sum(F.when(own, F.col("rate")).otherwise(0)), F.count_if(own), cut_rate)
 
         characters = sides.groupBy("character").agg(rate_on(0).alias("ends"), rate_on(1).alias("begins"))
-        return cls(pairs, lookup_table(characters), cut_rate)
+        return cls(lookup_table(pairs), lookup_table(characters), cut_rate)
 
     def cut(self, rows: DataFrame, key: str, text: str) -> DataFrame:
         """The predicted ``tokens`` of each row's ``text``, which has no tabs, by its unique ``key``."""
@@ -159,6 +160,6 @@ def area_under_curve(rows: DataFrame, label: str, score: str) -> float | None:
     levels = rows.groupBy(score).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).cast("double").alias("negatives")
     )
-    ranked = running_sum(levels.withColumn("all", F.lit(0)), "up_to_here", F.col("negatives"), ["all"], [score])
+    ranked = running_sum(levels, "up_to_here", F.col("negatives"), [], [score])
     wins = F.sum(F.col("positives") * (F.col("up_to_here") - F.col("negatives") / 2))
     return ranked.agg(F.try_divide(wins, F.sum("positives") * F.sum("negatives"))).first()[0]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidewatch.operators.layout import MAX_HOT_KEYS, ROWS_PER_TASK, shuffle_partitions
+from tidewatch.operators.layout import MAX_HOT_KEYS, ROWS_PER_TASK
 from tidewatch.session import materialize
 
 Order = Sequence[Column | str]
@@ -21,8 +21,15 @@ Order = Sequence[Column | str]
 _ROW_IN_PARTITION = 2**33 - 1
 
 
+def _ranges(rows: DataFrame, keys: Sequence[str], order_by: Order, **columns: Column) -> DataFrame:
+    """The rows in sorted partitions, each with its ``_range``, its ``_group`` and further ``columns``."""
+    ordered = rows.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
+    group = F.struct(*keys) if keys else F.lit(0)
+    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_group": group, **columns}))
+
+
 def _raised(within_range: DataFrame, name: str, ranges: DataFrame) -> DataFrame:
-    """Add to the sum ``name`` what the row's group brings along from earlier ``ranges``."""
+    """Add to the sum ``name`` the ``_step`` values that the row's group brings along from earlier ``ranges``."""
     earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have begun earlier, so this is at most one row per partition.
     carried = (
@@ -38,41 +45,38 @@ def _raised(within_range: DataFrame, name: str, ranges: DataFrame) -> DataFrame:
     )
 
 
+def _so_far(keys: Sequence[str], order_by: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _sum_by_ranges(rows: DataFrame, name: str, step: Column, keys: Sequence[str], order_by: Order) -> DataFrame:
+    ranges = _ranges(rows, keys, order_by, _step=step)
+    one_per_task = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+    summed = one_per_task.withColumn(name, F.sum("_step").over(_so_far([*keys, "_range"], order_by)))
+    return _raised(summed, name, ranges)
+
+
 def running_sum(
     rows: DataFrame, name: str, step: Column, keys: Sequence[str], order_by: Order, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Add ``name``: per key, the sum of ``step`` over the rows up to and including this one.
+    """Add ``name``: per key, or overall without ``keys``, the sum of ``step`` up to and including this row.
 
     Only the keys with more than ``rows_per_task`` rows are cut into ranges; the others take a plain window.
     ``rows`` is read more than once, so it should be cached or cheap.
     """
-
-    def so_far(*within: str) -> WindowSpec:
-        return Window.partitionBy(*keys, *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-
+    if not keys:
+        return _sum_by_ranges(rows, name, step, keys, order_by)
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_task)
     hot = [row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    summed = rows.where(~key_hash.isin(hot)).withColumn(name, F.sum(step).over(so_far()))
-    if not hot:
-        return summed
-
-    parts = shuffle_partitions(rows)
-    cut = rows.where(key_hash.isin(hot)).repartitionByRange(parts, *keys, *order_by)
-    ranges = materialize(cut.withColumns({"_range": F.spark_partition_id(), "_step": step}))
-    within_range = ranges.repartitionById(parts, "_range").withColumn(name, F.sum("_step").over(so_far("_range")))
-    group = F.struct(*keys)
-    return summed.union(_raised(within_range.withColumn("_group", group), name, ranges.withColumn("_group", group)))
+    cold = rows.where(~key_hash.isin(hot)).withColumn(name, F.sum(step).over(_so_far(keys, order_by)))
+    return cold.union(_sum_by_ranges(rows.where(key_hash.isin(hot)), name, step, keys, order_by)) if hot else cold
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Order) -> DataFrame:
     """Add ``name``: the row's place from 1 in one global order. The partitions come out in that order."""
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    ranges = materialize(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumns({"_range": F.spark_partition_id(), "_group": F.lit(0), "_step": F.lit(1), name: place})
-    )
+    ranges = _ranges(rows, [], order_by, _step=F.lit(1), **{name: place})
     return _raised(ranges, name, ranges)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.errors import IllegalArgumentException
@@ -14,11 +16,12 @@ from tidewatch.functions.markup import strip_tags
 from tidewatch.functions.prefilter import contains_any, opening_words
 from tidewatch.functions.text import HAN
 from tidewatch.operators.layout import compute_once
+from tidewatch.session import materialize
 from tidewatch.sources.tables import from_rows
 
 MAX_LENGTH = 10_000
-# Every pattern is compiled into the plan and tried on every review, so a longer table is refused.
-MAX_PATTERNS = 10_000
+# Patterns are compiled into the plan, this many at a time. A longer table takes several passes over the reviews.
+PAGE_SIZE = 1000
 
 _MACRO_USE = "<[^>]+>"
 
@@ -59,22 +62,56 @@ class SpamPattern(NamedTuple):
     expanded: str
 
 
+class PatternPage:
+    """The patterns of one pass, without those that do not compile."""
+
+    def __init__(self, spark: SparkSession, rows: Iterable[tuple]):
+        self.patterns = [pattern for pattern in starmap(SpamPattern, rows) if _compiles(spark, pattern.expanded)]
+
+    @cached_property
+    def suspect(self) -> Column:
+        """The ``_searched`` text if it holds a word with which one of the patterns begins, else null."""
+        words = {word for pattern in self.patterns for word in opening_words(pattern.expanded)}
+        return F.when(contains_any(F.col("_searched"), words), F.col("_searched"))
+
+    @cached_property
+    def tests(self) -> list[Column]:
+        """For each pattern in order, its id where it is found, and else null."""
+        searched, suspect = F.col("_searched"), F.col("_suspect")
+        return [
+            F.when((suspect if opening_words(regex) else searched).rlike(regex), pattern_id)
+            for pattern_id, _, regex in self.patterns
+        ]
+
+
+class _StoredPages:
+    """A long pattern table, of which only the current page is fetched."""
+
+    def __init__(self, patterns: DataFrame):
+        self._patterns = materialize(patterns)
+
+    def __iter__(self) -> Iterator[PatternPage]:
+        remaining = self._patterns
+        while rows := remaining.orderBy("pattern_id").take(PAGE_SIZE):
+            yield PatternPage(remaining.sparkSession, rows)
+            remaining = self._patterns.where(F.col("pattern_id") > rows[-1].pattern_id)
+
+
 @dataclass(frozen=True)
 class SpamPolicy:
     """What a review must pass: it holds a ``script`` character, is short enough, and matches no pattern."""
 
-    patterns: tuple[SpamPattern, ...] = ()
+    pages: Iterable[PatternPage] = ()
     script: str = HAN
     max_length: int = MAX_LENGTH
 
     @classmethod
     def from_table(cls, entries: DataFrame, script: str = HAN, max_length: int = MAX_LENGTH) -> SpamPolicy:
         """The policy with the usable patterns of a table of macros and patterns."""
-        expanded = _expand(entries).where(F.col("fault").isNull()).orderBy("pattern_id").take(MAX_PATTERNS + 1)
-        if len(expanded) > MAX_PATTERNS:
-            raise ValueError(f"the spam filter takes at most {MAX_PATTERNS} patterns")
-        usable = [SpamPattern(*row[:3]) for row in expanded if _compiles(entries.sparkSession, row.expanded)]
-        return cls(tuple(usable), script, max_length)
+        patterns = _expand(entries).where(F.col("fault").isNull()).drop("fault")
+        first = patterns.orderBy("pattern_id").take(PAGE_SIZE + 1)
+        pages = [PatternPage(entries.sparkSession, first)] if len(first) <= PAGE_SIZE else _StoredPages(patterns)
+        return cls(pages, script, max_length)
 
     def judge(self, reviews: DataFrame) -> DataFrame:
         """Add ``reason``, which is null for a review that is kept, and the deciding ``pattern_id``.
@@ -82,26 +119,30 @@ class SpamPolicy:
         The first failed test decides: ``malformed``, ``no_han``, ``too_long`` or ``pattern``. The script
         test sees the raw text; the others see it without tags.
         """
-        found = compute_once(self._screen(reviews), reason=F.col("reason"), pattern_id=F.coalesce(*self._tests))
-        reason = F.when(F.col("pattern_id").isNotNull(), "pattern").otherwise(F.col("reason"))
-        return found.withColumn("reason", reason).drop("_searched", "_suspect")
+        found = self._search(reviews, F.lit(None).cast("bigint"), lambda tests: F.coalesce("_found", *tests))
+        reason = F.when(F.col("_found").isNotNull(), "pattern").otherwise(F.col("reason"))
+        return found.withColumn("reason", reason).withColumnRenamed("_found", "pattern_id")
 
     def keep(self, reviews: DataFrame) -> DataFrame:
         """The reviews that pass every test."""
         return self.judge(reviews).where(F.col("reason").isNull()).select(*reviews.columns)
 
     def topics(self, spark: SparkSession) -> DataFrame:
-        """The ``topic`` of each ``pattern_id``."""
-        listed = [(pattern.pattern_id, pattern.topic) for pattern in self.patterns]
-        return from_rows(spark, listed, "pattern_id bigint, topic string")
+        """The ``topic`` of each usable ``pattern_id``."""
+        schema = "pattern_id bigint, topic string"
+        listed = from_rows(spark, [], schema)
+        for number, page in enumerate(self.pages):
+            earlier = materialize(listed) if number else listed
+            listed = earlier.union(from_rows(spark, [pattern[:2] for pattern in page.patterns], schema))
+        return listed
 
     def pattern_hits(self, reviews: DataFrame) -> DataFrame:
         """Per pattern, the reviews in which it is ``found``, is the first (``decided``) and is ``alone``."""
-        results = compute_once(self._screen(reviews), _ids=F.array(*self._tests))
+        none = F.array().cast("array<bigint>")
+        results = self._search(reviews, none, lambda tests: F.array_union("_found", F.array(*tests)))
         hits = (
-            results.where(F.array_min("_ids").isNotNull())
-            .select(F.array_compact("_ids").alias("_ids"))
-            .select(F.size("_ids").alias("finds"), F.posexplode_outer("_ids").alias("place", "pattern_id"))
+            results.select(F.array_compact("_found").alias("ids"))
+            .select(F.size("ids").alias("finds"), F.posexplode("ids").alias("place", "pattern_id"))
             .groupBy("pattern_id")
             .agg(
                 F.count("*").alias("found"),
@@ -111,35 +152,25 @@ class SpamPolicy:
         )
         return self.topics(reviews.sparkSession).join(hits, "pattern_id", "left").fillna(0)
 
-    def _screen(self, reviews: DataFrame) -> DataFrame:
-        """Add the ``reason`` of the tests before the patterns, and the cleaned text of the reviews that pass.
-
-        That text is ``_searched``, and also ``_suspect`` if it holds a word with which some pattern begins.
-        """
+    def _search(self, reviews: DataFrame, start: Column, add: Callable[[list[Column]], Column]) -> DataFrame:
+        """Add the ``reason`` of the tests before the patterns, and ``_found``: what ``add`` makes of each page."""
+        text = F.col("_searched")
         reason = (
             F.when(F.col("review").isNull() | F.col("review_seg").isNull(), "malformed")
             .when(~F.col("review").rlike(self.script), "no_han")
-            .when(F.length("_searched") >= self.max_length, "too_long")
+            .when(F.length(text) >= self.max_length, "too_long")
         )
         cleaned = reviews.withColumn("_searched", strip_tags(F.col("review"))).withColumn("reason", reason)
-        text, words = F.col("_searched"), {word for one in self.patterns for word in opening_words(one.expanded)}
-        passed = cleaned.withColumn("_searched", F.when(F.col("reason").isNull(), text))
-        suspect = F.when(contains_any(text, words), text)
-        return compute_once(passed, reason=F.col("reason"), _searched=text, _suspect=suspect)
-
-    @cached_property
-    def _tests(self) -> list[Column]:
-        """For each pattern in order, its id where it is found in a screened review, and else null."""
-        searched, suspect = F.col("_searched"), F.col("_suspect")
-        tests = [
-            F.when((suspect if opening_words(regex) else searched).rlike(regex), pattern_id)
-            for pattern_id, _, regex in self.patterns
-        ]
-        return [*tests, F.lit(None).cast("bigint")]
+        rows = cleaned.withColumns({"_searched": F.when(F.col("reason").isNull(), text), "_found": start})
+        for number, page in enumerate(self.pages):
+            earlier = materialize(rows) if number else rows
+            marked = compute_once(earlier, reason=F.col("reason"), _searched=text, _suspect=page.suspect)
+            rows = compute_once(marked, _found=add(page.tests)).drop("_suspect")
+        return rows.drop("_searched")
 
 
 def pattern_report(entries: DataFrame) -> DataFrame:
     """Each pattern's ``expanded`` text and ``status``: usable, invalid, unknown_macro or empty."""
-    usable = [pattern.pattern_id for pattern in SpamPolicy.from_table(entries).patterns]
-    status = F.coalesce("fault", F.when(F.col("pattern_id").isin(usable), "usable").otherwise("invalid"))
-    return _expand(entries).select("pattern_id", "topic", "expanded", status.alias("status"))
+    usable = SpamPolicy.from_table(entries).topics(entries.sparkSession).select("pattern_id", F.lit("usable"))
+    report = _expand(entries).join(usable.toDF("pattern_id", "status"), "pattern_id", "left")
+    return report.withColumn("status", F.coalesce("fault", "status", F.lit("invalid"))).drop("fault")

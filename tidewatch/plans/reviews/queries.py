@@ -79,8 +79,12 @@ def repeated_review_filter_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def live_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw review as the relay publishes it, keyed by game. Folders take the place of the two topics."""
-    return replay(_feed(spark, data_dir), lambda output: TopicRelay(spark, output)).result()
+    """Every raw review as the relay publishes it, keyed by game.
+
+    Folders take the place of the two topics, and the rate is limited to one file per core and batch.
+    """
+    limit = spark.sparkContext.defaultParallelism
+    return replay(_feed(spark, data_dir), lambda output: TopicRelay(spark, output), max_files=limit).result()
 
 
 def lexicon_gap_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.sources.filesystem import Folder
 
+CONNECTOR = "kafka"
 SCHEME = "kafka://"
 # The offsets by which the connector names the two ends of a partition.
 BEGINNING = -2
@@ -51,7 +52,8 @@ def from_records(records: DataFrame) -> DataFrame:
     place = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     return records.select(
         F.coalesce(header.cast("string").try_cast("bigint"), place).alias("msg_id"),
-        F.col("timestamp").alias("arrived_at"),
+        # Producers set this time, and one whose clock is ahead must not move a job's clock into the future.
+        F.least("timestamp", F.current_timestamp()).alias("arrived_at"),
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"),
@@ -69,7 +71,7 @@ def stream_topic(
     spark: SparkSession, location: str, start: str | Mapping[int, int] = "latest", max_per_batch: int | None = None
 ) -> DataFrame:
     options = source_options(location, start, max_per_batch)
-    return from_records(spark.readStream.format("kafka").options(**options).load())
+    return from_records(spark.readStream.format(CONNECTOR).options(**options).load())
 
 
 class KafkaTopic:
@@ -85,5 +87,5 @@ class KafkaTopic:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         if not self._progress.exists(f"batch_id={batch_id}"):
-            to_records(rows).write.format("kafka").options(**self._options).save()
+            to_records(rows).write.format(CONNECTOR).options(**self._options).save(mode="append")
             self._progress.create(f"batch_id={batch_id}")

@@ -57,19 +57,25 @@ def _stream_settings(table: DataFrame, input_bytes: int) -> dict[str, str]:
     }
 
 
-def replay(table: DataFrame, make_job: Callable[[str], Job], redeliver: bool = False) -> Job:
+def replay(
+    table: DataFrame, make_job: Callable[[str], Job], redeliver: bool = False, max_files: int | None = None
+) -> Job:
     """Stream a table through the job that ``make_job(output)`` builds, and return the finished job.
 
     The table lands in a watched folder one ``load`` at a time; without that column it is cut by arrival.
     After each load the query stops, and a new job resumes from the checkpoint. With ``redeliver`` the new job
     is first handed the previous batch again, as happens when a job dies just before Spark records a batch.
+    ``max_files`` limits the rate by cutting loads into smaller micro-batches, which are not in time order.
     """
+    if redeliver and max_files:
+        raise ValueError("a batch can be delivered again only if it is a whole load")
     spark = table.sparkSession
     loaded = table if "load" in table.columns else loads_by_arrival(table)
     schema = loaded.drop("load").schema
     root = Folder(spark, scratch_folder(spark, "replay"))
     loaded.write.partitionBy("load").parquet(root / "waiting")
     root.create("inbox")
+    stream = stream_folder(spark, root / "inbox", schema, max_files=max_files)
     settings = _stream_settings(table, root.total_bytes())
 
     job = None
@@ -80,6 +86,6 @@ def replay(table: DataFrame, make_job: Callable[[str], Job], redeliver: bool = F
             job.process(spark.read.schema(schema).parquet(root / f"inbox/{batch_id - 1}"), batch_id - 1)
         root.rename(f"waiting/{load}", f"inbox/{batch_id}")
         with overridden(spark, settings):
-            query = job.start(stream_folder(spark, root / "inbox", schema), root / "checkpoint", available_now=True)
+            query = job.start(stream, root / "checkpoint", available_now=True)
         query.awaitTermination()
     return job or make_job(root / "output")
