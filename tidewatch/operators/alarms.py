@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tidewatch.functions.strict_json import encode_object
 from tidewatch.functions.text import format_counts, render
-from tidewatch.functions.times import interval_start
+from tidewatch.functions.times import instant, interval_start
 from tidewatch.operators.joins import balanced_join
 from tidewatch.operators.rules import hits_needed
 from tidewatch.session import materialize
@@ -48,41 +49,70 @@ ALARM_SCHEMA = """
     has_sent int, is_problem int
 """
 
-_ROWS_PER_BATCH = 10_000
-# A rule's events are flat rows of ``hits`` and ``text``, which cross to Python far faster than nested ones. The
-# text of a count is its word. Two negative counts mark the rare rows whose text is a JSON object.
-_STORED, _VERSION = -2, -1
+# The kinds of a rule's events, in the order in which they apply within a period. Events are flat rows, which cross
+# to Python far faster than nested ones: the text of a count is its word, that of the two rare kinds a JSON object.
+_STORED, _VERSION, _COUNT = range(3)
 _BEFORE_ALL_PERIODS = -(2**63)
+_ROWS_PER_BATCH = 10_000
+
+
+@dataclass
+class _Counters:
+    """The state of one rule between two periods."""
+
+    game_id: int | None = None
+    pending: dict[str, int] = field(default_factory=dict)
+    alarm_no: int = 0
+    alarm_period: int | None = None
+    alarm_counts: dict[str, int] = field(default_factory=dict)
+    edit_id: int | None = None
+    needed: int | None = None
+
+    def adopt(self, edit_id: int, game_id: int, terms: list[str], needed: int) -> None:
+        """Switch to another version of the rule, keeping the counts of the same game and words."""
+        surviving = self.pending if game_id == self.game_id else {}
+        self.pending = {term: surviving.get(term, 0) for term in terms}
+        self.edit_id, self.game_id, self.needed = edit_id, game_id, needed
+
+    def fire(self, period: int) -> bool:
+        """Move the pending counts into the alarm of ``period``, if there is to be one."""
+        total = sum(self.pending.values())
+        if self.edit_id is None or total == 0:
+            return False
+        # The rest of a period that already fired in an earlier micro-batch belongs to that same alarm.
+        if period != self.alarm_period:
+            if total < self.needed:
+                return False
+            self.alarm_no, self.alarm_period, self.alarm_counts = self.alarm_no + 1, period, {}
+        self.alarm_counts = {term: self.alarm_counts.get(term, 0) + hits for term, hits in self.pending.items()}
+        self.pending = dict.fromkeys(self.pending, 0)
+        return True
+
+    def ledger_row(self, pending: dict[str, int] | None) -> tuple:
+        return self.edit_id, self.game_id, pending, self.alarm_no, self.alarm_period, self.alarm_counts
 
 
 def _follow_rule(events: Iterable[tuple]) -> Iterator[tuple]:
-    """The ledger rows of one rule, from its stored counters, versions and hits in time order."""
-    edit_id = game_id = needed = alarm_period = None
-    pending, alarm_no, alarm_counts = {}, 0, {}
+    """The ledger rows of one rule, from rows of ``(rule_id, factor, period, kind, text, hits)`` in order."""
+    counters = _Counters()
     for period, steps in groupby(events, key=itemgetter(2)):
-        for _, _, _, hits, text in steps:
-            if hits == _STORED:
-                game_id, pending, alarm_no, alarm_period, alarm_counts = json.loads(text).values()
-            elif hits == _VERSION:
-                edit_id, new_game_id, terms, needed = json.loads(text).values()
-                pending = {term: pending.get(term, 0) if new_game_id == game_id else 0 for term in terms}
-                game_id = new_game_id
-            elif text in pending:
-                pending[text] += hits
-        total = sum(pending.values())
-        if edit_id is None or total == 0:
-            continue
-        if period == alarm_period:
-            # The rest of a period that already fired in an earlier micro-batch belongs to that alarm.
-            alarm_counts = {term: alarm_counts.get(term, 0) + count for term, count in pending.items()}
-        elif total >= needed:
-            alarm_no, alarm_period, alarm_counts = alarm_no + 1, period, pending
-        else:
-            continue
-        pending = dict.fromkeys(pending, 0)
-        yield edit_id, game_id, None, alarm_no, alarm_period, alarm_counts
-    if edit_id is not None and pending:
-        yield edit_id, game_id, pending, alarm_no, alarm_period, alarm_counts
+        for _, _, _, kind, text, hits in steps:
+            if kind == _STORED:
+                counters = _Counters(**json.loads(text))
+            elif kind == _VERSION:
+                counters.adopt(**json.loads(text))
+            elif text in counters.pending:
+                counters.pending[text] += hits
+        if counters.fire(period):
+            yield counters.ledger_row(None)
+    if counters.edit_id is not None and counters.pending:
+        yield counters.ledger_row(counters.pending)
+
+
+def _events(rows: DataFrame, kind: int, period: Column, text: Column) -> DataFrame:
+    time = F.coalesce(F.unix_micros(period), F.lit(_BEFORE_ALL_PERIODS))
+    hits = F.col("hits") if kind == _COUNT else F.lit(0)
+    return rows.select("rule_id", "factor", time.alias("period"), F.lit(kind).alias("kind"), text, hits)
 
 
 def period_hits(matches: DataFrame, length: timedelta) -> DataFrame:
@@ -102,15 +132,12 @@ def follow_counters(
     """
     each_factor = F.explode(F.lit(list(factors)))
     version = encode_object("edit_id", "game_id", "terms", needed=hits_needed() * F.col("factor"))
-    events = hits.select("rule_id", each_factor.alias("factor"), "period", "hits", F.col("word").alias("text")).union(
-        rules.withColumn("factor", each_factor).select("rule_id", "factor", "valid_from", F.lit(_VERSION), version)
-    )
+    counts = _events(hits.withColumn("factor", each_factor), _COUNT, F.col("period"), F.col("word"))
+    events = counts.union(_events(rules.withColumn("factor", each_factor), _VERSION, F.col("valid_from"), version))
     if stored is not None:
-        counters = encode_object(
-            "game_id", "pending", "alarm_no", period=F.unix_micros("alarm_period"), counts=F.col("alarm_counts")
-        )
-        resumed = stored.where(F.col("pending").isNotNull())
-        events = events.union(resumed.select("rule_id", "factor", F.lit(None), F.lit(_STORED), counters))
+        fired_at = F.unix_micros("alarm_period")
+        counters = encode_object("game_id", "pending", "alarm_no", "alarm_counts", alarm_period=fired_at)
+        events = events.union(_events(stored.where(F.col("pending").isNotNull()), _STORED, instant(None), counters))
 
     schema = to_arrow_schema(StructType.fromDDL(LEDGER_SCHEMA))
 
@@ -120,12 +147,8 @@ def follow_counters(
         while chunk := list(islice(ledger, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
-    return (
-        events.withColumn("period", F.coalesce(F.unix_micros("period"), F.lit(_BEFORE_ALL_PERIODS)))
-        .repartition("rule_id", "factor")
-        .sortWithinPartitions("rule_id", "factor", "period", "hits")
-        .mapInArrow(follow, LEDGER_SCHEMA)
-    )
+    by_rule = events.repartition("rule_id", "factor").sortWithinPartitions("rule_id", "factor", "period", "kind")
+    return by_rule.mapInArrow(follow, LEDGER_SCHEMA)
 
 
 def firings(ledger: DataFrame) -> DataFrame:

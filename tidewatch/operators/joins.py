@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.aggregates import gather
@@ -20,11 +20,9 @@ _ROW_OVERHEAD_BYTES = 32
 
 def _pin(rows: DataFrame) -> tuple[DataFrame, bool]:
     """A frozen copy of ``rows``, and whether its measured size allows a broadcast."""
-    size = Observation()
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    pinned = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return pinned, (size.get["bytes"] or 0) <= limit
+    pinned = materialize(rows)
+    size = pinned.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return pinned, size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -64,9 +62,11 @@ def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], side: str) ->
         .otherwise(F.array(F.lit(0)))
     )
     copied = F.coalesce(~larger, F.lit(False))
-    return rows.join(hot, list(keys), "left").select(
+    salted = rows.join(hot, list(keys), "left").select(
         *rows.columns, copied.alias(f"_{side}_copied"), F.explode(salts).alias("_salt")
     )
+    # Few rows can make many pairs, so adaptive execution must not merge the salts again.
+    return salted.repartition(shuffle_partitions(rows), *keys, "_salt")
 
 
 def balanced_join(

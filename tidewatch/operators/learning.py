@@ -84,8 +84,8 @@ class BoundaryModel:
 
     def join_unknown_words(self, rows: DataFrame, key: str) -> DataFrame:
         """Merge the single Han characters that a lexicon left in ``tokens`` where they form a word."""
-        single = rf"^{HAN}\z"
-        return self._merge(rows, key, F.col("before").rlike(single) & F.col("after").rlike(single))
+        pair = F.concat("before", "after")
+        return self._merge(rows, key, (F.length(pair) == 2) & pair.rlike(HAN + HAN))
 
     def accuracy(self, rows: DataFrame, segmented: str) -> float | None:
         """The share of the gaps in tab-separated text that the model rightly cuts or leaves."""

@@ -83,7 +83,7 @@ def number_rows(rows: DataFrame, name: str, order_by: Order) -> DataFrame:
 def top_per_key(rows: DataFrame, keys: Order, order_by: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``name``.
 
-    Spark applies the limit on both sides of the shuffle, so a hot key sends ``count`` rows per map task.
+    Spark applies a limit of up to 1,000 before the shuffle too, so a hot key sends ``count`` rows per map task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn(name, place).where(F.col(name) <= count)
