@@ -1,4 +1,5 @@
 import random
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -61,6 +62,22 @@ def test_the_history_store_equals_rewriting_on_every_event(spark, table, tmp_pat
     assert rows_of(job.rejected.read().select("msg_id", "reason")) == [(-1, "short")]
 
 
+def test_a_store_gets_the_whole_history_of_changed_users_only(spark, table, tmp_path):
+    @contextmanager
+    def open_store(partition_no):
+        def send(chunk):
+            for row in chunk.to_pylist():
+                with (tmp_path / row["store_key"]).open("a") as sizes:
+                    sizes.write(str(len(row["history"])))
+
+        yield send
+
+    job = UserHistories(spark, str(tmp_path / "out"), store=open_store)
+    for batch_id, users in enumerate(["ab", "a"]):
+        job.process(table("behavior_feed", [(0, at(), None, f"{NOW_MS}\t{user}\t1") for user in users]), batch_id)
+    assert [(tmp_path / key).read_text() for key in ("a_freq", "b_freq")] == ["12", "1"]
+
+
 @pytest.mark.parametrize("batches", [1, 5])
 def test_buffers_equal_trimming_in_every_interval(spark, table, tmp_path, events, batches):
     job = deliver(lambda: FrequencyBuffers(spark, str(tmp_path), Retention(cap=4)), in_batches(table, events, batches))

@@ -112,13 +112,13 @@ def test_learned_boundaries_carry_over_to_new_text(table):
     assert_same_rows(joined, [(1, ["游戏", "卡顿", "很好", "玩"])])
 
 
-def test_one_telling_token_raises_the_spam_score(table):
+def test_one_telling_word_raises_the_spam_score_and_a_flood_taints_no_other(table):
     # The spam is made up for the test.
-    schema = "msg_id int, review_seg string, is_spam boolean"
-    training = [(0, "好玩\t加群\t123", True)] * 3 + [(0, "好玩\t游戏", False)] * 9
-    held_out = table(schema, [(1, "游戏\t" * 50 + "987", True), (2, "游戏", False), (3, "新词", False)])
+    schema = "msg_id int, review string, is_spam boolean"
+    training = [(0, "游戏好玩加群123", True)] * 500 + [(0, "游戏好玩" + "啊" * times, False) for times in range(9)]
+    held_out = table(schema, [(1, "游戏" * 50 + "987", True), (2, "游戏好玩", False), (3, "", False), (4, None, False)])
     scores = dict(rows_of(SpamModel.train(table(schema, training)).score(held_out)))
-    assert 1 > scores[1] > scores[2] == scores[3] > 0
+    assert 1 > scores[1] > scores[2] == scores[3] == scores[4] > 0
 
 
 def test_area_under_the_curve_counts_ties_half(table):

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.markup import strip_tags
 from tidewatch.functions.text import HAN, sliding
 from tidewatch.functions.times import shifted
 from tidewatch.operators.joins import lookup_table
@@ -20,7 +21,7 @@ from tidewatch.operators.segmentation import Lexicon
 from tidewatch.session import materialize
 
 HELD_OUT = timedelta(days=7)
-# How many observations the overall rate counts for in the rate of a rarely seen character or token.
+# How many observations the overall rate counts for in the rate of a rarely seen character or pair.
 _PRIOR_WEIGHT = 2
 
 
@@ -120,39 +121,44 @@ def cut_with_unknown_words(rows: DataFrame, key: str, text: str, lexicon: Lexico
     return model.join_unknown_words(lexicon.cut_most_probable(rows.select(key, text), text), key)
 
 
-def _spam_features() -> Column:
-    """The distinct tokens of a review. Digits are masked, as spammers vary their numbers."""
-    return F.array_distinct(F.split(F.regexp_replace("review_seg", "[1-9]", "0"), "\t"))
+def _character_pairs() -> Column:
+    """The distinct pairs of adjacent characters of a ``review`` without its tags.
+
+    A line break at each end shows how the review begins and ends. Digits are masked, as spammers vary them.
+    """
+    text = F.concat(F.lit("\n"), F.regexp_replace(strip_tags(F.col("review")), "[1-9]", "0"), F.lit("\n"))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(..))."), 1))
 
 
 @dataclass(frozen=True)
 class SpamModel:
-    """The share of spam among the reviews that hold a token.
+    """The share of spam among the reviews that hold a pair of characters.
 
-    One telling word makes a review spam however much ordinary text surrounds it, so a review scores the
-    rate of its most suspicious token.
+    Pairs do not depend on a segmenter, which rarely knows a spammer's words. One telling word makes a review
+    spam however much ordinary text surrounds it, so a review scores the rate of its most suspicious pair.
     """
 
-    tokens: DataFrame
+    pairs: DataFrame
     spam_rate: float
 
     @classmethod
     def train(cls, reviews: DataFrame) -> SpamModel:
-        """Learn from ``review_seg`` and the label ``is_spam``."""
+        """Learn from ``review`` and ``is_spam``. Copies count once, or a flood would taint its ordinary words."""
+        examples = materialize(reviews.select("review", "is_spam").distinct())
         spam, seen = F.count_if("is_spam"), F.count("*")
-        spam_rate = reviews.agg(_smoothed(spam, seen, 0.5)).first()[0]
+        spam_rate = examples.agg(_smoothed(spam, seen, 0.5)).first()[0]
         rates = (
-            reviews.select("is_spam", F.explode(_spam_features()).alias("token"))
-            .groupBy("token")
+            examples.select("is_spam", F.explode(_character_pairs()).alias("pair"))
+            .groupBy("pair")
             .agg(_smoothed(spam, seen, spam_rate).alias("rate"))
         )
         return cls(lookup_table(rates.where(F.col("rate") > spam_rate)), spam_rate)
 
     def score(self, reviews: DataFrame, *keep: str) -> DataFrame:
         """Each review's ``msg_id``, the columns to ``keep``, and a ``spam_score`` between 0 and 1."""
-        tokens = reviews.select("msg_id", *keep, F.explode_outer(_spam_features()).alias("token"))
+        pairs = reviews.select("msg_id", *keep, F.explode_outer(_character_pairs()).alias("pair"))
         score = F.greatest(F.max("rate"), F.lit(self.spam_rate))
-        return tokens.join(self.tokens, "token", "left").groupBy("msg_id", *keep).agg(score.alias("spam_score"))
+        return pairs.join(self.pairs, "pair", "left").groupBy("msg_id", *keep).agg(score.alias("spam_score"))
 
 
 def area_under_curve(rows: DataFrame, label: str, score: str) -> float | None:

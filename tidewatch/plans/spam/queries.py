@@ -60,7 +60,7 @@ def learned_spam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spam scores for the last week's reviews, learned from earlier verdicts. Logs the area under the curve."""
     _, now = time_range(read_table(spark, data_dir, "segmented_reviews"))
     searched = _judged(spark, data_dir).where(F.col("reason").isNull() | (F.col("reason") == "pattern"))
-    labelled = searched.select("msg_id", "arrived_at", "review_seg", F.col("reason").isNotNull().alias("is_spam"))
+    labelled = searched.select("msg_id", "arrived_at", "review", F.col("reason").isNotNull().alias("is_spam"))
     training, held_out = split_by_time(materialize(labelled), now)
     scored = materialize(SpamModel.train(training).score(held_out, "is_spam"))
     log.info("Held-out area under the ROC curve: %s", area_under_curve(scored, "is_spam", "spam_score"))

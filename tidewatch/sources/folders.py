@@ -119,10 +119,15 @@ class KeyedTable(_FolderTable):
             self._commit(rows, name)
             self._retire(name, [span.name for span in self._spans(before=batch_id)], batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, or what it was ``before`` a batch, which is what that batch must build on."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or what it was ``before`` a batch, which is what that batch must build on.
+
+        With ``keys`` only the rows of those keys are merged and returned.
+        """
         spans = self._spans(before)
         rows = self._scan(span.name for span in spans)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi").select(*self._schema.names)
         return self._merge(rows).select(*self._schema.names) if len(spans) > 1 else rows
 
     def _spans(self, before: int | None = None) -> list[_Span]:

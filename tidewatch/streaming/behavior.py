@@ -9,40 +9,54 @@ from tidewatch.operators.aggregates import time_range
 from tidewatch.operators.behavior import accepted_events, parse_events, valid_events
 from tidewatch.operators.expiry import is_alive
 from tidewatch.operators.history import HISTORY_TYPE, STORE_KEY_SUFFIX, Retention
+from tidewatch.operators.joins import lookup_table
+from tidewatch.sources.clients import OpenWriter, write_in_chunks
 from tidewatch.sources.exports import rejected
 from tidewatch.sources.folders import KeyedTable
 from tidewatch.sources.tables import SCHEMAS
 from tidewatch.streaming.job import StreamJob
 
 
+def _keyed(histories: DataFrame) -> DataFrame:
+    store_key = F.concat("user_name", F.lit(STORE_KEY_SUFFIX)).alias("store_key")
+    return histories.select("user_name", store_key, "history", "expires_at")
+
+
 class UserHistories(StreamJob):
     """Keep each user's newest events per item in a keyed table that forgets idle users.
 
     A batch upserts only the users it holds and need not read the table to do so. Expired and empty histories
     are never returned, and leave the files once their folder is merged after their expiry. The clock is the
     latest arrival seen.
+
+    To mirror the table in a key-value store, pass its client as ``store``. It gets each batch's changed rows,
+    and should set ``store_key`` until ``expires_at``, or delete it if the history is empty.
     """
 
-    def __init__(self, spark: SparkSession, output: str, retention: Retention = Retention()):
+    def __init__(
+        self, spark: SparkSession, output: str, retention: Retention = Retention(), store: OpenWriter | None = None
+    ):
         super().__init__(spark, output)
         schema = f"user_name string, history {HISTORY_TYPE}, created_at timestamp, expires_at timestamp"
         self.histories = KeyedTable(spark, self.output / "histories", schema, retention.merge, fan_in=2)
         self.clock = KeyedTable(spark, self.output / "clock", "arrived_at timestamp")
         self.rejected = self.reject_table(SCHEMAS["behavior_feed"])
-        self._retention = retention
+        self._retention, self._store = retention, store
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_events(batch)
+        events = accepted_events(parsed)
         _, now = time_range(batch.select("arrived_at").union(self.clock.read(before=batch_id)))
         self.rejected.write(rejected(parsed), batch_id)
-        self.histories.upsert(self._retention.follow_arrivals(accepted_events(parsed)), batch_id, keep=is_alive(now))
+        self.histories.upsert(self._retention.follow_arrivals(events), batch_id, keep=is_alive(now))
         self.clock.replace(self.spark.range(1, numPartitions=1).select(now.alias("arrived_at")), batch_id)
+        if self._store:
+            users = lookup_table(events.select("user_name").distinct())
+            write_in_chunks(_keyed(self.histories.read(keys=users)), self._store)
 
     def result(self) -> DataFrame:
         _, now = time_range(self.clock.read())
-        alive = self.histories.read().where(is_alive(now) & (F.size("history") > 0))
-        store_key = F.concat("user_name", F.lit(STORE_KEY_SUFFIX)).alias("store_key")
-        return alive.select("user_name", store_key, "history", "expires_at")
+        return _keyed(self.histories.read().where(is_alive(now) & (F.size("history") > 0)))
 
 
 class FrequencyBuffers(StreamJob):
