@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import day_bounds, epoch_seconds, format_epoch, utc_date
+from tidewatch.functions.times import day_bounds, epoch_seconds, format_epoch, interval_start, utc_date
 from tidewatch.operators.delimited import parse_delimited
 
 # Sketch sizes: distinct users within about 1.1%, and quantile ranks within about 0.02%.
@@ -41,6 +41,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
     )
 
 
+def events_per_batch(events: DataFrame, interval: timedelta) -> DataFrame:
+    """Each user's events within each ``interval`` of arrival as one sorted list, repeats kept.
+
+    The interval is part of the key, so a busy user's events are spread over all tasks.
+    """
+    batches = events.groupBy(interval_start(F.col("arrived_at"), interval).alias("batch_start"), "user_name")
+    listed = F.sort_array(F.collect_list(F.struct("item", "event_ms")))
+    return batches.agg(listed.alias("batch_events"), F.count("*").alias("event_count"))
+
+
 def label_times(
     rows: DataFrame, column: str, unit: str, zone: str, pattern: str = "yyyy-MM-dd HH:mm:ss"
 ) -> DataFrame:

@@ -18,10 +18,10 @@ def spread(rows: DataFrame) -> DataFrame:
     """Ahead of costly text work, deal out a scan that would leave half the cores idle. Others stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = rows.rdd.getNumPartitions()
-    if cores < 2 * partitions <= 4 * cores:
-        # Spark cuts a small file into about one split per core, but only those with a row group get rows.
+    if cores / 2 < partitions <= 4 * cores:
+        # So few splits may be mostly empty: those without a row group, or outside the time range being read.
         partitions = rows.select(F.spark_partition_id()).distinct().count()
-    return rows if 2 * partitions > cores else rows.repartition(cores)
+    return rows if partitions > cores / 2 else rows.repartition(cores)
 
 
 def balanced_shards(rows: DataFrame, shards: int) -> DataFrame:

@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import interval_start, shifted
+from tidewatch.functions.times import shifted
 from tidewatch.operators import behavior, expiry
-from tidewatch.operators.aggregates import gather, latest, time_range
+from tidewatch.operators.aggregates import latest, time_range
 from tidewatch.operators.history import HISTORY_TYPE, Retention, look_up_histories
+from tidewatch.operators.layout import spread
 from tidewatch.operators.ranking import smallest
 from tidewatch.session import materialize, scratch_folder
 from tidewatch.sources.clients import folder_writer, write_in_chunks
@@ -60,10 +61,7 @@ def event_time_labels(spark: SparkSession, data_dir: str, zone: str = "+08:00")
 
 def user_batch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events of a user within each three seconds of arrival, as one sorted list."""
-    batch_start = interval_start(F.col("arrived_at"), UserHistories.interval)
-    events = _events(spark, data_dir).withColumn("batch_start", batch_start)
-    gathered = gather(events, ["batch_start", "user_name"], F.struct("item", "event_ms"), "batch_events")
-    return gathered.withColumn("event_count", F.size("batch_events").cast("bigint"))
+    return behavior.events_per_batch(_events(spark, data_dir), UserHistories.interval)
 
 
 def audited_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +125,8 @@ def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored = RETENTION.histories(events.where(F.col("arrived_at") < cut), cut)
     table.upsert(stored.withColumn("rewritten", F.lit(False)), batch_id=0)
-    changed = RETENTION.rewrite(table.read(), materialize(events.where(F.col("arrived_at") >= cut)), now)
+    new = behavior.valid_events(spread(_feed(spark, data_dir).where(F.col("arrived_at") >= cut)))
+    changed = RETENTION.rewrite(table.read(), materialize(new.select("user_name", "item", "event_ms")), now)
     table.upsert(changed.withColumn("rewritten", F.lit(True)), batch_id=1, keep=F.size("history") > 0, compact=True)
     return table.read()
 

@@ -97,7 +97,7 @@ def learned_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's reviews, cut by word boundaries learned from the earlier ones. Logs the accuracy."""
     table = read_table(spark, data_dir, "segmented_reviews")
     _, now = time_range(table)
-    training, held_out = split_by_time(spread(table.where(F.col("review_seg").isNotNull())), now)
+    training, held_out = map(spread, split_by_time(table.where(F.col("review_seg").isNotNull()), now))
     model = BoundaryModel.train(training, "review_seg")
     log.info("Share of held-out gaps cut rightly: %s", model.accuracy(held_out, "review_seg"))
     cut = model.cut(held_out.withColumn("text", F.replace("review_seg", F.lit("\t"))), "msg_id", "text")

@@ -20,6 +20,7 @@ MIN_LOADS = 2
 # A load is one micro-batch, which jobs may cache, so its size follows the cluster rather than the table.
 _ROWS_PER_CORE = 2_000_000
 _BYTES_PER_PARTITION = 8 * 2**20
+_ROW_GROUP_BYTES = 2 * 2**20
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -73,7 +74,8 @@ def replay(
     loaded = table if "load" in table.columns else loads_by_arrival(table)
     schema = loaded.drop("load").schema
     root = Folder(spark, scratch_folder(spark, "replay"))
-    loaded.write.partitionBy("load").parquet(root / "waiting")
+    # A load may come from few of the table's partitions. Small row groups let every core take a share of it.
+    loaded.write.partitionBy("load").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(root / "waiting")
     root.create("inbox")
     stream = stream_folder(spark, root / "inbox", schema, max_files=max_files)
     settings = _stream_settings(table, root.total_bytes())
