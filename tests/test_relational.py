@@ -64,6 +64,12 @@ def test_cogroup_keeps_repeats_and_gives_empty_lists(table):
     assert_same_rows(joins.cogroup_pages(left, right, "key", "a", "b", page_size=2), pages)
 
 
+def test_the_copies_of_one_value_fill_several_pages(table):
+    left = table("key int, a int", [(0, value) for value in [1, *[2] * 9, 3]])
+    pages = joins.cogroup_pages(left, table("key int, b int", []), "key", "a", "b", page_size=3)
+    assert_same_rows(pages.select("page_no", "a"), enumerate([[1, 2, 2], [2, 2, 2], [2, 2, 2], [2, 3]], 1))
+
+
 def test_a_grid_has_every_combination_once(spark):
     combined = joins.grid(spark.range(7).toDF("a"), spark.range(5).toDF("b"))
     assert "Cartesian" not in plan_of(combined) and "NestedLoop" not in plan_of(combined)

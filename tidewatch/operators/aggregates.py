@@ -21,16 +21,20 @@ def sum_by_key(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
-def gather(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Per key, all of its values as one ascending list called ``name``, repeats kept.
+def collect_copies(value: str, copies: Column) -> Column:
+    """An aggregate: the group's non-null values in ascending order, each as often as ``copies`` says."""
+    run = F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("value"), copies.cast("int").alias("copies")))
+    return F.flatten(F.transform(F.sort_array(F.collect_list(run)), lambda one: F.array_repeat(one.value, one.copies)))
+
+
+def gather(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key, all of its values as one ascending list, repeats kept.
 
     Equal values travel as one value and a count, and are only written out in the finished row. That row
     still has to hold the list, so use this where the list is the product, not as a step towards a total.
     """
-    counted = rows.groupBy(*keys, value.alias("_value")).agg(F.count("*").cast("int").alias("_copies"))
-    runs = F.sort_array(F.collect_list(F.struct("_value", "_copies")))
-    values = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["_value"], run["_copies"])))
-    return counted.groupBy(*keys).agg(values.alias(name))
+    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    return counted.groupBy(*keys).agg(collect_copies(value, F.col("_copies")).alias(value))
 
 
 def log_product(rows: DataFrame, factor: Column) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.aggregates import gather
+from tidewatch.operators.aggregates import collect_copies, gather
 from tidewatch.operators.layout import MAX_HOT_KEYS, ROWS_PER_TASK, shuffle_partitions
 from tidewatch.operators.ranking import running_sum
 from tidewatch.session import materialize
@@ -92,9 +92,7 @@ def balanced_join(
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str) -> DataFrame:
     """One row per key on either side, with each side's values as a sorted list; empty if it has none."""
-    joined = gather(left, [key], F.col(left_value), left_value).join(
-        gather(right, [key], F.col(right_value), right_value), key, "full"
-    )
+    joined = gather(left, [key], left_value).join(gather(right, [key], right_value), key, "full")
     return joined.withColumns({name: F.coalesce(name, F.array()) for name in (left_value, right_value)})
 
 
@@ -105,9 +103,14 @@ def cogroup_pages(
     both = left.select(key, F.lit(True).alias("_left"), left_value).unionByName(
         right.select(key, F.lit(False).alias("_left"), right_value), allowMissingColumns=True
     )
-    numbered = running_sum(both, "_place", F.lit(1), [key, "_left"], [left_value, right_value])
-    pages = numbered.groupBy(key, F.ceil(F.col("_place") / page_size).alias("page_no"))
-    return pages.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in (left_value, right_value)])
+    values = [left_value, right_value]
+    # Equal values cannot be told apart by a sort, so they are placed as one run that may span pages.
+    counted = materialize(both.groupBy(*both.columns).agg(F.count("*").alias("_copies")))
+    runs = running_sum(counted, "_end", F.col("_copies"), [key, "_left"], values)
+    start, end, page_no = F.col("_end") - F.col("_copies"), F.col("_end"), F.col("page_no")
+    spanned = runs.withColumn("page_no", F.explode(F.sequence(F.floor(start / page_size) + 1, F.ceil(end / page_size))))
+    on_page = F.least(end, page_no * page_size) - F.greatest(start, (page_no - 1) * page_size)
+    return spanned.groupBy(key, "page_no").agg(*[collect_copies(value, on_page).alias(value) for value in values])
 
 
 def grid(left: DataFrame, right: DataFrame) -> DataFrame:

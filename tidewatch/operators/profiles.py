@@ -77,8 +77,8 @@ def profile_documents(addresses: DataFrame, phones: DataFrame) -> DataFrame:
             F.sum("records").alias("phone_count"),
         )
     )
-    people = gather(addresses, ["user_name"], F.col("address"), "addresses").join(phone_counts, "user_name", "full")
-    listed = F.coalesce("addresses", F.array())
+    people = gather(addresses, ["user_name"], "address").join(phone_counts, "user_name", "full")
+    listed = F.coalesce("address", F.array())
     document = encode_object(
         username=F.col("user_name"),
         addresses=F.transform(
