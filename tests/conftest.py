@@ -8,8 +8,8 @@ from tidewatch.sources.tables import SCHEMAS, from_rows
 
 
 def pytest_addoption(parser):
-    text = "what all queries are checked on: a folder under TEST_DATA_DIR, or generated, single or empty tables"
-    parser.addoption("--data", default="sf0.01", help=text)
+    text = "what all queries are checked on, by commas: folders under TEST_DATA_DIR, generated, single or empty"
+    parser.addoption("--data", default="sf0.01,generated", help=text)
     parser.addoption("--harsh", action="store_true", help="check them without broadcasts and with lost work")
 
 

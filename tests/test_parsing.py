@@ -129,6 +129,7 @@ def test_paragraphs_of_pages_that_are_not_well_formed(table):
         "<article><div><p>nested</p></div><img src=x><p>a<i>b</article>c": ["ab"],
         "<article><p>one</p></span><p>1 < 2<![x]></p></article><article><p>one": ["one", "1 < 2", "one"],
         "<article><p>fish &chips": ["fish &chips"],
+        "<article><p>" + "<i>" * 20_000 + "</u>" * 20_000 + "<a " * 20_000: ["<a " * 20_000],
         "<articles><p>no</p></articles>": [],
         None: [],
     }

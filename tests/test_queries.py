@@ -20,9 +20,13 @@ HARSH_SETTINGS = {
 }
 
 
+def pytest_generate_tests(metafunc):
+    metafunc.parametrize("data_dir", metafunc.config.getoption("--data").split(","), indirect=True, scope="module")
+
+
 @pytest.fixture(scope="module")
 def data_dir(request, spark, tmp_path_factory):
-    name = request.config.getoption("--data")
+    name = request.param
     if name not in GENERATED_ROWS:
         return data_folder(name)
     folder = str(tmp_path_factory.mktemp(name))
@@ -63,7 +67,8 @@ def conditions(request, spark):
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir, conditions):
     """The selected queries, run a few at a time, since on small tables one alone leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
     pool.shutdown(cancel_futures=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -18,14 +19,17 @@ class _ParagraphReader(HTMLParser):
     def __init__(self, container: str, css_class: str | None):
         HTMLParser.__init__(self)
         self._container, self._css_class = container, css_class
-        self._open: list[str] = []
-        self._is_container: list[bool] = []
+        # Each open element with whether it is a container, and by name the depths at which it is open.
+        self._open: list[tuple[str, bool]] = []
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._paragraph_depth: int | None = None
         self._paragraphs: list[list[str]] = []
 
     def read(self, html: str) -> list[str]:
-        # The standard parser raises on "<![" outside a marked section; browsers read it as a comment.
-        self.feed(html.replace("<![", "<! ["))
+        # The standard parser raises on "<![", which browsers read as a comment, and rescans the end of the page
+        # from every "<" that is never closed.
+        tags_end = html.rfind(">") + 1
+        self.feed(html[:tags_end].replace("<![", "<! [") + html[tags_end:].replace("<", "&lt;"))
         self.close()
         return ["".join(pieces) for pieces in self._paragraphs]
 
@@ -33,26 +37,26 @@ class _ParagraphReader(HTMLParser):
         if tag == "p":
             if self._paragraph_depth is not None:
                 self._close_from(self._paragraph_depth)
-            if self._open and self._is_container[-1]:
+            if self._open[-1:] == [(self._container, True)]:
                 self._paragraph_depth = len(self._open)
                 self._paragraphs.append([])
         if tag not in _VOID_ELEMENTS:
             has_class = self._css_class is None or self._css_class in (dict(attrs).get("class") or "").split()
-            self._open.append(tag)
-            self._is_container.append(tag == self._container and has_class)
+            self._depths[tag].append(len(self._open))
+            self._open.append((tag, tag == self._container and has_class))
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in reversed(range(len(self._open))):
-            if self._open[depth] == tag:
-                self._close_from(depth)
-                return
+        if self._depths[tag]:
+            self._close_from(self._depths[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        if self._paragraph_depth is not None and self._open[-1] not in ("script", "style"):
+        if self._paragraph_depth is not None and not self._depths["script"] and not self._depths["style"]:
             self._paragraphs[-1].append(data)
 
     def _close_from(self, depth: int) -> None:
-        del self._open[depth:], self._is_container[depth:]
+        while len(self._open) > depth:
+            tag, _ = self._open.pop()
+            self._depths[tag].pop()
         if self._paragraph_depth is not None and depth <= self._paragraph_depth:
             self._paragraph_depth = None
 
