@@ -121,6 +121,13 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     assert abs(len(sample) - 2500) < 150
 
 
+def test_a_scan_is_shuffled_only_if_it_would_leave_cores_idle(spark):
+    rows = spark.range(0, 800, numPartitions=8)
+    assert layout.spread(rows) is rows
+    assert largest_share(layout.spread(rows.coalesce(1))) < 0.2
+    assert largest_share(layout.spread(rows.where(F.col("id") < 100))) < 0.2
+
+
 def test_a_filter_does_not_copy_a_column_that_is_computed_once(spark):
     rows = layout.compute_once(spark.range(10), costly=F.md5(F.col("id").cast("string")))
     assert plan_of(rows.where(F.col("costly") > "a")).count("md5(") == 1

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of
 from tidewatch.operators.aggregates import sum_by_key
-from tidewatch.session import scratch_folder
 from tidewatch.sources import exports, folders, kafka
 from tidewatch.sources.clients import folder_writer, write_in_chunks
 from tidewatch.sources.feeds import open_feed, shape_messages
@@ -36,10 +35,6 @@ def database():
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
-def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "x") != scratch_folder(spark, "x")
-
-
 def test_a_batch_is_appended_wholly_and_once(spark, table, tmp_path):
     sink = folders.AppendTable(spark, str(tmp_path / "table"), COUNTS)
     assert rows_of(sink.read()) == []

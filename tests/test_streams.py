@@ -6,6 +6,7 @@ from datetime import timedelta
 from itertools import product
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, deliver, rows_of
@@ -114,6 +115,26 @@ def test_totals_and_updates_continue_after_a_restart(spark, table):
     assert_same_rows(updates.result(), [(1, "a", 1), (2, "a", 2), (3, "b", 1), (0, "a", 3)])
 
 
+def test_state_counts_a_batch_once_if_the_job_dies_before_it_is_recorded(spark, tmp_path):
+    class Dying(lines.RunningLineUpdates):
+        def process(self, batch, batch_id):
+            super().process(batch, batch_id)
+            raise ConnectionError("the job dies here")
+
+    def run_job(job_type):
+        job = job_type(spark, str(tmp_path / "out"))
+        stream = open_feed(spark, str(tmp_path / "in"), "text_lines", form="text")
+        job.start(stream, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+        return job
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/first.txt").write_text("a\na\n")
+    with pytest.raises(StreamingQueryException, match="the job dies here"):
+        run_job(Dying)
+    (tmp_path / "in/second.txt").write_text("a\n")
+    assert_same_rows(run_job(lines.RunningLineUpdates).result().drop("line_id"), [("a", 1), ("a", 2), ("a", 3)])
+
+
 def test_only_the_first_copy_of_a_review_passes(spark, table):
     rows = [
         (1, at(5), None, payload("7", "好"), 0),

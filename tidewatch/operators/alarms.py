@@ -152,6 +152,7 @@ def follow_counters(
 
 
 def firings(ledger: DataFrame) -> DataFrame:
+    """The rows of a ledger that are alarms."""
     return ledger.where(F.col("pending").isNull())
 
 

@@ -26,6 +26,7 @@ def parse_events(feed: DataFrame) -> DataFrame:
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:
+    """The events of the parsed lines that have no ``reason``."""
     return parsed.where(F.col("reason").isNull()).select("msg_id", "arrived_at", "event_ms", "user_name", "item")
 
 

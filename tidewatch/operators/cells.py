@@ -39,6 +39,7 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 
 def live_cells(newest: DataFrame) -> DataFrame:
+    """The cells whose newest version is no delete."""
     return newest.where(~F.col("deleted")).select(*CELL, "version_ms", "cell_value")
 
 

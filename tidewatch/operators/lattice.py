@@ -21,12 +21,15 @@ Trie = tuple[pd.Index, np.ndarray]
 
 
 class Edges(NamedTuple):
+    """Possible tokens: where each starts and ends, and the index of its word, or -1."""
+
     start: np.ndarray
     end: np.ndarray
     word: np.ndarray
 
 
 def build_trie(words: list[str]) -> Trie:
+    """The trie of distinct, non-empty words. Node 0 is the root, and arc ``i`` leads to node ``i + 1``."""
     arcs: dict[int, int] = {}
     last_arcs = []
     for word in words:

@@ -21,6 +21,7 @@ def parse_logs(lines: DataFrame) -> DataFrame:
 
 
 def important_logs(parsed: DataFrame, levels: Sequence[str] = (ERROR, WARNING)) -> DataFrame:
+    """The parsed lines whose level is exactly one of ``levels``."""
     chosen = parsed.where(F.col("log_level").isin(*levels))
     return chosen.select("file_name", "line_no", "log_level", "method", "content")
 

@@ -47,6 +47,7 @@ def validate_reviews(feed: DataFrame) -> DataFrame:
 
 
 def valid_reviews(feed: DataFrame) -> DataFrame:
+    """The decoded reviews of a feed that pass validation."""
     return validate_reviews(feed).where(F.col("reason").isNull()).select("msg_id", "arrived_at", "game_id", "review")
 
 

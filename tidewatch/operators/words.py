@@ -28,6 +28,7 @@ def explode_words(lines: DataFrame, drop_empty: bool = False) -> DataFrame:
 
 
 def count_words(lines: DataFrame) -> DataFrame:
+    """The ``occurrences`` of each word. Case and punctuation matter."""
     return explode_words(lines).groupBy("word").agg(F.count("*").alias("occurrences"))
 
 

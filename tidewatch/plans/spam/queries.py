@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def load_policy(spark: SparkSession, data_dir: str) -> SpamPolicy:
+    """The spam policy of a data folder."""
     return SpamPolicy.from_table(read_table(spark, data_dir, "spam_patterns"))
 
 

@@ -70,6 +70,7 @@ def to_records(feed: DataFrame) -> DataFrame:
 def stream_topic(
     spark: SparkSession, location: str, start: str | Mapping[int, int] = "latest", max_per_batch: int | None = None
 ) -> DataFrame:
+    """A topic as a streaming feed; see :func:`source_options` for where it starts."""
     options = source_options(location, start, max_per_batch)
     return from_records(spark.readStream.format(CONNECTOR).options(**options).load())
 

@@ -90,4 +90,6 @@ def replay(
         with overridden(spark, settings):
             query = job.start(stream, root / "checkpoint", available_now=True)
         query.awaitTermination()
+    # The inbox is this call's own copy of the table, and nothing reads it any more.
+    root.remove("inbox")
     return job or make_job(root / "output")
