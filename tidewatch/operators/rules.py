@@ -79,7 +79,18 @@ def report_faulty_rules(rules: DataFrame, shown: int = 100) -> None:
 
 
 def match_terms(reviews: DataFrame, rules: DataFrame, max_tokens: int = MAX_PHRASE_TOKENS) -> DataFrame:
-    """One row per review and rule word of its game that equals 1 to ``max_tokens`` adjacent tokens.
+    """One row per review and rule word of its game that equals 1 to ``max_tokens`` adjacent tokens."""
+    return match_indexed(reviews, index_terms(rules), max_tokens)
+
+
+def index_terms(rules: DataFrame) -> DataFrame:
+    """The words of a rule set, each under its first character and under its first two."""
+    openings = F.array_distinct(F.array(F.substring("word", 1, 1), F.substring("word", 1, 2)))
+    return lookup_table(rule_terms(rules, "valid_from", "valid_to").withColumn("_opening", F.explode(openings)))
+
+
+def match_indexed(reviews: DataFrame, index: DataFrame, max_tokens: int = MAX_PHRASE_TOKENS) -> DataFrame:
+    """:func:`match_terms` with an index that many batches can share.
 
     Each token is looked up once, by its game and first two characters, and phrases are put together only for
     the words that begin that way. While the rules are small enough to broadcast, only matches are shuffled.
@@ -88,11 +99,9 @@ def match_terms(reviews: DataFrame, rules: DataFrame, max_tokens: int = MAX_PHRA
     tokens = reviews.select("msg_id", "arrived_at", "game_id", F.split("review_seg", "\t").alias("_tokens"))
     runs = tokens.select("msg_id", "arrived_at", "game_id", F.inline(sliding("_tokens", names)))
     phrases = [F.concat(*names[:length]) for length in range(1, max_tokens + 1)]
-    openings = F.array_distinct(F.array(F.substring("word", 1, 1), F.substring("word", 1, 2)))
-    terms = lookup_table(rule_terms(rules, "valid_from", "valid_to").withColumn("_opening", F.explode(openings)))
     return (
         runs.withColumn("_opening", F.substring(names[0], 1, 2))
-        .join(terms, ["game_id", "_opening"])
+        .join(index, ["game_id", "_opening"])
         .where(F.col("word").isin(*phrases) & in_force_at(F.col("arrived_at")))
         .select("msg_id", "arrived_at", *_COUNTER_KEY)
         .distinct()

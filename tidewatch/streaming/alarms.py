@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tidewatch.operators import alarms
 from tidewatch.operators.aggregates import latest
 from tidewatch.operators.layout import cluster_by
 from tidewatch.operators.reviews import screen_reviews, segment_reviews
-from tidewatch.operators.rules import current_rules, match_terms, report_faulty_rules, rule_timeline
+from tidewatch.operators.rules import current_rules, index_terms, match_indexed, report_faulty_rules, rule_timeline
 from tidewatch.operators.segmentation import Lexicon
 from tidewatch.operators.spam import SpamPolicy
 from tidewatch.sources.exports import rejected
@@ -60,6 +61,7 @@ class ReviewAlarms(StreamJob):
         self.alarms = AppendTable(spark, self.output / "alarms", alarms.ALARM_SCHEMA)
         self.quarantine = AppendTable(spark, self.output / "quarantine", rejects, ["reject_date"])
         self._rules, self._policy, self._database = rules, policy, database
+        self._index_of = lru_cache(maxsize=1)(index_terms)
 
     def judge(self, batch: DataFrame) -> DataFrame:
         """The batch as segmented reviews with a ``reason`` on those that do not count."""
@@ -84,7 +86,7 @@ class ReviewAlarms(StreamJob):
         rules = self._rules()
         clock, first, last = self._intervals(judged, stored)
         kept = judged.where(F.col("reason").isNull()).withColumn("arrived_at", F.greatest("arrived_at", clock))
-        hits = alarms.period_hits(match_terms(kept, rules), self.interval)
+        hits = alarms.period_hits(match_indexed(kept, self._index_of(rules)), self.interval)
         versions = rules.withColumn("valid_from", F.greatest(F.coalesce("valid_from", first), clock)).where(
             (F.col("valid_from") <= last) & F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True))
         )
