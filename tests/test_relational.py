@@ -133,13 +133,13 @@ def test_a_filter_does_not_copy_a_column_that_is_computed_once(spark):
     assert plan_of(rows.where(F.col("costly") > "a")).count("md5(") == 1
 
 
-@pytest.mark.parametrize("remainder_edges", [10, 10_000])
-def test_components_of_a_chain_a_star_and_a_cycle(table, remainder_edges):
+@pytest.mark.parametrize("edges_per_cell", [30, 1000])
+def test_components_of_a_chain_a_star_and_a_cycle(table, edges_per_cell):
     chain = random.Random(0).sample(range(150), 150)
     edges = [*zip(chain, chain[1:]), *[(500, leaf) for leaf in range(200, 300)], (600, 601), (601, 602), (602, 600)]
-    found = connected_components(table("a int, b int", [*edges, (601, 600), (700, 700)]), remainder_edges)
-    groups = found.groupBy("component").agg(F.sort_array(F.collect_list("vertex"))).drop("component")
-    assert_same_rows(groups, [(sorted(chain),), ([*range(200, 300), 500],), ([600, 601, 602],)])
+    found = connected_components(table("a int, b int", [*edges, (601, 600), (700, 700)]), edges_per_cell)
+    groups = found.groupBy("component").agg(F.sort_array(F.collect_list("vertex")))
+    assert_same_rows(groups, [(0, sorted(chain)), (200, [*range(200, 300), 500]), (600, [600, 601, 602])])
 
 
 def test_names_are_linked_through_shared_phones_but_not_through_empty_ones(table):

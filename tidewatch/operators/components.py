@@ -1,77 +1,77 @@
-"""Connected components by randomized contraction.
+"""Connected components by repeated contraction of bounded cells of edges.
 
-In each pass every vertex merges into the member of its neighbourhood with the lowest hash. That removes a
-constant share of the vertices, so even a long chain needs only a logarithmic number of passes (Bögeholz,
-Brand and Todor, "In-database connected component analysis", 2020).
+A pass deals the edges into cells and shrinks each cell to stars around its lowest vertices, the leaders. A
+vertex that several cells gave different leaders links these, and those links are the edges of the next pass.
+"Lowest" is drawn afresh for each pass, so a constant share of the vertices goes each time, and even a long
+chain needs only a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
+analysis", 2020).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.joins import balanced_join
-from tidewatch.session import materialize
-
-REMAINDER_EDGES = 100_000
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``vertex`` with an edge, the ``leader`` that it merges into.
-
-    Seed 0 goes by the ids themselves, which collapses a star around its least member in one pass.
-    """
-    draws = {end: F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in ("a", "b")}
-    lowest = F.least(*[F.struct(draw.alias("draw"), F.col(end).alias("id")) for end, draw in draws.items()])
-    ends = edges.select(F.explode(F.array("a", "b")).alias("vertex"), lowest.alias("lowest"))
-    return ends.groupBy("vertex").agg(F.min("lowest")["id"].alias("leader"))
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the vertices in ``column`` by their leaders, where they have one."""
-    moved = balanced_join(rows, leaders.select("vertex", "leader").toDF(column, "_leader"), [column], "left")
-    return moved.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+from tidewatch.session import scratch_tables, store
 
+EDGES_PER_CELL = 250_000
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
 
-
-def _solve_remainder(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label a small graph in memory by hooking roots together and halving paths."""
-    parts = [frame.to_numpy().ravel() for frame in frames]
-    if not parts:
-        return
-    ends, vertices = pd.factorize(np.concatenate(parts))
+def _stars(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+    """Each vertex ``a`` with the lowest vertex ``b`` that these edges join it to. Seed 0 goes by the ids."""
+    ends, vertices = pd.factorize(edges[["a", "b"]].to_numpy().ravel(), sort=True)
+    if seed:
+        order = np.argsort(pd.util.hash_array(pd.util.hash_array(vertices) + np.uint64(seed)))
+        ends, vertices = np.argsort(order)[ends], vertices[order]
     a, b = ends[0::2], ends[1::2]
     parent = np.arange(len(vertices))
     while (parent[a] != parent[b]).any():
         np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
         while (parent[parent] != parent).any():
             parent = parent[parent]
-    yield pd.DataFrame({"vertex": vertices, "leader": vertices[parent]})
+    return pd.DataFrame({"a": vertices, "b": vertices[parent]})
+
+
+def _leaders(edges: DataFrame, cells: int, seed: int) -> DataFrame:
+    """For each ``vertex``, its ``leaders`` in the cells that hold it.
+
+    Every Arrow batch is shrunk before the shuffle too, so a hub sends one edge per batch to its own cell.
+    """
+    shrunk = edges.mapInPandas(lambda frames: (_stars(frame, seed) for frame in frames), edges.schema)
+    dealt = shrunk.where(F.col("a") != F.col("b")).withColumn("cell", F.pmod(F.xxhash64("a", F.lit(seed)), cells))
+    stars = dealt.groupBy("cell").applyInPandas(lambda frame: _stars(frame, seed), edges.schema)
+    return stars.groupBy(F.col("a").alias("vertex")).agg(F.collect_set("b").alias("leaders"))
+
+
+def _renamed(labels: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace each ``component`` that the first column of ``names`` lists by the value of the second."""
+    moved = balanced_join(labels, names.toDF("component", "name"), ["component"], "left")
+    return moved.select("vertex", F.coalesce("name", "component").alias("component"))
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """Give each ``vertex`` linked by ``edges`` (columns ``a`` and ``b``) a ``component``.
+def connected_components(edges: DataFrame, edges_per_cell: int = EDGES_PER_CELL) -> DataFrame:
+    """Give each ``vertex`` that ``edges`` (columns ``a`` and ``b``) link to another its ``component``.
 
-    The component is named after an arbitrary member. Contraction runs across the cluster until at most
-    ``remainder_edges`` edges are left, which one task finishes sooner than further shuffles would.
+    A component is named after its least member. Loops and edges with a null end are ignored. The result is
+    a stored table, so it is cheap to read again.
     """
-    edges = materialize(_simple(edges))
-    passes = []
-    while not passes or edges.count() > remainder_edges:
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
-        passes.append(leaders)
-
-    labels = edges.coalesce(1).mapInPandas(_solve_remainder, passes[0].schema)
-    for leaders in reversed(passes):
-        labels = _relabel(leaders, "leader", materialize(labels))
-    return labels.withColumnRenamed("leader", "component")
+    with scratch_tables(edges.sparkSession) as keep:
+        edges = keep(edges.select("a", "b").where(F.col("a") != F.col("b")))
+        passes = []
+        while (count := edges.count()) or not passes:
+            claims = keep(_leaders(edges, cells=count // edges_per_cell + 1, seed=len(passes)))
+            passes.append(claims.select("vertex", F.array_min("leaders").alias("component")))
+            rivals = claims.select(F.array_min("leaders").alias("a"), F.explode("leaders").alias("b"))
+            edges = rivals.where(F.col("a") != F.col("b"))
+
+        labels = passes.pop()
+        while len(passes) > 1:
+            labels = keep(_renamed(passes.pop(), labels))
+        if passes:
+            # The first pass went by the ids, so a component's least member is among its leaders.
+            least = labels.groupBy("component").agg(F.min("vertex"))
+            labels = _renamed(passes.pop(), keep(_renamed(labels, least)))
+        return store(labels)

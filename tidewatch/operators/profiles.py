@@ -136,10 +136,10 @@ def identity_groups(phones: DataFrame) -> DataFrame:
         .where(F.col("names") > 1)
     )
     links = balanced_join(records, shared, ["phone"]).select(F.col("user_name").alias("a"), "b")
-    members = materialize(connected_components(links).withColumnRenamed("vertex", "user_name"))
-    groups = members.groupBy("component").agg(F.min("user_name").alias("group_name"), F.count("*").alias("group_size"))
+    members = connected_components(links).toDF("user_name", "group_name")
+    groups = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
     names = records.select("user_name").distinct()
-    return names.join(balanced_join(members, groups, ["component"]), "user_name", "left").select(
+    return names.join(balanced_join(members, groups, ["group_name"]), "user_name", "left").select(
         "user_name",
         F.coalesce("group_name", "user_name").alias("group_name"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

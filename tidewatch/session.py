@@ -6,12 +6,14 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewatch.sources.filesystem import Folder
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -82,3 +84,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reusing them survives a lost executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, for large tables: they are kept as Parquet, by default in the shared folder.
+
+    Readers get compression and column pruning, and the shuffle files behind the table are freed at once.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark, "table")
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`store` for the steps of one job, whose tables are removed when the block ends."""
+    shared, own = Folder(spark, shared_folder(spark)), f"steps-{uuid.uuid4().hex}"
+    try:
+        yield lambda rows: store(rows, shared / f"{own}/{uuid.uuid4().hex}")
+    finally:
+        shared.remove(own)
