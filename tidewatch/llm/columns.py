@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words are separated by ASCII white space only.
@@ -32,3 +32,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def indexes(count: Column) -> Column:
     """The numbers from 0 up to but not including ``count``; none if it is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def set_aside(rows: DataFrame) -> list[Column]:
+    """A caller's columns under numbered names, so that none can clash with an operator's working columns."""
+    return [F.col(f"`{name.replace('`', '``')}`").alias(f"aside_{place}") for place, name in enumerate(rows.columns)]
+
+
+def restored(rows: DataFrame, **added: Column) -> list[Column]:
+    """The columns of :func:`set_aside` under their own names again. ``added`` ones replace or follow them."""
+    own = [added.pop(name.lower(), F.col(f"aside_{place}")).alias(name) for place, name in enumerate(rows.columns)]
+    return [*own, *(column.alias(name) for name, column in added.items())]

@@ -15,8 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.columns import bind, has_word, indexes
+from tidewatch.llm.columns import bind, has_word, indexes, restored, set_aside
 from tidewatch.llm.edit_distance import MAX_LIMIT, bounded_edit_distance, character_parity
+from tidewatch.operators.layout import compute_once
 from tidewatch.session import scratch_tables, store
 
 LINES_PER_TILE = 2048
@@ -170,12 +171,11 @@ def dedup_lines(
     unless they have the name of an added one.
     """
     verdicts = line_verdicts(docs, max_edits, min_length, lines_per_tile)
-    none = F.array().cast("array<int>")
-    firsts, near = (F.coalesce(verdicts[name], none) for name in ("first_lines", "near_lines"))
+    firsts, near = (F.coalesce(name, F.array().cast("array<int>")) for name in ("first_lines", "near_lines"))
 
     def rebuilt(lines: Column) -> Column:
         def without_repeats(blanks: Column) -> Column:
-            kept = F.when(F.col("row.doc_id").isNull(), indexes(F.size(lines))).otherwise(
+            kept = F.when(F.col("doc_id").isNull(), indexes(F.size(lines))).otherwise(
                 F.sort_array(F.array_union(F.array_except(firsts, near), blanks))
             )
             return F.struct(
@@ -187,12 +187,8 @@ def dedup_lines(
 
         return bind(F.filter(indexes(F.size(lines)), lambda number: ~has_word(lines[number])), without_repeats)
 
-    # The caller's columns travel inside a struct, where no name can clash.
-    text = F.col("row.text")
-    rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(verdicts.hint("shuffle_hash"), F.col("row.doc_id") == verdicts["doc_id"], "left")
-    outcome = joined.select("row", F.explode(F.array(F.when(text.isNotNull(), bind(F.split(text, "\n"), rebuilt)))))
-    row = F.col("row").withField("text", F.col("col.text"))
-    for name in ("n_lines", "n_exact_removed", "n_near_removed"):
-        row = row.withField(name, F.coalesce(f"col.{name}", F.lit(0)).cast("long"))
-    return outcome.select(row.alias("row")).select("row.*")
+    joined = docs.select(*set_aside(docs), "doc_id", "text").join(verdicts.hint("shuffle_hash"), "doc_id", "left")
+    outcome = F.when(F.col("text").isNotNull(), bind(F.split("text", "\n"), rebuilt))
+    counts = ("n_lines", "n_exact_removed", "n_near_removed")
+    added = {name: F.coalesce(f"outcome.{name}", F.lit(0)).cast("long") for name in counts}
+    return compute_once(joined, outcome=outcome).select(*restored(docs, text=F.col("outcome.text"), **added))

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.columns import whole_text, words
+from tidewatch.llm.columns import restored, set_aside, whole_text, words
 from tidewatch.operators.joins import lookup_table
 from tidewatch.session import scratch_tables, store
 
@@ -149,9 +149,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
 
 
 def _decided(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document as the struct ``row``, where its names cannot clash, beside its ``rate`` and ``copies``."""
+    """Each document's own columns, set aside, with its source's plan, its ``rate`` and its ``copies``."""
     by_group = lookup_table(plan.withColumn("group", F.struct("source")).drop("source"))
-    joined = docs.select(F.struct("*").alias("row"), *_sized()).join(by_group, "group", "left")
+    joined = docs.select(*set_aside(docs), "doc_id", "source", *_sized()).join(by_group, "group", "left")
     rate = F.when(F.col("tilt").isNotNull(), _rate()).otherwise(0.0)
     copies = F.floor(rate) + F.when(_priority() < F.col("cut"), 1).otherwise(0)
     return joined.withColumns({"rate": rate, "copies": copies.cast("int")})
@@ -163,9 +163,10 @@ def assign_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     ``size`` counts words. A null or empty text has none and is taken once. Repeated rows get the same number of
     copies each, and a source that the plan lacks gets none. Other columns are ignored.
     """
-    return _decided(docs, plan).select("row.doc_id", "row.source", "size", "source_size", "target", "rate", "copies")
+    return _decided(docs, plan).select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
 def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as many times as :func:`assign_copies` says."""
-    return _decided(docs, plan).select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    repeated = _decided(docs, plan).withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies")))
+    return repeated.select(*restored(docs))

@@ -5,15 +5,19 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.bpe import encode_texts, read_ranks
+from tidewatch.llm.jaccard import near_duplicate_groups
 from tidewatch.llm.line_dedup import dedup_lines
 from tidewatch.llm.mixing import assign_copies, plan_mix
+from tidewatch.llm.neighbours import nearest_neighbours
+from tidewatch.llm.quality_model import QualityModel
 from tidewatch.llm.quality_rules import BASE_RULES, apply_rules
-from tidewatch.llm.tables import read_documents, vocabulary_path
+from tidewatch.llm.tables import read_corpus_table, read_documents, vocabulary_path
 from tidewatch.llm.token_files import read_token_files, write_token_files
+from tidewatch.llm.toxicity import ToxicityModel
 from tidewatch.operators.ranking import number_rows
 from tidewatch.session import scratch_folder
 
@@ -21,12 +25,17 @@ BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
+def with_token_digests(encoded: DataFrame) -> DataFrame:
+    """Replace ``packed_ids`` and ``decoded`` by their SHA-256 digests."""
+    digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(digests).drop("packed_ids", "decoded")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give a digest of both."""
     ranks = read_ranks(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
     encoded = encode_texts(read_documents(spark, data_dir), ranks, ["n_tokens", "packed_ids", "decoded"])
-    digests = [F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
-    return encoded.select("doc_id", "n_tokens", *digests)
+    return with_token_digests(encoded)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +54,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return written.select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents linked by a Jaccard similarity of 0.85 on four-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir), width=4, threshold=0.85)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line within two edits."""
     return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -62,3 +76,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = assign_copies(docs, plan_mix(docs, cyclic_weights(docs)))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _classified(
+    spark: SparkSession, data_dir: str, model: type[ToxicityModel | QualityModel], label: str, threshold: float
+) -> DataFrame:
+    """Fit on the labels of four fifths of the documents, and score all."""
+    docs = read_documents(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out()).withColumnRenamed(label, "label")
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return model.fit(docs, labels).score(docs).select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of the ``held_out`` fifth are never read."""
+    return _classified(spark, data_dir, ToxicityModel, "toxic", threshold=0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality. The labels of the ``held_out`` fifth are never read."""
+    return _classified(spark, data_dir, QualityModel, "quality", threshold=0.3)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours, among all embeddings, of every fiftieth one."""
+    return nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
