@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.aggregates import collect_copies, gather
-from tidewatch.operators.layout import MAX_HOT_KEYS, ROWS_PER_TASK, shuffle_partitions
+from tidewatch.operators.layout import ROWS_PER_TASK, max_hot_keys, shuffle_partitions
 from tidewatch.operators.ranking import running_sum
-from tidewatch.session import materialize
+from tidewatch.session import materialize, scratch_folder, store
 
 BROADCAST_SETTING = "spark.tidewatch.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
+T = TypeVar("T")
+
 
 def _pin(rows: DataFrame) -> tuple[DataFrame, bool]:
     """A frozen copy of ``rows``, and whether its measured size allows a broadcast."""
@@ -37,6 +41,26 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
     return pinned.toArrow() if small else None
 
 
+def share_with_tasks(rows: DataFrame, build: Callable[[pa.Table], T]) -> Callable[[], T]:
+    """A function by which tasks get ``build(rows)``, such as a compiled dictionary, once per Python worker.
+
+    What is built from rows that measure small is broadcast. Larger ones never pass through the driver: they are
+    stored in the shared folder, and each worker builds from there. Either way the result must fit a worker.
+    """
+    spark, small = rows.sparkSession, collect_if_small(rows)
+    path = scratch_folder(spark, "shared")
+    if small is None:
+        store(rows, path)
+    holder = spark.sparkContext.broadcast([] if small is None else [build(small)])
+
+    def built() -> T:
+        if not holder.value:
+            holder.value.append(build(pq.read_table(path)))
+        return holder.value[0]
+
+    return built
+
+
 def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
     """The keys whose join gives more than ``rows_per_task`` rows, their larger side and their split."""
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
@@ -48,7 +72,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_t
         .agg(work.alias("_work"), (on_left >= on_right).alias("_left_larger"))
         .where(F.col("_work") > rows_per_task)
         .orderBy(F.desc("_work"))
-        .limit(MAX_HOT_KEYS)
+        .limit(max_hot_keys(left))
         .select(*keys, "_left_larger", parts.cast("int").alias("_parts"))
     )
 
@@ -75,8 +99,8 @@ def balanced_join(
     """The rows of ``left.join(right, keys, how)``, with each hot key's work split over many tasks.
 
     ``how`` is ``inner``, ``left``, ``right`` or ``full``. Adaptive execution cannot split the skew of a
-    full join or of a side that feeds on an aggregate; this can. The thousand heaviest keys are salted and
-    all others, each below a thousandth of the work, are joined as usual. The salt is a hash of the whole
+    full join or of a side that feeds on an aggregate; this can. The heaviest keys are salted and all
+    others, each well below one partition's work, are joined as usual. The salt is a hash of the whole
     row, which is stable under retries, so keep an id column on rows that may otherwise be equal.
     """
     heaviest = _hot_keys(left, right, keys, rows_per_task).toArrow()

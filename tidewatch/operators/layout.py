@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is hot. Only the heaviest are split: each other holds under a thousandth of all rows.
+# A key with more rows than this is hot.
 ROWS_PER_TASK = 20_000
-MAX_HOT_KEYS = 1000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_hot_keys(rows: DataFrame) -> int:
+    """How many of the heaviest keys to split. Any other key has under a quarter of one partition's share."""
+    return 4 * shuffle_partitions(rows)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Ahead of costly text work, deal out a scan that would leave half the cores idle. Others stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidewatch.operators.layout import MAX_HOT_KEYS, ROWS_PER_TASK
+from tidewatch.operators.layout import ROWS_PER_TASK, max_hot_keys
 from tidewatch.session import materialize
 
 Order = Sequence[Column | str]
@@ -68,7 +68,7 @@ def running_sum(
         return _sum_by_ranges(rows, name, step, keys, order_by)
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_task)
-    hot = [row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    hot = [row[0] for row in sizes.orderBy(F.desc("count")).take(max_hot_keys(rows))]
     cold = rows.where(~key_hash.isin(hot)).withColumn(name, F.sum(step).over(_so_far(keys, order_by)))
     return cold.union(_sum_by_ranges(rows.where(key_hash.isin(hot)), name, step, keys, order_by)) if hot else cold
 
@@ -80,6 +80,16 @@ def number_rows(rows: DataFrame, name: str, order_by: Order) -> DataFrame:
     return _raised(ranges, name, ranges)
 
 
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key, the ``median`` of its non-null values. Unlike Spark's own, it never holds a key's values in one task."""
+    counted = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies")))
+    totals = materialize(counted.groupBy(*keys).agg(F.sum("_copies").alias("_total")))
+    runs = materialize(running_sum(counted, "_end", F.col("_copies"), keys, [value])).join(totals, list(keys))
+    # One run of equal values touches the middle, or two if they meet there.
+    middle = F.col("_total").between(2 * (F.col("_end") - F.col("_copies")), 2 * F.col("_end"))
+    return runs.where(middle).groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
 def top_per_key(rows: DataFrame, keys: Order, order_by: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``name``.
 
