@@ -8,7 +8,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, combinations
 from pathlib import Path
 
 import duckdb
@@ -254,6 +254,41 @@ def pretrained_segmentation(rows, tables):
     reviews = tables.rows("SELECT msg_id, replace(review, chr(9), ' ') FROM valid_reviews", "valid_reviews")
     assert_same_rows([(msg_id, "".join(tokens)) for msg_id, tokens in rows], reviews)
     assert all(all(tokens) for _, tokens in rows)
+    if len(rows) > 1000:
+        lexicon = tables.lexicon()
+        in_words = sum(len(token) for _, tokens in rows for token in tokens if len(token) > 1 and token in lexicon)
+        assert in_words > 0.3 * sum(len(text) for _, text in reviews)
+
+
+@check
+def search_mode_segmentation(rows, tables):
+    lexicon, words, expected = tables.lexicon(), defaultdict(set), []
+    for game_id, word in tables.rows("SELECT game_id, word FROM active_rule_terms", "active_rule_terms"):
+        words[game_id].add(word)
+    for msg_id, game_id, review in tables.rows("SELECT msg_id, game_id, review FROM valid_reviews", "valid_reviews"):
+        base, tokens = models.longest_cut(review.replace("\t", " "), lexicon), []
+        for token, start in zip(base, accumulate(map(len, base), initial=0)):
+            spans = combinations(range(len(token) + 1), 2) if token in lexicon else ()
+            inner = [(token[a:b], start + a, True) for a, b in spans if 1 < b - a < len(token)]
+            tokens += [(token, start, False), *(one for one in inner if one[0] in lexicon)]
+        held = {"".join(base[at : at + length]) for at in range(len(base)) for length in range(1, 5)}
+        held |= {word for word, _, _ in tokens}
+        tokens.sort(key=lambda token: (token[1], len(token[0])))
+        expected.append((msg_id, game_id, tokens, sorted(words[game_id] & held)))
+    assert_same_rows(rows, expected)
+
+
+@check
+def review_harvest(rows, tables):
+    pages = tables.rows("SELECT page_id, game_id, html FROM review_pages WHERE game_id IS NOT NULL")
+    expected = [
+        (page_id, number, game_id, str(game_id), text)
+        for page_id, game_id, html in pages
+        for number, text in enumerate(models.paragraphs(html, "div", "item-text-body"), 1)
+    ]
+    assert_same_rows([row[:5] for row in rows], expected)
+    for *_, key, review, payload in rows:
+        assert json.loads(payload) == {"gameId": key, "review": review} and "\n" not in payload
 
 
 @check

@@ -124,22 +124,28 @@ def persons(line: str | None) -> list[tuple]:
     return found
 
 
-def paragraphs(page: str | None) -> list[str]:
-    visible = re.sub(r"(?is)<!--.*?-->|<(script|style)\b.*?</\1>", "", page or "")
+def paragraphs(page: str | None, container: str = "article", css_class: str | None = None) -> list[str]:
+    hidden = r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1>|\Z)"
+    tag = r"""<(/?)([a-z][a-z0-9]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)>"""
+    blocks = ("article", "blockquote", "body", "div", "footer", "html", "li", "main", "nav", "section", "ul")
     found, stack = [], []
-    for closing, name, text in re.findall(r"<(/?)([A-Za-z][A-Za-z0-9]*)[^>]*>|([^<]+|<)", visible):
-        name = name.lower()
-        if name == "p" and "paragraph" in stack:
-            del stack[stack.index("paragraph") :]
-        elif closing and name in stack:
-            del stack[-1 - stack[::-1].index(name) :]
-        if text and "paragraph" in stack:
+    for _, closing, name, attributes, text in re.findall(f"(?is){hidden}|{tag}|([^<]+|<)", page or ""):
+        name, names, roles = name.lower(), [one[0] for one in stack], [one[1] for one in stack]
+        if name == "p" and "paragraph" in roles:
+            del stack[roles.index("paragraph") :]
+        elif closing and name in names:
+            depth = len(names) - 1 - names[::-1].index(name)
+            if name in blocks or not {"p", *blocks} & set(names[depth + 1 :]):
+                del stack[depth:]
+        if text and "paragraph" in roles:
             found[-1] += html.unescape(text)
-        elif name == "p" and not closing and stack[-1:] == ["article"]:
-            stack.append("paragraph")
+        elif name == "p" and not closing and stack[-1:] == [(container, "container")]:
+            stack.append((name, "paragraph"))
             found.append("")
         elif name and not closing and name not in ("br", "hr", "img", "meta"):
-            stack.append(name)
+            values = re.findall(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""", attributes)
+            classes = ["".join(value) for key, *value in values if key.lower() == "class"]
+            stack.append((name, "container" if css_class is None or classes == [css_class] else "other"))
     return found
 
 

@@ -111,6 +111,19 @@ class OddRows:
         pieces = ["<article>", "</article>", "<p>", "<P a=b>", "</p>", "<b>", "</b>", "<br>", "&amp;", " x ", "\n"]
         return key, None, self.maybe(self.text([*pieces, "<script><p></script>", "<!-- <p> -->"], 14))
 
+    def review_pages(self, key):
+        containers = ['<div class="item-text-body">', "<DIV CLASS=item-text-body>", '<div class="item-text-body x">']
+        pieces = [*containers, "<div>", "</div>", "<p>", "<p>", "</p>", "<b>", "</b>", "&lt;", '"好\\', "\n", "<!--"]
+        return key, self.time(), self.maybe(self.pick(*GAMES)), 1, self.maybe(self.text(pieces, 14))
+
+    def stored_alarms(self, key):
+        name, flags = self.maybe(self.text(WORDS + NOISE, 2)), (self.pick(0, 0, 1, 5), self.pick(-1, -1, 0, 1, 9))
+        return key, self.time(), self.draw.randrange(-2, 30), name, self.pick(*GAMES), name, None, None, *flags
+
+    def alarm_verdicts(self, key):
+        alarm_id = self.maybe(self.pick(0, key, self.draw.randrange(-99, 99) * 2**50))
+        return key, self.time(), alarm_id, self.maybe(self.pick(-1, 0, 1, 1, 2))
+
 
 def write_odd_tables(data_dir: str, rows: int, seed: int = 0) -> None:
     """Write every input table with about ``rows`` rows. Feeds that may repeat rows do."""
@@ -119,7 +132,7 @@ def write_odd_tables(data_dir: str, rows: int, seed: int = 0) -> None:
         draw_row: Callable[[int], tuple] = getattr(odd, name)
         count = rows // 10 if name in ("spam_patterns", "monitor_games") else rows
         drawn = [draw_row(key * 2**50) for key in odd.draw.sample(range(-rows, rows), count)]
-        if name in ("comment_feed", "behavior_feed", "log_lines", "cell_requests", "word_lists"):
+        if name in ("comment_feed", "behavior_feed", "log_lines", "cell_requests", "word_lists", "alarm_verdicts"):
             drawn += drawn[::5]
         schema = to_arrow_schema(StructType.fromDDL(ddl))
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in drawn], schema)

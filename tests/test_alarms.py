@@ -1,15 +1,19 @@
 import random
+import uuid
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import models
 from tests.support import assert_same_rows, at, deliver, random_texts, rows_of
 from tidewatch.operators import alarms, rules
 from tidewatch.operators.spam import SpamPolicy
+from tidewatch.session import overridden
 from tidewatch.sources.feeds import open_feed
-from tidewatch.streaming.alarms import ReviewAlarms, load_rules
+from tidewatch.sources.jdbc import JdbcTable
+from tidewatch.streaming.alarms import ALARM_COUNTS, ALARM_KEY, ReviewAlarms, load_rules
 from tidewatch.streaming.job import Reloading
 
 SUM, MEAN = 1, 0
@@ -89,6 +93,45 @@ def test_an_interval_that_spans_micro_batches_fires_once(spark, table, tmp_path)
     )
     assert_same_rows(job.result().select("batch_start", "words_freq"), [(at(0), "x:3 y:1"), (at(3), "x:1 y:1")])
     assert_same_rows(job.counters(), [(7, 1, word, 0, 2, at(3)) for word in "xy"])
+    stored = spark.read.parquet(str(tmp_path / "alarms"))
+    assert rows_of(stored.select("batch_start", "words_freq")) == [(at(0), "x:3 y:1")]
+    assert rows_of(job.open_alarms().select("batch_start")) == [(at(3),)]
+    assert rows_of(job.moved.read()) == [(5, at(-60), at(3))]
+
+
+def test_a_review_from_the_future_neither_merges_nor_doubles_alarms(spark, table, tmp_path):
+    rule_set, future = rules.current_rules(table("alarm_rules", [edit(1, "x", 1)])), 30 * 86_400
+    batches = [[future], [0, 3], [4, 6], [future + 1, future + 3]]
+    job = deliver(
+        lambda: ReviewAlarms(spark, str(tmp_path), lambda: rule_set, SpamPolicy),
+        [table("segmented_reviews", [review(time, time, "x") for time in times]) for times in batches],
+    )
+    expected = [(at(0), 1), (at(3), 2), (at(6), 1), (at(future), 1), (at(future + 3), 2)]
+    assert_same_rows(job.result().select("batch_start", "total_hits"), expected)
+
+
+def test_flags_set_in_the_database_survive_a_revision(spark, table, tmp_path):
+    rule_set = rules.current_rules(table("alarm_rules", [edit(1, "x", 1)]))
+    location = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true#alarms"
+    database = JdbcTable(spark, location, "job", keys=ALARM_KEY, revise=ALARM_COUNTS)
+    job = ReviewAlarms(spark, str(tmp_path), lambda: rule_set, SpamPolicy, database)
+    job.process(table("segmented_reviews", [review(1, 0, "x")]), 0)
+    JdbcTable(spark, location, "person", keys=ALARM_KEY).write(job.result().withColumn("has_sent", F.lit(1)), 0)
+    job.process(table("segmented_reviews", [review(2, 1, "x")]), 1)
+    assert rows_of(database.read().select("words_freq", "total_hits", "has_sent")) == [("x:2", 2, 1)]
+
+
+def test_every_faulty_rule_is_reported(spark, table, tmp_path, caplog):
+    load_rules(table("alarm_rules", [edit(key, "", 1, rule_id=key) for key in range(150)]), reports=str(tmp_path))
+    assert caplog.text.count("(no_words)") == spark.read.parquet(str(tmp_path)).count() == 150
+
+
+def test_alarms_do_not_depend_on_where_arrow_batches_end(spark, table):
+    rule_set = rules.current_rules(table("alarm_rules", [edit(key, "x y z", key, rule_id=key) for key in (1, 4, 7)]))
+    matches = rules.match_terms(table("segmented_reviews", [review(key, 3 * key, "xyz") for key in range(6)]), rule_set)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = rows_of(alarms.threshold_alarms(matches, rule_set).select("rule_id", "words_freq"))
+    assert_same_rows(found, [(1, "x:1 y:1 z:1")] * 6 + [(4, "x:2 y:2 z:2")] * 3 + [(7, "x:3 y:3 z:3")] * 2)
 
 
 def test_random_edits_and_cuts_equal_the_model(spark, table, tmp_path):

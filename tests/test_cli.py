@@ -1,5 +1,7 @@
 """The commands, from files to files. Names, numbers and log lines are made up for the tests."""
 
+import os
+import re
 import uuid
 from datetime import datetime
 
@@ -7,12 +9,13 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
 from tests.expectations import tables_of
-from tests.support import assert_same_rows, data_folder, rows_of
+from tests.support import assert_same_rows, at, data_folder, rows_of
 from tidewatch.cli import JOBS, build_parser
 from tidewatch.sources import kafka
 from tidewatch.sources.jdbc import read_jdbc
 from tidewatch.sources.tables import read_table, table_path
 
+LONG_AGO = (10**9, 10**9)
 DIMENSIONS = {
     "games": "monitor_games",
     "game_entries": "monitor_games",
@@ -49,7 +52,8 @@ def job(command, tmp_path):
 @pytest.mark.parametrize("name", JOBS)
 def test_every_job_starts_from_its_options(job, tmp_path, name):
     (tmp_path / "in").mkdir()
-    assert (job(name, tmp_path / "in") / "checkpoint" / "metadata").exists()
+    further = {"verdicts": tmp_path / "in"} if name == "alarm-delivery" else {}
+    assert (job(name, tmp_path / "in", **further) / "checkpoint" / "metadata").exists()
 
 
 def test_intake_feeds_the_alarm_job_which_feeds_a_database(spark, job, tmp_path):
@@ -70,12 +74,53 @@ def test_log_files_are_triaged_once_each(spark, job, tmp_path):
     (inbox / "a.log").write_text("[info]\tstart\tok\n\n[error]\tsave\tit's 坏\n", encoding="utf-8")
     job("log-triage", inbox, format="text", log_database=database)
     (inbox / "b.log").write_text("[warn]\tload\tslow")
+    os.utime(inbox / "b.log", LONG_AGO)
     output = job("log-triage", inbox, format="text", log_database=database, max_per_batch=1)
     expected = [(3, "[error]", "save", "it's 坏"), (1, "[warn]", "load", "slow")]
     assert_same_rows(read_jdbc(spark, database).drop("file_name"), expected)
     assert rows_of(spark.read.parquet(str(output / "rejected")).select("line_no", "reason")) == [(2, "short")]
 
 
+@pytest.mark.parametrize("backlog", [0, 3])
+def test_the_tail_skips_what_was_there_and_delivers_every_later_file(spark, job, tmp_path, backlog):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    for number in range(backlog):
+        (inbox / f"old-{number}.log").write_text("skipped\n")
+    job("folder-tail", inbox, format="text", max_per_batch=1)
+    (inbox / "a.log").write_text("one\n\none\n")
+    os.utime(inbox / "a.log", LONG_AGO)
+    job("folder-tail", inbox, format="text")
+    (inbox / "b.log").write_text("two\n")
+    delivered = spark.read.parquet(str(job("folder-tail", inbox, format="text") / "lines"))
+    assert_same_rows(delivered.select("line_no", "line"), [(1, "one"), (2, ""), (3, "one"), (1, "two")])
+
+
+def test_logs_can_be_triaged_from_messages(spark, table, job, tmp_path):
+    table("review_feed", [(7, at(), "host", "[warn]\tload\tslow")]).write.parquet(str(tmp_path / "in"))
+    important = spark.read.parquet(str(job("log-triage", tmp_path / "in", format="messages") / "important"))
+    assert rows_of(important.drop("batch_id")) == [("host", 7, "[warn]", "load", "slow")]
+
+
+@pytest.mark.parametrize("name", ["user-histories", "repeated-review-filter", "word-ranking"])
+def test_bare_lines_are_refused_by_jobs_that_need_more(job, tmp_path, name):
+    with pytest.raises(ValueError, match="bare lines"):
+        job(name, tmp_path, format="text")
+
+
+def test_harvested_messages_pass_review_intake(spark, table, command, job, tmp_path):
+    game = read_table(spark, data_folder("sf0.001"), "monitor_games").first().game_id
+    page = '<li class="text"><p>好&quot;</p><p>玩</li><li class="text wide"><p>no</li>'
+    pages = [(1, at(), game, 1, page), (2, at(), None, 1, page), (3, at(), game, 2, None)]
+    table("review_pages", pages).write.parquet(str(tmp_path / "pages"))
+    command("review-harvest", input=tmp_path / "pages", output=tmp_path / "out", container="li", css_class="text")
+    rejected, games = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("rejected", "games"))
+    assert_same_rows(rejected.select("page_id", "reason"), [(2, "no_game"), (3, "no_html")])
+    assert rows_of(games) == [(game, 2)]
+    intake = job("review-intake", tmp_path / "out/messages", format="messages")
+    assert spark.read.parquet(str(intake / "messages")).count() == 2
+
+
 def test_daily_counts_add_up_in_a_database(spark, job, tmp_path):
     data_dir, counts = data_folder("sf0.001"), f"jdbc:derby:memory:{uuid.uuid4().hex};create=true#counts"
     read_table(spark, data_dir, "comment_feed").repartition(2).write.parquet(str(tmp_path / "in"))
@@ -147,3 +192,17 @@ def test_profile_report_of_two_text_files(spark, command, tmp_path):
 def test_a_query_is_shown_by_name(command, capsys):
     command("query", "earliest_events", data=data_folder("sf0.001"))
     assert "event_ms" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("name", "report"),
+    [
+        ("postcode_counts", r"\d+ address lines have no postcode"),
+        ("learned_segmentation", r"gaps cut rightly: 0\.\d+"),
+        ("learned_spam_scores", "area under the ROC curve"),
+    ],
+)
+def test_queries_log_their_reports(command, caplog, name, report):
+    with caplog.at_level("INFO", "tidewatch"):
+        command("query", name, data=data_folder("sf0.001"))
+    assert re.search(report, caplog.text)

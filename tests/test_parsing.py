@@ -130,6 +130,10 @@ def test_paragraphs_of_pages_that_are_not_well_formed(table):
         "<article><p>one</p></span><p>1 < 2<![x]></p></article><article><p>one": ["one", "1 < 2", "one"],
         "<article><p>fish &chips": ["fish &chips"],
         "<article><p>" + "<i>" * 20_000 + "</u>" * 20_000 + "<a " * 20_000: ["<a " * 20_000],
+        "<b><article><p>a</b>b</p><p>c</p></article>": ["ab", "c"],
+        "<p>x<article><p>a</p></p><p>b</p></article>": ["a", "b"],
+        "<article><p>a<!-- hidden": ["a"],
+        "<article><p>a<!-- <p>hidden</p> too": ["a"],
         "<articles><p>no</p></articles>": [],
         None: [],
     }

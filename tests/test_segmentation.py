@@ -1,17 +1,24 @@
 import math
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import models
-from tests.support import assert_same_rows, random_texts, rows_of
+from tests.support import assert_same_rows, at, data_folder, plan_of, random_texts, rows_of
+from tidewatch.operators.boundaries import BoundaryModel, cut_with_unknown_words
 from tidewatch.operators.lattice import Lattice, build_trie
-from tidewatch.operators.learning import BoundaryModel, SpamModel, area_under_curve, cut_with_unknown_words
+from tidewatch.operators.learning import SpamModel, area_under_curve
+from tidewatch.operators.reviews import raw_messages
+from tidewatch.operators.rules import current_rules, keyword_reviews, search_keywords
 from tidewatch.operators.segmentation import Lexicon, lexicon_entries, reestimate_lexicon
+from tidewatch.plans.reviews.queries import pretrained_segmentation
+from tidewatch.sources.tables import read_table, table_path
 
 LETTERS = "aZ1 好玩😀\0"
 TEXTS = st.lists(st.none() | st.text(LETTERS, max_size=10), max_size=5)
@@ -112,6 +119,41 @@ def test_learned_boundaries_carry_over_to_new_text(table):
     assert_same_rows(joined, [(1, ["游戏", "卡顿", "很好", "玩"])])
 
 
+def test_no_size_of_lexicon_or_model_makes_the_texts_join_or_shuffle(table, join_strategy):
+    rows = table("id int, text string", [(1, "游戏卡顿")])
+    model = BoundaryModel.train(table("seg string", [("游戏\t卡顿",)]), "seg")
+    cut = cut_with_unknown_words(rows, "id", "text", Lexicon(table("word string, weight double", [("游戏", 9.0)])), model)
+    assert rows_of(cut) == [(1, ("游戏", "卡顿"))]
+    assert "Join" not in plan_of(cut) and "Exchange" not in plan_of(cut)
+
+
+def test_a_stored_dictionary_and_model_cut_unseen_reviews_accurately(spark, tmp_path):
+    data_dir, dictionary, model = data_folder("sf0.01"), str(tmp_path / "dictionary"), str(tmp_path / "model")
+    entries = lexicon_entries(read_table(spark, data_dir, "word_lists")).where(~F.col("word").rlike(r"\s"))
+    entries.select(F.concat_ws(" ", "word", F.col("weight").cast("long"))).write.text(dictionary)
+    segmented = read_table(spark, data_dir, "segmented_reviews")
+    BoundaryModel.train(segmented.where("msg_id % 5 != 0"), "review_seg", model)
+    unseen = segmented.where("msg_id % 5 = 0").withColumn("review", F.replace("review_seg", F.lit("\t")))
+    raw_messages(unseen).write.parquet(table_path(str(tmp_path), "review_feed"))
+
+    truth, gaps, wrong = dict(rows_of(unseen.select("msg_id", "review_seg"))), 0, 0
+    for msg_id, tokens in rows_of(pretrained_segmentation(spark, str(tmp_path), dictionary, model)):
+        gaps += len("".join(tokens)) - 1
+        wrong += len(set(accumulate(map(len, tokens))) ^ set(accumulate(map(len, truth[msg_id].split("\t")))))
+    assert wrong < 0.05 * gaps
+
+
+def test_search_mode_finds_a_keyword_inside_a_compound(table):
+    lexicon = Lexicon(table("word string, weight double", [(word, 1.0) for word in ("ab", "bc", "abc", "cd", "b")]))
+    reviews = table("msg_id int, game_id bigint, review string", [(1, 7, "😀abcd"), (2, 7, "xab"), (3, 8, "ab")])
+    rules = current_rules(table("alarm_rules", [(1, at(), 1, None, 7, None, 1, "cd bc abcd ab b", 1, 0)]))
+    searched = search_keywords(lexicon.cut_for_search(reviews, "review"), rules)
+    first = [("😀", 0, False), ("ab", 1, True), ("abc", 1, False), ("bc", 2, True), ("d", 4, False)]
+    expected = [(1, first, ["ab", "abcd", "bc"]), (2, [("xab", 0, False)], []), (3, [("ab", 0, False)], [])]
+    assert_same_rows(searched.select("msg_id", "tokens", "keywords"), expected)
+    assert_same_rows(keyword_reviews(searched), [(7, word, 1) for word in ("ab", "abcd", "bc")])
+
+
 def test_one_telling_word_raises_the_spam_score_and_a_flood_taints_no_other(table):
     # The spam is made up for the test.
     schema = "msg_id int, review string, is_spam boolean"

@@ -1,6 +1,7 @@
 """Streaming jobs under restarts, repeated batches, late rows and intervals that span micro-batches."""
 
 import json
+import random
 from collections import Counter
 from datetime import timedelta
 from itertools import product
@@ -9,19 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, deliver, rows_of
-from tidewatch.operators.comments import watch_words
+from tests.support import assert_same_rows, at, data_folder, deliver, rows_of
+from tidewatch.operators.comments import spikes, watch_words
 from tidewatch.operators.offsets import records_from, seek
 from tidewatch.operators.reviews import game_timeline
 from tidewatch.operators.segmentation import Lexicon
+from tidewatch.operators.words import count_words_per_interval
 from tidewatch.sources.feeds import open_feed
-from tidewatch.sources.tables import SCHEMAS
+from tidewatch.sources.tables import SCHEMAS, read_table
 from tidewatch.streaming import lines
 from tidewatch.streaming.comments import DailyWordFrequency, WatchWordTotals
 from tidewatch.streaming.job import Reloading
 from tidewatch.streaming.profiles import ProfileJoin, ProfileUpsert
-from tidewatch.streaming.replay import replay
-from tidewatch.streaming.reviews import GameNaming, RepeatedReviewFilter
+from tidewatch.streaming.replay import loads_after, loads_by_arrival, replay
+from tidewatch.streaming.reviews import GameNaming, RepeatedReviewFilter, TopicRelay
 from tidewatch.streaming.topics import OffsetRanges, WordRanking
 
 
@@ -53,11 +55,33 @@ def test_late_lines_join_the_count_of_their_interval(run, capsys):
 
 
 def test_text_and_typed_counts_agree_and_lie_apart_by_interval(run, tmp_path):
-    job = run(lines.SavedWordCount, [(0, 0, 0, "a b a"), (3, 0, 1, "a")], [(6, 0, 2, "")])
-    expected = [(at(0), "(a,2)"), (at(0), "(b,1)"), (at(3), "(a,1)"), (at(6), "(,1)")]
+    job = run(lines.SavedWordCount, [(0, 0, 0, "a b a"), (3, 0, 1, "a")], [(6, 0, 2, ""), (1, 0, 3, "a")])
+    expected = [(at(0), "(a,3)"), (at(0), "(b,1)"), (at(3), "(a,1)"), (at(6), "(,1)")]
     assert_same_rows(job.result().select("batch_start", "saved_line"), expected)
     assert_same_rows(job.text.read().select(F.timestamp_millis("start_ms"), "value"), expected)
-    assert len(list(tmp_path.glob("text/*/start_ms=*"))) == len(list(tmp_path.glob("typed/*/start_ms=*"))) == 3
+    assert len(list(tmp_path.glob("text/start_ms=*/*"))) == len(list(tmp_path.glob("typed/start_ms=*/*"))) == 3
+
+
+def test_saved_counts_are_whole_however_the_stream_is_cut(spark):
+    texts = read_table(spark, data_folder("sf0.001"), "text_lines")
+    squeezed = texts.withColumn("arrived_at", F.timestamp_millis(F.pmod(F.unix_millis("arrived_at"), 10_000)))
+    job = replay(loads_by_arrival(squeezed, at_least=7), lambda output: lines.SavedWordCount(spark, output))
+    counts = count_words_per_interval(squeezed, job.interval)
+    assert_same_rows(job.result().drop("saved_line"), counts)
+    expected = rows_of(counts.withColumn("batch_start", F.unix_millis("batch_start")))
+    assert_same_rows(spark.read.parquet(job.output / "typed").select("start_ms", "word", "occurrences"), expected)
+    saved = spark.read.text(job.output / "text").select("start_ms", "value")
+    assert_same_rows(saved, [(start, f"({word},{count})") for start, word, count in expected])
+
+
+def test_a_line_that_misses_a_closed_window_is_kept_aside(spark, table):
+    rows = [(at(5), "a", 0), (at(70), "b", 0), (at(6), "a", 1), (at(25), "c", 1), (at(35), "d", 1), (at(200), "e", 1)]
+    loads = table("arrived_at timestamp, line string, load int", rows)
+    job = replay(loads, lambda output: lines.SlidingLineCounts(spark, output, timedelta(seconds=40)))
+    late = [(at(6), "a", at(10), "late"), (at(6), "a", at(20), "late"), (at(25), "c", at(30), "late")]
+    assert_same_rows(job.rejected.read(), late)
+    counted = job.result().groupBy("line").sum("occurrences")
+    assert_same_rows(counted, [("a", 2), ("b", 2), ("c", 1), ("d", 2)])
 
 
 def test_a_line_counts_in_two_sliding_windows(run):
@@ -140,13 +164,48 @@ def test_only_the_first_copy_of_a_review_passes(spark, table):
         (1, at(5), None, payload("7", "好"), 0),
         (2, at(4), None, '{"review":"好","gameId":"007"}', 0),
         (3, at(0), None, payload("7", "好"), 1),
-        (4, at(9), None, payload("8", "好"), 1),
+        (2, at(4), None, payload("7", "好"), 1),
+        *[(4, at(9), None, payload("8", "好"), 1)] * 2,
         (5, at(9), None, payload("7", "好 "), 1),
     ]
     job = replay(table(f"{SCHEMAS['review_feed']}, load int", rows), lambda output: RepeatedReviewFilter(spark, output))
     assert_same_rows(job.result().select("msg_id"), [(2,), (4,), (5,)])
 
 
+def test_the_relay_skips_the_backlog_and_publishes_in_order_within_its_rate(spark, table):
+    class Topic:
+        def __init__(self):
+            self.portions = []
+
+        def write(self, rows, batch_id):
+            self.portions.append(rows_of(rows.select("msg_key", "msg_id")))
+
+    class Quick(TopicRelay):
+        interval = timedelta(milliseconds=1)
+
+    keys = random.Random(0).sample(range(40), 40)
+    feed, topic = table("review_feed", [(key, at(key), None, payload(str(key % 3), "好")) for key in keys]), Topic()
+    replay(loads_after(feed, timedelta(seconds=9)), lambda output: Quick(spark, output, topic, rate=8))
+    assert [len(portion) for portion in topic.portions] == [8, 7, 8, 7]
+    for game in range(3):
+        published = [key for portion in topic.portions for name, key in portion if name == str(game)]
+        assert published == [key for key in range(10, 40) if key % 3 == game]
+
+
+def test_a_job_with_state_can_subscribe(spark, table):
+    rows = table("line_id bigint, arrived_at timestamp, line string", [(key, at(key), "a") for key in range(3)])
+    job = replay(loads_after(rows, timedelta(0)), lambda output: lines.RunningLineTotals(spark, output))
+    assert rows_of(job.result()) == [("a", 2)]
+
+
+def test_a_steady_word_never_spikes_and_a_doubling_does(table):
+    days = [at(days=day).date() for day in (0, 1, 2, 6, 20)]
+    series = {"steady": [5, 5, 5, 5, 5], "doubling": [4, 4, 4, 8, 99], "rare": [1, 1, 1, 2, 1]}
+    rows = [(word, day, count) for word, counts in series.items() for day, count in zip(days, counts)]
+    counts = table("word string, count_date date, comments bigint", rows)
+    assert rows_of(spikes(counts, counts.select("count_date"))) == [("doubling", days[3], 8, 4.0)]
+
+
 def test_a_review_sees_the_game_list_of_its_hour(spark, table, tmp_path):
     entries = [(1, 7, "first", at(hours=1)), (3, 7, None, at(1, hours=1)), (2, 7, "overtaken", at(hours=3))]
     timeline = game_timeline(table("monitor_games", entries))

@@ -12,25 +12,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.operators import comments, reviews
+from tidewatch.operators.boundaries import BoundaryModel
 from tidewatch.operators.rules import RULE_RELOAD
 from tidewatch.operators.segmentation import Lexicon
 from tidewatch.operators.spam import SpamPolicy
 from tidewatch.plans.catalog import all_queries
 from tidewatch.plans.lines.queries import count_text
+from tidewatch.plans.pages.queries import REVIEW_CLASS, REVIEW_CONTAINER, harvest_reviews
 from tidewatch.plans.profiles.queries import write_report
 from tidewatch.session import build_session
-from tidewatch.sources.feeds import FOLDER_FORMATS, open_feed
+from tidewatch.sources.feeds import FOLDER_FORMATS, holds_bare_lines, interleave, is_folder, open_feed
 from tidewatch.sources.jdbc import JdbcTable
-from tidewatch.sources.kafka import KafkaTopic
+from tidewatch.sources.kafka import SCHEME, KafkaTopic
 from tidewatch.sources.tables import read_dimension, read_lines
 from tidewatch.streaming import lines
-from tidewatch.streaming.alarms import ALARM_KEY, ReviewAlarms, ReviewMonitoring, load_rules
+from tidewatch.streaming.alarms import ALARM_COUNTS, ALARM_KEY, ReviewAlarms, ReviewMonitoring, load_rules
 from tidewatch.streaming.behavior import FrequencyBuffers, UserHistories
 from tidewatch.streaming.comments import DailyWordFrequency, WatchWordTotals
+from tidewatch.streaming.delivery import AlarmDelivery
 from tidewatch.streaming.job import PREVIEW_ROWS, Reloading, StreamJob
-from tidewatch.streaming.logs import LogTriage
+from tidewatch.streaming.logs import FolderTail, LogTriage
 from tidewatch.streaming.profiles import ProfileJoin, ProfileUpsert
-from tidewatch.streaming.reviews import GameNaming, RepeatedReviewFilter, ReviewIntake, TopicRelay
+from tidewatch.streaming.reviews import RELAY_RATE, GameNaming, RepeatedReviewFilter, ReviewIntake, TopicRelay
 from tidewatch.streaming.topics import OffsetRanges, WordRanking
 
 # Each streaming command: its job, the table that its input is shaped like, and the job's further arguments.
@@ -38,13 +41,15 @@ JOBS: dict[str, tuple[type[StreamJob], str, list[str]]] = {
     "review-intake": (ReviewIntake, "review_feed", ["games", "lexicon", "topic"]),
     "review-alarms": (ReviewAlarms, "segmented_reviews", ["rules", "patterns", "alarm_database"]),
     "review-monitoring": (ReviewMonitoring, "review_feed", ["games", "lexicon", "rules", "patterns", "alarm_database"]),
+    "alarm-delivery": (AlarmDelivery, "stored_alarms", ["message_database"]),
     "game-naming": (GameNaming, "review_feed", ["game_entries"]),
     "repeated-review-filter": (RepeatedReviewFilter, "review_feed", []),
-    "topic-relay": (TopicRelay, "review_feed", ["topic"]),
+    "topic-relay": (TopicRelay, "review_feed", ["topic", "rate"]),
     "daily-word-frequency": (DailyWordFrequency, "comment_feed", ["lexicon", "watch_words", "count_database"]),
     "watch-word-totals": (WatchWordTotals, "comment_feed", ["lexicon", "watch_words"]),
     "user-histories": (UserHistories, "behavior_feed", []),
     "frequency-buffers": (FrequencyBuffers, "behavior_feed", []),
+    "folder-tail": (FolderTail, "log_lines", []),
     "log-triage": (LogTriage, "log_lines", ["log_database"]),
     "profile-join": (ProfileJoin, "profile_lines", []),
     "profile-upsert": (ProfileUpsert, "profile_lines", []),
@@ -58,6 +63,9 @@ JOBS: dict[str, tuple[type[StreamJob], str, list[str]]] = {
     "word-ranking": (WordRanking, "text_lines", []),
     "offset-ranges": (OffsetRanges, "text_lines", []),
 }
+# By default a topic is read from its end, except by the first jobs, and a folder whole, except by the second.
+OFFSET_JOBS = (WordRanking, OffsetRanges)
+LIVE_JOBS = (FolderTail, TopicRelay)
 
 _DIMENSION = "a Parquet folder, or jdbc:<url>#<table or query>"
 REQUIRED_ARGUMENTS = {
@@ -72,8 +80,10 @@ OPTIONAL_ARGUMENTS = {
     "topic": "publish to kafka://<servers>/<topic> instead of the output folder",
     "alarm_database": "also store the alarms in jdbc:<url>#<table>",
     "log_database": "also store the important lines in jdbc:<url>#<table>",
+    "message_database": "send the messages to jdbc:<url>#<table> instead of the output folder",
+    "rate": f"the most records to publish in three seconds (default: {RELAY_RATE})",
     "count_database": "keep the counts in jdbc:<url>#<table> instead of the output folder",
-    "lateness": "seconds after which a window is closed and later lines are dropped (default: never)",
+    "lateness": "seconds after which a window is closed and later lines are kept aside (default: never)",
 }
 
 
@@ -96,15 +106,18 @@ def _job_argument(spark: SparkSession, options: Namespace, name: str) -> object:
         case "watch_words":
             return Reloading(lambda: comments.watch_words(dimension("word_lists")), comments.WATCH_RELOAD)
         case "rules":
-            return Reloading(lambda: load_rules(dimension("alarm_rules"), options.follow_edit_times), RULE_RELOAD)
+            settings = options.follow_edit_times, f"{options.output}/faulty_rules"
+            return Reloading(lambda: load_rules(dimension("alarm_rules"), *settings), RULE_RELOAD)
         case "patterns":
             return Reloading(lambda: SpamPolicy.from_table(dimension("spam_patterns")), RULE_RELOAD)
         case "topic":
             return KafkaTopic(spark, value, f"{options.output}/published")
         case "alarm_database":
-            return JdbcTable(spark, value, options.output, keys=ALARM_KEY)
-        case "log_database":
+            return JdbcTable(spark, value, options.output, keys=ALARM_KEY, revise=ALARM_COUNTS)
+        case "log_database" | "message_database":
             return JdbcTable(spark, value, options.output)
+        case "rate":
+            return int(value)
         case "lateness":
             return timedelta(seconds=float(value))
         case _:
@@ -117,11 +130,26 @@ def _start_position(text: str) -> str | dict[int, int]:
     return {int(partition): offset for partition, offset in json.loads(text).items()}
 
 
+def _default_start(job_type: type[StreamJob], in_folder: bool) -> str:
+    from_now = job_type in LIVE_JOBS if in_folder else job_type not in OFFSET_JOBS
+    return "latest" if from_now else "earliest"
+
+
 def _run_job(spark: SparkSession, options: Namespace) -> None:
     job_type, table, arguments = JOBS[options.command]
+    if job_type in OFFSET_JOBS and holds_bare_lines(options.input, options.format):
+        raise ValueError(f"{options.command} needs offsets, which bare lines lack; give rows, messages or a topic")
+    in_folder = is_folder(options.input)
+    start = options.start or _default_start(job_type, in_folder)
+    position = start if options.input.startswith(SCHEME) or isinstance(start, dict) else None
+    streams = [open_feed(spark, options.input, table, options.format, options.max_per_batch, position)]
+    if job_type is AlarmDelivery:
+        streams.append(open_feed(spark, options.verdicts, "alarm_verdicts", options.format, options.max_per_batch))
+
     job = job_type(spark, options.output, *[_job_argument(spark, options, name) for name in arguments])
-    stream = open_feed(spark, options.input, table, options.format, options.max_per_batch, options.start)
-    job.start(stream, options.checkpoint, options.available_now).awaitTermination()
+    if in_folder and start == "latest":
+        job.subscribe(interleave(streams), options.checkpoint)
+    job.start(interleave(streams), options.checkpoint, options.available_now).awaitTermination()
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -143,6 +171,15 @@ def _run_profile_report(spark: SparkSession, options: Namespace) -> None:
     write_report(read_lines(spark, options.addresses), read_lines(spark, options.phones), options.output)
 
 
+def _run_harvest(spark: SparkSession, options: Namespace) -> None:
+    pages = read_dimension(spark, options.input, "review_pages")
+    harvest_reviews(pages, options.output, options.container, options.css_class)
+
+
+def _run_boundary_training(spark: SparkSession, options: Namespace) -> None:
+    BoundaryModel.train(read_dimension(spark, options.input, "segmented_reviews"), "review_seg", options.output)
+
+
 def _add_job_options(command: ArgumentParser, job_type: type[StreamJob], arguments: Sequence[str]) -> None:
     add = command.add_argument
     add("--input", required=True, help="a folder, kafka://<servers>/<topic> or socket://<host>:<port>")
@@ -150,8 +187,10 @@ def _add_job_options(command: ArgumentParser, job_type: type[StreamJob], argumen
     add("--checkpoint", required=True, help="the folder from which the job resumes; it belongs to one output")
     add("--format", choices=FOLDER_FORMATS, default="parquet", help="what an input folder holds")
     add("--max-per-batch", type=int, help="the most records of a topic, or files of a folder, in one batch")
-    start = "earliest" if job_type in (WordRanking, OffsetRanges) else "latest"
-    add("--start", type=_start_position, default=start, help=f'latest, earliest or {{"0": 17}} (default: {start})')
+    defaults = f"default: {_default_start(job_type, False)} for a topic, {_default_start(job_type, True)} for a folder"
+    add("--start", type=_start_position, help=f'latest, earliest or offsets such as {{"0": 17}} ({defaults})')
+    if job_type is AlarmDelivery:
+        add("--verdicts", required=True, help="the folder in which people's verdicts land")
     add("--available-now", action="store_true", help="stop when the input is used up")
     for name in arguments:
         text = (REQUIRED_ARGUMENTS | OPTIONAL_ARGUMENTS)[name]
@@ -185,6 +224,18 @@ def build_parser() -> ArgumentParser:
     report.add_argument("--phones", required=True, help="text lines of the form: name phone")
     report.add_argument("--output", required=True, help="a new folder for the report")
     report.set_defaults(run=_run_profile_report)
+
+    harvest = commands.add_parser("review-harvest", help="Turn stored review pages into raw review messages.")
+    harvest.add_argument("--input", required=True, help="a Parquet folder of review pages")
+    harvest.add_argument("--output", required=True, help="a new folder for the messages and their counts")
+    harvest.add_argument("--container", default=REVIEW_CONTAINER, help="the element that holds a review's text")
+    harvest.add_argument("--css-class", default=REVIEW_CLASS, help="that element's class attribute")
+    harvest.set_defaults(run=_run_harvest)
+
+    training = commands.add_parser("train-boundaries", help="Learn word boundaries from segmented reviews.")
+    training.add_argument("--input", required=True, help="a Parquet folder of segmented reviews")
+    training.add_argument("--output", required=True, help="a new folder for the model")
+    training.set_defaults(run=_run_boundary_training)
     return parser
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The Han characters, U+4E00 to U+9FBF, as a character class.
-HAN = "[\u4e00-\u9fbf]"
+HAN_RANGE = range(0x4E00, 0x9FBF + 1)
+HAN = f"[{chr(HAN_RANGE[0])}-{chr(HAN_RANGE[-1])}]"
 
 _CONTROLS = "".join(map(chr, range(0x21)))
 

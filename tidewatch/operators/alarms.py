@@ -13,11 +13,12 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -50,8 +51,9 @@ ALARM_SCHEMA = """
 """
 
 # The kinds of a rule's events, in the order in which they apply within a period. Events are flat rows, which cross
-# to Python far faster than nested ones: the text of a count is its word, that of the two rare kinds a JSON object.
-_STORED, _VERSION, _COUNT = range(3)
+# to Python far faster than nested ones: the text of a count is its word, that of the first two kinds a JSON object.
+_STORED, _VERSION, _CLOSED, _COUNT = range(4)
+_EVENT_COLUMNS = ("rule_id", "factor", "period", "kind", "text", "hits")
 _BEFORE_ALL_PERIODS = -(2**63)
 _ROWS_PER_BATCH = 10_000
 
@@ -74,37 +76,73 @@ class _Counters:
         self.pending = {term: surviving.get(term, 0) for term in terms}
         self.edit_id, self.game_id, self.needed = edit_id, game_id, needed
 
-    def fire(self, period: int) -> bool:
-        """Move the pending counts into the alarm of ``period``, if there is to be one."""
-        total = sum(self.pending.values())
-        if self.edit_id is None or total == 0:
-            return False
+    def count(self, periods: np.ndarray, words: pa.Array, hits: np.ndarray, tests: np.ndarray) -> Iterator[tuple]:
+        """Add a run of counts, test the rule after the rows ``tests``, and give a ledger row for each firing.
+
+        When a rule fires depends on its running total alone, so each firing is found by one binary search.
+        """
+        terms = list(self.pending)
+        column = pc.index_in(words, pa.array(terms, words.type)).fill_null(-1).to_numpy()
+        counted = np.flatnonzero(column >= 0)
+        totals = sum(self.pending.values()) + np.cumsum(np.where(column >= 0, hits, 0))[tests]
+        fired = [] if self.edit_id is None else self._crossings(periods[tests], totals)
+
+        sums = np.zeros((len(fired) + 1, len(terms)), np.int64)
+        sums[0] = list(self.pending.values())
+        np.add.at(sums, (np.searchsorted(tests[fired], counted), column[counted]), hits[counted])
+        for period, counts in zip(periods[tests[fired]].tolist(), sums):
+            if period == self.alarm_period:
+                counts += [self.alarm_counts.get(term, 0) for term in terms]
+            self.alarm_no += period != self.alarm_period
+            self.alarm_period, self.alarm_counts = period, dict(zip(terms, counts.tolist()))
+            yield self.ledger_row(None)
+        self.pending = dict(zip(terms, sums[-1].tolist()))
+
+    def _crossings(self, periods: np.ndarray, totals: np.ndarray) -> list[int]:
         # The rest of a period that already fired in an earlier micro-batch belongs to that same alarm.
-        if period != self.alarm_period:
-            if total < self.needed:
-                return False
-            self.alarm_no, self.alarm_period, self.alarm_counts = self.alarm_no + 1, period, {}
-        self.alarm_counts = {term: self.alarm_counts.get(term, 0) + hits for term, hits in self.pending.items()}
-        self.pending = dict.fromkeys(self.pending, 0)
-        return True
+        goes_on = len(periods) and periods[0] == self.alarm_period and totals[0] > 0
+        found, test = [], 0 if goes_on else totals.searchsorted(max(self.needed, 1))
+        while test < len(totals):
+            found.append(test)
+            test = totals.searchsorted(totals[test] + max(self.needed, 1))
+        return found
 
     def ledger_row(self, pending: dict[str, int] | None) -> tuple:
         return self.edit_id, self.game_id, pending, self.alarm_no, self.alarm_period, self.alarm_counts
 
 
-def _follow_rule(events: Iterable[tuple]) -> Iterator[tuple]:
-    """The ledger rows of one rule, from rows of ``(rule_id, factor, period, kind, text, hits)`` in order."""
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """Cut sorted events into runs of whole periods of one rule and factor, each with that key."""
+    held = None
+    for batch in chain(batches, [None]):
+        parts = [part for part in (held, batch) if part is not None]
+        if not parts:
+            return
+        rows = pa.concat_batches(parts)
+        rule, factor, period = (rows[name].to_numpy() for name in ("rule_id", "factor", "period"))
+        new_key = (rule[1:] != rule[:-1]) | (factor[1:] != factor[:-1])
+        # The last period may go on in the next batch.
+        stop = len(rows) if batch is None else np.flatnonzero(new_key | (period[1:] != period[:-1])).max(initial=-1) + 1
+        starts = np.flatnonzero(np.append(True, new_key)[:stop]).tolist()
+        for start, end in pairwise([*starts, stop]):
+            yield (int(rule[start]), int(factor[start])), rows[start:end]
+        held = rows[stop:]
+
+
+def _follow_rule(runs: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The ledger rows of one rule, from its events in order."""
     counters = _Counters()
-    for period, steps in groupby(events, key=itemgetter(2)):
-        for _, _, _, kind, text, hits in steps:
-            if kind == _STORED:
-                counters = _Counters(**json.loads(text))
-            elif kind == _VERSION:
-                counters.adopt(**json.loads(text))
-            elif text in counters.pending:
-                counters.pending[text] += hits
-        if counters.fire(period):
-            yield counters.ledger_row(None)
+    for run in runs:
+        period, kind, hits = (run[name].to_numpy() for name in ("period", "kind", "hits"))
+        tested = np.append(period[1:] != period[:-1], True) & ~np.isin(period, period[kind == _CLOSED], kind="sort")
+        for start, stop in pairwise(sorted({0, *np.flatnonzero(kind <= _VERSION).tolist(), len(run)})):
+            if kind[start] == _STORED:
+                counters = _Counters(**json.loads(run["text"][start].as_py()))
+            elif kind[start] == _VERSION:
+                counters.adopt(**json.loads(run["text"][start].as_py()))
+            part = slice(start, stop)
+            if hits[part].any() or (counters.needed is not None and sum(counters.pending.values()) >= counters.needed):
+                yield from counters.count(period[part], run["text"][part], hits[part], np.flatnonzero(tested[part]))
     if counters.edit_id is not None and counters.pending:
         yield counters.ledger_row(counters.pending)
 
@@ -112,7 +150,7 @@ def _follow_rule(events: Iterable[tuple]) -> Iterator[tuple]:
 def _events(rows: DataFrame, kind: int, period: Column, text: Column) -> DataFrame:
     time = F.coalesce(F.unix_micros(period), F.lit(_BEFORE_ALL_PERIODS))
     hits = F.col("hits") if kind == _COUNT else F.lit(0)
-    return rows.select("rule_id", "factor", time.alias("period"), F.lit(kind).alias("kind"), text, hits)
+    return rows.select("rule_id", "factor", time, F.lit(kind), text, hits).toDF(*_EVENT_COLUMNS)
 
 
 def period_hits(matches: DataFrame, length: timedelta) -> DataFrame:
@@ -122,13 +160,18 @@ def period_hits(matches: DataFrame, length: timedelta) -> DataFrame:
 
 
 def follow_counters(
-    hits: DataFrame, rules: DataFrame, stored: DataFrame | None = None, factors: Sequence[int] = (1,)
+    hits: DataFrame,
+    rules: DataFrame,
+    stored: DataFrame | None = None,
+    factors: Sequence[int] = (1,),
+    closed: DataFrame | None = None,
 ) -> DataFrame:
     """The ledger of adding ``hits`` to the counters, period by period.
 
     A version of ``rules`` takes over at its ``valid_from``, keeps the counts of the same game and words, and
     is tested right away. ``stored`` is the ledger to continue from. Each of ``factors`` is an independent
-    run with the thresholds multiplied by it.
+    run with the thresholds multiplied by it. A rule is not tested in a ``batch_start`` that ``closed`` lists
+    for it; its hits there wait for the next test.
     """
     each_factor = F.explode(F.lit(list(factors)))
     version = encode_object("edit_id", "game_id", "terms", needed=hits_needed() * F.col("factor"))
@@ -138,12 +181,15 @@ def follow_counters(
         fired_at = F.unix_micros("alarm_period")
         counters = encode_object("game_id", "pending", "alarm_no", "alarm_counts", alarm_period=fired_at)
         events = events.union(_events(stored.where(F.col("pending").isNotNull()), _STORED, instant(None), counters))
+    if closed is not None:
+        marks = closed.withColumn("factor", each_factor)
+        events = events.union(_events(marks, _CLOSED, F.col("batch_start"), F.lit(None)))
 
     schema = to_arrow_schema(StructType.fromDDL(LEDGER_SCHEMA))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*[np.asarray(column).tolist() for column in batch.columns]) for batch in batches)
-        ledger = (key + row for key, steps in groupby(rows, key=itemgetter(0, 1)) for row in _follow_rule(steps))
+        by_key = groupby(_runs(batches), key=itemgetter(0))
+        ledger = (key + row for key, runs in by_key for row in _follow_rule(map(itemgetter(1), runs)))
         while chunk := list(islice(ledger, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 

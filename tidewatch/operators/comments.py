@@ -47,12 +47,16 @@ def watched_on_arrival(found: DataFrame, every: timedelta = WATCH_RELOAD) -> Dat
     return found.where(F.col("added_at").isNull() | (F.col("added_at") <= loaded_at))
 
 
-def spikes(counts: DataFrame, days: int = 7, factor: int = 2, minimum: int = 3) -> DataFrame:
+def spikes(counts: DataFrame, observed: DataFrame, days: int = 7, factor: int = 2, minimum: int = 3) -> DataFrame:
     """The daily counts of at least ``minimum`` that are ``factor`` times the ``usual`` of the days before.
 
-    ``usual`` is the word's mean over the previous ``days`` days, days without a comment counting as 0.
+    ``observed`` has each ``count_date`` on which the feed ran. ``usual`` is the word's mean over those among the
+    previous ``days`` days. A day that follows none has no baseline, and so no spike.
     """
+    following = F.explode(F.sequence(F.date_add("count_date", 1), F.date_add("count_date", days)))
+    baselines = observed.distinct().select(following.alias("count_date")).groupBy("count_date").count()
     before = Window.partitionBy("word").orderBy(F.unix_date("count_date")).rangeBetween(-days, -1)
-    compared = counts.withColumn("earlier", F.coalesce(F.sum("comments").over(before), F.lit(0)))
-    high = (F.col("comments") >= minimum) & (F.col("comments") * days >= F.col("earlier") * factor)
-    return compared.where(high).select("word", "count_date", "comments", (F.col("earlier") / days).alias("usual"))
+    summed = counts.withColumn("earlier", F.coalesce(F.sum("comments").over(before), F.lit(0)))
+    high = (F.col("comments") >= minimum) & (F.col("comments") * F.col("count") >= F.col("earlier") * factor)
+    usual = (F.col("earlier") / F.col("count")).alias("usual")
+    return summed.join(baselines, "count_date").where(high).select("word", "count_date", "comments", usual)

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.text import HAN
 from tidewatch.functions.times import utc_date
-from tidewatch.operators.joins import grid, lookup_table
+from tidewatch.operators.joins import grid
 from tidewatch.operators.layout import compute_once
 from tidewatch.operators.ranking import top_per_key
-from tidewatch.operators.rules import match_terms, rule_terms
+from tidewatch.operators.rules import phrases, rule_terms, words_by_game
 from tidewatch.operators.spam import SpamPolicy
-from tidewatch.session import materialize
 
 
 def _distinct_tokens(reviews: DataFrame) -> DataFrame:
@@ -28,14 +27,12 @@ def daily_funnel(segmented: DataFrame, policy: SpamPolicy, rules: DataFrame) ->
         .when(F.col("reason").isNotNull(), "spam")
         .otherwise("kept")
     )
-    kept_tokens = F.when(fate == "kept", F.col("review_seg")).alias("review_seg")
-    fates = materialize(judged.select("msg_id", "arrived_at", "game_id", fate.alias("fate"), kept_tokens))
-    matched = match_terms(fates, rules).select("msg_id", "arrived_at").distinct()
-    tallies = fates.select("arrived_at", "fate").union(matched.select("arrived_at", F.lit("matched")))
-    classes = ["invalid", "unmonitored", "spam", "kept", "matched"]
-    return tallies.groupBy(utc_date(F.col("arrived_at")).alias("review_date")).agg(
-        F.count_if(F.col("fate") != "matched").alias("received"),
-        *[F.count_if(F.col("fate") == name).alias(name) for name in classes],
+    tokens = judged.join(words_by_game(rules), "game_id", "left").withColumn("tokens", F.split("review_seg", "\t"))
+    matched = (fate == "kept") & F.arrays_overlap("rule_words", phrases("tokens"))
+    return tokens.groupBy(utc_date(F.col("arrived_at")).alias("review_date")).agg(
+        F.count("*").alias("received"),
+        *[F.count_if(fate == name).alias(name) for name in ("invalid", "unmonitored", "spam", "kept")],
+        F.count_if(matched).alias("matched"),
     )
 
 
@@ -63,14 +60,15 @@ def missed_mentions(reviews: DataFrame, rules: DataFrame) -> DataFrame:
 
     A mention is ``missed`` if it begins or ends inside a token, or spans too many tokens.
     """
-    reviews = materialize(reviews.select("msg_id", "arrived_at", "game_id", "review_seg"))
-    game_words = lookup_table(rule_terms(rules).groupBy("game_id").agg(F.collect_set("word").alias("words")))
-    texts = compute_once(reviews, text=F.replace("review_seg", F.lit("\t"))).join(game_words, "game_id")
-    held = texts.select("game_id", F.explode(F.filter("words", lambda word: F.contains("text", word))).alias("word"))
-    matched = match_terms(reviews, rules).select("msg_id", "game_id", "word").distinct()
-    counted = held.unionByName(matched, allowMissingColumns=True).groupBy("game_id", "word")
-    mentions = F.count_if(F.col("msg_id").isNull())
-    return counted.agg(mentions.alias("mentions"), (mentions - F.count("msg_id")).alias("missed"))
+    texts = compute_once(reviews.select("game_id", "review_seg"), text=F.replace("review_seg", F.lit("\t")))
+    held = F.filter("rule_words", lambda word: F.contains("text", word))
+    holding = compute_once(texts.join(words_by_game(rules), "game_id"), held=held).where(F.size("held") > 0)
+    judged = holding.withColumn("tokens", F.split("review_seg", "\t")).select(
+        "game_id", "held", F.array_except("held", phrases("tokens")).alias("hidden")
+    )
+    counted = judged.withColumn("word", F.explode("held")).groupBy("game_id", "word")
+    missed = F.count_if(F.array_contains("hidden", F.col("word")))
+    return counted.agg(F.count("*").alias("mentions"), missed.alias("missed"))
 
 
 def lexicon_gaps(reviews: DataFrame, entries: DataFrame) -> DataFrame:

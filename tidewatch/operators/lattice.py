@@ -42,6 +42,13 @@ def build_trie(words: list[str]) -> Trie:
     return pd.Index(list(arcs), dtype="int64"), word_of_arc
 
 
+def strings_of(codes: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The stretches of code points from each start to the next, made without a Python string for each."""
+    data = np.frombuffer(codes.tobytes().decode("utf-32-le").encode(), np.uint8)
+    offsets = pa.array(np.append(np.flatnonzero((data & 0xC0) != 0x80)[starts], len(data)), pa.int32())
+    return pa.StringArray.from_buffers(len(starts), offsets.buffers()[1], pa.py_buffer(data))
+
+
 def _joined(parts: list[Edges]) -> Edges:
     return Edges(*map(np.concatenate, zip(*parts)))
 
@@ -60,8 +67,7 @@ class Lattice:
 
     def __init__(self, texts: pa.Array, trie: Trie):
         texts = texts.fill_null("")
-        self._text = "".join(texts.to_numpy(zero_copy_only=False))
-        self._codes = np.frombuffer(self._text.encode("utf-32-le"), np.uint32)
+        self._codes = np.frombuffer("".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.uint32)
         self._bounds = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy(), dtype=np.int64)])
         self._row = np.repeat(np.arange(len(texts)), np.diff(self._bounds))
         self._positions = np.arange(len(self._codes))
@@ -69,10 +75,20 @@ class Lattice:
 
     def longest_cut(self) -> pa.Array:
         """The tokens when the longest word wins, failing that an ASCII run, failing that a character."""
-        following = self._positions + 1
-        for edges in [self._ascii_runs(), *self._words]:
-            following[edges.start] = edges.end
-        return self._tokens(self._walk(following))
+        return self._tokens(self._longest_starts())
+
+    def search_cut(self) -> pa.Array:
+        """Structs of ``word``, ``start_at`` and ``is_inner``: the longest cut, and the words inside its words."""
+        bounds, words = np.append(self._longest_starts(), len(self._codes)), _joined(self._words)
+        token, length = np.searchsorted(bounds, words.start, side="right") - 1, words.end - words.start
+        inner = (length > 1) & (length < np.diff(bounds)[token]) & (words.end <= bounds[token + 1])
+        inner &= np.isin(bounds, words.start)[token]
+        start, end = np.append(bounds[:-1], words.start[inner]), np.append(bounds[1:], words.end[inner])
+        order = np.lexsort((end, start))
+        start, end = start[order], end[order]
+        start_at = (start - self._bounds[self._row[start]]).astype(np.int32)
+        fields = [self._spelled(start, end), start_at, order >= len(bounds) - 1]
+        return self._by_text(start, pa.StructArray.from_arrays(fields, ["word", "start_at", "is_inner"]))
 
     def best_cut(self, scores: np.ndarray) -> pa.Array:
         """Structs of ``best_score`` and ``tokens`` for the cut with the highest total score."""
@@ -117,6 +133,12 @@ class Lattice:
             start, node = start[longer], arc[longer] + 1
         return found
 
+    def _longest_starts(self) -> np.ndarray:
+        following = self._positions + 1
+        for edges in [self._ascii_runs(), *self._words]:
+            following[edges.start] = edges.end
+        return self._walk(following)
+
     def _characters(self) -> Edges:
         return Edges(self._positions, self._positions + 1, np.full_like(self._positions, -1))
 
@@ -150,10 +172,13 @@ class Lattice:
             visited[front] = True
         return np.flatnonzero(visited[:-1])
 
+    def _spelled(self, start: np.ndarray, end: np.ndarray) -> pa.Array:
+        """The text of spans that may overlap."""
+        offsets = np.append(0, np.cumsum(end - start))
+        return strings_of(self._codes[np.arange(offsets[-1]) + np.repeat(end - offsets[1:], end - start)], offsets[:-1])
+
+    def _by_text(self, starts: np.ndarray, values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, self._bounds), pa.int32()), values)
+
     def _tokens(self, starts: np.ndarray) -> pa.Array:
-        """One token list per text, built over the UTF-8 bytes without a Python string per token."""
-        data = np.frombuffer(self._text.encode(), np.uint8)
-        first_bytes = np.flatnonzero((data & 0xC0) != 0x80)
-        offsets = pa.array(np.append(first_bytes[starts], len(data)), pa.int32())
-        tokens = pa.StringArray.from_buffers(len(starts), offsets.buffers()[1], pa.py_buffer(data))
-        return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, self._bounds), pa.int32()), tokens)
+        return self._by_text(starts, strings_of(self._codes, starts))

@@ -1,7 +1,7 @@
-"""Models learned from reviews: word boundaries and spam scores.
+"""Learning from reviews: holding out the latest ones, a count model of spam, and how well it ranks.
 
-Both are count models. Training is an aggregation and prediction is a join, so each needs one pass over the
-reviews and the model may be as large as a table.
+Training is an aggregation and prediction is a join, so each needs one pass over the reviews and the model may
+be as large as a table.
 """
 
 from __future__ import annotations
@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.markup import strip_tags
-from tidewatch.functions.text import HAN, sliding
 from tidewatch.functions.times import shifted
 from tidewatch.operators.joins import lookup_table
 from tidewatch.operators.ranking import running_sum
-from tidewatch.operators.segmentation import Lexicon
 from tidewatch.session import materialize
 
 HELD_OUT = timedelta(days=7)
-# How many observations the overall rate counts for in the rate of a rarely seen character or pair.
+# How many observations the overall rate counts for in the rate of a rarely seen pair of characters.
 _PRIOR_WEIGHT = 2
 
 
@@ -35,92 +33,6 @@ def _smoothed(events: Column, trials: Column, prior: float) -> Column:
     return (events + _PRIOR_WEIGHT * prior) / (trials + _PRIOR_WEIGHT)
 
 
-def _odds(rate: Column) -> Column:
-    return rate / (1 - rate)
-
-
-def _gaps(rows: DataFrame, segmented: str) -> DataFrame:
-    """One row per pair of adjacent characters of tab-separated text: ``before``, ``after`` and ``cut``."""
-    characters = rows.select(F.split(F.regexp_replace(segmented, "\t\t+", "\t"), "").alias("all"))
-    cut = F.col("b") == "\t"
-    return (
-        characters.select(F.inline(sliding("all", ["before", "b", "c"])))
-        .select("before", F.when(cut, F.col("c")).otherwise(F.col("b")).alias("after"), cut.alias("cut"))
-        .where((F.col("before") != "\t") & F.col("after").isNotNull())
-    )
-
-
-@dataclass(frozen=True)
-class BoundaryModel:
-    """How often text is cut between two characters.
-
-    A pair that was seen often decides by its own counts. A rare or new pair leans on how often words end
-    with its first character and begin with its second, counted over distinct pairs so that a few frequent
-    words do not dominate.
-    """
-
-    pairs: DataFrame
-    characters: DataFrame
-    cut_rate: float
-
-    @classmethod
-    def train(cls, rows: DataFrame, segmented: str) -> BoundaryModel:
-        """Learn from a column of text whose tokens are separated by tabs."""
-        gaps = _gaps(rows, segmented).groupBy("before", "after")
-        pairs = materialize(gaps.agg(F.count("*").alias("seen"), F.count_if("cut").alias("cuts")))
-        rate = F.col("cuts") / F.col("seen")
-        cut_rate = pairs.agg(_smoothed(F.coalesce(F.sum(rate), F.lit(0)), F.count("*"), 0.5)).first()[0]
-        sides = pairs.select(F.posexplode(F.array("before", "after")).alias("side", "character"), rate.alias("rate"))
-
-        def rate_on(side: int) -> Column:
-            own = F.col("side") == side
-            return _smoothed(F.sum(F.when(own, F.col("rate")).otherwise(0)), F.count_if(own), cut_rate)
-
-        characters = sides.groupBy("character").agg(rate_on(0).alias("ends"), rate_on(1).alias("begins"))
-        return cls(lookup_table(pairs), lookup_table(characters), cut_rate)
-
-    def cut(self, rows: DataFrame, key: str, text: str) -> DataFrame:
-        """The predicted ``tokens`` of each row's ``text``, which has no tabs, by its unique ``key``."""
-        return self._merge(rows.select(key, F.split(text, "").alias("tokens")), key, F.lit(True))
-
-    def join_unknown_words(self, rows: DataFrame, key: str) -> DataFrame:
-        """Merge the single Han characters that a lexicon left in ``tokens`` where they form a word."""
-        pair = F.concat("before", "after")
-        return self._merge(rows, key, (F.length(pair) == 2) & pair.rlike(HAN + HAN))
-
-    def accuracy(self, rows: DataFrame, segmented: str) -> float | None:
-        """The share of the gaps in tab-separated text that the model rightly cuts or leaves."""
-        right = F.col("predicted") == F.col("cut")
-        return self._predict(_gaps(rows, segmented)).agg(F.avg(right.cast("int"))).first()[0]
-
-    def _predict(self, gaps: DataFrame) -> DataFrame:
-        """Add ``predicted``: whether to cut between ``before`` and ``after``."""
-        known = (
-            gaps.join(self.pairs, ["before", "after"], "left")
-            .join(self.characters.select(F.col("character").alias("before"), "ends"), "before", "left")
-            .join(self.characters.select(F.col("character").alias("after"), "begins"), "after", "left")
-            .fillna({"seen": 0, "cuts": 0, "ends": self.cut_rate, "begins": self.cut_rate})
-        )
-        odds = _odds(F.col("ends")) * _odds(F.col("begins")) / _odds(F.lit(self.cut_rate))
-        rate = (F.col("cuts") + odds / (1 + odds)) / (F.col("seen") + 1)
-        return known.select(*gaps.columns, (rate >= 0.5).alias("predicted"))
-
-    def _merge(self, rows: DataFrame, key: str, may_merge: Column) -> DataFrame:
-        """Join adjacent ``tokens`` where ``may_merge`` allows it and the model predicts no cut."""
-        neighbours = sliding("tokens", ["before", "after"])
-        gaps = rows.select(key, F.posexplode_outer(neighbours).alias("place", "gap")).select(key, "place", "gap.*")
-        merged = may_merge & ~F.col("predicted")
-        piece = F.concat("before", F.when(merged, "").otherwise("\t"))
-        in_order = F.sort_array(F.collect_list(F.struct("place", piece.alias("piece"))))["piece"]
-        tokens = F.array_remove(F.split(F.array_join(in_order, ""), "\t"), "")
-        return self._predict(gaps).groupBy(key).agg(tokens.alias("tokens"))
-
-
-def cut_with_unknown_words(rows: DataFrame, key: str, text: str, lexicon: Lexicon, model: BoundaryModel) -> DataFrame:
-    """The ``tokens`` by a general dictionary, with words that it lacks put together by ``model``."""
-    return model.join_unknown_words(lexicon.cut_most_probable(rows.select(key, text), text), key)
-
-
 def _character_pairs() -> Column:
     """The distinct pairs of adjacent characters of a ``review`` without its tags.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -11,26 +12,34 @@ from pyspark.sql import functions as F
 
 # The HTML elements that have no end tag.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# The HTML elements that structure a page. Only their end tags also close other such elements left open inside.
+_BLOCK_ELEMENTS = frozenset(
+    "address article aside blockquote body dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
+    "html li main nav ol pre section table tbody td tfoot th thead tr ul".split()
+)
 
 
 class _ParagraphReader(HTMLParser):
     """Tracks the open elements of one page to tell which ``p`` is a direct child of a container."""
 
-    def __init__(self, container: str, css_class: str | None):
+    def __init__(self, container: str, has_class: Callable[[str], bool]):
         HTMLParser.__init__(self)
-        self._container, self._css_class = container, css_class
+        self._container, self._has_class = container, has_class
         # Each open element with whether it is a container, and by name the depths at which it is open.
         self._open: list[tuple[str, bool]] = []
         self._depths: dict[str, list[int]] = defaultdict(list)
+        self._block_depths = [-1]
         self._paragraph_depth: int | None = None
         self._paragraphs: list[list[str]] = []
 
     def read(self, html: str) -> list[str]:
         # The standard parser raises on "<![", which browsers read as a comment, and rescans the end of the page
-        # from every "<" that is never closed.
+        # from every "<" that is never closed. A comment that is never closed takes the rest of the page.
         tags_end = html.rfind(">") + 1
-        self.feed(html[:tags_end].replace("<![", "<! [") + html[tags_end:].replace("<", "&lt;"))
-        self.close()
+        self.feed(html[:tags_end].replace("<![", "<! ["))
+        if not self.rawdata.startswith("<!--"):
+            self.feed(html[tags_end:].partition("<!--")[0].replace("<", "&lt;"))
+            self.close()
         return ["".join(pieces) for pieces in self._paragraphs]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -41,13 +50,16 @@ class _ParagraphReader(HTMLParser):
                 self._paragraph_depth = len(self._open)
                 self._paragraphs.append([])
         if tag not in _VOID_ELEMENTS:
-            has_class = self._css_class is None or self._css_class in (dict(attrs).get("class") or "").split()
             self._depths[tag].append(len(self._open))
-            self._open.append((tag, tag == self._container and has_class))
+            if tag in _BLOCK_ELEMENTS or tag in ("p", self._container):
+                self._block_depths.append(len(self._open))
+            self._open.append((tag, tag == self._container and self._has_class(dict(attrs[::-1]).get("class") or "")))
 
     def handle_endtag(self, tag: str) -> None:
         if self._depths[tag]:
-            self._close_from(self._depths[tag][-1])
+            depth, closes_blocks = self._depths[tag][-1], tag in _BLOCK_ELEMENTS or tag == self._container
+            if closes_blocks or depth >= self._block_depths[-1] or depth == self._paragraph_depth:
+                self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
         if self._paragraph_depth is not None and not self._depths["script"] and not self._depths["style"]:
@@ -57,24 +69,32 @@ class _ParagraphReader(HTMLParser):
         while len(self._open) > depth:
             tag, _ = self._open.pop()
             self._depths[tag].pop()
+        while self._block_depths[-1] >= depth:
+            self._block_depths.pop()
         if self._paragraph_depth is not None and depth <= self._paragraph_depth:
             self._paragraph_depth = None
 
 
-def extract_paragraphs(pages: DataFrame, container: str = "article", css_class: str | None = None) -> DataFrame:
-    """One row per ``p`` directly under a ``container`` element, optionally one with ``css_class``.
+def extract_paragraphs(
+    pages: DataFrame, container: str = "article", css_class: str | None = None, only_class: bool = False
+) -> DataFrame:
+    """One row per ``p`` directly under a ``container`` element, beside the page's columns other than ``html``.
 
+    The container must have ``css_class`` if one is given, and with ``only_class`` nothing else in that attribute.
     A paragraph ends at its end tag, the next ``p`` or the end of its container. Its text includes that of
     nested elements, with entities decoded; comments, scripts and styles are ignored.
     """
     container = container.lower()
 
+    def has_class(classes: str) -> bool:
+        return css_class is None or css_class in ([classes] if only_class else classes.split())
+
     @F.arrow_udf("array<string>")
     def paragraphs(html: pa.Array) -> pa.Array:
-        found = [_ParagraphReader(container, css_class).read(page) for page in html.to_pylist()]
+        found = [_ParagraphReader(container, has_class).read(page) for page in html.to_pylist()]
         return pa.array(found, pa.list_(pa.string()))
 
     candidates = pages.where(F.col("html").rlike(rf"(?i)<\Q{container}\E"))
-    found = paragraphs(F.make_valid_utf8("html"))
-    listed = candidates.select("page_id", F.posexplode(found).alias("place", "paragraph"))
-    return listed.select("page_id", (F.col("place") + 1).alias("paragraph_no"), "paragraph")
+    found, others = paragraphs(F.make_valid_utf8("html")), pages.drop("html").columns
+    listed = candidates.select(*others, F.posexplode(found).alias("place", "paragraph"))
+    return listed.select(*others, (F.col("place") + 1).alias("paragraph_no"), "paragraph")

@@ -88,6 +88,12 @@ def name_as_of_arrival(reviews: DataFrame, timeline: DataFrame) -> DataFrame:
     return seen.select(*reviews.columns, "entry_id", "game_name")
 
 
+def raw_messages(reviews: DataFrame) -> DataFrame:
+    """Add to a ``game_id`` and ``review`` the ``msg_key`` and JSON ``payload`` that :func:`validate_reviews` reads."""
+    key = F.col("game_id").cast("string")
+    return reviews.withColumns({"msg_key": key, "payload": encode_object(gameId=key, review=F.col("review"))})
+
+
 def encode_messages(reviews: DataFrame) -> DataFrame:
     """Segmented reviews as feed records: a JSON ``payload`` keyed by the game id."""
     payload = encode_object(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import timedelta
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ STATE_ON = 0
 TYPE_MEAN = 0
 
 _COUNTER_KEY = ["game_id", "rule_id", "word"]
+_RULES_PER_WARNING = 100
 
 
 def _described(versions: DataFrame) -> DataFrame:
@@ -70,12 +72,14 @@ def faulty_rules(rules: DataFrame) -> DataFrame:
     return rules.where(faulty).select("rule_id", "edit_id", "status")
 
 
-def report_faulty_rules(rules: DataFrame, shown: int = 100) -> None:
-    """Log a warning that names the first of the :func:`faulty_rules`."""
-    faulty = faulty_rules(rules).orderBy("rule_id").take(shown + 1)
-    if faulty:
-        names = ", ".join(f"{rule.rule_id} ({rule.status})" for rule in faulty[:shown])
-        log.warning("Ignoring faulty rules: %s%s", names, " and more" if len(faulty) > shown else "")
+def report_faulty_rules(rules: DataFrame, path: str | None = None) -> None:
+    """Name all :func:`faulty_rules` in warnings, a page at a time, and write them to ``path`` if one is given."""
+    faulty = faulty_rules(rules).orderBy("rule_id")
+    if path:
+        faulty.write.parquet(path)
+    names = (f"{rule.rule_id} ({rule.status})" for rule in faulty.toLocalIterator())
+    while page := list(islice(names, _RULES_PER_WARNING)):
+        log.warning("Ignoring faulty rules: %s", ", ".join(page))
 
 
 def match_terms(reviews: DataFrame, rules: DataFrame, max_tokens: int = MAX_PHRASE_TOKENS) -> DataFrame:
@@ -98,16 +102,45 @@ def match_indexed(reviews: DataFrame, index: DataFrame, max_tokens: int = MAX_PH
     names = [f"_token{ahead}" for ahead in range(max_tokens)]
     tokens = reviews.select("msg_id", "arrived_at", "game_id", F.split("review_seg", "\t").alias("_tokens"))
     runs = tokens.select("msg_id", "arrived_at", "game_id", F.inline(sliding("_tokens", names)))
-    phrases = [F.concat(*names[:length]) for length in range(1, max_tokens + 1)]
+    joined = [F.concat(*names[:length]) for length in range(1, max_tokens + 1)]
     return (
         runs.withColumn("_opening", F.substring(names[0], 1, 2))
         .join(index, ["game_id", "_opening"])
-        .where(F.col("word").isin(*phrases) & in_force_at(F.col("arrived_at")))
+        .where(F.col("word").isin(*joined) & in_force_at(F.col("arrived_at")))
         .select("msg_id", "arrived_at", *_COUNTER_KEY)
         .distinct()
     )
 
 
+def words_by_game(rules: DataFrame) -> DataFrame:
+    """Each game's distinct ``rule_words``, frozen for joins."""
+    return lookup_table(rule_terms(rules).groupBy("game_id").agg(F.collect_set("word").alias("rule_words")))
+
+
+def phrases(tokens: str, max_tokens: int = MAX_PHRASE_TOKENS) -> Column:
+    """What 1 to ``max_tokens`` adjacent elements of an array column give when joined, with some nulls."""
+    names = [f"token{ahead}" for ahead in range(max_tokens)]
+
+    def joined(run: Column) -> Column:
+        return F.array(*[F.concat(*[run[name] for name in names[:length]]) for length in range(1, max_tokens + 1)])
+
+    return F.flatten(F.transform(sliding(tokens, names), joined))
+
+
+def search_keywords(reviews: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``keywords`` to reviews cut for search: the game's rule words that are a phrase or an inner word."""
+    inner, base = (F.filter("tokens", lambda token: token.is_inner == flag)["word"] for flag in (True, False))
+    joined = reviews.join(words_by_game(rules), "game_id", "left").withColumn("_base", base)
+    found = F.array_intersect("rule_words", F.concat(inner, phrases("_base")))
+    return joined.select(*reviews.columns, F.sort_array(F.coalesce(found, F.array())).alias("keywords"))
+
+
+def keyword_reviews(searched: DataFrame) -> DataFrame:
+    """The number of ``reviews`` per game and ``keyword``, from the result of :func:`search_keywords`."""
+    found = searched.select("game_id", F.explode("keywords").alias("keyword"))
+    return found.groupBy("game_id", "keyword").agg(F.count("*").alias("reviews"))
+
+
 def carry_counters(counters: DataFrame, rules: DataFrame) -> DataFrame:
     """Move ``hits`` onto a rule set: surviving words are ``carried``, new ones start at 0, the rest go."""
     joined = rule_terms(rules).join(counters, _COUNTER_KEY, "left")

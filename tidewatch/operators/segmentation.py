@@ -7,11 +7,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import HAN
-from tidewatch.operators.joins import collect_if_small
+from tidewatch.operators.joins import share_with_tasks
 from tidewatch.operators.lattice import Lattice, Trie, build_trie
 from tidewatch.operators.layout import compute_once
 from tidewatch.session import materialize
@@ -29,10 +29,17 @@ def lexicon_entries(word_lists: DataFrame) -> DataFrame:
     return listed.groupBy("word").agg(F.greatest(F.max("freq"), F.lit(1)).cast("double").alias("weight"))
 
 
-def _compile(entries: pa.Table, total_weight: float) -> Compiled:
+def dictionary_entries(lines: DataFrame) -> DataFrame:
+    """:func:`lexicon_entries` of a dictionary file, each ``line`` of which has a word and optionally its frequency."""
+    fields = F.split(F.trim("line"), r"\s+")
+    listed = lines.select(F.get(fields, 0).alias("word"), F.get(fields, 1).try_cast("bigint").alias("freq"))
+    return lexicon_entries(listed.withColumn("list_name", F.lit("lexicon")))
+
+
+def _compile(entries: pa.Table) -> Compiled:
     """The trie, words and log probabilities of ``entries``. A token that is no word weighs 1."""
-    words = entries["word"].combine_chunks()
-    scores = np.log(np.append(entries["weight"].to_numpy(), 1.0) / total_weight)
+    words, weights = entries["word"].combine_chunks(), entries["weight"].to_numpy()
+    scores = np.log(np.append(weights, 1.0) / max(weights.sum(), 2.0))
     return build_trie(words.to_pylist()), words, scores
 
 
@@ -45,19 +52,11 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
 class Lexicon:
     """A table of ``word`` and ``weight`` that cuts text into tokens.
 
-    A lexicon that measures small is broadcast, and text is cut where it lies. A larger one stays a table:
-    a join then hands every row just the entries that occur in its text. Tabs in text count as spaces.
+    Each worker holds the lexicon as a trie, so text is cut where it lies. Tabs in text count as spaces.
     """
 
     def __init__(self, entries: DataFrame):
-        small = collect_if_small(entries)
-        if small is None:
-            self._entries, self._shared = materialize(entries), None
-            total, self._lengths = self._entries.agg(F.sum("weight"), F.collect_set(F.length("word"))).first()
-            self._total = max(total or 0.0, 2.0)
-        else:
-            self._total = max(pc.sum(small["weight"]).as_py() or 0.0, 2.0)
-            self._shared = entries.sparkSession.sparkContext.broadcast(_compile(small, self._total))
+        self._compiled = share_with_tasks(entries, _compile)
 
     @classmethod
     def from_word_lists(cls, word_lists: DataFrame) -> Lexicon:
@@ -67,6 +66,14 @@ class Lexicon:
         """Add ``tokens``: from left to right the longest word, else an ASCII run, else one character."""
         return self._cut(rows, text, "tokens", "array<string>", lambda lattice, _: lattice.longest_cut())
 
+    def cut_for_search(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add ``tokens``: those of :meth:`cut_longest`, and the words of two or more characters inside its words.
+
+        Each is a ``word``, its offset ``start_at`` in code points and whether it ``is_inner``, by offset and length.
+        """
+        result = "array<struct<word: string, start_at: int, is_inner: boolean>>"
+        return self._cut(rows, text, "tokens", result, lambda lattice, _: lattice.search_cut())
+
     def cut_most_probable(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``tokens`` whose probabilities have the greatest product, and its log as ``best_score``."""
         result = "struct<best_score: double, tokens: array<string>>"
@@ -74,65 +81,28 @@ class Lexicon:
 
     def expected_uses(self, runs: DataFrame) -> DataFrame:
         """Partial sums of each ``word``'s expected ``uses`` in a table of ``run`` and ``copies``."""
-        compiled_for = self._compiler()
+        compiled = self._compiled
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trie, words, scores = compiled()
             for batch in batches:
-                trie, words, scores = compiled_for(batch["_entries"])
                 for part in _slices(batch["run"]):
                     lattice = Lattice(batch["run"][part], trie)
                     uses = lattice.expected_uses(scores, batch["copies"][part].to_numpy())
                     used = np.flatnonzero(uses)
                     yield pa.record_batch([words.take(used), uses[used]], names=["word", "uses"])
 
-        return self._with_entries(runs, F.col("run")).mapInArrow(count, "word string, uses double")
+        return runs.mapInArrow(count, "word string, uses double")
 
     def _cut(self, rows: DataFrame, text: str, name: str, result_type: str, cut: Cut) -> DataFrame:
-        compiled_for = self._compiler()
+        compiled = self._compiled
 
         @F.arrow_udf(result_type)
-        def segment(texts: pa.Array, entries: pa.Array) -> pa.Array:
-            trie, _, scores = compiled_for(entries)
+        def segment(texts: pa.Array) -> pa.Array:
+            trie, _, scores = compiled()
             return pa.concat_arrays([cut(Lattice(texts[part], trie), scores) for part in _slices(texts)])
 
-        spaced = F.replace(F.make_valid_utf8(text), F.lit("\t"), F.lit(" "))
-        segmented = compute_once(self._with_entries(rows, spaced), **{name: segment(spaced, "_entries")})
-        return segmented.drop("_entries")
-
-    def _compiler(self) -> Callable[[pa.Array], Compiled]:
-        """What a task calls to get the lexicon for a batch, given the batch's ``_entries``."""
-        shared, total = self._shared, self._total
-
-        def compiled_for(entries: pa.Array) -> Compiled:
-            if shared is not None:
-                return shared.value
-            listed = pa.Table.from_struct_array(entries.flatten())
-            return _compile(listed.group_by(["word", "weight"], use_threads=False).aggregate([]), total)
-
-        return compiled_for
-
-    def _with_entries(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Add ``_entries``: the entries that occur in each row's text, if the lexicon is not broadcast."""
-        if self._shared is not None:
-            return rows.withColumn("_entries", F.lit(False))
-        lengths = self._lengths
-
-        @F.arrow_udf("array<string>")
-        def substrings(texts: pa.Array) -> pa.Array:
-            found = [
-                list({one[at : at + length] for length in lengths for at in range(len(one) - length + 1)})
-                for one in texts.fill_null("").to_pylist()
-            ]
-            return pa.array(found, pa.list_(pa.string()))
-
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        occurring = (
-            numbered.select("_row", F.explode(substrings(text)).alias("word"))
-            .join(self._entries.hint("merge"), "word")
-            .groupBy("_row")
-            .agg(F.collect_list(F.struct("word", "weight")).alias("_entries"))
-        )
-        return numbered.join(occurring, "_row", "left").drop("_row")
+        return compute_once(rows, **{name: segment(F.replace(F.make_valid_utf8(text), F.lit("\t"), F.lit(" ")))})
 
 
 def reestimate_lexicon(rows: DataFrame, text: str, entries: DataFrame, iterations: int = 3) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import split_fields
@@ -38,10 +38,14 @@ def count_words_per_interval(lines: DataFrame, interval: timedelta) -> DataFrame
     return explode_words(timed).groupBy("batch_start", "word").agg(F.count("*").alias("occurrences"))
 
 
+def sliding_window(size: timedelta, slide: timedelta) -> Column:
+    """Each window that holds a row's ``arrived_at``; the row is repeated for each."""
+    return F.window("arrived_at", f"{micros(size)} microseconds", f"{micros(slide)} microseconds")
+
+
 def count_per_window(rows: DataFrame, key: str, size: timedelta, slide: timedelta) -> DataFrame:
     """The ``occurrences`` of each key per window of ``arrived_at``, on a table or a watermarked stream."""
-    window = F.window("arrived_at", f"{micros(size)} microseconds", f"{micros(slide)} microseconds")
-    counted = rows.groupBy(window, key).agg(F.count("*").alias("occurrences"))
+    counted = rows.groupBy(sliding_window(size, slide), key).agg(F.count("*").alias("occurrences"))
     return counted.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "occurrences", key
     )

@@ -12,11 +12,13 @@ from tidewatch.operators import alarms, insights, reviews, rules
 from tidewatch.operators.comments import watch_words
 from tidewatch.operators.layout import spread
 from tidewatch.operators.segmentation import Lexicon
+from tidewatch.operators.verdicts import report_verdicts
 from tidewatch.plans.spam.queries import load_policy
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming.alarms import ReviewAlarms, ReviewMonitoring, load_rules
+from tidewatch.streaming.delivery import AlarmDelivery
 from tidewatch.streaming.job import Reloading
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.replay import loads_by_arrival, replay
 
 BACKFILL_PERIOD = timedelta(hours=1)
 TRIAL_FACTORS = (1, 2, 5, 10, 100)
@@ -155,3 +157,21 @@ def game_watch_word_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     words = watch_words(read_table(spark, data_dir, "word_lists"))
     games = reviews.monitored_games(read_table(spark, data_dir, "monitor_games"))
     return insights.watch_word_grid(read_table(spark, data_dir, "segmented_reviews"), games, words)
+
+
+def alarm_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored alarm after delivery: the messages saved for it, and the verdict on it that stands."""
+    stored = read_table(spark, data_dir, "stored_alarms")
+    loads = loads_by_arrival(stored.withColumn("arrived_at", F.col("raised_at"))).drop("arrived_at")
+    job = replay([loads, read_table(spark, data_dir, "alarm_verdicts")], lambda output: AlarmDelivery(spark, output))
+    saved = job.messages.read().groupBy("alarm_id")
+    sent = saved.agg(F.count("*").alias("deliveries"), F.max("message").alias("message"))
+    delivered = job.result().join(sent, "alarm_id", "left").fillna({"deliveries": 0})
+    return delivered.select(
+        "alarm_id", "rule_id", "game_id", "has_sent", "deliveries", "message", "is_problem", "judged_at"
+    )
+
+
+def alarm_verdict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule, how many alarms people confirmed or dismissed and how long they took, to find false alarms."""
+    return report_verdicts(read_table(spark, data_dir, "stored_alarms"), read_table(spark, data_dir, "alarm_verdicts"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import shifted
 from tidewatch.operators import behavior, expiry
 from tidewatch.operators.aggregates import latest, time_range
+from tidewatch.operators.frequency import prior_frequency
 from tidewatch.operators.history import HISTORY_TYPE, Retention, look_up_histories
 from tidewatch.operators.layout import spread
 from tidewatch.operators.ranking import smallest
@@ -164,3 +165,8 @@ def user_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequency_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and item, the last 25 event times in order of arrival, after the whole feed."""
     return replay(_feed(spark, data_dir), lambda output: FrequencyBuffers(spark, output, RETENTION)).result()
+
+
+def event_frequency_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with its user's recent events on that item as known on arrival, to try limits on past traffic."""
+    return prior_frequency(_events(spark, data_dir), RETENTION)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import shifted
+from tidewatch.functions.times import shifted, utc_date
 from tidewatch.operators import comments
 from tidewatch.operators.aggregates import time_range
 from tidewatch.operators.layout import balanced_shards, spread
@@ -64,11 +64,12 @@ def comment_watch_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("msg_id", "word").distinct()
 
 
-def watch_word_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a watched word is in at least twice as many comments as in the week before."""
-    feed = spread(read_table(spark, data_dir, "comment_feed").select("arrived_at", "body"))
-    found = comments.find_watch_words(feed, _lexicon(spark, data_dir), _watch_words(spark, data_dir))
-    return comments.spikes(comments.daily_counts(found, F.col("arrived_at")))
+def watch_word_spikes(spark: SparkSession, data_dir: str, minimum: int = 3) -> DataFrame:
+    """The days on which a watched word is in ``minimum`` or more comments, and twice its mean of the week before."""
+    feed = read_table(spark, data_dir, "comment_feed").select("arrived_at", "body")
+    found = comments.find_watch_words(spread(feed), _lexicon(spark, data_dir), _watch_words(spark, data_dir))
+    observed = feed.select(utc_date(F.col("arrived_at")).alias("count_date"))
+    return comments.spikes(comments.daily_counts(found, F.col("arrived_at")), observed, minimum=minimum)
 
 
 def daily_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewatch.operators.joins import lookup_table
 from tidewatch.operators.logs import error_rates, parse_logs
 from tidewatch.sources.tables import read_table
-from tidewatch.streaming.logs import LogTriage
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.logs import FolderTail, LogTriage
+from tidewatch.streaming.replay import SUBSCRIPTION_DELAY, loads_after, replay
 
 
 def log_triage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +19,14 @@ def log_triage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "log_lines"), lambda output: LogTriage(spark, output)).result()
 
 
+def folder_tail_stream(spark: SparkSession, data_dir: str, delay: timedelta = SUBSCRIPTION_DELAY) -> DataFrame:
+    """The lines of the log files that land after a job has subscribed, which it does a week after the first."""
+    lines = read_table(spark, data_dir, "log_lines")
+    landings = lookup_table(lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")))
+    files = lines.drop("arrived_at").join(landings, "file_name")
+    return replay(loads_after(files, delay), lambda output: FolderTail(spark, output)).result()
+
+
 def log_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, warnings, errors and the share of errors per day and method."""
     return error_rates(parse_logs(read_table(spark, data_dir, "log_lines")))

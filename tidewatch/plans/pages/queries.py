@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.markup import strip_html
 from tidewatch.operators.layout import spread
 from tidewatch.operators.pages import extract_paragraphs
+from tidewatch.operators.reviews import raw_messages
+from tidewatch.session import scratch_folder
+from tidewatch.sources.exports import write_table
 from tidewatch.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+# The element and class that hold a review's text on the review site.
+REVIEW_CONTAINER, REVIEW_CLASS = "div", "item-text-body"
+
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page without its scripts, styles and tags."""
@@ -22,4 +32,36 @@ def page_paragraphs(
     spark: SparkSession, data_dir: str, container: str = "article", css_class: str | None = None
 ) -> DataFrame:
     """The paragraphs directly under each page's container, which is how review texts are harvested."""
-    return extract_paragraphs(spread(read_table(spark, data_dir, "pages")), container, css_class)
+    return extract_paragraphs(spread(read_table(spark, data_dir, "pages").drop("url")), container, css_class)
+
+
+def harvest_reviews(
+    pages: DataFrame, output: str, container: str = REVIEW_CONTAINER, css_class: str = REVIEW_CLASS
+) -> DataFrame:
+    """Publish each paragraph of the review texts in ``pages`` as a raw review, and return those messages.
+
+    The new folder ``output`` gets ``messages``, which review intake reads; ``rejected``, the pages without a game
+    or without HTML; and ``games``, the number of messages per game.
+    """
+    reason = F.when(F.col("game_id").isNull(), "no_game").when(F.col("html").isNull(), "no_html")
+    write_table(pages.withColumn("reason", reason).where(reason.isNotNull()), f"{output}/rejected")
+
+    usable = spread(pages.where(reason.isNull()).select("page_id", "game_id", "fetched_at", "html"))
+    found = extract_paragraphs(usable, container, css_class, only_class=True)
+    reviews = found.withColumnsRenamed({"paragraph": "review", "fetched_at": "arrived_at"})
+    identified = reviews.withColumn("msg_id", F.xxhash64("page_id", "paragraph_no"))
+    published = write_table(raw_messages(identified), f"{output}/messages")
+
+    games = write_table(published.groupBy("game_id").agg(F.count("*").alias("messages")), f"{output}/games")
+    messages, count = games.agg(F.sum("messages"), F.count("*")).first()
+    log.info("Published %d messages of %d games, which %s/games lists", messages or 0, count, output)
+    return published
+
+
+def review_harvest(
+    spark: SparkSession, data_dir: str, container: str = REVIEW_CONTAINER, css_class: str = REVIEW_CLASS
+) -> DataFrame:
+    """The raw JSON review messages, keyed by game, that the stored review pages give."""
+    pages = read_table(spark, data_dir, "review_pages")
+    published = harvest_reviews(pages, scratch_folder(spark, "harvest"), container, css_class)
+    return published.select("page_id", "paragraph_no", "game_id", "msg_key", "review", "payload")

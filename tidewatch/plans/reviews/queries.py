@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.markup import strip_html, strip_tags
-from tidewatch.operators import reviews
+from tidewatch.operators import reviews, rules
 from tidewatch.operators.aggregates import time_range
+from tidewatch.operators.boundaries import BoundaryModel, cut_with_unknown_words
 from tidewatch.operators.insights import lexicon_gaps
 from tidewatch.operators.layout import sample_by_id, spread
-from tidewatch.operators.learning import BoundaryModel, cut_with_unknown_words, split_by_time
-from tidewatch.operators.segmentation import Lexicon, lexicon_entries
+from tidewatch.operators.learning import split_by_time
+from tidewatch.operators.segmentation import Lexicon, dictionary_entries, lexicon_entries
 from tidewatch.session import scratch_folder
 from tidewatch.sources.exports import write_table
-from tidewatch.sources.tables import read_dimension, read_table, table_path
+from tidewatch.sources.tables import read_dimension, read_lines, read_table, table_path
 from tidewatch.streaming.job import Reloading
-from tidewatch.streaming.replay import replay
-from tidewatch.streaming.reviews import GameNaming, RepeatedReviewFilter, ReviewIntake, TopicRelay
+from tidewatch.streaming.replay import SUBSCRIPTION_DELAY, loads_after, replay
+from tidewatch.streaming.reviews import RELAY_RATE, GameNaming, RepeatedReviewFilter, ReviewIntake, TopicRelay
 
 log = logging.getLogger(__name__)
 
@@ -78,13 +80,31 @@ def repeated_review_filter_stream(spark: SparkSession, data_dir: str) -> DataFra
     return replay(_feed(spark, data_dir), lambda output: RepeatedReviewFilter(spark, output)).result()
 
 
-def live_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw review as the relay publishes it, keyed by game.
+def live_topic_relay(
+    spark: SparkSession, data_dir: str, rate: int = RELAY_RATE, delay: timedelta = SUBSCRIPTION_DELAY
+) -> DataFrame:
+    """What a relay publishes, keyed by game, that subscribes at the feed's end a week after the feed began.
 
-    Folders take the place of the two topics, and the rate is limited to one file per core and batch.
+    Folders take the place of the two topics. At most ``rate`` records go out in three seconds.
     """
-    limit = spark.sparkContext.defaultParallelism
-    return replay(_feed(spark, data_dir), lambda output: TopicRelay(spark, output), max_files=limit).result()
+    feed = loads_after(_feed(spark, data_dir), delay)
+    return replay(feed, lambda output: TopicRelay(spark, output, rate=rate)).result()
+
+
+def search_mode_segmentation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every valid raw review with its tokens, the words inside them, and the rule keywords among both.
+
+    The result is stored as ``reviews`` under ``output``, beside ``keywords``: the reviews per game and keyword.
+    """
+    output = output or scratch_folder(spark, "search")
+    lexicon = Lexicon.from_word_lists(read_table(spark, data_dir, "word_lists"))
+    cut = lexicon.cut_for_search(reviews.valid_reviews(_feed(spark, data_dir)), "review")
+    rule_set = rules.current_rules(read_table(spark, data_dir, "alarm_rules"))
+    searched = rules.search_keywords(cut.select("msg_id", "game_id", "tokens"), rule_set)
+    stored = write_table(searched, f"{output}/reviews")
+    write_table(rules.keyword_reviews(stored), f"{output}/keywords")
+    log.info("The reviews per game and keyword are in %s/keywords", output)
+    return stored
 
 
 def lexicon_gap_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +124,22 @@ def learned_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("msg_id", F.length(F.array_join("tokens", "")).alias("text_length"), "tokens")
 
 
-def pretrained_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid raw review, cut by a general dictionary and a trained model for the words it lacks.
+def pretrained_segmentation(
+    spark: SparkSession, data_dir: str, dictionary: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Every valid raw review, cut by a stored general dictionary and a stored model for the words it lacks.
 
-    The dictionary is the lexicon with its frequencies; the model is trained on the segmented reviews.
+    ``dictionary`` is a text file of a word and its frequency per line; the default is the folder's lexicon.
+    ``model`` is where :meth:`BoundaryModel.train` saved one. Without it, one is first trained on the folder's
+    segmented reviews, since none comes with the library.
     """
-    lexicon = Lexicon.from_word_lists(read_table(spark, data_dir, "word_lists"))
-    model = BoundaryModel.train(spread(read_table(spark, data_dir, "segmented_reviews")), "review_seg")
+    if dictionary:
+        lexicon = Lexicon(dictionary_entries(read_lines(spark, dictionary)))
+    else:
+        lexicon = Lexicon.from_word_lists(read_table(spark, data_dir, "word_lists"))
+    if model:
+        boundaries = BoundaryModel.load(spark, model)
+    else:
+        boundaries = BoundaryModel.train(spread(read_table(spark, data_dir, "segmented_reviews")), "review_seg")
     valid = reviews.valid_reviews(_feed(spark, data_dir))
-    return cut_with_unknown_words(valid, "msg_id", "review", lexicon, model)
+    return cut_with_unknown_words(valid, "msg_id", "review", lexicon, boundaries)

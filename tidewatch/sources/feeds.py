@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,14 @@ from tidewatch.operators.reviews import decode_messages
 from tidewatch.sources import kafka
 from tidewatch.sources.tables import SCHEMAS
 
+SOCKET_SCHEME = "socket://"
 FOLDER_FORMATS = ("parquet", "json", "text", "messages")
+# Spark would ignore a new file that was written over a week before the newest, as in an archive that is moved in.
+_ANY_FILE_AGE = "3650000d"
 
 
 def _folder_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge=_ANY_FILE_AGE)
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
@@ -50,9 +54,11 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def shape_messages(messages: DataFrame, table: str) -> DataFrame:
-    """Keyed text messages under the column names of ``table``."""
+    """Keyed text messages under the column names of ``table``. A folder of them counts as one partition."""
     if table == "segmented_reviews":
         messages = decode_messages(messages)
+    if "msg_offset" not in messages.columns:
+        messages = messages.withColumns({"partition_no": F.lit(0), "msg_offset": F.col("msg_id")})
     other_names = {
         "line_id": F.col("msg_id"),
         "line": F.col("payload"),
@@ -60,8 +66,22 @@ def shape_messages(messages: DataFrame, table: str) -> DataFrame:
         "user_name": F.col("msg_key"),
         "posted_at": F.lit(None).cast("timestamp"),
         "origin": F.lit("topic"),
+        "file_name": F.coalesce("msg_key", F.col("partition_no").cast("string")),
+        "line_no": F.pmod("msg_offset", 2**31).cast("int"),
     }
-    return messages.withColumns(other_names).select(*StructType.fromDDL(SCHEMAS[table]).names)
+    shaped, names = messages.withColumns(other_names), StructType.fromDDL(SCHEMAS[table]).names
+    if not set(names) <= set(shaped.columns):
+        raise ValueError(f"{table} cannot be read from messages; give a folder of Parquet or JSON rows")
+    return shaped.select(*names)
+
+
+def is_folder(location: str) -> bool:
+    return not location.startswith((kafka.SCHEME, SOCKET_SCHEME))
+
+
+def holds_bare_lines(location: str, form: str) -> bool:
+    """Whether an input gives lines and their times only, without ids, keys or offsets."""
+    return location.startswith(SOCKET_SCHEME) or (is_folder(location) and form == "text")
 
 
 def open_feed(
@@ -70,20 +90,31 @@ def open_feed(
     table: str,
     form: str = "parquet",
     max_per_batch: int | None = None,
-    start: str | Mapping[int, int] = "latest",
+    start: str | Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Stream ``table`` from ``kafka://<servers>/<topic>``, ``socket://<host>:<port>`` or a folder.
 
     A folder holds ``parquet`` or ``json`` rows, ``text`` lines, or the ``messages`` that another job
     published. ``max_per_batch`` limits the records of a topic, or the files of a folder, in one batch.
+    ``start`` is for topics, which by default are read from their end; to skip what a folder already holds, call
+    the job's ``subscribe``. Raises ``ValueError`` if the input cannot give the table's columns.
     """
     if location.startswith(kafka.SCHEME):
-        return shape_messages(kafka.stream_topic(spark, location, start, max_per_batch), table)
-    if location.startswith("socket://"):
+        return shape_messages(kafka.stream_topic(spark, location, start or "latest", max_per_batch), table)
+    if start is not None:
+        raise ValueError("only a topic can be opened at a start position")
+    if holds_bare_lines(location, form):
+        if table != "text_lines" and not (table == "log_lines" and is_folder(location)):
+            raise ValueError(f"{table} cannot be read from bare lines; give rows, messages or a topic")
+        if is_folder(location):
+            return stream_lines(spark, location, max_per_batch)
         address = urlsplit(location)
         return stream_socket(spark, address.hostname, address.port)
-    if form == "text":
-        return stream_lines(spark, location, max_per_batch)
     if form == "messages":
         return shape_messages(stream_folder(spark, location, SCHEMAS["review_feed"], max_files=max_per_batch), table)
     return stream_folder(spark, location, SCHEMAS[table], form, max_per_batch)
+
+
+def interleave(streams: Sequence[DataFrame]) -> DataFrame:
+    """Several streams as one, whose rows are null in the columns that their own stream lacks."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), streams)

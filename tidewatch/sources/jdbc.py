@@ -39,14 +39,23 @@ class JdbcTable:
 
     The executors fill a staging table in parallel. One transaction then moves its rows into the target and
     notes the batch in ``<table>_batches`` under the name of the ``writer``. Without ``keys`` the rows are
-    appended. With ``keys`` they replace the rows of equal key, or raise their ``add`` column if one is named.
+    appended. With ``keys`` they replace the rows of equal key. If columns to ``add`` to or to ``revise`` are named,
+    only those change in such a row, so what others have written to it stays.
     """
 
-    def __init__(self, spark: SparkSession, location: str, writer: str, keys: Sequence[str] = (), add: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        writer: str,
+        keys: Sequence[str] = (),
+        add: str = "",
+        revise: Sequence[str] = (),
+    ):
         self._spark, self._location = spark, location
         self._url, self._table = _split(location)
         self._writer = hashlib.sha256(writer.encode()).hexdigest()
-        self._keys, self._add = list(keys), add
+        self._keys, self._add, self._revise = list(keys), add, list(revise)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         note = self._spark.range(0).select(F.lit("").alias("writer"), F.col("id").alias("batch_id"))
@@ -94,11 +103,13 @@ class JdbcTable:
             return [insert]
         same_key = " AND ".join(f"{staging}.{names[key]} = {target}.{names[key]}" for key in self._keys)
         is_staged = f"EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
-        if not self._add:
+        if not self._add and not self._revise:
             return [f"DELETE FROM {target} WHERE {is_staged}", insert]
-        amount = names[self._add]
-        raised = f"{amount} + (SELECT {staging}.{amount} FROM {staging} WHERE {same_key})"
+        staged = {name: f"(SELECT {staging}.{names[name]} FROM {staging} WHERE {same_key})" for name in columns}
+        changes = [f"{names[name]} = {staged[name]}" for name in self._revise]
+        if self._add:
+            changes.append(f"{names[self._add]} = {names[self._add]} + {staged[self._add]}")
         return [
-            f"UPDATE {target} SET {amount} = {raised} WHERE {is_staged}",
+            f"UPDATE {target} SET {', '.join(changes)} WHERE {is_staged}",
             f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key})",
         ]

@@ -34,6 +34,12 @@ SCHEMAS = {
         "version_ms bigint, cell_value string"
     ),
     "pages": "page_id bigint, url string, html string",
+    "review_pages": "page_id bigint, fetched_at timestamp, game_id bigint, page_no int, html string",
+    "stored_alarms": (
+        "alarm_id bigint, raised_at timestamp, rule_id bigint, rule_name string, game_id bigint, "
+        "game_name string, words string, words_freq string, has_sent int, is_problem int"
+    ),
+    "alarm_verdicts": "verdict_id bigint, arrived_at timestamp, alarm_id bigint, is_problem int",
 }
 
 _NARROWER_TYPES = {"int": ("tinyint", "smallint"), "bigint": ("tinyint", "smallint", "int")}

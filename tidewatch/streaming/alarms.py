@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from datetime import timedelta
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import instant, interval_start
+from tidewatch.functions.times import instant, interval_start, shifted
 from tidewatch.operators import alarms
 from tidewatch.operators.aggregates import latest
 from tidewatch.operators.layout import cluster_by
@@ -22,12 +25,52 @@ from tidewatch.sources.tables import SCHEMAS
 from tidewatch.streaming.job import Sink, StreamJob, cached
 
 ALARM_KEY = ["rule_id", "batch_start"]
+ALARM_COUNTS = ["words_freq", "total_hits"]
+GRACE = timedelta(minutes=2)
 
 
-def load_rules(edits: DataFrame, follow_edit_times: bool = False) -> DataFrame:
-    """The rule set for an alarm job: the current versions, or each version from when it was saved."""
+class _Span(NamedTuple):
+    """A batch's intervals, in epoch microseconds, after the open one and the newest with a final alarm."""
+
+    clock: int | None
+    closed_until: int | None
+    first: int | None
+    last: int | None
+    moved: bool
+
+    @property
+    def goes_back(self) -> bool:
+        return self.clock is not None and self.first < self.clock
+
+    @property
+    def start(self) -> int | None:
+        return self.first if self.clock is None or self.goes_back else self.clock
+
+    @property
+    def reaches_closed(self) -> bool:
+        return self.closed_until is not None and self.start <= self.closed_until
+
+
+def _within_grace(clock: Column) -> Column:
+    return (F.col("arrived_at") < clock) & (F.col("arrived_at") >= shifted(clock, -GRACE))
+
+
+def _counted_at(clock: Column) -> Column:
+    return F.when(_within_grace(clock), clock).otherwise(F.col("arrived_at"))
+
+
+def _alarms_of(ledger: DataFrame) -> DataFrame:
+    """The alarms among ledger rows, each with its latest counts."""
+    return latest(alarms.alarm_records(ledger), ALARM_KEY, ["total_hits"])
+
+
+def load_rules(edits: DataFrame, follow_edit_times: bool = False, reports: str | None = None) -> DataFrame:
+    """The rule set for an alarm job: the current versions, or each version from when it was saved.
+
+    Faulty rules are logged, and added to the table ``reports`` if one is named.
+    """
     rules = rule_timeline(edits) if follow_edit_times else current_rules(edits)
-    report_faulty_rules(rules)
+    report_faulty_rules(rules, reports and f"{reports}/loaded_ns={time.time_ns()}")
     return rules
 
 
@@ -38,9 +81,13 @@ class ReviewAlarms(StreamJob):
     so no failure can make the two disagree. The counters are a table rather than keyed stream state because
     an edit must reach a rule that gets no new review.
 
-    An alarm is stored as soon as its rule fires. If more of that interval comes with the next micro-batch,
-    the alarm is stored again with the final counts, so a ``database`` must upsert by ``ALARM_KEY``. A review
-    older than the newest interval tested counts towards that interval.
+    The newest interval is open: more of it may come, and raise the counts of its alarms. These are listed by
+    ``open_alarms`` and join the table ``alarms``, once each, when another interval follows. A ``database`` gets them
+    right away and again later, so it must upsert by ``ALARM_KEY``, revising only ``ALARM_COUNTS``.
+
+    A review up to ``GRACE`` older than the open interval counts towards it, and is noted in ``moved``. An older
+    one, as all are after a review dated in the future, is tested in its own interval, unless that already has
+    the rule's alarm.
     """
 
     interval = alarms.ALARM_PERIOD
@@ -55,11 +102,14 @@ class ReviewAlarms(StreamJob):
         database: Sink | None = None,
     ):
         super().__init__(spark, output)
-        ledger = f"{alarms.LEDGER_SCHEMA}, game_name string, rule_name string, words string, clock timestamp"
+        marks = "is_open boolean, clock timestamp, closed_until timestamp"
+        ledger = f"{alarms.LEDGER_SCHEMA}, game_name string, rule_name string, words string, {marks}"
         rejects = f"{SCHEMAS[self.input_table]}, reason string, pattern_id bigint, reject_date date"
         self.ledger = KeyedTable(spark, self.output / "counters", ledger)
         self.alarms = AppendTable(spark, self.output / "alarms", alarms.ALARM_SCHEMA)
         self.quarantine = AppendTable(spark, self.output / "quarantine", rejects, ["reject_date"])
+        moved = "msg_id bigint, arrived_at timestamp, batch_start timestamp"
+        self.moved = AppendTable(spark, self.output / "moved", moved)
         self._rules, self._policy, self._database = rules, policy, database
         self._index_of = lru_cache(maxsize=1)(index_terms)
 
@@ -70,34 +120,56 @@ class ReviewAlarms(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.judge(batch)) as judged:
             self.quarantine.write(cluster_by(rejected(judged), "reject_date"), batch_id)
-            self.ledger.replace(self._count(judged, self.ledger.read(before=batch_id)), batch_id)
-        self.alarms.write(alarms.alarm_records(self.ledger.read(before=batch_id + 1)), batch_id)
+            self._count(judged, batch_id)
+        ledger = self.ledger.read(before=batch_id + 1)
+        self.alarms.write(_alarms_of(ledger.where(~F.col("is_open"))), batch_id)
         if self._database:
-            self._database.write(self.alarms.read(batch_id), batch_id)
+            self._database.write(_alarms_of(ledger), batch_id)
 
     def result(self) -> DataFrame:
-        return latest(self.alarms.read(), ALARM_KEY, ["total_hits"])
+        return self.alarms.read().unionByName(self.open_alarms())
+
+    def open_alarms(self) -> DataFrame:
+        return _alarms_of(self.ledger.read().where("is_open"))
 
     def counters(self) -> DataFrame:
         return alarms.pending_counters(self.ledger.read())
 
-    def _count(self, judged: DataFrame, stored: DataFrame) -> DataFrame:
-        """The ledger after this batch. Its ``clock`` is the newest interval that has been tested."""
-        rules = self._rules()
-        clock, first, last = self._intervals(judged, stored)
-        kept = judged.where(F.col("reason").isNull()).withColumn("arrived_at", F.greatest("arrived_at", clock))
-        hits = alarms.period_hits(match_indexed(kept, self._index_of(rules)), self.interval)
-        versions = rules.withColumn("valid_from", F.greatest(F.coalesce("valid_from", first), clock)).where(
+    def _count(self, judged: DataFrame, batch_id: int) -> None:
+        """Store the ledger after this batch: the counters, its firings, and the alarms that were open before."""
+        rules, stored = self._rules(), self.ledger.read(before=batch_id)
+        was_open = alarms.firings(stored).where("is_open")
+        span = self._span(judged, stored)
+        clock, start, last = map(instant, (span.clock, span.start, span.last))
+        kept = judged.where(F.col("reason").isNull())
+        if span.moved:
+            self.moved.write(kept.where(_within_grace(clock)).withColumn("batch_start", clock), batch_id)
+
+        timed = kept.withColumn("arrived_at", _counted_at(clock))
+        hits = alarms.period_hits(match_indexed(timed, self._index_of(rules)), self.interval)
+        valid_from = F.greatest(F.coalesce("valid_from", instant(span.first)), start)
+        versions = rules.withColumn("valid_from", valid_from).where(
             (F.col("valid_from") <= last) & F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True))
         )
-        return alarms.name_rules(alarms.follow_counters(hits, versions, stored), rules).withColumn("clock", last)
-
-    def _intervals(self, judged: DataFrame, stored: DataFrame) -> list[Column]:
-        """The newest interval tested so far, the first of this batch, and the newest once it is done."""
-        intervals = judged.select(interval_start(F.col("arrived_at"), self.interval).alias("start"))
-        both = intervals.unionByName(stored.select("clock"), allowMissingColumns=True)
-        bounds = [F.max("clock"), F.min("start"), F.greatest(F.max("start"), F.max("clock"))]
-        return [instant(time) for time in both.agg(*map(F.unix_micros, bounds)).first()]
+        closed = None
+        if span.goes_back or span.reaches_closed:
+            closed = self.alarms.read().where(F.col("batch_start").between(start, last))
+            closed = closed.unionByName(_alarms_of(was_open)) if span.goes_back else closed
+
+        at_clock = F.col("alarm_period") == last
+        followed = alarms.name_rules(alarms.follow_counters(hits, versions, stored, closed=closed), rules)
+        carried = was_open.withColumn("is_open", at_clock & F.lit(not span.goes_back))
+        ledger = followed.withColumn("is_open", at_clock).unionByName(carried, allowMissingColumns=True)
+        self.ledger.replace(ledger.withColumns({"clock": last, "closed_until": instant(span.closed_until)}), batch_id)
+
+    def _span(self, judged: DataFrame, stored: DataFrame) -> _Span:
+        closed = F.when(F.col("pending").isNull() & ~F.col("is_open"), F.col("alarm_period"))
+        marks = [F.max("clock"), F.max(F.greatest("closed_until", closed))]
+        clock, closed_until = stored.agg(*map(F.unix_micros, marks)).first()
+        interval = F.unix_micros(interval_start(_counted_at(instant(clock)), self.interval))
+        found = judged.agg(F.min(interval), F.max(interval), F.count_if(_within_grace(instant(clock)))).first()
+        first, last = (clock if bound is None else bound for bound in found[:2])
+        return _Span(clock, closed_until, first, last, moved=found[2] > 0)
 
 
 class ReviewMonitoring(ReviewAlarms):

@@ -14,7 +14,7 @@ from tidewatch.sources.clients import OpenWriter, write_in_chunks
 from tidewatch.sources.exports import rejected
 from tidewatch.sources.folders import KeyedTable
 from tidewatch.sources.tables import SCHEMAS
-from tidewatch.streaming.job import StreamJob
+from tidewatch.streaming.job import StreamJob, cached
 
 
 def _keyed(histories: DataFrame) -> DataFrame:
@@ -44,15 +44,17 @@ class UserHistories(StreamJob):
         self._retention, self._store = retention, store
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_events(batch)
-        events = accepted_events(parsed)
-        _, now = time_range(batch.select("arrived_at").union(self.clock.read(before=batch_id)))
-        self.rejected.write(rejected(parsed), batch_id)
-        self.histories.upsert(self._retention.follow_arrivals(events), batch_id, keep=is_alive(now))
-        self.clock.replace(self.spark.range(1, numPartitions=1).select(now.alias("arrived_at")), batch_id)
-        if self._store:
-            users = lookup_table(events.select("user_name").distinct())
-            write_in_chunks(_keyed(self.histories.read(keys=users)), self._store)
+        # The batch is parsed once. Only a rejected line keeps its raw text in the cache.
+        raw = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("msg_key", "payload")}
+        with cached(parse_events(batch).withColumns(raw)) as parsed:
+            events = accepted_events(parsed)
+            _, now = time_range(parsed.select("arrived_at").union(self.clock.read(before=batch_id)))
+            self.rejected.write(rejected(parsed), batch_id)
+            self.histories.upsert(self._retention.follow_arrivals(events), batch_id, keep=is_alive(now))
+            self.clock.replace(self.spark.range(1, numPartitions=1).select(now.alias("arrived_at")), batch_id)
+            if self._store:
+                users = lookup_table(events.select("user_name").distinct())
+                write_in_chunks(_keyed(self.histories.read(keys=users)), self._store)
 
     def result(self) -> DataFrame:
         _, now = time_range(self.clock.read())

@@ -10,6 +10,7 @@ from datetime import timedelta
 from typing import Generic, Protocol, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.times import micros
@@ -95,25 +96,43 @@ class StreamJob(ABC):
         if self.output.exists("_started") and not Folder(self.spark, checkpoint).exists("metadata"):
             raise ValueError(f"{self.output.path} was written from another checkpoint, whose batch ids would clash")
         every = f"{micros(self.interval) // 1000} milliseconds"
-        writer = (
-            self.plan(stream)
-            .writeStream.outputMode(self.state_mode or "append")
-            .foreachBatch(self._process_state if self.state_mode else self.process)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**({"availableNow": True} if available_now else {"processingTime": every}))
-        )
-        unset = {name: value for name, value in STREAM_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        with overridden(self.spark, unset):
-            query = writer.start()
+        trigger = {"availableNow": True} if available_now else {"processingTime": every}
+        query = self._run(stream, checkpoint, self.process, trigger)
         self.output.create("_started")
         return query
 
+    def subscribe(self, stream: DataFrame, checkpoint: str) -> None:
+        """Before the first :meth:`start`, pass over the files that a watched folder holds now, for good.
+
+        They become one batch that stores nothing, so the checkpoint lists them as done; only a job with stream
+        state has to read them for that. Once the job has subscribed or started, this does nothing.
+        """
+        if not self.output.exists("_started") and not Folder(self.spark, checkpoint).names("commits"):
+            # The optimizer would remove a filter that is plainly false, and the stream's state with it.
+            nothing = stream.where(F.spark_partition_id() < 0)
+            self._run(nothing, checkpoint, lambda batch, batch_id: None, {"once": True}).awaitTermination()
+            self.output.create("_started")
+
     def reject_table(self, columns: str) -> AppendTable:
         """The table in which the job keeps the input rows that it cannot use, each with its reason."""
         return AppendTable(self.spark, self.output / "rejected", f"{columns}, reason string")
 
-    def _process_state(self, batch: DataFrame, batch_id: int) -> None:
-        # The state store moves on by reading a batch in full, once, even if the sinks have it already.
-        with cached(batch):
-            batch.count()
-            self.process(batch, batch_id)
+    def _run(
+        self, stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None], trigger: dict
+    ) -> StreamingQuery:
+        def process_state(batch: DataFrame, batch_id: int) -> None:
+            # The state store moves on by reading a batch in full, once, even if the sinks have it already.
+            with cached(batch):
+                batch.count()
+                process(batch, batch_id)
+
+        writer = (
+            self.plan(stream)
+            .writeStream.outputMode(self.state_mode or "append")
+            .foreachBatch(process_state if self.state_mode else process)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+        )
+        unset = {name: value for name, value in STREAM_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        with overridden(self.spark, unset):
+            return writer.start()

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import render
+from tidewatch.functions.times import shifted
 from tidewatch.operators import cells, words
-from tidewatch.operators.aggregates import sum_by_key
+from tidewatch.operators.aggregates import sum_by_key, time_range
 from tidewatch.operators.layout import shuffle_partitions
 from tidewatch.operators.ranking import running_sum
 from tidewatch.sources.folders import AppendTable, KeyedTable
+from tidewatch.sources.intervals import IntervalFolders
 from tidewatch.streaming.job import PREVIEW_ROWS, StreamJob, cached
 
 
@@ -48,33 +50,43 @@ class LiveWordCount(StreamJob):
 
 
 class SavedWordCount(StreamJob):
-    """Save each interval's word counts twice, as ``text`` and as ``typed`` rows, in folders of its own."""
+    """Save each interval's word counts twice, as ``text`` and as ``typed`` rows, in folders of its own.
+
+    An interval that gets more lines with a later micro-batch is saved again, whole, in place of the old counts.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.text = AppendTable(spark, self.output / "text", "value string, start_ms bigint", ["start_ms"], "text")
-        self.typed = AppendTable(
-            spark, self.output / "typed", "word string, occurrences bigint, start_ms bigint", ["start_ms"]
-        )
+        self.text = IntervalFolders(spark, self.output, "text", "value string", "text")
+        self.typed = IntervalFolders(spark, self.output, "typed", "word string, occurrences bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counts = words.count_words_per_interval(batch, self.interval)
-        # Ranges give most intervals a single file, yet split a hot one and keep every task writing.
-        ranged = counts.repartitionByRange(shuffle_partitions(batch), "batch_start", "word")
-        with cached(ranged.withColumn("start_ms", F.unix_millis("batch_start"))) as counts:
-            self.typed.write(counts, batch_id)
-            self.text.write(counts.withColumn("value", render(words.SAVED_COUNT)), batch_id)
+        counted = words.count_words_per_interval(batch, self.interval)
+        with cached(counted.select("word", "occurrences", F.unix_millis("batch_start").alias("start_ms"))) as new:
+            both = new.union(self.typed.read_beside(new))
+            # Ranges give most intervals a single file, yet split a hot one and keep every task writing.
+            ranged = both.repartitionByRange(shuffle_partitions(new), "start_ms", "word")
+            with cached(sum_by_key(ranged, ["start_ms", "word"], "occurrences")) as counts:
+                self.typed.stage(counts, batch_id)
+                self.text.stage(counts.withColumn("value", render(words.SAVED_COUNT)), batch_id)
+        # Both forms are staged before either is published, so a repeat never adds to its own counts.
+        self.typed.publish(batch_id, replace=True)
+        self.text.publish(batch_id, replace=True)
 
     def result(self) -> DataFrame:
-        counts = _add_word_counts(self.typed.read().withColumn("batch_start", F.timestamp_millis("start_ms")))
-        return counts.withColumn("saved_line", render(words.SAVED_COUNT))
+        """The counts that both forms hold. A word with line breaks is recognised by the last line of its text."""
+        typed = self.typed.read().withColumn("saved_line", render(words.SAVED_COUNT))
+        last_line = typed.withColumn("value", F.substring_index("saved_line", "\n", -1))
+        saved = last_line.join(self.text.read(), ["start_ms", "value"], "left_semi")
+        return saved.select(F.timestamp_millis("start_ms").alias("batch_start"), "word", "occurrences", "saved_line")
 
 
 class SlidingLineCounts(StreamJob):
     """Count each whole line in windows of ``size`` that start every ``slide``.
 
     By default a window's counts appear while it is open and no line is too late. With ``lateness`` Spark
-    holds a window back until the watermark passes it, stores it once, and drops what comes later.
+    holds a window back until the watermark passes it and stores it once. A line that comes after that is kept
+    in ``rejected``, once for each window that it missed.
     """
 
     def __init__(
@@ -92,20 +104,37 @@ class SlidingLineCounts(StreamJob):
             "window_start timestamp, window_end timestamp, occurrences bigint, line string",
             lambda rows: sum_by_key(rows, ["window_start", "window_end", "line"], "occurrences"),
         )
+        self.rejected = self.reject_table("arrived_at timestamp, line string, window_end timestamp")
+        self._clock = KeyedTable(spark, self.output / "clock", "arrived_at timestamp")
         self.interval, self._size, self._lateness = slide, size, lateness
         self.state_mode = None if lateness is None else "append"
 
     def plan(self, stream: DataFrame) -> DataFrame:
         if self._lateness is None:
             return stream
-        return self._count(stream.withWatermark("arrived_at", f"{self._lateness.total_seconds()} seconds"))
+        closed = self._count(stream.withWatermark("arrived_at", f"{self._lateness.total_seconds()} seconds"))
+        # Spark drops late lines without naming them, so the lines travel beside the counts.
+        return closed.unionByName(_keyed_lines(stream).select("arrived_at", "line"), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(self._count(batch) if self._lateness is None else batch, batch_id)
+        if self._lateness is None:
+            self.counts.upsert(self._count(batch), batch_id)
+        else:
+            self.counts.upsert(batch.where(F.col("occurrences").isNotNull()), batch_id)
+            self._keep_late_lines(batch.where(F.col("occurrences").isNull()).select("arrived_at", "line"), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _keep_late_lines(self, lines: DataFrame, batch_id: int) -> None:
+        # The windows that are gone were closed in the last batch, by the times seen before that one.
+        _, seen = time_range(self._clock.read(before=batch_id - 1))
+        windows = lines.select("*", words.sliding_window(self._size, self.interval)["end"].alias("window_end"))
+        late = windows.where(F.col("window_end") <= shifted(seen, -self._lateness))
+        self.rejected.write(late.withColumn("reason", F.lit("late")), batch_id)
+        times = lines.select("arrived_at").union(self._clock.read(before=batch_id))
+        self._clock.replace(times.agg(F.max("arrived_at").alias("arrived_at")), batch_id)
+
     def _count(self, lines: DataFrame) -> DataFrame:
         return words.count_per_window(_keyed_lines(lines), "line", self._size, self.interval)
 

@@ -1,4 +1,4 @@
-"""Triage of log files that land in a folder."""
+"""Following and triaging log files that land in a folder."""
 
 from __future__ import annotations
 
@@ -12,16 +12,32 @@ from tidewatch.operators.ranking import running_sum
 from tidewatch.sources.exports import rejected
 from tidewatch.sources.folders import AppendTable
 from tidewatch.sources.tables import SCHEMAS
-from tidewatch.streaming.job import PREVIEW_ROWS, Sink, StreamJob
+from tidewatch.streaming.job import PREVIEW_ROWS, Sink, StreamJob, cached
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number the lines of each text file from 1, also where several tasks read the file."""
+    if "line_no" in lines.columns:
+        return lines
     in_order = lines.withColumn("read_order", F.monotonically_increasing_id())
     numbered = running_sum(in_order, "line_no", F.lit(1), ["file_name"], ["block_start", "read_order"])
     return numbered.withColumn("line_no", F.col("line_no").cast("int"))
 
 
+class FolderTail(StreamJob):
+    """Append every line of each file that lands after the job has subscribed to the table ``lines``."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.lines = AppendTable(spark, self.output / "lines", "file_name string, line_no int, line string")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.lines.write(_with_line_numbers(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.lines.read()
+
+
 class LogTriage(StreamJob):
     """Append the warnings and errors of a log stream to ``important``, and to a ``database`` if given."""
 
@@ -35,9 +51,9 @@ class LogTriage(StreamJob):
         self._database = database
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_logs(batch if "line_no" in batch.columns else _with_line_numbers(batch))
-        self.rejected.write(rejected(parsed), batch_id)
-        self.important.write(important_logs(parsed), batch_id)
+        with cached(parse_logs(_with_line_numbers(batch))) as parsed:
+            self.rejected.write(rejected(parsed), batch_id)
+            self.important.write(important_logs(parsed), batch_id)
         important = self.important.read(batch_id)
         if self._database:
             self._database.write(important, batch_id)

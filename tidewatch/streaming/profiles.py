@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.text import render
 from tidewatch.functions.times import interval_start
-from tidewatch.operators.aggregates import time_range
 from tidewatch.operators.joins import balanced_join
+from tidewatch.operators.layout import cluster_by
 from tidewatch.operators.profiles import ADDRESS_TAG, PHONE_TAG, PROFILE_LINE, latest_contacts, parse_tagged, select_tag
 from tidewatch.sources.exports import rejected
 from tidewatch.sources.folders import AppendTable, KeyedTable
+from tidewatch.sources.intervals import IntervalFolders
 from tidewatch.streaming.job import PREVIEW_ROWS, StreamJob, cached
 
 
 class ProfileJoin(StreamJob):
     """Join by name the addresses and phones that arrive in the same two seconds.
 
-    Records are kept, so that a partner which comes with a later micro-batch still finds them. Each pair is
-    emitted once, by the micro-batch that completes it.
+    Records are filed by the minute, so that a partner finds them however late it comes. A micro-batch reads only
+    its own minutes and rewrites none. Each pair is emitted once, by the micro-batch that completes it.
     """
 
     interval = timedelta(seconds=2)
@@ -30,7 +31,7 @@ class ProfileJoin(StreamJob):
         super().__init__(spark, output)
         records = "batch_start timestamp, user_name string, line_id bigint, value string, tag bigint"
         profiles = "batch_start timestamp, user_name string, address string, phone string, profile string"
-        self.records = KeyedTable(spark, self.output / "records", records)
+        self.records = IntervalFolders(spark, self.output, "records", records)
         self.profiles = AppendTable(spark, self.output / "profiles", profiles)
         self.rejected = self.reject_table("line_id bigint, arrived_at timestamp, line string")
 
@@ -38,16 +39,18 @@ class ProfileJoin(StreamJob):
         timed = parse_tagged(batch).withColumn("batch_start", interval_start(F.col("arrived_at"), self.interval))
         with cached(timed):
             self.rejected.write(rejected(timed), batch_id)
-            first, _ = time_range(timed, "batch_start")
-            earlier = self.records.read(before=batch_id).where(F.col("batch_start") >= first)
-            new = timed.where(F.col("reason").isNull()).select(*earlier.columns)
+            minute = F.unix_millis(interval_start(F.col("batch_start"), timedelta(minutes=1)))
+            accepted = timed.where(F.col("reason").isNull()).withColumn("start_ms", minute)
+            earlier = self.records.read_beside(accepted)
+            new = accepted.select(*earlier.columns)
             both = new.withColumn("new", F.lit(True)).union(earlier.withColumn("new", F.lit(False)))
             addresses, phones = select_tag(both, ADDRESS_TAG, "address"), select_tag(both, PHONE_TAG, "phone")
             phones = phones.withColumnsRenamed({"new": "new_phone", "line_id": "phone_line_id"})
             pairs = balanced_join(addresses, phones, ["batch_start", "user_name"])
             completed = pairs.where(F.col("new") | F.col("new_phone"))
             self.profiles.write(completed.withColumn("profile", render(PROFILE_LINE)), batch_id)
-            self.records.upsert(new, batch_id)
+            self.records.stage(cluster_by(new, "start_ms"), batch_id)
+        self.records.publish(batch_id)
         self.profiles.read(batch_id).select("profile").show(PREVIEW_ROWS, truncate=100)
 
     def result(self) -> DataFrame:

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.times import shifted
+from tidewatch.operators.aggregates import time_range
 from tidewatch.operators.joins import lookup_table
 from tidewatch.operators.layout import shuffle_partitions
 from tidewatch.session import overridden, scratch_folder
-from tidewatch.sources.feeds import stream_folder
+from tidewatch.sources.feeds import interleave, stream_folder
 from tidewatch.sources.filesystem import Folder
 from tidewatch.streaming.job import StreamJob
 
 MIN_LOADS = 2
+# The load that lies in the folder before the job subscribes, and is therefore never delivered.
+BACKLOG = -1
+SUBSCRIPTION_DELAY = timedelta(days=7)
 # A load is one micro-batch, which jobs may cache, so its size follows the cluster rather than the table.
 _ROWS_PER_CORE = 2_000_000
 _BYTES_PER_PARTITION = 8 * 2**20
@@ -41,6 +48,12 @@ def loads_by_arrival(table: DataFrame, at_least: int = MIN_LOADS) -> DataFrame:
     return table.withColumn("load", _load_of(time, F.lit(first), F.lit(last), _load_count(table, rows, at_least)))
 
 
+def loads_after(table: DataFrame, delay: timedelta) -> DataFrame:
+    """Loads for a job that subscribes ``delay`` after the first arrival. All up to then is the :data:`BACKLOG`."""
+    later = F.col("arrived_at") > shifted(time_range(table)[0], delay)
+    return loads_by_arrival(table.where(later)).union(table.where(~later).withColumn("load", F.lit(BACKLOG)))
+
+
 def loads_by_offset(topic: DataFrame, at_least: int = MIN_LOADS) -> DataFrame:
     """Number each row's ``load`` so that every partition is delivered in offset order, as a topic does."""
     spans = topic.groupBy("partition_no").agg(F.min("msg_offset").alias("_first"), F.max("msg_offset").alias("_last"))
@@ -58,38 +71,43 @@ def _stream_settings(table: DataFrame, input_bytes: int) -> dict[str, str]:
     }
 
 
-def replay(
-    table: DataFrame, make_job: Callable[[str], Job], redeliver: bool = False, max_files: int | None = None
-) -> Job:
-    """Stream a table through the job that ``make_job(output)`` builds, and return the finished job.
+def replay(tables: DataFrame | Sequence[DataFrame], make_job: Callable[[str], Job], redeliver: bool = False) -> Job:
+    """Stream one table, or several side by side, through the job that ``make_job(output)`` builds, and return it.
 
-    The table lands in a watched folder one ``load`` at a time; without that column it is cut by arrival.
+    Each table lands in a watched folder one ``load`` at a time; without that column it is cut by arrival.
     After each load the query stops, and a new job resumes from the checkpoint. With ``redeliver`` the new job
     is first handed the previous batch again, as happens when a job dies just before Spark records a batch.
-    ``max_files`` limits the rate by cutting loads into smaller micro-batches, which are not in time order.
     """
-    if redeliver and max_files:
-        raise ValueError("a batch can be delivered again only if it is a whole load")
-    spark = table.sparkSession
-    loaded = table if "load" in table.columns else loads_by_arrival(table)
-    schema = loaded.drop("load").schema
+    tables = [tables] if isinstance(tables, DataFrame) else tables
+    spark, streams, loads = tables[0].sparkSession, [], defaultdict(list)
     root = Folder(spark, scratch_folder(spark, "replay"))
-    # A load may come from few of the table's partitions. Small row groups let every core take a share of it.
-    loaded.write.partitionBy("load").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(root / "waiting")
-    root.create("inbox")
-    stream = stream_folder(spark, root / "inbox", schema, max_files=max_files)
-    settings = _stream_settings(table, root.total_bytes())
-
-    job = None
-    loads = sorted(root.names("waiting"), key=lambda name: int(name.removeprefix("load=")))
-    for batch_id, load in enumerate(loads):
+    for source, table in enumerate(tables):
+        loaded = table if "load" in table.columns else loads_by_arrival(table)
+        # A load may come from few of the table's partitions. Small row groups let every core take a share of it.
+        writer = loaded.write.partitionBy("load").option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(root / f"waiting/{source}")
+        root.create(f"inbox/{source}")
+        streams.append(stream_folder(spark, root / f"inbox/{source}", loaded.drop("load").schema))
+        for name in root.names(f"waiting/{source}"):
+            loads[int(name.removeprefix("load="))].append(source)
+    settings = _stream_settings(tables[0], root.total_bytes())
+
+    job, previous = None, []
+    for load, sources in sorted(loads.items()):
         job = make_job(root / "output")
-        if redeliver and batch_id > 0:
-            job.process(spark.read.schema(schema).parquet(root / f"inbox/{batch_id - 1}"), batch_id - 1)
-        root.rename(f"waiting/{load}", f"inbox/{batch_id}")
+        if redeliver and previous:
+            again = [spark.read.schema(streams[source].schema).parquet(root / name) for source, name in previous]
+            job.process(interleave(again), sorted(loads).index(load) - 1)
+        previous = [(source, f"inbox/{source}/{load}") for source in sources]
+        for source, name in previous:
+            root.rename(f"waiting/{source}/load={load}", name)
         with overridden(spark, settings):
-            query = job.start(stream, root / "checkpoint", available_now=True)
+            if load == BACKLOG:
+                job.subscribe(interleave(streams), root / "checkpoint")
+                previous = []
+                continue
+            query = job.start(interleave(streams), root / "checkpoint", available_now=True)
         query.awaitTermination()
-    # The inbox is this call's own copy of the table, and nothing reads it any more.
+    # The inbox is this call's own copy of the tables, and nothing reads it any more.
     root.remove("inbox")
     return job or make_job(root / "output")

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import reviews
+from tidewatch.operators.ranking import number_rows
 from tidewatch.operators.segmentation import Lexicon
 from tidewatch.sources.exports import rejected
 from tidewatch.sources.folders import AppendTable
 from tidewatch.sources.tables import SCHEMAS
 from tidewatch.streaming.job import Sink, StreamJob, cached
 
+RELAY_RATE = 1_000_000
+_PORTIONS_PER_BATCH = 10**9
+
 
 class ReviewIntake(StreamJob):
     """Validate, name and segment raw reviews, and publish them as JSON messages keyed by game.
@@ -77,37 +82,52 @@ class RepeatedReviewFilter(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         valid = reviews.valid_reviews(stream)
-        # The micro-batch's own time comes first, so a late copy cannot displace one that has passed.
+        # A review is new while all its copies bear the time of one micro-batch.
+        is_new = F.min("seen_at") == F.max("seen_at")
         firsts = (
             valid.withColumn("seen_at", F.current_timestamp())
             .groupBy("game_id", F.unhex(F.sha2("review", 256)))
-            .agg(F.min(F.struct("seen_at", "arrived_at", "msg_id"))["msg_id"].alias("first_id"))
+            .agg(F.when(is_new, F.min(F.struct("arrived_at", "msg_id"))["msg_id"]).alias("first_id"))
         )
         return valid.unionByName(firsts.select("first_id"), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         firsts = batch.where(F.col("first_id").isNotNull()).select(F.col("first_id").alias("msg_id"))
-        self.passed.write(batch.where(F.col("first_id").isNull()).join(firsts, "msg_id", "left_semi"), batch_id)
+        self.passed.write(batch.join(firsts, "msg_id", "left_semi").dropDuplicates(["msg_id"]), batch_id)
 
     def result(self) -> DataFrame:
         return self.passed.read()
 
 
 class TopicRelay(StreamJob):
-    """Pass every raw review on unchanged, keyed by its game so that a game's reviews stay in order.
+    """Pass every raw review on unchanged, keyed by its game, at no more than ``rate`` records per interval.
 
-    A payload that is no valid review keeps the key it came with. The records go to ``topic`` if one is given,
-    else to the folder ``messages``.
+    A payload that is no valid review keeps the key it came with. A micro-batch is published in portions, by
+    order of arrival, and within a portion one task writes all records of a key in that order. The records go to
+    ``topic`` if one is given, else to the folder ``messages``, where each portion is a batch.
     """
 
-    def __init__(self, spark: SparkSession, output: str, topic: Sink | None = None):
+    def __init__(self, spark: SparkSession, output: str, topic: Sink | None = None, rate: int | None = None):
         super().__init__(spark, output)
         self.messages = AppendTable(spark, self.output / "messages", SCHEMAS["review_feed"])
-        self._topic = topic or self.messages
+        self._topic, self._rate, self._free_at = topic or self.messages, RELAY_RATE if rate is None else rate, 0.0
+        if self._rate < 1:
+            raise ValueError(f"rate must be at least 1, not {rate}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         key = F.coalesce(F.col("game_id").cast("string"), "msg_key")
-        self._topic.write(reviews.validate_reviews(batch).withColumn("msg_key", key), batch_id)
+        keyed = reviews.validate_reviews(batch).withColumn("msg_key", key).select(*batch.columns)
+        with cached(number_rows(keyed, "place", ["arrived_at", "msg_id"])) as numbered:
+            total = numbered.count()
+            for number, before in enumerate(range(0, total, self._rate)):
+                portion = numbered.where(F.col("place").between(before + 1, before + self._rate))
+                by_key = portion.repartition(F.coalesce("msg_key", F.col("place").cast("string")))
+                self._wait_for_turn(min(self._rate, total - before))
+                self._topic.write(by_key.sortWithinPartitions("place"), batch_id * _PORTIONS_PER_BATCH + number)
 
     def result(self) -> DataFrame:
         return self.messages.read()
+
+    def _wait_for_turn(self, records: int) -> None:
+        time.sleep(max(self._free_at - time.monotonic(), 0))
+        self._free_at = time.monotonic() + self.interval.total_seconds() * records / self._rate
