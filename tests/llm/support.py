@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import random
 import re
-from importlib.resources import files
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support import data_folder
+from tidewatch.llm.queries import defining_sql
 from tidewatch.sources.tables import table_path
 
 DOCS = "doc_id bigint, text string"
@@ -36,7 +36,7 @@ def by_sql(name: str, documents: pa.Table) -> list[tuple]:
     """What the statement ``name`` of the library gives on ``documents``."""
     database = duckdb.connect()
     database.register("documents", documents)
-    return database.sql(files("tidewatch.llm").joinpath(f"{name}.sql").read_text(encoding="utf-8")).fetchall()
+    return database.sql(defining_sql(name)).fetchall()
 
 
 def edit_distance(a: str, b: str) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,11 @@ BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
+def defining_sql(name: str) -> str:
+    """The ``.sql`` file that restates the query ``name`` in DuckDB's dialect, over a view named ``documents``."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def with_token_digests(encoded: DataFrame) -> DataFrame:
     """Replace ``packed_ids`` and ``decoded`` by their SHA-256 digests."""
     digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
