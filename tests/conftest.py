@@ -1,11 +1,20 @@
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tidewatch.operators.joins import BROADCAST_SETTING
 from tidewatch.session import build_session
 from tidewatch.sources.tables import SCHEMAS, from_rows
 
+HARSH_SETTINGS = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.ansi.enabled": "false",
+}
+
 
 def pytest_addoption(parser):
     text = "what all queries are checked on, by commas: folders under TEST_DATA_DIR, generated, single or empty"
@@ -62,3 +71,33 @@ def join_strategy(request, spark):
     yield request.param
     for setting in settings:
         spark.conf.unset(setting)
+
+
+def lose_executor(spark) -> None:
+    """Drop all shuffle output and cached blocks, as the loss of the only executor would."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, False)
+
+
+@pytest.fixture(scope="module")
+def conditions(request, spark):
+    if not request.config.getoption("--harsh"):
+        yield
+        return
+    done = threading.Event()
+
+    def keep_losing() -> None:
+        while not done.wait(2):
+            lose_executor(spark)
+
+    for name, value in HARSH_SETTINGS.items():
+        spark.conf.set(name, value)
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(keep_losing)
+        yield
+        done.set()
+    losses.result()
+    for name in HARSH_SETTINGS:
+        spark.conf.unset(name)

@@ -1,6 +1,5 @@
 """Every ready-made query, on whole tables, against its SQL or its model."""
 
-import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,16 +7,10 @@ import pytest
 from tests.expectations import check_query
 from tests.odd_tables import write_odd_tables
 from tests.support import data_folder
-from tidewatch.operators.joins import BROADCAST_SETTING
 from tidewatch.plans.catalog import all_queries
 
 QUERIES = all_queries()
 GENERATED_ROWS = {"generated": 600, "single": 1, "empty": 0}
-HARSH_SETTINGS = {
-    BROADCAST_SETTING: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.ansi.enabled": "false",
-}
 
 
 def pytest_generate_tests(metafunc):
@@ -34,36 +27,6 @@ def data_dir(request, spark, tmp_path_factory):
     return folder
 
 
-def lose_executor(spark) -> None:
-    """Drop all shuffle output and cached blocks, as the loss of the only executor would."""
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, False)
-
-
-@pytest.fixture(scope="module")
-def conditions(request, spark):
-    if not request.config.getoption("--harsh"):
-        yield
-        return
-    done = threading.Event()
-
-    def keep_losing() -> None:
-        while not done.wait(2):
-            lose_executor(spark)
-
-    for name, value in HARSH_SETTINGS.items():
-        spark.conf.set(name, value)
-    with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(keep_losing)
-        yield
-        done.set()
-    losses.result()
-    for name in HARSH_SETTINGS:
-        spark.conf.unset(name)
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir, conditions):
     """The selected queries, run a few at a time, since on small tables one alone leaves most cores idle."""

@@ -44,8 +44,8 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
 def share_with_tasks(rows: DataFrame, build: Callable[[pa.Table], T]) -> Callable[[], T]:
     """A function by which tasks get ``build(rows)``, such as a compiled dictionary, once per Python worker.
 
-    What is built from rows that measure small is broadcast. Larger ones never pass through the driver: they are
-    stored in the shared folder, and each worker builds from there. Either way the result must fit a worker.
+    What is built from rows that measure small is broadcast. Larger ones are never collected: they are stored in
+    the shared folder, and each worker builds from there. Either way the result must fit a worker.
     """
     spark, small = rows.sparkSession, collect_if_small(rows)
     path = scratch_folder(spark, "shared")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import threading
 import uuid
@@ -30,6 +32,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OVERRIDE_LOCK = threading.RLock()
 
 
@@ -61,7 +64,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes with the process.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -71,7 +74,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatch-"))
+        folder = tempfile.mkdtemp(prefix="tidewatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -86,6 +91,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when it ends, unless the session has decided that already."""
+    with _OVERRIDE_LOCK:
+        undecided = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if undecided:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like :func:`materialize`, for large tables: they are kept as Parquet, by default in the shared folder.
 
@@ -93,7 +112,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")
-    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with _freeing_shuffles(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
