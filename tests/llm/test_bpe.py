@@ -68,9 +68,9 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(table, ranks):
     assert encode_texts(table(schema, []), ranks).count() == 0
 
 
-def test_a_full_cache_starts_again_without_changing_ids():
-    cache = PieceCache(lambda pieces: [np.int32([len(piece)]).tobytes() for piece in pieces], max_bytes=1)
-    for _ in range(2):
+def test_a_full_cache_forgets_without_changing_ids():
+    cache = PieceCache(lambda pieces: pa.array([np.int32(len(one.as_py())).tobytes() for one in pieces]), max_bytes=20)
+    for _ in range(3):
         ids, offsets = cache.ids(pa.array([b"a", b"bc"]), np.array([1, 0, 1]), np.array([0, 0, 3]))
         assert (ids.tolist(), offsets.tolist()) == ([2, 1, 2], [0, 0, 3])
 

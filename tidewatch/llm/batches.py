@@ -97,26 +97,26 @@ class Words:
 class PieceCache:
     """Token ids of recurring pieces of text, so that a task encodes each only once.
 
-    ``encode`` turns a list of pieces into the bytes of their 32-bit ids. The cache starts again when it has
-    grown to about ``max_bytes``.
+    ``encode`` turns an array of pieces into one of the bytes of their 32-bit ids. Both are kept as Arrow arrays,
+    at some 40 bytes an entry. Beyond ``max_bytes`` the later half is forgotten, which holds the rarer pieces.
     """
 
-    _ENTRY_BYTES = 130
-
-    def __init__(self, encode: Callable[[list], list[bytes]], max_bytes: int = 96 * 2**20):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 64 * 2**20):
         self._encode, self._max_bytes = encode, max_bytes
-        self._known: dict = {}
-        self._bytes = 0
+        self._pieces = self._ids = pa.array([], pa.binary())
 
     def ids(self, distinct: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces ``distinct[codes]``, and ``offsets`` counted in ids instead of pieces."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode([pieces[place] for place in missing])):
-            encoded[place] = self._known[pieces[place]] = ids
-            self._bytes += self._ENTRY_BYTES + len(pieces[place]) + len(ids)
-        ids, piece_offsets = unpack(pa.array(encoded, pa.large_binary()).take(codes), np.int32)
+        while len(self._ids) and self._pieces.nbytes + self._ids.nbytes > self._max_bytes:
+            self._pieces, self._ids = self._pieces[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+        # The hash table is built on the smaller side, the pieces asked for.
+        asked = pc.index_in(self._pieces, distinct.view(pa.binary())).fill_null(-1).to_numpy()
+        entry = np.full(len(distinct), -1)
+        entry[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        missing = np.flatnonzero(entry < 0)
+        if len(missing):
+            entry[missing], fresh = len(self._ids) + np.arange(len(missing)), distinct.take(missing)
+            self._pieces = pa.concat_arrays([self._pieces, fresh.view(pa.binary())])
+            self._ids = pa.concat_arrays([self._ids, self._encode(fresh)])
+        ids, piece_offsets = unpack(self._ids.take(entry).take(codes), np.int32)
         return ids, piece_offsets[offsets]

@@ -96,9 +96,12 @@ def encode_texts(
     added = StructType.fromDDL(", ".join(f"{name} {OUTPUTS[name]}" for name in outputs))
     splitter = PreTokenizer()
 
+    def merge(pieces: pa.Array) -> pa.Array:
+        merged = (merge_pairs(piece, ranks) for piece in pieces.to_numpy(zero_copy_only=False))
+        return pa.array([array("i", ids).tobytes() for ids in merged], pa.binary())
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = PieceCache(lambda pieces: [array("i", merge_pairs(piece, ranks)).tobytes() for piece in pieces])
-        tokens = _tokens_by_id(ranks)
+        cache, tokens = PieceCache(merge), _tokens_by_id(ranks)
         for chunk in text_chunks(batches, 2 * 2**20):
             data, text_offsets = unpack(chunk["text"])
             piece_offsets = splitter.piece_offsets(data, text_offsets)

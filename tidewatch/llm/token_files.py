@@ -34,6 +34,8 @@ from tidewatch.operators.layout import shuffle_partitions
 from tidewatch.session import store
 
 ROWS_PER_BATCH = 256
+# Large shards make few files, and let a task meet most of its words again.
+TEXT_BYTES_PER_SHARD = 192 * 2**20
 _WORDS_PER_CALL = 512
 _SHARD_COLUMNS = "shard_no int, file_name string, n_documents bigint, n_sequences bigint, n_tokens bigint"
 
@@ -63,14 +65,14 @@ def _text_encoder(tokenizer: Tokenizer) -> Encoder:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> Encoder:
-    def encode_words(words: list[str]) -> list[bytes]:
+    def encode_words(words: pa.Array) -> pa.Array:
         encoded = []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
+            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            encoded.extend(pack(np.array(found.ids, np.int32), offsets).to_numpy(zero_copy_only=False))
-        return encoded
+            encoded.append(pack(np.array(found.ids, np.int32), offsets))
+        return pa.concat_arrays(encoded)
 
     cache = PieceCache(encode_words)
 
@@ -162,7 +164,10 @@ def write_token_files(
         return _write_shard(folder, _equal_batches(encoded(batches), sequence_length))
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, _SHARD_COLUMNS)
+    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = max(docs.sparkSession.sparkContext.defaultParallelism, total_bytes // TEXT_BYTES_PER_SHARD + 1)
+    ordered = texts.repartitionByRange(count, "doc_id").sortWithinPartitions("doc_id", "text")
+    shards = ordered.mapInArrow(write, _SHARD_COLUMNS)
     # This window sees one row per task.
     earlier = Window.orderBy("shard_no").rowsBetween(Window.unboundedPreceding, -1)
     manifest = shards.withColumn("first_token", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
