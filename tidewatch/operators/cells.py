@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.text import strict_integer
 from tidewatch.operators.aggregates import latest
 from tidewatch.operators.joins import balanced_join
+from tidewatch.session import store
 
 CELL = ["row_key", "family", "qualifier"]
 VERSION_SCHEMA = """
@@ -54,7 +55,8 @@ def scan_family(cells: DataFrame, family: str, qualifiers: Sequence[str]) -> Dat
 
 def look_up_cells(gets: DataFrame, cells: DataFrame) -> DataFrame:
     """Answer each distinct get: whether its cell was ``found``, and the version and value."""
-    answered = balanced_join(gets.select("request_id", *CELL).distinct(), cells, CELL, "left")
+    # The join reads each side twice, first to find the hot cells.
+    answered = balanced_join(store(gets.select("request_id", *CELL).distinct()), store(cells), CELL, "left")
     return answered.select("request_id", F.col("version_ms").isNotNull().alias("found"), "version_ms", "cell_value")
 
 

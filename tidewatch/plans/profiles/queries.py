@@ -11,7 +11,7 @@ from tidewatch.functions.text import render
 from tidewatch.operators import profiles
 from tidewatch.operators.joins import cogroup, cogroup_pages
 from tidewatch.operators.ranking import number_rows
-from tidewatch.session import materialize, scratch_folder
+from tidewatch.session import materialize, scratch_folder, store
 from tidewatch.sources.exports import write_lines, write_table
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming.profiles import ProfileJoin, ProfileUpsert
@@ -56,7 +56,7 @@ def write_report(address_lines: DataFrame, phone_lines: DataFrame, output: str)
     write_table(short.select(*lines.columns, "reason"), f"{output}/rejected")
     write_table(_known_postcodes(address_lines), f"{output}/postcodes")
     addresses, phones = profiles.file_records(address_lines, "address"), profiles.file_records(phone_lines, "phone")
-    report = materialize(profiles.join_profiles(addresses, phones)).withColumn("html", render(profiles.PROFILE_HTML))
+    report = store(profiles.join_profiles(addresses, phones)).withColumn("html", render(profiles.PROFILE_HTML))
     write_lines(report, "html", f"{output}/html")
     return report
 
