@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import whole_text
+from tidewatch.llm.sampling import bounded_sample
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -25,6 +26,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     as 1. The bound is what allows the labels to be broadcast, so that only the sample's texts move.
     """
     usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
-    drawn = usable.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(drawn.limit(max_documents)), "doc_id")
+    drawn = bounded_sample(usable.groupBy("doc_id").agg(F.max("label").alias("label")), "doc_id", max_documents)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))

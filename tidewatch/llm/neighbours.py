@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.batches import pack, run_starts, unpack
 from tidewatch.llm.hilbert import Curves
+from tidewatch.llm.sampling import bounded_sample
 from tidewatch.operators.ranking import top_per_key
 from tidewatch.session import scratch_tables, store
 
@@ -67,7 +68,7 @@ def _usable(vectors: DataFrame, is_query: Column) -> tuple[DataFrame, _Layout]:
 
 
 def _sample(rows: DataFrame, count: int) -> pa.Table:
-    return rows.orderBy(F.hash("vec_id"), "vec_id").limit(count).toArrow()
+    return bounded_sample(rows, "vec_id", count).toArrow()
 
 
 def _nearest(queries: pa.Table, rows: pa.Table, layout: _Layout, k: int, near: np.ndarray | bool) -> pa.Table:
