@@ -28,8 +28,8 @@ THRESHOLD = 0.8
 class _PrefixJoin:
     """The steps of the join. ``keep`` stores the tables that are read twice.
 
-    Most joins here attach one stored row per key, so adaptive execution can split a hot key's rows. The one
-    that pairs many with many is salted.
+    Most joins here attach one small stored row per key, so adaptive execution can split a hot key's rows. Those
+    that pair many with many, or attach whole sets, are salted.
     """
 
     def __init__(self, docs: DataFrame, width: int, threshold: float, keep: Callable[[DataFrame], DataFrame]):
@@ -100,7 +100,7 @@ class _PrefixJoin:
                 yield pa.record_batch([batch["a"], batch["b"], *sizes], ["a", "b", "overlap", "union"])
 
         for end in ("a", "b"):
-            pairs = pairs.join(self.sets.toDF(end, f"set_{end}").hint("merge"), end)
+            pairs = balanced_join(pairs, self.sets.toDF(end, f"set_{end}"), [end])
         joined = pairs.select("a", "b", F.concat("set_a", "set_b").alias("both"))
         measured = joined.mapInArrow(measure, "a bigint, b bigint, overlap bigint, union bigint")
         part, whole = self.threshold.numerator, self.threshold.denominator
