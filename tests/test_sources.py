@@ -53,7 +53,8 @@ def test_a_keyed_table_merges_its_folders_and_removes_only_its_own(spark, table,
     sink = folders.KeyedTable(spark, str(tmp_path), COUNTS, add_up, fan_in=2)
     for batch_id in (1, 1, 3, 4, 0, 5, 6):
         sink.upsert(table(COUNTS, [("a", 1)]), batch_id)
-    assert entries(tmp_path) == ["batches=0-0", "batches=0-3", "batches=4-5", "batches=6-6"]
+    assert sorted(path.name for path in tmp_path.glob("batches=*")) == ["batches=0-3", "batches=4-5", "batches=6-6"]
+    assert entries(tmp_path / "_superseded") == ["batches=0-0"]
     assert_same_rows(sink.read(), [("a", 6), ("b", 1)])
     sink.upsert(table(COUNTS, []), 8, keep=F.col("total") > 1, compact=True)
     assert_same_rows(sink.read(), [("a", 6)])

@@ -31,7 +31,7 @@ class _FolderTable:
     ):
         self._spark, self._folder = spark, Folder(spark, path)
         self._schema, self._partition_by, self._form = StructType.fromDDL(schema), list(partition_by), form
-        self._made: dict[str, int] = {}
+        self._made: set[str] = set()
 
     def _commit(self, rows: DataFrame, name: str) -> None:
         attempt = f"_attempt-{uuid.uuid4().hex}"
@@ -47,13 +47,15 @@ class _FolderTable:
         reader = self._spark.read.format(self._form).schema(self._schema).option("basePath", self._folder.path)
         return reader.load(paths).select(*self._schema.names)
 
-    def _retire(self, made: str, needed: Iterable[str], batch_id: int) -> None:
-        """Remove the folders that this object wrote and that no recent batch has needed."""
-        self._made.update({name: batch_id for name in needed if name in self._made} | {made: batch_id})
-        for name, last_needed in list(self._made.items()):
-            if batch_id - last_needed > RETAINED_BATCHES:
+    def _retire(self, superseded: Iterable[str]) -> None:
+        """Remove the folders that this object wrote. Those of earlier runs are kept, out of every listing's way."""
+        for name in superseded:
+            if name in self._made:
+                self._made.remove(name)
                 self._folder.remove(name)
-                del self._made[name]
+            else:
+                self._folder.create("_superseded")
+                self._folder.rename(name, f"_superseded/{name}")
 
 
 class AppendTable(_FolderTable):
@@ -109,15 +111,12 @@ class KeyedTable(_FolderTable):
         if absorbed:
             rows = self._merge(rows.union(self._scan(span.name for span in absorbed)))
         name = _Span(absorbed[0].first if absorbed else batch_id, batch_id).name
-        self._commit(rows if keep is None else rows.where(keep), name)
-        self._retire(name, [span.name for span in spans], batch_id)
+        self._advance(rows if keep is None else rows.where(keep), name, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of this batch."""
         if all(span.last < batch_id for span in self._spans()):
-            name = _Span(0, batch_id).name
-            self._commit(rows, name)
-            self._retire(name, [span.name for span in self._spans(before=batch_id)], batch_id)
+            self._advance(rows, _Span(0, batch_id).name, batch_id)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table, or what it was ``before`` a batch, which is what that batch must build on.
@@ -130,11 +129,19 @@ class KeyedTable(_FolderTable):
             rows = rows.join(keys, keys.columns, "left_semi").select(*self._schema.names)
         return self._merge(rows).select(*self._schema.names) if len(spans) > 1 else rows
 
+    def _advance(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        self._commit(rows, name)
+        self._made.add(name)
+        horizon = batch_id - RETAINED_BATCHES
+        self._retire(span.name for span in set(self._listed()) - set(self._spans(horizon)) if span.last < horizon)
+
+    def _listed(self) -> list[_Span]:
+        return [_Span(*map(int, name.removeprefix("batches=").split("-"))) for name in self._folder.names()]
+
     def _spans(self, before: int | None = None) -> list[_Span]:
         """The folders that no later one has absorbed, oldest first."""
-        listed = [_Span(*map(int, name.removeprefix("batches=").split("-"))) for name in self._folder.names()]
         current: list[_Span] = []
-        for span in sorted(listed, key=lambda span: span.last):
+        for span in sorted(self._listed(), key=lambda span: span.last):
             if before is None or span.last < before:
                 current = [*(older for older in current if older.last < span.first), span]
         return current
@@ -159,7 +166,10 @@ class PartitionedTable(_FolderTable):
         touched = [row[0] for row in changes.select(self._partition).distinct().collect()] if current else []
         stored = self._scan(current).where(F.col(self._partition).isin(touched))
         self._commit(cluster_by(self._merge(changes.union(stored)), self._partition), f"batch_id={batch_id}")
-        self._retire(f"batch_id={batch_id}", [name.split("/")[0] for name in current], batch_id)
+        self._made.add(f"batch_id={batch_id}")
+        horizon = batch_id - RETAINED_BATCHES
+        old = {f"batch_id={done}" for done in self._batch_ids() if done < horizon}
+        self._retire(old - {name.split("/")[0] for name in self._current(horizon)})
 
     def read(self) -> DataFrame:
         return self._scan(self._current())
@@ -167,8 +177,8 @@ class PartitionedTable(_FolderTable):
     def _batch_ids(self) -> list[int]:
         return sorted(int(name.removeprefix("batch_id=")) for name in self._folder.names())
 
-    def _current(self) -> list[str]:
+    def _current(self, before: int | None = None) -> list[str]:
         """The newest folder of each partition."""
-        batches = [f"batch_id={batch_id}" for batch_id in self._batch_ids()]
+        batches = [f"batch_id={batch_id}" for batch_id in self._batch_ids() if before is None or batch_id < before]
         newest = {partition: batch for batch in batches for partition in self._folder.names(batch)}
         return [f"{batch}/{partition}" for partition, batch in newest.items()]
