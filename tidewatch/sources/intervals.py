@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tidewatch.sources.filesystem import Folder
 from tidewatch.sources.folders import AppendTable
+from tidewatch.sources.tables import from_rows
 
 
 class IntervalFolders:
@@ -41,12 +42,13 @@ class IntervalFolders:
         """The published rows of all intervals, or of those that begin at ``starts_ms``."""
         wanted = [self._name] if starts_ms is None else [f"{self._name}/start_ms={start}" for start in starts_ms]
         paths = [self._output / name for name in wanted if self._output.exists(name)]
-        reader = self._spark.read.format(self._form).schema(self._schema).option("lineSep", "\n")
-        rows = reader.load(paths, basePath=self._output / self._name) if paths else reader.load([])
+        if not paths:
+            return from_rows(self._spark, [], self._schema)
+        rows = self._spark.read.load(paths, self._form, self._schema, basePath=self._output / self._name, lineSep="\n")
         return rows.select(*StructType.fromDDL(self._schema).names)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The published rows of the intervals that occur in the ``start_ms`` of ``rows``."""
         if not self._output.exists(self._name):
-            return rows.select(*StructType.fromDDL(self._schema).names).limit(0)
+            return self.read([])
         return self.read(row.start_ms for row in rows.select("start_ms").distinct().collect())
