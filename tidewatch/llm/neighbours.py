@@ -11,6 +11,7 @@ queries are found by brute force, and the width is the least that would have cau
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,8 +27,13 @@ from tidewatch.llm.hilbert import Curves
 from tidewatch.llm.sampling import bounded_sample
 from tidewatch.operators.ranking import top_per_key
 from tidewatch.session import scratch_tables, store
+from tidewatch.sources.tables import from_rows
+
+log = logging.getLogger(__name__)
 
 ROWS_PER_RANGE = 4096
+# Each curve shuffles a copy of the vectors, so only a few are on the disks at a time.
+CURVES_PER_PASS = 3
 _QUERIES_PER_BLOCK = 256
 _LEAST_WINDOW_ROWS = 16
 _PAIR_COLUMNS = "query_id bigint, vec_id bigint, score double"
@@ -113,13 +119,13 @@ def _needed_reach(rows: DataFrame, queries: pa.Table, curves: Curves, layout: _L
 
 
 def _place(
-    batches: Iterator[pa.RecordBatch], curves: Curves, layout: _Layout, ranges: int, reach: float
+    batches: Iterator[pa.RecordBatch], curves: Curves, chosen: range, layout: _Layout, ranges: int, reach: float
 ) -> Iterator[pa.RecordBatch]:
-    """Send each row to its range on every curve, and each query to all ranges that its window touches."""
+    """Send each row to its range on the ``chosen`` curves, and each query to all ranges that its window touches."""
     for batch in batches:
         units, draws = layout.units(batch["vector"]), batch["draw"].to_numpy()
         reaches = reach * batch["is_query"].to_numpy(zero_copy_only=False)
-        for curve in range(len(curves)):
+        for curve in chosen:
             position = curves.positions(units, draws, curve)
             first, last = (np.clip((position + side * reaches) * ranges, 0, ranges - 1).astype(int) for side in (-1, 1))
             row = np.repeat(np.arange(len(batch)), last - first + 1)
@@ -162,6 +168,19 @@ def _search(
                 yield from _nearest(queries, rows, layout, k, near).select(["query_id", "vec_id", "score"]).to_batches()
 
 
+def _window_pairs(
+    rows: DataFrame, count: int, curves: Curves, layout: _Layout, reach: float, k: int
+) -> Iterator[DataFrame]:
+    """For each pass over a few curves, the best ``k`` rows of every query's windows."""
+    geometry = {"layout": layout, "ranges": max(int(0.5 / reach), count // ROWS_PER_RANGE + 1), "reach": reach}
+    both = rows.withColumn("is_query", F.lit(False)).union(rows.where("is_query"))
+    for first in range(0, len(curves), CURVES_PER_PASS):
+        chosen = range(len(curves))[first : first + CURVES_PER_PASS]
+        placed = both.mapInArrow(partial(_place, curves=curves, chosen=chosen, **geometry), _PLACED_COLUMNS)
+        ordered = placed.repartitionByRange("curve", "range").sortWithinPartitions("curve", "range", "is_query")
+        yield ordered.mapInArrow(partial(_search, k=k, **geometry), _PAIR_COLUMNS)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -186,19 +205,13 @@ def nearest_neighbours(
     with scratch_tables(vectors.sparkSession) as keep:
         rows, layout = _usable(vectors, is_query)
         rows = keep(rows)
-        count, queries = rows.count(), rows.where("is_query")
-        if count == 0:
-            pairs = vectors.sparkSession.createDataFrame([], _PAIR_COLUMNS)
-        else:
+        pairs = from_rows(vectors.sparkSession, [], _PAIR_COLUMNS)
+        if count := rows.count():
             curves = Curves.fit(layout.units(_sample(rows, sample_rows)["vector"]), n_curves)
-            needed = _needed_reach(rows, _sample(queries, sample_queries), curves, layout, k, recall)
+            needed = _needed_reach(rows, _sample(rows.where("is_query"), sample_queries), curves, layout, k, recall)
             reach = max(needed, max(_LEAST_WINDOW_ROWS, 2 * k) / count)
-            ranges = max(int(0.5 / reach), count // ROWS_PER_RANGE + 1)
-            geometry = {"layout": layout, "ranges": ranges, "reach": reach}
-
-            both = rows.withColumn("is_query", F.lit(False)).union(queries)
-            placed = both.mapInArrow(partial(_place, curves=curves, **geometry), _PLACED_COLUMNS)
-            ordered = placed.repartitionByRange("curve", "range").sortWithinPartitions("curve", "range", "is_query")
-            pairs = ordered.mapInArrow(partial(_search, k=k, **geometry), _PAIR_COLUMNS)
+            log.info("For a recall of %g on the sample, a window holds %.2g of the rows", recall, min(2 * reach, 1))
+            for found in _window_pairs(rows, count, curves, layout, reach, k):
+                pairs = pairs.union(keep(found))
         merged = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         return store(_ranked(merged, k).select("query_id", "rank", "vec_id", "score"))
