@@ -25,8 +25,8 @@ _STEPS_PER_JOB = 8
 _MAX_JOBS = 12
 # A tilt at which every document with a word is at its bound: dropped, or repeated the most.
 _FULL_TILT = 1000.0
-_PRIORITY_BITS = 48
-_SLOT_BITS = 16
+_PRIORITY_BITS = 40
+_SLOT_BITS = 10
 
 
 def _sized() -> list[Column]:
