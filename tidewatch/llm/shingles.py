@@ -175,7 +175,9 @@ def rare_first_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> Dat
     # Sorted, a partition is cut into the same chunks if its task has to run again.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     blocks = ordered.mapInArrow(partial(_post, width=width, buckets=buckets), _BLOCK_COLUMNS)
-    answers = blocks.groupBy("bucket").applyInArrow(lambda bucket: _count(bucket), _BLOCK_COLUMNS)
+    # Buckets are of equal size, so dealing them out in turn is more even than hashing them.
+    dealt = blocks.repartitionById(shuffle_partitions(docs), "bucket")
+    answers = dealt.groupBy("bucket").applyInArrow(lambda bucket: _count(bucket), _BLOCK_COLUMNS)
     return answers.groupBy("chunk").applyInArrow(lambda chunk: _prefixes(chunk, threshold), _PREFIX_COLUMNS)
 
 
