@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewatch.sources.filesystem import Folder
@@ -22,21 +23,25 @@ class IntervalFolders:
     def __init__(self, spark: SparkSession, output: Folder, name: str, schema: str, form: str = "parquet"):
         self._spark, self._output, self._name, self._form = spark, output, name, form
         self._schema = f"{schema}, start_ms bigint"
-        self._staged = AppendTable(spark, output / f"staged/{name}", self._schema, ["start_ms"], form)
+        staged = f"{self._schema}, batch_id bigint"
+        self._staged = AppendTable(spark, output / f"staged/{name}", staged, ["start_ms", "batch_id"], form)
 
     def stage(self, rows: DataFrame, batch_id: int) -> None:
-        self._staged.write(rows, batch_id)
+        self._staged.write(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def publish(self, batch_id: int, replace: bool = False) -> None:
         """Add each staged interval to the table, or let it ``replace`` what the table has for that interval."""
-        output, staged = self._output, f"staged/{self._name}/batch_id={batch_id}"
-        for interval in output.names(staged):
-            folder = f"{self._name}/{interval}"
-            for earlier in output.names(folder) if replace else ():
-                output.create(f"superseded/{folder}")
-                output.rename(f"{folder}/{earlier}", f"superseded/{folder}/{earlier}")
-            output.create(folder)
-            output.rename(f"{staged}/{interval}", f"{folder}/batch_id={batch_id}")
+        output, batch = self._output, f"batch_id={batch_id}"
+        output.create(self._name)
+        for interval in output.names(f"staged/{self._name}/{batch}"):
+            staged, folder = f"staged/{self._name}/{batch}/{interval}", f"{self._name}/{interval}"
+            if not output.exists(folder):
+                output.rename(staged, folder)
+            elif output.exists(f"{staged}/{batch}"):
+                for earlier in output.names(folder) if replace else ():
+                    output.create(f"superseded/{folder}")
+                    output.rename(f"{folder}/{earlier}", f"superseded/{folder}/{earlier}")
+                output.rename(f"{staged}/{batch}", f"{folder}/{batch}")
 
     def read(self, starts_ms: Iterable[int] | None = None) -> DataFrame:
         """The published rows of all intervals, or of those that begin at ``starts_ms``."""
