@@ -57,7 +57,8 @@ def test_only_active_users_are_rewritten_and_may_end_up_empty(table):
 
 @pytest.mark.parametrize("batches", [1, 5])
 def test_the_history_store_equals_rewriting_on_every_event(spark, table, tmp_path, events, batches):
-    job = deliver(lambda: UserHistories(spark, str(tmp_path), Retention(cap=3)), in_batches(table, events, batches))
+    feed = in_batches(table, events, batches)
+    job = deliver(lambda: UserHistories(spark, str(tmp_path), retention=Retention(cap=3)), feed)
     assert_same_rows(job.result(), models.user_histories(events, at(days=30), cap=3))
     assert rows_of(job.rejected.read().select("msg_id", "reason")) == [(-1, "short")]
 

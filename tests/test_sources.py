@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, rows_of
 from tidewatch.operators.aggregates import sum_by_key
 from tidewatch.sources import exports, folders, kafka
+from tidewatch.sources.buckets import BucketedTable
 from tidewatch.sources.clients import folder_writer, write_in_chunks
 from tidewatch.sources.feeds import open_feed, shape_messages
 from tidewatch.sources.jdbc import JdbcTable
@@ -61,6 +62,37 @@ def test_a_keyed_table_merges_its_folders_and_removes_only_its_own(spark, table,
     assert_same_rows(sink.read(before=8), [("a", 6), ("b", 1)])
 
 
+def test_a_bucketed_table_never_rewrites_all_its_buckets_at_once(spark, table, tmp_path):
+    sink = BucketedTable(spark, str(tmp_path), COUNTS, "word", add_up, buckets=4)
+    idle, busy = ([(f"{kind}{number}", 1) for number in range(20)] for kind in ("idle", "busy"))
+    sink.upsert(table(COUNTS, idle), 0)
+    # Each bucket's 64th turn, which reaches back to the start, falls on one of these batches.
+    for batch_id in (57, 59, 61, 61, 63):
+        sink.upsert(table(COUNTS, busy), batch_id)
+    assert_same_rows(sink.read(), idle + [(word, 4) for word, _ in busy])
+    rewritten = spark.read.parquet(str(tmp_path)).where(F.col("word").startswith("idle") & (F.col("batch_id") > 0))
+    assert_same_rows(rewritten.select("batch_id", "bucket").distinct(), [(57, 3), (59, 2), (61, 1), (63, 0)])
+
+
+def test_a_bucketed_table_stays_whole_while_its_folders_retire(spark, table, tmp_path, monkeypatch):
+    def opened(buckets=2):
+        return BucketedTable(spark, str(tmp_path), COUNTS, "word", add_up, buckets)
+
+    monkeypatch.setattr(folders, "RETAINED_BATCHES", 0)
+    assert rows_of(opened().read()) == []
+    ones = table(COUNTS, [(word, 1) for word in [*"abcdefg", None]])
+    opened().upsert(ones, 0)
+    sink = opened()
+    for batch_id in range(1, 7):
+        sink.upsert(ones, batch_id)
+        assert_same_rows(opened().read(), ones.withColumn("total", F.lit(batch_id + 1)))
+    assert entries(tmp_path / "_superseded") == ["batch_id=0"]
+    assert sorted(path.name for path in tmp_path.glob("batch_id=*")) == ["batch_id=3", "batch_id=5", "batch_id=6"]
+    assert rows_of(sink.read(keys=table("word string", [("a",), ("z",)]))) == [("a", 7)]
+    with pytest.raises(ValueError, match="not written with 3 buckets"):
+        opened(3)
+
+
 def test_a_partitioned_table_rewrites_only_what_a_load_touches(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "RETAINED_BATCHES", 0)
     sink = folders.PartitionedTable(spark, str(tmp_path), COUNTS, "word", add_up)

@@ -21,6 +21,7 @@ from tidewatch.plans.lines.queries import count_text
 from tidewatch.plans.pages.queries import REVIEW_CLASS, REVIEW_CONTAINER, harvest_reviews
 from tidewatch.plans.profiles.queries import write_report
 from tidewatch.session import build_session
+from tidewatch.sources.buckets import BUCKETS
 from tidewatch.sources.feeds import FOLDER_FORMATS, holds_bare_lines, interleave, is_folder, open_feed
 from tidewatch.sources.jdbc import JdbcTable
 from tidewatch.sources.kafka import SCHEME, KafkaTopic
@@ -47,7 +48,7 @@ JOBS: dict[str, tuple[type[StreamJob], str, list[str]]] = {
     "topic-relay": (TopicRelay, "review_feed", ["topic", "rate"]),
     "daily-word-frequency": (DailyWordFrequency, "comment_feed", ["lexicon", "watch_words", "count_database"]),
     "watch-word-totals": (WatchWordTotals, "comment_feed", ["lexicon", "watch_words"]),
-    "user-histories": (UserHistories, "behavior_feed", []),
+    "user-histories": (UserHistories, "behavior_feed", ["buckets"]),
     "frequency-buffers": (FrequencyBuffers, "behavior_feed", []),
     "folder-tail": (FolderTail, "log_lines", []),
     "log-triage": (LogTriage, "log_lines", ["log_database"]),
@@ -82,6 +83,7 @@ OPTIONAL_ARGUMENTS = {
     "log_database": "also store the important lines in jdbc:<url>#<table>",
     "message_database": "send the messages to jdbc:<url>#<table> instead of the output folder",
     "rate": f"the most records to publish in three seconds (default: {RELAY_RATE})",
+    "buckets": f"into how many buckets users are hashed, fixed by the first run (default: {BUCKETS})",
     "count_database": "keep the counts in jdbc:<url>#<table> instead of the output folder",
     "lateness": "seconds after which a window is closed and later lines are kept aside (default: never)",
 }
@@ -116,7 +118,7 @@ def _job_argument(spark: SparkSession, options: Namespace, name: str) -> object:
             return JdbcTable(spark, value, options.output, keys=ALARM_KEY, revise=ALARM_COUNTS)
         case "log_database" | "message_database":
             return JdbcTable(spark, value, options.output)
-        case "rate":
+        case "rate" | "buckets":
             return int(value)
         case "lateness":
             return timedelta(seconds=float(value))

@@ -159,7 +159,7 @@ def user_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history store after the whole feed has streamed through it."""
-    return replay(_feed(spark, data_dir), lambda output: UserHistories(spark, output, RETENTION)).result()
+    return replay(_feed(spark, data_dir), lambda output: UserHistories(spark, output, retention=RETENTION)).result()
 
 
 def frequency_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:

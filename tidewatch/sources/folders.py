@@ -25,7 +25,7 @@ RETAINED_BATCHES = 100
 Merge = Callable[[DataFrame], DataFrame]
 
 
-class _FolderTable:
+class FolderTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), form: str = "parquet"
     ):
@@ -47,6 +47,9 @@ class _FolderTable:
         reader = self._spark.read.format(self._form).schema(self._schema).option("basePath", self._folder.path)
         return reader.load(paths).select(*self._schema.names)
 
+    def _batch_ids(self) -> list[int]:
+        return sorted(int(name.removeprefix("batch_id=")) for name in self._folder.names())
+
     def _retire(self, superseded: Iterable[str]) -> None:
         """Remove the folders that this object wrote. Those of earlier runs are kept, out of every listing's way."""
         for name in superseded:
@@ -58,7 +61,7 @@ class _FolderTable:
                 self._folder.rename(name, f"_superseded/{name}")
 
 
-class AppendTable(_FolderTable):
+class AppendTable(FolderTable):
     """Rows that are only added, in one ``batch_id=N`` folder per batch. Any Spark job can read it."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -80,7 +83,7 @@ class _Span(NamedTuple):
         return f"batches={self.first}-{self.last}"
 
 
-class KeyedTable(_FolderTable):
+class KeyedTable(FolderTable):
     """Upserts whose cost follows the size of the batch rather than that of the table.
 
     ``merge`` combines rows of equal key, for example by sum or newest version, and must be associative. A
@@ -147,7 +150,7 @@ class KeyedTable(_FolderTable):
         return current
 
 
-class PartitionedTable(_FolderTable):
+class PartitionedTable(FolderTable):
     """A table that is stored merged, where a batch rewrites only the partitions that it touches.
 
     It suits summaries by day or month: few partitions, of which only the newest still change.
@@ -174,9 +177,6 @@ class PartitionedTable(_FolderTable):
     def read(self) -> DataFrame:
         return self._scan(self._current())
 
-    def _batch_ids(self) -> list[int]:
-        return sorted(int(name.removeprefix("batch_id=")) for name in self._folder.names())
-
     def _current(self, before: int | None = None) -> list[str]:
         """The newest folder of each partition."""
         batches = [f"batch_id={batch_id}" for batch_id in self._batch_ids() if before is None or batch_id < before]

@@ -10,6 +10,7 @@ from tidewatch.operators.behavior import accepted_events, parse_events, valid_ev
 from tidewatch.operators.expiry import is_alive
 from tidewatch.operators.history import HISTORY_TYPE, STORE_KEY_SUFFIX, Retention
 from tidewatch.operators.joins import lookup_table
+from tidewatch.sources.buckets import BUCKETS, BucketedTable
 from tidewatch.sources.clients import OpenWriter, write_in_chunks
 from tidewatch.sources.exports import rejected
 from tidewatch.sources.folders import KeyedTable
@@ -25,20 +26,27 @@ def _keyed(histories: DataFrame) -> DataFrame:
 class UserHistories(StreamJob):
     """Keep each user's newest events per item in a keyed table that forgets idle users.
 
-    A batch upserts only the users it holds and need not read the table to do so. Expired and empty histories
-    are never returned, and leave the files once their folder is merged after their expiry. The clock is the
-    latest arrival seen.
+    A batch upserts only the users it holds and need not read the table to do so. Users lie in ``buckets`` that
+    take turns at being merged, so choose enough of them for a batch to rewrite one in time. Expired and empty
+    histories are never returned, and leave the files once their bucket is merged after their expiry. The clock is
+    the latest arrival seen.
 
     To mirror the table in a key-value store, pass its client as ``store``. It gets each batch's changed rows,
     and should set ``store_key`` until ``expires_at``, or delete it if the history is empty.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, retention: Retention = Retention(), store: OpenWriter | None = None
+        self,
+        spark: SparkSession,
+        output: str,
+        buckets: int | None = None,
+        retention: Retention = Retention(),
+        store: OpenWriter | None = None,
     ):
         super().__init__(spark, output)
         schema = f"user_name string, history {HISTORY_TYPE}, created_at timestamp, expires_at timestamp"
-        self.histories = KeyedTable(spark, self.output / "histories", schema, retention.merge, fan_in=2)
+        buckets = BUCKETS if buckets is None else buckets
+        self.histories = BucketedTable(spark, self.output / "histories", schema, "user_name", retention.merge, buckets)
         self.clock = KeyedTable(spark, self.output / "clock", "arrived_at timestamp")
         self.rejected = self.reject_table(SCHEMAS["behavior_feed"])
         self._retention, self._store = retention, store
