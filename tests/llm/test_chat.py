@@ -4,9 +4,10 @@ import hashlib
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, prose, stored_rows
-from tests.support import assert_same_rows, random_texts, rows_of
+from tests.support import assert_same_rows, plan_of, random_texts, rows_of
 from tidewatch.llm.bpe import encode_texts, read_ranks
 from tidewatch.llm.chat import Budget, digest_windows, format_conversations
 from tidewatch.llm.chat_template import parse_turns
@@ -69,6 +70,27 @@ def test_a_long_conversation_keeps_its_system_turn_and_history_within_the_budget
     assert_same_rows(read_back(windows), digests(rows))
 
 
+def test_short_and_long_conversations_read_back_wherever_their_windows_lie(table, ranks, join_strategy):
+    lengths = {1: 1, 2: 7, 3: 8, 4: 9, None: 30}
+    roles = ["system", *["user", "assistant"] * 15]
+    rows = [(conv_id, n, roles[n], prose(8, n)) for conv_id, length in lengths.items() for n in range(length)]
+    windows = format_conversations(table(TURNS, rows).repartition(3), ranks, Budget(90), section_turns=8)
+    assert_same_rows(windows.select("conv_id", "conv_turns").distinct(), lengths.items())
+    assert_same_rows(read_back(windows), digests(rows))
+    assert_same_rows(read_back(windows.repartition(3).sortWithinPartitions(F.hash("text"))), digests(rows))
+
+
+def test_a_lost_window_shows_in_the_digest(table, ranks):
+    rows = [(1, number, "assistant", prose(30, number)) for number in range(3)]
+    windows = format_conversations(table(TURNS, rows), ranks, Budget(10))
+    assert_same_rows(read_back(windows.where("first_turn != 1")), digests(rows[::2]))
+
+
+def test_ordinary_conversations_are_shuffled_once(table, ranks):
+    rows = [(number // 4, number, "user", "hi") for number in range(20)]
+    assert plan_of(format_conversations(table(TURNS, rows), ranks)).count("Exchange hashpartitioning") == 1
+
+
 def test_a_turn_beyond_the_budget_stays_whole_and_is_flagged(table, ranks):
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", prose(100, 0)), (1, 2, "user", "bye")]
     found = format_conversations(table(TURNS, rows), ranks, Budget(40)).select("first_turn", "n_turns", "over_budget")

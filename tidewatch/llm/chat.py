@@ -1,20 +1,20 @@
 """Conversations as training windows that fit a token budget, with a loss mask over each answer exactly once.
 
-Turns are formatted and counted where they lie. Prefix sums of their tokens then choose the spans, within
-sections of a bounded number of turns, so a very long conversation is shared among tasks.
+Prefix sums of the turns' tokens choose the spans, within sections of a bounded number of turns. An ordinary
+conversation is one section, and its text is shuffled once. A longer one is numbered first and then shared among tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate, chain, groupby, islice
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,14 +22,16 @@ from pyspark.sql.types import StructType
 from tidewatch.llm.bpe import encode_texts
 from tidewatch.llm.chat_template import ASSISTANT, SYSTEM, parse_turns, turn_parts, unescape
 from tidewatch.llm.columns import whole_text
+from tidewatch.operators.joins import lookup_table
 from tidewatch.operators.ranking import running_sum
 from tidewatch.session import store
 
 TURNS_PER_SECTION = 512
 _ROWS_PER_BATCH = 256
+_SECTION = ("conv_id", "section")
 _WINDOW_COLUMNS = (
-    "conv_id bigint, first_turn bigint, n_turns int, n_context_turns int, n_tokens bigint, over_budget boolean, "
-    "text string, loss_spans array<struct<start: bigint, end: bigint>>"
+    "conv_id bigint, conv_turns bigint, first_turn bigint, n_turns int, n_context_turns int, n_tokens bigint, "
+    "over_budget boolean, text string, loss_spans array<struct<start: bigint, end: bigint>>"
 )
 _DIGEST_COLUMNS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -66,21 +68,25 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
 
 
-def _batches(records: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(records, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, schema)
+def _map_records(rows: DataFrame, step: Callable[[Iterator[dict]], Iterator[dict]], schema: StructType) -> DataFrame:
+    """Stream each partition through ``step``, a few rows at a time."""
+    arrow_schema = to_arrow_schema(schema)
 
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = step(_records(batches))
+        while some := list(islice(records, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-def _numbered_turns(conversations: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    return rows.mapInArrow(mapped, schema)
+
+
+def _formatted(numbered: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Each turn's ``position`` from 0, formatted ``text``, ``n_tokens``, and the part of the text that it says."""
-    rows = conversations.select(
-        F.col("conv_id").cast("long"), "turn", whole_text("role").alias("role"), whole_text().alias("text")
-    )
-    numbered = running_sum(rows, "count", F.lit(1), ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
     opener, said, closer = turn_parts(F.col("role"), F.col("text"))
     formatted = numbered.select(
         "conv_id",
-        (F.col("count") - 1).alias("position"),
+        "conv_turns",
+        (F.col("count").cast("long") - 1).alias("position"),
         "role",
         F.length(opener).alias("said_start"),
         F.length(said).alias("said_length"),
@@ -89,26 +95,46 @@ def _numbered_turns(conversations: DataFrame, ranks: Mapping[bytes, int]) -> Dat
     return encode_texts(formatted, ranks, ["n_tokens"], keep=formatted.columns)
 
 
-def _sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataFrame:
-    """Each section's ``turns`` in order, after the system turn and the history that it borrows from earlier."""
-    position, turn = F.col("position"), F.struct(*turns.drop("conv_id").columns).alias("turn")
+def _dealt_into_sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataFrame:
+    """Each section's turns in order, after the system turn and the history that it borrows from earlier."""
+    position = F.col("position")
     own, following = F.floor(position / section_turns), F.floor((position + history_turns) / section_turns)
     is_system = (position == 0) & (F.col("role") == SYSTEM)
-    sections = F.sequence(own, F.when(is_system, own).otherwise(following))
-    dealt = turns.select("conv_id", F.explode(sections).alias("section"), turn)
+    dealt = turns.withColumn("section", F.explode(F.sequence(own, F.when(is_system, own).otherwise(following))))
 
-    later = turns.where((position > 0) & (position % section_turns == 0)).select("conv_id", own.alias("section"))
-    systems = turns.where(is_system).select(F.col("conv_id").alias("owner"), turn)
-    lent = later.join(systems, F.col("conv_id").eqNullSafe(F.col("owner"))).drop("owner")
-    return dealt.union(lent).groupBy("conv_id", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    openings = turns.where((position > 0) & (position % section_turns == 0))
+    later = openings.select(F.col("conv_id").alias("owner"), own.alias("section"))
+    lent = turns.where(is_system).join(later, F.col("conv_id").eqNullSafe(F.col("owner"))).drop("owner")
+    return dealt.unionByName(lent).repartition(*_SECTION).sortWithinPartitions(*_SECTION, "position")
 
 
-def _window(conv_id: int | None, context: list[dict], fresh: list[dict], budget: Budget) -> dict:
+def _sections(conversations: DataFrame, ranks: Mapping[bytes, int], budget: Budget, section_turns: int) -> DataFrame:
+    """The formatted turns, those of one ``section`` of a conversation together and in order."""
+    rows = conversations.select(
+        F.col("conv_id").cast("long"), "turn", whole_text("role").alias("role"), whole_text().alias("text")
+    )
+    lengths = rows.groupBy(F.col("conv_id").alias("owner")).agg(F.count("*").alias("conv_turns"))
+    long = lookup_table(lengths.where(F.col("conv_turns") > section_turns))
+    is_long, order = F.col("conv_id").eqNullSafe(F.col("owner")), [F.asc_nulls_last("turn"), "role", "text"]
+
+    in_order = Window.partitionBy("conv_id").orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"count": F.row_number().over(in_order), "conv_turns": F.count("*").over(whole)}
+    short = rows.join(long, is_long, "left_anti").withColumns(counts).sortWithinPartitions("conv_id", *order)
+    undivided = _formatted(short, ranks).withColumn("section", F.lit(0))
+    if long.isEmpty():
+        return undivided
+    turns = store(_formatted(running_sum(rows.join(long, is_long), "count", F.lit(1), ["conv_id"], order), ranks))
+    return undivided.unionByName(_dealt_into_sections(turns, budget.history_turns, section_turns))
+
+
+def _window(context: list[dict], fresh: list[dict], budget: Budget) -> dict:
     starts = accumulate((len(turn["text"]) for turn in fresh), initial=sum(len(turn["text"]) for turn in context))
     answers = [(at + turn["said_start"], turn) for at, turn in zip(starts, fresh) if turn["role"] == ASSISTANT]
     tokens = sum(turn["n_tokens"] for turn in context + fresh)
     return {
-        "conv_id": conv_id,
+        "conv_id": fresh[0]["conv_id"],
+        "conv_turns": fresh[0]["conv_turns"],
         "first_turn": fresh[0]["position"],
         "n_turns": len(fresh),
         "n_context_turns": len(context),
@@ -119,19 +145,19 @@ def _window(conv_id: int | None, context: list[dict], fresh: list[dict], budget:
     }
 
 
-def _section_windows(section: dict, budget: Budget, section_turns: int) -> Iterator[dict]:
-    turns, first = section["turns"], section["section"] * section_turns
+def _section_windows(turns: list[dict], budget: Budget, section_turns: int) -> Iterator[dict]:
+    first = turns[0]["section"] * section_turns
     system = turns[:1] if (turns[0]["position"], turns[0]["role"]) == (0, SYSTEM) else []
     others = turns[len(system) :]
     borrowed = sum(turn["position"] < first for turn in others)
     if first == 0 and not others:
-        yield _window(section["conv_id"], [], system, budget)
+        yield _window([], system, budget)
     reserved = sum(turn["n_tokens"] for turn in system)
     for history, start, stop in budget.spans([turn["n_tokens"] for turn in others], borrowed, reserved):
         if first == start == 0:
-            yield _window(section["conv_id"], [], system + others[:stop], budget)
+            yield _window([], system + others[:stop], budget)
         else:
-            yield _window(section["conv_id"], system + others[history:start], others[start:stop], budget)
+            yield _window(system + others[history:start], others[start:stop], budget)
 
 
 def format_conversations(
@@ -146,21 +172,20 @@ def format_conversations(
     conversation opens with one, and some history. Then come ``n_turns`` new ones, from turn number ``first_turn``
     on. ``loss_spans`` are the code points, end excluded, of what the assistant says in the new turns. ``n_tokens``
     counts by the BPE vocabulary ``ranks``. No turn is ever cut: a window that one overfills is ``over_budget``. A
-    new window also begins every ``section_turns`` turns.
+    new window also begins every ``section_turns`` turns. ``conv_turns`` is the length of the whole conversation.
 
     A null text or role is empty. Rows go by ``turn``, null last, then by role and text; repeated rows all count.
     Rows with a null ``conv_id`` are one conversation. Other columns are ignored.
     """
     if budget.tokens < 1 or not 0 <= budget.history_turns < section_turns or section_turns < 2:
         raise ValueError("a window needs a positive budget, and a section two turns or more and more than the history")
-    sections = _sections(store(_numbered_turns(conversations, ranks)), budget.history_turns, section_turns)
-    schema = to_arrow_schema(StructType.fromDDL(_WINDOW_COLUMNS))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = (_section_windows(section, budget, section_turns) for section in _records(batches))
-        return _batches(chain.from_iterable(windows), schema)
+    def cut(turns: Iterator[dict]) -> Iterator[dict]:
+        for _, section in groupby(turns, itemgetter(*_SECTION)):
+            yield from _section_windows(list(section), budget, section_turns)
 
-    return sections.mapInArrow(cut, _WINDOW_COLUMNS)
+    sections = _sections(conversations, ranks, budget, section_turns)
+    return _map_records(sections, cut, StructType.fromDDL(_WINDOW_COLUMNS))
 
 
 def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
@@ -179,18 +204,35 @@ def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
 
 
+def _digest_in_place(windows: Iterator[dict]) -> Iterator[dict]:
+    """A ``digest`` for each short conversation whose windows all lie together. Any other ``window`` is passed on."""
+    for (conv_id, length), run in groupby(windows, itemgetter("conv_id", "conv_turns")):
+        if length <= TURNS_PER_SECTION:
+            run = sorted(run, key=itemgetter("first_turn"))
+            if sum(window["n_turns"] for window in run) == length:
+                yield {"conv_id": conv_id, "digest": _digest(conv_id, run)}
+                continue
+        yield from ({"conv_id": conv_id, "window": window} for window in run)
+
+
+def _digest_the_rest(parts: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, done), run in groupby(parts, lambda part: (part["conv_id"], part["window"] is None)):
+        if done:
+            yield from map(itemgetter("digest"), run)
+        else:
+            yield _digest(conv_id, map(itemgetter("window"), run))
+
+
 def digest_windows(windows: DataFrame) -> DataFrame:
     """Read formatted windows back, to audit them against their source. One row per ``conv_id``.
 
     ``turns_sha256`` digests role, line feed, text and line feed of each of the ``n_turns`` turns. ``loss_sha256``
-    digests the ``loss_chars`` code points under the loss masks, unescaped. A digest is sequential by nature, so
-    a conversation's windows stream through one task, in constant memory.
+    digests the ``loss_chars`` code points under the loss masks, unescaped. The windows may lie in any order, but
+    only those of long or scattered conversations are shuffled. A digest is sequential by nature, so each of these
+    streams through one task, in constant memory.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DIGEST_COLUMNS))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((_digest(*group) for group in groupby(_records(batches), itemgetter("conv_id"))), schema)
-
-    needed = windows.select("conv_id", "first_turn", "n_context_turns", "text", "loss_spans")
-    ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.mapInArrow(digest, _DIGEST_COLUMNS)
+    window, digest = StructType.fromDDL(_WINDOW_COLUMNS), StructType.fromDDL(_DIGEST_COLUMNS)
+    part = StructType().add("conv_id", "long").add("digest", digest).add("window", window)
+    parts = _map_records(windows.select(*window.names), _digest_in_place, part)
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "window.first_turn")
+    return _map_records(ordered, _digest_the_rest, digest)
