@@ -13,10 +13,11 @@ from tidewatch.operators.aggregates import time_range
 from tidewatch.operators.layout import balanced_shards, spread
 from tidewatch.operators.segmentation import Lexicon, lexicon_entries, reestimate_lexicon
 from tidewatch.session import materialize, scratch_folder
+from tidewatch.sources.feeds import stream_table
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming.comments import DailyWordFrequency, WatchWordTotals, daily_count_table
 from tidewatch.streaming.job import Reloading
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.replay import drain
 
 NEW_LOAD = timedelta(days=7)
 
@@ -99,12 +100,12 @@ def daily_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_word_frequency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored number of comments per watched word and day of arrival, after streaming all comments."""
     lexicon, words = _lexicon(spark, data_dir), Reloading(lambda: _watch_words(spark, data_dir), comments.WATCH_RELOAD)
-    feed = read_table(spark, data_dir, "comment_feed").select("arrived_at", "body")
-    return replay(feed, lambda output: DailyWordFrequency(spark, output, lexicon, words)).result()
+    feed = stream_table(spark, data_dir, "comment_feed").select("arrived_at", "body")
+    return drain(feed, lambda output: DailyWordFrequency(spark, output, lexicon, words)).result()
 
 
 def watch_word_reload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments per watched word when a new word counts only from the next reload of the list."""
     lexicon, words = _lexicon(spark, data_dir), Reloading(lambda: _watch_words(spark, data_dir), comments.WATCH_RELOAD)
-    feed = read_table(spark, data_dir, "comment_feed").select("arrived_at", "body")
-    return replay(feed, lambda output: WatchWordTotals(spark, output, lexicon, words)).result()
+    feed = stream_table(spark, data_dir, "comment_feed").select("arrived_at", "body")
+    return drain(feed, lambda output: WatchWordTotals(spark, output, lexicon, words)).result()

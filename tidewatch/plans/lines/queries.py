@@ -14,10 +14,11 @@ from tidewatch.operators import offsets, words
 from tidewatch.operators.aggregates import time_range
 from tidewatch.session import scratch_folder
 from tidewatch.sources.exports import write_table
+from tidewatch.sources.feeds import stream_table
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming import lines, topics
 from tidewatch.streaming.job import StreamJob
-from tidewatch.streaming.replay import loads_by_arrival, loads_by_offset, replay
+from tidewatch.streaming.replay import drain, loads_by_arrival, loads_by_offset, replay
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,11 @@ def _streamed(table: DataFrame, job: type[StreamJob]) -> DataFrame:
     return replay(table, lambda output: job(table.sparkSession, output)).result()
 
 
+def _in_any_order(spark: SparkSession, data_dir: str, job: type[StreamJob]) -> DataFrame:
+    stream = stream_table(spark, data_dir, "text_lines").select("arrived_at", "line")
+    return drain(stream, lambda output: job(spark, output)).result()
+
+
 def count_text(text: DataFrame) -> DataFrame:
     """The occurrences of each word in a table of lines. The number of lines is logged."""
     log.info("Counting the words of %d lines", text.count())
@@ -68,7 +74,7 @@ def topic_replay_from_offsets(
 
 def socket_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of each second of the line stream."""
-    return _streamed(_timed_lines(spark, data_dir), lines.LiveWordCount)
+    return _in_any_order(spark, data_dir, lines.LiveWordCount)
 
 
 def folder_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +84,7 @@ def folder_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_line_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of each whole line over the last 20 seconds, every 10 seconds."""
-    return _streamed(_timed_lines(spark, data_dir), lines.SlidingLineCounts)
+    return _in_any_order(spark, data_dir, lines.SlidingLineCounts)
 
 
 def closed_window_counts_stream(spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS) -> DataFrame:
@@ -99,7 +105,7 @@ def running_line_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def word_count_cells_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cell per word, holding its count in the latest two seconds in which it occurred."""
-    return _streamed(_timed_lines(spark, data_dir), lines.WordCountCells)
+    return _in_any_order(spark, data_dir, lines.WordCountCells)
 
 
 def frequent_words_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:

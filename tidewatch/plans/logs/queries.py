@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.joins import lookup_table
 from tidewatch.operators.logs import error_rates, parse_logs
+from tidewatch.sources.feeds import stream_table
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming.logs import FolderTail, LogTriage
-from tidewatch.streaming.replay import SUBSCRIPTION_DELAY, loads_after, replay
+from tidewatch.streaming.replay import SUBSCRIPTION_DELAY, drain, loads_after, replay
 
 
 def log_triage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of warnings and errors after all log files have landed."""
-    return replay(read_table(spark, data_dir, "log_lines"), lambda output: LogTriage(spark, output)).result()
+    return drain(stream_table(spark, data_dir, "log_lines"), lambda output: LogTriage(spark, output)).result()
 
 
 def folder_tail_stream(spark: SparkSession, data_dir: str, delay: timedelta = SUBSCRIPTION_DELAY) -> DataFrame:

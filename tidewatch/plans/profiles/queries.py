@@ -13,9 +13,10 @@ from tidewatch.operators.joins import cogroup, cogroup_pages
 from tidewatch.operators.ranking import number_rows
 from tidewatch.session import materialize, scratch_folder, store
 from tidewatch.sources.exports import write_lines, write_table
+from tidewatch.sources.feeds import stream_table
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming.profiles import ProfileJoin, ProfileUpsert
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.replay import drain, replay
 
 log = logging.getLogger(__name__)
 
@@ -142,4 +143,5 @@ def profile_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's latest address and phone from the tagged topic, even if they came far apart."""
-    return replay(_lines(spark, data_dir, "topic"), lambda output: ProfileUpsert(spark, output)).result()
+    topic = stream_table(spark, data_dir, "profile_lines").where(F.col("origin") == "topic")
+    return drain(topic, lambda output: ProfileUpsert(spark, output)).result()

@@ -18,9 +18,10 @@ from tidewatch.operators.learning import split_by_time
 from tidewatch.operators.segmentation import Lexicon, dictionary_entries, lexicon_entries
 from tidewatch.session import scratch_folder
 from tidewatch.sources.exports import write_table
+from tidewatch.sources.feeds import stream_table
 from tidewatch.sources.tables import read_dimension, read_lines, read_table, table_path
 from tidewatch.streaming.job import Reloading
-from tidewatch.streaming.replay import SUBSCRIPTION_DELAY, loads_after, replay
+from tidewatch.streaming.replay import SUBSCRIPTION_DELAY, drain, loads_after, replay
 from tidewatch.streaming.reviews import RELAY_RATE, GameNaming, RepeatedReviewFilter, ReviewIntake, TopicRelay
 
 log = logging.getLogger(__name__)
@@ -65,14 +66,15 @@ def review_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the intake job publishes for the raw feed: the valid reviews of monitored games, segmented."""
     games = Reloading(lambda: reviews.game_lookup(read_table(spark, data_dir, "monitor_games")), reviews.GAME_RELOAD)
     lexicon = Lexicon.from_word_lists(read_table(spark, data_dir, "word_lists"))
-    job = replay(_feed(spark, data_dir), lambda output: ReviewIntake(spark, output, games, lexicon))
+    feed = stream_table(spark, data_dir, "review_feed")
+    job = drain(feed, lambda output: ReviewIntake(spark, output, games, lexicon))
     return job.result().drop("arrived_at", "payload")
 
 
 def game_reload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid reviews whose game was on the hourly reloaded list when they arrived, with that entry."""
     games = Reloading(lambda: reviews.game_timeline(read_table(spark, data_dir, "monitor_games")), reviews.GAME_RELOAD)
-    return replay(_feed(spark, data_dir), lambda output: GameNaming(spark, output, games)).result()
+    return drain(stream_table(spark, data_dir, "review_feed"), lambda output: GameNaming(spark, output, games)).result()
 
 
 def repeated_review_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import urlsplit
@@ -13,12 +14,15 @@ from pyspark.sql.types import StructType
 
 from tidewatch.operators.reviews import decode_messages
 from tidewatch.sources import kafka
-from tidewatch.sources.tables import SCHEMAS
+from tidewatch.sources.filesystem import Folder
+from tidewatch.sources.tables import SCHEMAS, table_path
 
 SOCKET_SCHEME = "socket://"
 FOLDER_FORMATS = ("parquet", "json", "text", "messages")
 # Spark would ignore a new file that was written over a week before the newest, as in an archive that is moved in.
 _ANY_FILE_AGE = "3650000d"
+# Jobs may cache a micro-batch, so how much of a stored table it takes follows the cluster.
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def _folder_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
@@ -33,6 +37,18 @@ def stream_folder(
     return _folder_reader(spark, max_files).format(form).schema(schema).load(path)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder, streamed from its own files. They come whole, in no particular order."""
+    path = table_path(data_dir, name)
+    if Folder(spark, path).is_file():
+        # Spark watches folders and patterns only. Braces make a pattern that matches just this file.
+        folder, file_name = posixpath.split(path)
+        path = f"{folder}/{{{file_name}}}"
+    per_batch = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(path)
+
+
 def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The lines of each new text file under ``path``. They arrive at the time their file was written."""
     return (

@@ -19,6 +19,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._to_path(self / name))
 
+    def is_file(self, name: str = "") -> bool:
+        return self._files.isFile(self._to_path(self / name))
+
     def names(self, name: str = "") -> list[str]:
         """The entries of a subfolder, or of the folder itself, without the hidden ones."""
         if not self.exists(name):

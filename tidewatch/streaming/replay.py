@@ -28,6 +28,8 @@ SUBSCRIPTION_DELAY = timedelta(days=7)
 _ROWS_PER_CORE = 2_000_000
 _BYTES_PER_PARTITION = 8 * 2**20
 _ROW_GROUP_BYTES = 2 * 2**20
+# Otherwise every start would compile its code again and launch new Python workers.
+_SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -64,11 +66,17 @@ def loads_by_offset(topic: DataFrame, at_least: int = MIN_LOADS) -> DataFrame:
 def _stream_settings(table: DataFrame, input_bytes: int) -> dict[str, str]:
     """Settings for a short-lived stream. Its state partitions are never merged, so they follow the input."""
     wanted = max(table.sparkSession.sparkContext.defaultParallelism, input_bytes // _BYTES_PER_PARTITION)
-    return {
-        "spark.sql.shuffle.partitions": str(min(wanted, shuffle_partitions(table))),
-        # Otherwise every restart would compile its code again and start new Python workers.
-        "spark.sql.artifact.isolation.enabled": "false",
-    }
+    return {**_SHARED_CODE, "spark.sql.shuffle.partitions": str(min(wanted, shuffle_partitions(table)))}
+
+
+def drain(stream: DataFrame, make_job: Callable[[str], Job]) -> Job:
+    """Run a job over all that ``stream`` holds now. For a job that takes rows in any order, nothing need be copied."""
+    root = scratch_folder(stream.sparkSession, "drain")
+    job = make_job(f"{root}/output")
+    with overridden(stream.sparkSession, _SHARED_CODE):
+        query = job.start(stream, f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return job
 
 
 def replay(tables: DataFrame | Sequence[DataFrame], make_job: Callable[[str], Job], redeliver: bool = False) -> Job:
