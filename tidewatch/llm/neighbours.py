@@ -12,7 +12,7 @@ queries are found by brute force, and the width is the least that would have cau
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -25,16 +25,18 @@ from pyspark.sql import functions as F
 from tidewatch.llm.batches import pack, run_starts, unpack
 from tidewatch.llm.hilbert import Curves
 from tidewatch.llm.sampling import bounded_sample
+from tidewatch.operators.layout import shuffle_partitions
 from tidewatch.operators.ranking import top_per_key
 from tidewatch.session import scratch_tables, store
 from tidewatch.sources.tables import from_rows
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_RANGE = 4096
+# A query is copied to every range that its window touches, so a range is as large as a task can well hold.
+BYTES_PER_RANGE = 32 * 2**20
 # Each curve shuffles a copy of the vectors, so only a few are on the disks at a time.
 CURVES_PER_PASS = 3
-_QUERIES_PER_BLOCK = 256
+_SCORES_PER_BLOCK = 2**20
 _LEAST_WINDOW_ROWS = 16
 _PAIR_COLUMNS = "query_id bigint, vec_id bigint, score double"
 _PLACED_COLUMNS = "curve int, range bigint, is_query boolean, position double, vec_id bigint, vector binary"
@@ -47,6 +49,10 @@ class _Layout:
     size: int
     dtype: type
 
+    @property
+    def rows_per_range(self) -> int:
+        return max(BYTES_PER_RANGE // (8 * self.size), 1)
+
     def packed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["vector"].flatten().to_numpy().astype(self.dtype)
@@ -77,22 +83,28 @@ def _sample(rows: DataFrame, count: int) -> pa.Table:
     return bounded_sample(rows, "vec_id", count).toArrow()
 
 
-def _nearest(queries: pa.Table, rows: pa.Table, layout: _Layout, k: int, near: np.ndarray | bool) -> pa.Table:
-    """For each query the best ``k`` of the ``rows`` that are ``near`` it, with ``query_id`` and ``score``."""
-    query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    left, right = layout.units(queries["vector"]), layout.units(rows["vector"])
-    allowed = near & (query_ids[:, None] != ids)
-    rough = np.where(allowed, left @ right.T, -np.inf)
-    bar = np.partition(rough, -k, axis=1)[:, [-k]] if len(ids) > k else -np.inf
-    # A matrix product's last bits depend on the block, so the finalists are scored again, each in the same way.
-    query, row = np.nonzero(allowed & (rough >= bar - 1e-12))
-    scores = np.zeros(len(row))
-    for axis in range(layout.size):
-        scores += left[query, axis] * right[row, axis]
-    order = np.lexsort((ids[row], -scores, query))
-    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-    found = rows.take(row[best]).append_column("query_id", pa.array(query_ids[query[best]]))
-    return found.append_column("score", pa.array(scores[best]))
+def _nearest(
+    queries: Iterable[pa.RecordBatch], rows: pa.RecordBatch, layout: _Layout, k: int, reach: float | None = None
+) -> Iterator[pa.RecordBatch]:
+    """For each query the best ``k`` of the ``rows``, or of those within ``reach``, with ``query_id`` and ``score``."""
+    ids, right = rows["vec_id"].to_numpy(), layout.units(rows["vector"])
+    step = max(_SCORES_PER_BLOCK // max(len(rows), 1), 1)
+    for block in (batch.slice(start, step) for batch in queries for start in range(0, len(batch), step)):
+        query_ids, left = block["vec_id"].to_numpy(), layout.units(block["vector"])
+        allowed = query_ids[:, None] != ids
+        if reach is not None:
+            allowed &= np.abs(block["position"].to_numpy()[:, None] - rows["position"].to_numpy()) <= reach
+        rough = np.where(allowed, left @ right.T, -np.inf)
+        bar = np.partition(rough, -k, axis=1)[:, [-k]] if len(ids) > k else -np.inf
+        # A matrix product's last bits depend on the block, so the finalists are scored again, each in the same way.
+        query, row = np.nonzero(allowed & (rough >= bar - 1e-12))
+        scores = np.zeros(len(row))
+        for axis in range(layout.size):
+            scores += left[query, axis] * right[row, axis]
+        order = np.lexsort((ids[row], -scores, query))
+        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+        found = rows.take(row[best]).append_column("query_id", pa.array(query_ids[query[best]]))
+        yield found.append_column("score", pa.array(scores[best]))
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -104,8 +116,8 @@ def _needed_reach(rows: DataFrame, queries: pa.Table, curves: Curves, layout: _L
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_RANGE):
-                yield from _nearest(queries, pa.table(batch.slice(start, ROWS_PER_RANGE)), layout, k, True).to_batches()
+            for start in range(0, len(batch), layout.rows_per_range):
+                yield from _nearest(queries.to_batches(), batch.slice(start, layout.rows_per_range), layout, k)
 
     columns = "vec_id bigint, vector binary, draw double, query_id bigint, score double"
     truth = _ranked(rows.select("vec_id", "vector", "draw").mapInArrow(brute_force, columns), k).toArrow()
@@ -157,27 +169,30 @@ def _search(
     """Hold one range's rows, which come first, and stream its queries past them in blocks."""
     for _, runs in groupby(_runs(batches, ranges), key=lambda run: run[0]):
         held = []
-        for _, is_query, run in runs:
+        for is_query, parts in groupby(runs, key=lambda run: run[1]):
             if not is_query:
-                held.append(run)
-                continue
-            rows = pa.Table.from_batches(held, run.schema)
-            for start in range(0, len(run), _QUERIES_PER_BLOCK):
-                queries = pa.table(run.slice(start, _QUERIES_PER_BLOCK))
-                near = np.abs(queries["position"].to_numpy()[:, None] - rows["position"].to_numpy()) <= reach
-                yield from _nearest(queries, rows, layout, k, near).select(["query_id", "vec_id", "score"]).to_batches()
+                held = [part for *_, part in parts]
+            elif held:
+                for found in _nearest((part for *_, part in parts), pa.concat_batches(held), layout, k, reach):
+                    yield found.select(["query_id", "vec_id", "score"])
 
 
 def _window_pairs(
     rows: DataFrame, count: int, curves: Curves, layout: _Layout, reach: float, k: int
 ) -> Iterator[DataFrame]:
     """For each pass over a few curves, the best ``k`` rows of every query's windows."""
-    geometry = {"layout": layout, "ranges": max(int(0.5 / reach), count // ROWS_PER_RANGE + 1), "reach": reach}
+    full_ranges, cores = count // layout.rows_per_range + 1, rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(int(0.5 / reach), full_ranges)
+    tasks = min(max(CURVES_PER_PASS * full_ranges, cores), shuffle_partitions(rows))
+    geometry = {"layout": layout, "ranges": ranges, "reach": reach}
     both = rows.withColumn("is_query", F.lit(False)).union(rows.where("is_query"))
     for first in range(0, len(curves), CURVES_PER_PASS):
         chosen = range(len(curves))[first : first + CURVES_PER_PASS]
         placed = both.mapInArrow(partial(_place, curves=curves, chosen=chosen, **geometry), _PLACED_COLUMNS)
-        ordered = placed.repartitionByRange("curve", "range").sortWithinPartitions("curve", "range", "is_query")
+        # Ranges are equally full, so each task gets a run of them. Sampling for bounds would place every row twice.
+        number = (F.col("curve") - first).cast("long") * ranges + F.col("range")
+        task = F.floor(number * tasks / (len(chosen) * ranges)).cast("int")
+        ordered = placed.repartitionById(tasks, task).sortWithinPartitions("curve", "range", "is_query")
         yield ordered.mapInArrow(partial(_search, k=k, **geometry), _PAIR_COLUMNS)
 
 
