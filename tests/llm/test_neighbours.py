@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import stored_rows
 from tests.support import assert_same_rows, data_folder, rows_of
+from tidewatch.llm import neighbours
 from tidewatch.llm.hilbert import Curves, hilbert_keys
 from tidewatch.llm.neighbours import nearest_neighbours
 from tidewatch.llm.queries import embedding_neighbours
@@ -43,6 +44,16 @@ def test_copies_of_one_vector_are_spread_along_the_curve():
     assert np.bincount((positions * 20).astype(int)).max() < 1.5 * 6000 / 20
 
 
+def test_the_size_of_ranges_changes_no_neighbour(table, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(1500, 8))
+    rows = table(VECTORS, enumerate(vectors.tolist()))
+    large = nearest_neighbours(rows, F.col("vec_id") % 20 == 0, k=3, n_curves=4)
+    monkeypatch.setattr(neighbours, "BYTES_PER_RANGE", vectors[:3].nbytes)
+    small = nearest_neighbours(rows, F.col("vec_id") % 20 == 0, k=3, n_curves=4)
+    assert_same_rows(small, large)
+    assert recall(small, vectors, every=20, k=3) >= 0.9
+
+
 def test_recall_on_clusters_with_a_hot_vector_and_small_samples(table):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(40, 24))[random.integers(40, size=6000)] + 0.7 * random.normal(size=(6000, 24))
