@@ -1,9 +1,12 @@
 import random
+from itertools import product
 
 import pytest
 
+from corpus_pipeline import remove_repeated_lines
 from tests.llm.support import DOCS, edit_distance, prose, stored_rows, words_of
 from tests.support import assert_same_rows, data_folder, plan_of, random_texts, rows_of
+from tidewatch.llm import line_dedup
 from tidewatch.llm.edit_distance import bounded_edit_distance
 from tidewatch.llm.line_dedup import dedup_lines
 from tidewatch.llm.queries import deduplicated_lines
@@ -16,12 +19,13 @@ def edited(text, edits, draw):
     return text
 
 
-def deduplicated(rows, max_edits, min_length):
+def deduplicated(rows, max_edits, min_length, edit_percent=0):
     """Compare every line with every earlier one."""
 
     def close(a, b):
-        comparable = min(len(a), len(b)) >= min_length and abs(len(a) - len(b)) <= max_edits
-        return comparable and edit_distance(a, b) <= max_edits
+        limit = max(max_edits, max(len(a), len(b)) * edit_percent // 100)
+        comparable = min(len(a), len(b)) >= min_length and abs(len(a) - len(b)) <= limit
+        return comparable and edit_distance(a, b) <= limit
 
     seen = set()
     for doc_id, text in sorted(rows):
@@ -59,6 +63,39 @@ def test_lines_go_as_if_all_pairs_were_compared(table, max_edits, min_length, li
     assert not any(step in plan_of(found) for step in ("Python", "Arrow", "Pandas"))
 
 
+def test_a_growing_limit_in_several_passes_equals_comparing_all_pairs(table, monkeypatch):
+    draw = random.Random(0)
+    lines = list(random_texts("abé😀 ", 20, 110, seed=2))
+    for _ in range(100):
+        lines.append(edited(draw.choice(lines), draw.randint(0, 40), draw))
+    monkeypatch.setattr(line_dedup, "CHARACTERS_PER_PASS", sum(map(len, lines)) // 2)
+    rows = list(enumerate(draw.sample(lines, len(lines))))
+    assert_same_rows(dedup_lines(table(DOCS, rows), 2, 8, 5, edit_percent=25), deduplicated(rows, 2, 8, 25))
+
+
+def test_evenly_spread_edits_count_up_to_the_limit_at_any_length(table):
+    draw, expected = random.Random(0), []
+    for length in (40, 59, 60, 86, 87, 162, 399, 400, 420, 486, 808, 3000):
+        for mark, extra, order in product(("#", ""), (0, 1), (1, -1)):
+            line, edits = "".join(draw.choices("abcdefgé😀", k=length)), length // 20 + extra
+            places = {(2 * number + 1) * length // (2 * edits) for number in range(edits)}
+            copy = "".join(mark if at in places else character for at, character in enumerate(line))
+            pair = [line, copy][::order]
+            expected.append(("\n".join(pair), "\n".join(pair[: 1 + extra])))
+    found = dedup_lines(table(DOCS, enumerate(text for text, _ in expected)), edit_percent=5)
+    assert_same_rows(found.select("doc_id", "text"), enumerate(kept for _, kept in expected))
+
+
+def test_the_query_and_the_pipeline_remove_a_line_with_a_changed_word(spark, table, tmp_path):
+    # The prose and its altered copy are made up for the test.
+    start, end = prose(30, 1), prose(30, 2)
+    rows = [(1, f"{start} harbour {end}", "en", "a", 0), (2, f"{start} village {end}\nown", "en", "a", 0)]
+    docs = table(f"{DOCS}, lang string, source string, n_chars bigint", rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for found in (deduplicated_lines(spark, str(tmp_path)), remove_repeated_lines(spark, docs, str(tmp_path))):
+        assert_same_rows(found.select("doc_id", "text"), [rows[0][:2], (2, "own")])
+
+
 def test_long_lines_nulls_repeated_rows_and_clashing_columns(table):
     long = prose(8000, 0)
     texts = [(1, long), (1, long), (2, f"!{long}!\n\nown"), (3, f"???{long}"), (4, None), (5, ""), (None, long)]

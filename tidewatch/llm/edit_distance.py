@@ -1,22 +1,14 @@
-"""Edit distance up to a small limit, as Spark SQL expressions. Lengths and edits count code points."""
+"""Edit distance up to a limit, as Spark SQL expressions. Lengths and edits count code points."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import bind
 
-# The band of 2 * limit + 1 bits, and a carry out of it, must fit a signed 64-bit integer.
-MAX_LIMIT = 30
-
-
-def _either(*bits: Column) -> Column:
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)
-
 
 def _shared_length(a: Column, b: Column, most: Column, end: Callable[[Column, Column], Column]) -> Column:
     """How many characters, up to ``most``, the texts share at one ``end``, found bit by bit."""
@@ -28,55 +20,18 @@ def _shared_length(a: Column, b: Column, most: Column, end: Callable[[Column, Co
     return F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), widen)
 
 
-def _banded(a: Column, b: Column, limit: int) -> Column:
-    """The distance of two arrays of characters, exact up to ``limit``, if their sizes differ by no more.
-
-    The state is one column of the distance matrix, cut to the diagonals within ``limit`` of the main one and
-    held as the bits of its rises and falls (Hyyrö, "A bit-vector algorithm for computing Levenshtein and
-    Damerau edit distances", 2003). The score follows the diagonal that ends in the last cell and never falls.
-    """
-    band, above_matrix, zero = 2 ** (2 * limit + 1) - 1, 2**limit - 1, F.lit(0).cast("long")
-    surplus = F.size(a) - F.size(b)
-
-    def state_of(rises: Column, falls: Column, score: Column, column: Column) -> Column:
-        return F.struct(rises.alias("rises"), falls.alias("falls"), score.alias("score"), column.alias("column"))
-
-    def advance(state: Column, character: Column) -> Column:
-        rises, falls = state["rises"], state["falls"]
-        rows = (F.get(a, state["column"] + (bit - limit)) for bit in range(2 * limit + 1))
-        equal = _either(*(F.when(row == character, 2**bit).otherwise(zero) for bit, row in enumerate(rows)))
-
-        def level_diagonals(matches: Column) -> Column:
-            return _either((matches.bitwiseAND(rises) + rises).bitwiseXOR(rises), matches, falls).bitwiseAND(band)
-
-        def following(level: Column) -> Column:
-            gains, below = _either(falls, F.bitwise_not(_either(level, rises))), F.shiftright(level, 1)
-            return state_of(
-                _either(level.bitwiseAND(rises), F.bitwise_not(_either(below, gains))).bitwiseAND(band),
-                below.bitwiseAND(gains),
-                state["score"] + 1 - F.bit_get(level, surplus + limit),
-                state["column"] + 1,
-            )
-
-        return F.when(state["score"] > limit, state).otherwise(bind(bind(equal, level_diagonals), following))
-
-    start = state_of(zero + (band - above_matrix), zero + above_matrix, F.abs(surplus), F.lit(0))
-    return F.aggregate(b, start, advance)["score"]
-
-
-def bounded_edit_distance(a: Column, b: Column, limit: int) -> Column:
+def bounded_edit_distance(a: Column, b: Column, limit: Column | int) -> Column:
     """The Levenshtein distance of two texts, or ``limit + 1`` if it is larger. Null if either is null.
 
     Only the part between the common prefix and the common suffix is walked.
     """
-    if not 0 <= limit <= MAX_LIMIT:
-        raise ValueError(f"limit must lie between 0 and {MAX_LIMIT}, not {limit}")
 
     def between(prefix: Column, suffix: Column) -> Column:
         def middle(text: Column) -> Column:
-            return F.array_remove(F.split(F.substring(text, prefix + 1, F.length(text) - prefix - suffix), ""), "")
+            return F.substring(text, prefix + 1, F.length(text) - prefix - suffix)
 
-        return bind(middle(a), lambda first: bind(middle(b), lambda second: _banded(first, second, limit)))
+        banded = F.call_function("levenshtein", middle(a), middle(b), F.lit(limit))
+        return bind(banded, lambda edits: F.when(edits >= 0, edits).otherwise(limit + 1))
 
     def trimmed(shorter: Column) -> Column:
         def after(prefix: Column) -> Column:
@@ -85,14 +40,5 @@ def bounded_edit_distance(a: Column, b: Column, limit: int) -> Column:
         return bind(_shared_length(a, b, shorter, F.left), after)
 
     comparable = F.abs(F.length(a) - F.length(b)) <= limit
-    distance = F.least(bind(F.least(F.length(a), F.length(b)), trimmed), F.lit(limit + 1))
+    distance = bind(F.least(F.length(a), F.length(b)), trimmed)
     return F.when(comparable, distance).when(~comparable, limit + 1)
-
-
-def character_parity(text: Column) -> Column:
-    """64 bits that say which groups of characters occur an odd number of times. An edit flips at most two."""
-
-    def flip(bits: Column, character: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.length(character).cast("long"), F.ascii(character) % 61))
-
-    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), flip)

@@ -1,117 +1,161 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits. Spark SQL throughout.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within some edits. Spark SQL throughout.
 
-A line cut into ``max_edits + 1`` segments keeps one of them intact under ``max_edits`` edits. Each distinct
-line is therefore indexed by its length and segments, and looks up those of its substrings that could be a
-segment of a line as long or slightly shorter (Li, Deng, Wang and Feng, "Pass-Join", 2011). That search moves
-hashes only. Texts are fetched for the few lines that meet another, and compared by a semi-join that stops at a
-line's first earlier match, so no pairs are ever listed.
+A line with one segment more than its edit limit keeps one of them intact under that many edits. Each distinct
+line is therefore indexed by its band of lengths and its segments, and looks up those of its substrings that could
+be a segment of a line as long or slightly longer (Li, Deng, Wang and Feng, "Pass-Join", 2011). That search moves
+hashes only. A line is compared first with the earliest line of each of its keys, which settles families of near
+copies without listing their pairs, and only if that fails with all the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from string import ascii_lowercase
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import bind, has_word, indexes, restored, set_aside
-from tidewatch.llm.edit_distance import MAX_LIMIT, bounded_edit_distance, character_parity
+from tidewatch.llm.edit_distance import bounded_edit_distance
 from tidewatch.operators.layout import compute_once
 from tidewatch.session import scratch_tables, store
 
 LINES_PER_TILE = 2048
+# Lookups are tested against a bitmap of the index before they are shuffled. Passes keep it from filling up early.
+CHARACTERS_PER_PASS = 2**28
+_MOST_PASSES = 32
+_MOST_BITMAP_PAGES = 2**12
+_BITS_PER_PAGE = 2**15
+_BAND_RATIO = 1.25
+# Further from the ends than so many segments, the places where neighbouring segments may lie run into each other.
+_END_SEGMENTS = 10
+_MIDDLE = 2 * _END_SEGMENTS
+_COUNTED = f" {ascii_lowercase}"
 _LINES_PER_DOCUMENT = 2**31
 _PLACE = ("doc_id", "line_no")
+_EARLIER_PLACE = ("earlier_doc_id", "earlier_line_no")
 
 
-class Probe(NamedTuple):
-    """Where a line may hold segment number ``segment`` of a line ``shorter`` by so many characters."""
+class _Rule(NamedTuple):
+    """By how many edits two lines may differ."""
 
-    shorter: int
-    segment: int
-    shift: int
+    max_edits: int
+    edit_percent: int
+    min_length: int
 
-    @property
-    def own(self) -> bool:
-        return self.shorter == self.shift == 0
+    def limit(self, longer: Column) -> Column:
+        return F.greatest(F.floor(longer.cast("long") * self.edit_percent / 100), F.lit(self.max_edits)).cast("int")
 
-    def key(self, line: Column, length: Column, segments: int, min_length: int) -> Column:
-        """The hash under which the index holds that segment; null if the other line would be too short."""
-        other = length - self.shorter
-        start, end = (F.floor(other.cast("long") * number / segments) for number in (self.segment, self.segment + 1))
-        text = F.substring(line, (start + self.shift + 1).cast("int"), (end - start).cast("int"))
-        return F.when(other >= min_length, F.xxhash64(other, F.lit(self.segment), text))
+    def longest_match(self, length: Column) -> Column:
+        return F.greatest(F.floor(length.cast("long") * 100 / (100 - self.edit_percent)), length + self.max_edits)
 
+    def width(self, band: Column) -> Column:
+        """A length of segments at which every line of the band has room for one more than its limit."""
+        shortest = F.greatest(F.floor(F.pow(_BAND_RATIO, band)), F.lit(self.min_length))
+        hundredths = F.greatest(shortest * self.edit_percent, F.lit(100 * self.max_edits))
+        return F.greatest(F.floor(100 * shortest / (hundredths + 100)), F.lit(1)).cast("int")
 
-def probes(max_edits: int) -> list[Probe]:
-    """Some segment matches with no more edits on either side of it than there are segments on that side."""
-    return [
-        Probe(shorter, segment, shift)
-        for shorter in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= max_edits - segment
-    ]
+
+def _band(length: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, length)).cast("int")
 
 
-def _first_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """The first place of each distinct line, with one column ``key_<n>`` per probe."""
+def _first_lines(docs: DataFrame) -> DataFrame:
+    """Each distinct ``line`` with its ``length`` and its first place."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line = F.col("line")
-    keys = [
-        probe.key(line, F.col("length"), max_edits + 1, min_length).alias(f"key_{number}")
-        for number, probe in enumerate(probes(max_edits))
-    ]
     # One number instead of a struct lets a hash aggregate find the minimum, before the shuffle as well.
     place = F.col("doc_id").cast("decimal(19, 0)") * _LINES_PER_DOCUMENT + F.col("line_no")
-    hashed = (
-        lines.where(has_word(line))
-        .withColumn("length", F.length(line))
-        .select(place.alias("place"), F.xxhash64(line).alias("hash"), F.hash(line).alias("second_hash"), *keys)
-    )
-    firsts = hashed.groupBy(*hashed.columns[1:]).agg(F.min("place").alias("place"))
+    firsts = lines.where(has_word(F.col("line"))).groupBy("line").agg(F.min(place).alias("place"))
     line_no = F.pmod("place", _LINES_PER_DOCUMENT)
-    doc_id = (F.col("place") - line_no) / _LINES_PER_DOCUMENT
-    return firsts.select(doc_id.cast("long").alias("doc_id"), line_no.cast("int").alias("line_no"), *hashed.columns[3:])
+    doc_id = ((F.col("place") - line_no) / _LINES_PER_DOCUMENT).cast("long")
+    line = F.make_valid_utf8("line")
+    return firsts.select(doc_id, line_no.cast("int"), line, F.length(line)).toDF(*_PLACE, "line", "length")
 
 
-def _meetings(firsts: DataFrame, max_edits: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _zones(lines: DataFrame, rule: _Rule, turn: int, passes: int) -> DataFrame:
+    """One pass's share of the zones of each line, in every band that may hold a match at least as long.
+
+    Segments are laid from both ends in turn. The outer ones are a zone each, and the rest share the middle zone.
+    Some segment matches with no more edits on either side of it than there are segments on that side, so it starts
+    between ``first`` and ``last``. The line's own segments in the zone are the ``held`` ones from ``home`` on.
+    """
+    length, band, zone, width = map(F.col, ("length", "band", "zone", "width"))
+    longest = rule.longest_match(length)
+    bands = F.explode(F.sequence(_band(length), _band(longest)))
+    banded = compute_once(
+        lines.where(length >= rule.min_length).withColumn("band", bands),
+        # At four bytes a character, a substring is found without walking the line.
+        wide=F.encode("line", "UTF-32"),
+        width=rule.width(band),
+        segments=F.when(band == _band(length), rule.limit(length) + 1).otherwise(0),
+    )
+    lowest, highest = F.pmod(band + turn, passes), F.least(rule.limit(longest), F.lit(_MIDDLE))
+    zones = banded.withColumn("zone", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest, F.lit(passes)))))
+    depth, remaining = F.shiftright(zone, 1), F.col("segments") - zone
+    from_end = length - (depth + 1) * width
+    home = F.when(zone % 2 == 0, depth * width).otherwise(from_end)
+    bounds = {
+        "home": home,
+        "held": F.when(zone == _MIDDLE, remaining).otherwise(F.least(remaining, F.lit(1))),
+        "first": F.greatest(home - depth, F.lit(0)),
+        "last": F.least(F.when(zone == _MIDDLE, from_end).otherwise(home) + depth, length - width),
+    }
+    return compute_once(zones, **bounds)
+
+
+def _may_be_indexed(index: DataFrame) -> Column:
+    """True for every ``key`` of the index, and for few others while the index is small against its bitmap."""
+    pages = min(32 * index.count() // _BITS_PER_PAGE + 1, _MOST_BITMAP_PAGES)
+    bit = F.pmod("key", pages * _BITS_PER_PAGE)
+    filled = index.groupBy(F.floor(bit / _BITS_PER_PAGE)).agg(F.bitmap_construct_agg(bit % _BITS_PER_PAGE))
+    words = np.zeros((pages, _BITS_PER_PAGE // 64), np.int64)
+    for page, bits in filled.collect():
+        words[page] = np.frombuffer(bits, "<i8")
+    row = pa.table({"words": pa.ListArray.from_arrays([0, words.size], words.ravel())})
+    word = F.get(index.sparkSession.createDataFrame(row).scalar(), F.shiftright(bit, 6).cast("int"))
+    return F.bit_get(word, (bit % 64).cast("int")) == 1
+
+
+def _meetings(zones: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each line's keys under which it meets another line, and whether the key is one of its ``own`` segments."""
-    own = [number for number, probe in enumerate(probes(max_edits)) if probe.own]
-    segments = firsts.select(*_PLACE, F.explode(F.array(*[f"key_{number}" for number in own])).alias("key"))
+    width, home, held, first, last, start = map(F.col, ("width", "home", "held", "first", "last", "start"))
+    key = F.xxhash64("band", "zone", F.substring("wide", 4 * start + 1, 4 * width))
+
+    def starts(low: Column, high: Column, step: Column) -> DataFrame:
+        # Naming the text here has Spark fetch it once per zone, and not once per start.
+        some = (low <= high) & (F.octet_length("wide") > 0)
+        return zones.withColumn("start", F.explode(F.when(some, F.sequence(low, high, step))))
+
+    segments = starts(home, home + (held - 1) * width, width).select(key.alias("key"), *_PLACE)
     # The place is that of the segment's line if it has only one, and unused otherwise.
-    index = (
-        segments.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg((F.count("*") > 1).alias("shared"), *[F.min(name).alias(f"indexed_{name}") for name in _PLACE])
+    index = segments.groupBy("key").agg(
+        (F.count("*") > 1).alias("shared"), *[F.min(name).alias(f"indexed_{name}") for name in _PLACE]
     )
-    lookups = firsts.select(*_PLACE, F.posexplode(F.array(*firsts.columns[2:])).alias("probe", "key"))
-    lookups = lookups.select("key", *_PLACE, F.col("probe").isin(own).alias("own"))
     # The index has one row per key and is stored, so adaptive execution can split the lookups of a hot key.
-    hits = lookups.join(keep(index).hint("shuffle_hash"), "key").where(F.col("shared") | ~F.col("own"))
+    index = keep(index)
+    own = (start >= home) & (start < home + held * width) & ((start - home) % width == 0)
+    lookups = compute_once(starts(first, last, F.lit(1)), key=key)
+    lookups = lookups.where(_may_be_indexed(index)).select("key", *_PLACE, own.alias("own"))
     seeker = F.struct(*_PLACE, "own")
     found = F.struct(*[F.col(f"indexed_{name}").alias(name) for name in _PLACE], F.lit(True).alias("own"))
+    elsewhere = (F.col("doc_id") != F.col("indexed_doc_id")) | (F.col("line_no") != F.col("indexed_line_no"))
+    hits = lookups.join(index.hint("shuffle_hash"), "key").where(F.col("shared") | elsewhere)
     met = F.when(F.col("shared"), F.array(seeker)).otherwise(F.array(seeker, found))
     return hits.select("key", F.inline(met)).distinct()
 
 
-def _with_texts(meetings: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each meeting's ``line`` and its ``parity``. A document is split once, however many of its lines meet."""
-    details = [name for name in meetings.columns if name not in _PLACE]
-    by_line = meetings.repartition("doc_id").groupBy(*_PLACE).agg(F.collect_list(F.struct(*details)).alias("keys"))
-    by_document = by_line.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "keys")).alias("wanted"))
-    picked = bind(
-        F.split("text", "\n"),
-        lambda lines: F.transform("wanted", lambda one: one.withField("line", F.get(lines, one["line_no"]))),
-    )
-    lines = docs.join(by_document.hint("shuffle_hash"), "doc_id").select("doc_id", F.inline(picked))
-    marked = lines.withColumn("parity", character_parity(F.col("line")))
-    return marked.select(*_PLACE, "line", "parity", F.inline("keys"))
+def _character_counts(line: Column) -> Column:
+    """How often each of some common characters occurs, and last how often all the others do."""
+    counts = F.array(*[F.octet_length(line) - F.octet_length(F.replace(line, F.lit(one))) for one in _COUNTED])
+    return bind(counts, lambda known: F.array_append(known, F.aggregate(known, F.length(line), lambda a, b: a - b)))
 
 
-def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the lines that have an earlier line within ``max_edits`` under one of their keys.
+def _candidates(later: DataFrame, earlier: DataFrame, rule: _Rule) -> DataFrame:
+    """The places of each ``later`` and ``earlier`` line that share a key, unless their counts rule a match out.
 
     The lines of a key are dealt into ``stripes``, and each pair of stripes is a join key of its own.
     """
@@ -119,50 +163,90 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     every_stripe = F.explode(indexes(F.col("stripes")))
     # A segment is compared with segments and with lookups, but a lookup only with segments.
     partners = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("own"))))
-    later = lines.withColumn("own", partners).withColumn("x", own_stripe).withColumn("y", every_stripe).alias("later")
-    earlier = lines.withColumn("y", own_stripe).withColumn("x", every_stripe).alias("earlier")
+    later = later.withColumn("own", partners).withColumn("x", own_stripe).withColumn("y", every_stripe).alias("later")
+    earlier = earlier.withColumn("y", own_stripe).withColumn("x", every_stripe).alias("earlier")
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"earlier.{name}"), F.col(f"later.{name}")
 
-    (first_doc, doc), (first_line_no, line_no), (first_parity, parity) = map(both, (*_PLACE, "parity"))
+    (first_doc, doc), (first_line_no, line_no) = map(both, _PLACE)
+    (first_length, length), (first_counts, counts) = map(both, ("length", "counts"))
+    limit, gap = rule.limit(F.greatest(first_length, length)), F.abs(first_length - length)
     conditions = [
         *(first == second for first, second in map(both, ("key", "own", "x", "y"))),
         (first_doc < doc) | ((first_doc == doc) & (first_line_no < line_no)),
-        F.bit_count(first_parity.bitwiseXOR(parity)) <= 2 * max_edits,
-        bounded_edit_distance(*both("line"), max_edits) <= max_edits,
+        gap <= limit,
+        # An edit changes two counts by one, or one count and the length.
+        sum((F.abs(first_counts[at] - counts[at]) for at in range(len(_COUNTED) + 1)), gap) <= 2 * limit,
     ]
-    return later.join(earlier, conditions, "left_semi").select(*_PLACE)
+    pairs = later.join(earlier, conditions).select(doc, line_no, first_doc, first_line_no)
+    return pairs.toDF(*_PLACE, *_EARLIER_PLACE).distinct()
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, rule: _Rule) -> DataFrame:
+    """The later places of the ``pairs`` whose lines lie within their limit."""
+    later = lines.select(*_PLACE, "line").hint("shuffle_hash")
+    texts = pairs.join(later.toDF(*_EARLIER_PLACE, "earlier"), list(_EARLIER_PLACE)).join(later, list(_PLACE))
+    limit = rule.limit(F.greatest(F.length("earlier"), F.length("line")))
+    return texts.where(bounded_edit_distance(F.col("earlier"), F.col("line"), limit) <= limit).select(*_PLACE)
+
+
+def _near_repeats(
+    firsts: DataFrame, rule: _Rule, lines_per_tile: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The places of the lines that have an earlier line within the limit, some of them more than once."""
+    characters = firsts.select(F.sum("length")).first()[0] or 0
+    passes = min(characters // CHARACTERS_PER_PASS + 1, _MOST_PASSES)
+    parts = [keep(_meetings(_zones(firsts, rule, turn, passes), keep)) for turn in range(passes)]
+    meetings = reduce(lambda some, more: some.union(more), parts)
+    met = firsts.join(meetings.select(*_PLACE).distinct().hint("shuffle_hash"), list(_PLACE))
+    lines = keep(met.withColumn("counts", _character_counts(F.col("line"))))
+    place = F.struct(*_PLACE)
+    keys = keep(meetings.groupBy("key").agg(F.count("*").alias("size"), F.min(place).alias("earliest")))
+    followers = keep(meetings.join(keys.hint("shuffle_hash"), "key").where(place != F.col("earliest")))
+    likely = followers.select(*_PLACE, "earliest.*").toDF(*_PLACE, *_EARLIER_PLACE).distinct()
+    settled = keep(_confirmed(keep(likely), lines, rule))
+    stripes = F.ceil(F.col("size") / lines_per_tile).cast("int").alias("stripes")
+    members = followers.where(F.col("size") > 2).select(*_PLACE, "key", "own", stripes)
+    members = keep(members.join(lines.drop("line").hint("shuffle_hash"), list(_PLACE)))
+    unsettled = members.join(settled, list(_PLACE), "left_anti")
+    return settled.union(_confirmed(keep(_candidates(unsettled, members, rule)), lines, rule))
 
 
 def line_verdicts(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, lines_per_tile: int = LINES_PER_TILE
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_length: int = 20,
+    lines_per_tile: int = LINES_PER_TILE,
+    edit_percent: int = 0,
 ) -> DataFrame:
     """Per ``doc_id`` that holds the first copy of some line: ``first_lines``, and the ``near_lines`` among them.
 
     Both are sets of line numbers from 0. See :func:`dedup_lines` for the rules.
     """
-    if not 0 <= max_edits <= MAX_LIMIT or min_length <= max_edits:
-        raise ValueError(f"max_edits must lie between 0 and {MAX_LIMIT}, and below min_length")
+    if not 0 <= max_edits < min_length or not 0 <= edit_percent < 100:
+        raise ValueError("max_edits must lie below min_length and edit_percent below 100, and neither below 0")
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     with scratch_tables(docs.sparkSession) as keep:
-        firsts = keep(_first_lines(texts, max_edits, min_length))
-        meetings = keep(_meetings(firsts, max_edits, keep))
-        stripes = meetings.groupBy("key").agg(F.ceil(F.count("*") / lines_per_tile).cast("int").alias("stripes"))
-        striped = meetings.join(keep(stripes.where(F.col("stripes") > 1)), "key", "left").fillna({"stripes": 1})
-        near = _near_repeats(keep(_with_texts(striped, texts)), max_edits)
+        firsts = keep(_first_lines(texts))
+        near = _near_repeats(firsts, _Rule(max_edits, edit_percent, min_length), lines_per_tile, keep)
         marks = firsts.select(*_PLACE).unionByName(near.toDF("doc_id", "near_no"), allowMissingColumns=True)
         sets = [F.collect_list("line_no").alias("first_lines"), F.collect_set("near_no").alias("near_lines")]
         return store(marks.groupBy("doc_id").agg(*sets))
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, lines_per_tile: int = LINES_PER_TILE
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_length: int = 20,
+    lines_per_tile: int = LINES_PER_TILE,
+    edit_percent: int = 0,
 ) -> DataFrame:
     """Remove from ``text`` every line that repeats an earlier one, in the order of ``doc_id`` and then of lines.
 
     A line repeats another if they are equal, or if both have at least ``min_length`` code points and differ by at
-    most ``max_edits`` insertions, deletions and substitutions. The earlier line counts even if it goes itself.
+    most ``max_edits`` insertions, deletions and substitutions, or by at most ``edit_percent`` of them per hundred
+    code points of the longer line. The earlier line counts even if it goes itself.
     Lines end at line feeds, and those of white space alone always stay. Adds ``n_lines`` (the other lines, before
     removal), ``n_exact_removed`` and ``n_near_removed``. ``lines_per_tile`` only bounds the work of one task.
 
@@ -170,7 +254,7 @@ def dedup_lines(
     share a ``doc_id`` are taken for copies of one document and keep the same line numbers. Other columns stay,
     unless they have the name of an added one.
     """
-    verdicts = line_verdicts(docs, max_edits, min_length, lines_per_tile)
+    verdicts = line_verdicts(docs, max_edits, min_length, lines_per_tile, edit_percent)
     firsts, near = (F.coalesce(name, F.array().cast("array<int>")) for name in ("first_lines", "near_lines"))
 
     def rebuilt(lines: Column) -> Column:

@@ -66,8 +66,8 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line within two edits."""
-    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    """Every document without the lines that repeat an earlier line within two edits or 5 % of the length."""
+    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), edit_percent=5)
 
 
 def cyclic_weights(docs: DataFrame) -> DataFrame:
