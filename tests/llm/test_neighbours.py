@@ -71,6 +71,13 @@ def test_unusable_vectors_ties_repeated_rows_and_clashing_columns(table):
     assert_same_rows(found, [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, -0.6)])
 
 
+def test_each_vector_length_is_searched_as_a_group_of_its_own(table):
+    common = [(0, [1.0, 0.0]), (1, [3.0, 4.0]), (2, [0.0, 1.0])]
+    rare = [(10, [0.0, 0.0, 1.0]), (11, [0.0, 3.0, 4.0]), (20, [1.0])]
+    found = nearest_neighbours(table(VECTORS, common + rare), F.col("vec_id") % 10 == 0, k=5, n_curves=2)
+    assert_same_rows(found, [(0, 1, 1, 0.6), (0, 2, 2, 0.0), (10, 1, 11, 0.8)])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_no_rows_no_candidates_or_no_queries(table, rows):
     found = nearest_neighbours(table(VECTORS, rows), F.col("vec_id") == 0, k=5)

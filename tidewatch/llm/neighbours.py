@@ -53,11 +53,6 @@ class _Layout:
     def rows_per_range(self) -> int:
         return max(BYTES_PER_RANGE // (8 * self.size), 1)
 
-    def packed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch["vector"].flatten().to_numpy().astype(self.dtype)
-            yield batch.set_column(0, "vector", pack(values, np.arange(len(batch) + 1) * self.size))
-
     def units(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         vectors = unpack(column, self.dtype)[0].reshape(-1, self.size).astype(np.float64)
         # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
@@ -65,18 +60,24 @@ class _Layout:
         return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def _usable(vectors: DataFrame, is_query: Column) -> tuple[DataFrame, _Layout]:
+def _packed(batches: Iterator[pa.RecordBatch], dtype: type) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values, offsets = batch["vector"].flatten().to_numpy().astype(dtype), batch["vector"].offsets.to_numpy()
+        yield batch.set_column(0, "vector", pack(values, offsets.astype(np.int64) - offsets[0]))
+
+
+def _usable(vectors: DataFrame, is_query: Column) -> tuple[DataFrame, type]:
     single = vectors.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     rows = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
-    size = rows.select(F.mode(F.size(vector), deterministic=True)).first()[0] or 1
-    layout = _Layout(size, np.float32 if single else np.float64)
+    dtype = np.float32 if single else np.float64
     columns = [vector.alias("vector"), F.col("vec_id").cast("long"), is_query.eqNullSafe(True).alias("is_query")]
-    packed = rows.where(F.size(vector) == size).select(*columns)
-    packed = packed.mapInArrow(layout.packed, "vector binary, vec_id bigint, is_query boolean")
+    packed = rows.select(*columns)
+    packed = packed.mapInArrow(partial(_packed, dtype=dtype), "vector binary, vec_id bigint, is_query boolean")
     once = packed.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
-    return once.withColumn("draw", F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53), layout
+    size = (F.octet_length("vector") / np.dtype(dtype).itemsize).cast("int")
+    return once.withColumns({"draw": F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53, "size": size}), dtype
 
 
 def _sample(rows: DataFrame, count: int) -> pa.Table:
@@ -212,16 +213,19 @@ def nearest_neighbours(
     ``sample_rows`` rows, and the windows are sized for ``recall`` on at most ``sample_queries`` queries. Every row
     is indexed. A window cannot be placed more finely than one part in ``sample_rows``.
 
-    A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite component, or
-    has another length than most. Rows that share an id count once. Other columns are ignored.
+    Vectors of each length are searched as a group of their own, with their own curves, samples and windows. A row
+    takes no part if its id is null, or its vector is null, zero, or holds a null or non-finite component. Rows that
+    share an id count once. Other columns are ignored.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
     with scratch_tables(vectors.sparkSession) as keep:
-        rows, layout = _usable(vectors, is_query)
-        rows = keep(rows)
+        usable, dtype = _usable(vectors, is_query)
+        usable = keep(usable)
         pairs = from_rows(vectors.sparkSession, [], _PAIR_COLUMNS)
-        if count := rows.count():
+        groups = usable.groupBy("size").agg(F.count("*").alias("count"), F.max("is_query").alias("asked"))
+        for size, count, _ in groups.where(F.col("asked") & (F.col("count") > 1)).collect():
+            rows, layout = usable.where(F.col("size") == size).drop("size"), _Layout(size, dtype)
             curves = Curves.fit(layout.units(_sample(rows, sample_rows)["vector"]), n_curves)
             needed = _needed_reach(rows, _sample(rows.where("is_query"), sample_queries), curves, layout, k, recall)
             reach = max(needed, max(_LEAST_WINDOW_ROWS, 2 * k) / count)
