@@ -62,16 +62,20 @@ def test_a_keyed_table_merges_its_folders_and_removes_only_its_own(spark, table,
     assert_same_rows(sink.read(before=8), [("a", 6), ("b", 1)])
 
 
-def test_a_bucketed_table_never_rewrites_all_its_buckets_at_once(spark, table, tmp_path):
+def test_a_bucketed_table_rewrites_whole_the_buckets_a_batch_touches_and_no_others(spark, table, tmp_path):
     sink = BucketedTable(spark, str(tmp_path), COUNTS, "word", add_up, buckets=4)
-    idle, busy = ([(f"{kind}{number}", 1) for number in range(20)] for kind in ("idle", "busy"))
-    sink.upsert(table(COUNTS, idle), 0)
-    # Each bucket's 64th turn, which reaches back to the start, falls on one of these batches.
+    idle = [(f"idle{number}", 1) for number in range(20)]
+    sink.upsert(table(COUNTS, [*idle, ("busy", 1)]), 0)
     for batch_id in (57, 59, 61, 61, 63):
-        sink.upsert(table(COUNTS, busy), batch_id)
-    assert_same_rows(sink.read(), idle + [(word, 4) for word, _ in busy])
-    rewritten = spark.read.parquet(str(tmp_path)).where(F.col("word").startswith("idle") & (F.col("batch_id") > 0))
-    assert_same_rows(rewritten.select("batch_id", "bucket").distinct(), [(57, 3), (59, 2), (61, 1), (63, 0)])
+        sink.upsert(table(COUNTS, [("busy", 1)]), batch_id)
+    assert_same_rows(sink.read(), [*idle, ("busy", 5)])
+    stored = spark.read.parquet(str(tmp_path))
+    buckets = dict(rows_of(stored.where("batch_id = 0").select("word", "bucket")))
+    touched = [word for word, bucket in buckets.items() if bucket == buckets["busy"]]
+    expected = [(batch_id, word) for batch_id in (57, 59, 61, 63) for word in touched]
+    assert_same_rows(stored.where("batch_id > 0").select("batch_id", "word"), expected)
+    sink.upsert(table(COUNTS, [("busy", 1)]), 64, keep=F.col("total") > 1)
+    assert_same_rows(sink.read(), [*(row for row in idle if row[0] not in touched), ("busy", 6)])
 
 
 def test_a_bucketed_table_stays_whole_while_its_folders_retire(spark, table, tmp_path, monkeypatch):
@@ -87,7 +91,7 @@ def test_a_bucketed_table_stays_whole_while_its_folders_retire(spark, table, tmp
         sink.upsert(ones, batch_id)
         assert_same_rows(opened().read(), ones.withColumn("total", F.lit(batch_id + 1)))
     assert entries(tmp_path / "_superseded") == ["batch_id=0"]
-    assert sorted(path.name for path in tmp_path.glob("batch_id=*")) == ["batch_id=3", "batch_id=5", "batch_id=6"]
+    assert sorted(path.name for path in tmp_path.glob("batch_id=*")) == ["batch_id=5", "batch_id=6"]
     assert rows_of(sink.read(keys=table("word string", [("a",), ("z",)]))) == [("a", 7)]
     with pytest.raises(ValueError, match="not written with 3 buckets"):
         opened(3)

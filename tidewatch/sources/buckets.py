@@ -1,89 +1,43 @@
-"""A ``foreachBatch`` sink for keyed state that is too large to be rewritten within one batch."""
+"""A ``foreachBatch`` sink for keyed state, partitioned by a hash of the key."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.sources import folders
+from tidewatch.sources.folders import Merge, PartitionedTable
 
 BUCKETS = 16
 
 
-def _is_absorbed(older: int, batch_id: int, bucket: int) -> bool:
-    """Whether a batch takes over an older one's rows of a bucket.
-
-    It reaches back over the largest power of two that divides its turn. The buckets' turns are two apart, so every
-    second batch reads nothing, and no batch reaches back over twice the number of buckets in more than one of them.
-    """
-    turn = batch_id + 1 + 2 * bucket
-    return batch_id - older < turn & -turn
-
+class BucketedTable(PartitionedTable):
+    """A ``PartitionedTable`` over the hash buckets of ``key``, whose number is fixed by the table's first batch."""
 
-class BucketedTable(folders.FolderTable):
-    """Upserts as in a ``KeyedTable``, but the hash buckets of ``key`` take turns at being merged.
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, merge: Merge, buckets: int = BUCKETS):
+        def merged(rows: DataFrame) -> DataFrame:
+            return self._with_bucket(merge(rows.drop("bucket")).where(self._keep))
 
-    A row is still rewritten a logarithmic number of times. One batch, however, rewrites at most one whole bucket and
-    a few batches' worth of the others, where a ``KeyedTable`` now and then rewrites everything. The number of
-    ``buckets`` is fixed by the table's first batch.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, merge: folders.Merge, buckets: int = BUCKETS
-    ):
-        super().__init__(spark, path, f"{schema}, bucket int", ["bucket"])
-        self._key, self._merge, self._buckets, self._marker = key, merge, buckets, f"_buckets-{buckets}"
+        super().__init__(spark, path, f"{schema}, bucket int", "bucket", merged)
+        self._key, self._buckets, self._keep, self._marker = key, buckets, F.lit(True), f"_whole-buckets-{buckets}"
         if buckets < 1:
             raise ValueError(f"buckets must be at least 1, not {buckets}")
         if self._folder.names() and not self._folder.exists(self._marker):
-            raise ValueError(f"{path} was not written with {buckets} buckets")
+            raise ValueError(f"{path} was not written with {buckets} buckets, each stored whole")
 
     def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> None:
-        """Apply ``changes``, in which ``merge`` has nothing left to combine. A repeated batch id has no effect.
+        """Merge ``changes`` with the buckets that they touch. A repeated batch id has no effect.
 
-        Rewritten rows that fail ``keep`` are removed, so it must also fail for all older rows of such a key.
+        Rewritten rows that fail ``keep`` are removed. A bucket that would be left empty stays as it was, so ``keep``
+        must also fail for all older rows of such a key, as an expiry does.
         """
-        if any(batch_id <= done for done in self._batch_ids()):
-            return
-        absorbed = {
-            bucket: [older for older in batches if _is_absorbed(older, batch_id, bucket)]
-            for bucket, batches in self._current().items()
-        }
-        rows = changes.select(*self._schema.names[:-1])
-        if any(absorbed.values()):
-            rows = self._merge(rows.union(self._rows(absorbed)))
-        rows = rows if keep is None else rows.where(keep)
+        self._keep = F.lit(True) if keep is None else keep
         self._folder.create(self._marker)
-        # This is the hash by which Spark shuffles, so a task of the merge writes to few buckets.
-        self._commit(rows.withColumn("bucket", F.pmod(F.hash(self._key), self._buckets)), f"batch_id={batch_id}")
-        self._made.add(f"batch_id={batch_id}")
-        horizon = batch_id - folders.RETAINED_BATCHES
-        needed = set().union(*self._current(horizon).values())
-        self._retire(f"batch_id={done}" for done in self._batch_ids() if done < horizon and done not in needed)
+        self.write(self._with_bucket(changes), batch_id)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table. With ``keys`` only the rows of those keys are merged and returned."""
-        current = self._current()
-        rows = self._rows(current)
-        if keys is not None:
-            rows = rows.join(keys, self._key, "left_semi")
-        merged = self._merge(rows) if any(len(batches) > 1 for batches in current.values()) else rows
-        return merged.select(*self._schema.names[:-1])
-
-    def _current(self, before: int | None = None) -> dict[int, list[int]]:
-        """For each bucket, the batches whose rows no later one has taken over."""
-        current: dict[int, list[int]] = {bucket: [] for bucket in range(self._buckets)}
-        for batch_id in self._batch_ids():
-            if before is None or batch_id < before:
-                for bucket, batches in current.items():
-                    batches[:] = [*(older for older in batches if not _is_absorbed(older, batch_id, bucket)), batch_id]
-        return current
+        """The table, or only the rows of ``keys``."""
+        rows = super().read()
+        return (rows if keys is None else rows.join(keys, self._key, "left_semi")).select(*self._schema.names[:-1])
 
-    def _rows(self, parts: Mapping[int, list[int]]) -> DataFrame:
-        """The stored rows of the given batches of each bucket."""
-        stored = {batch_id: self._folder.names(f"batch_id={batch_id}") for batch_id in set().union(*parts.values())}
-        wanted = ((batch_id, f"bucket={bucket}") for bucket, batches in parts.items() for batch_id in batches)
-        names = [f"batch_id={batch_id}/{bucket}" for batch_id, bucket in wanted if bucket in stored[batch_id]]
-        return self._scan(names).drop("bucket")
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash(self._key), self._buckets))

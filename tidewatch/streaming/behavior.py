@@ -26,10 +26,9 @@ def _keyed(histories: DataFrame) -> DataFrame:
 class UserHistories(StreamJob):
     """Keep each user's newest events per item in a keyed table that forgets idle users.
 
-    A batch upserts only the users it holds and need not read the table to do so. Users lie in ``buckets`` that
-    take turns at being merged, so choose enough of them for a batch to rewrite one in time. Expired and empty
-    histories are never returned, and leave the files once their bucket is merged after their expiry. The clock is
-    the latest arrival seen.
+    Users lie in ``buckets``, and a batch is merged with those that it touches and rewrites only them. Expired and
+    empty histories are never returned, and leave the files once their bucket is rewritten after their expiry. The
+    clock is the latest arrival seen.
 
     To mirror the table in a key-value store, pass its client as ``store``. It gets each batch's changed rows,
     and should set ``store_key`` until ``expires_at``, or delete it if the history is empty.
