@@ -1,11 +1,15 @@
 import random
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from corpus_pipeline import remove_repeated_lines
 from tests.llm.support import DOCS, edit_distance, prose, stored_rows, words_of
 from tests.support import assert_same_rows, data_folder, plan_of, random_texts, rows_of
+from tidewatch import session
 from tidewatch.llm import line_dedup
 from tidewatch.llm.edit_distance import bounded_edit_distance
 from tidewatch.llm.line_dedup import dedup_lines
@@ -73,6 +77,56 @@ def test_a_growing_limit_in_several_passes_equals_comparing_all_pairs(table, mon
     assert_same_rows(dedup_lines(table(DOCS, rows), 2, 8, 5, edit_percent=25), deduplicated(rows, 2, 8, 25))
 
 
+@pytest.fixture
+def working_tables(monkeypatch):
+    """For each working table that is written: its files' contents, and the rows of all that are on disk by then."""
+    store, rows_in, written = session.store, {}, []
+
+    def watched(rows, path, *options):
+        stored, folder = store(rows, path, *options), Path(urlsplit(path).path)
+        files = [pq.read_table(file) for file in folder.glob("*.parquet")]
+        rows_in[folder] = sum(map(len, files))
+        written.append((files, sum(count for place, count in rows_in.items() if place.exists())))
+        return stored
+
+    monkeypatch.setattr(session, "store", watched)
+    return written
+
+
+def test_each_pass_frees_its_working_tables(table, monkeypatch, working_tables):
+    rows = [(seed, f"{prose(10 + seed, seed)}\n{prose(10 + seed, seed)}!") for seed in range(60)]
+    characters, peaks = sum(len(text) for _, text in rows), []
+    for passes in (1, 3):
+        working_tables.clear()
+        monkeypatch.setattr(line_dedup, "CHARACTERS_PER_PASS", characters // passes)
+        found = dedup_lines(table(DOCS, rows), edit_percent=5)
+        assert_same_rows(found, [(doc_id, text.split("\n")[0], 2, 0, 1) for doc_id, text in rows])
+        peaks.append(max(on_disk for _, on_disk in working_tables))
+    assert peaks[1] < peaks[0] / 2
+
+
+def test_texts_that_share_only_an_opening_are_not_paired(table, monkeypatch):
+    confirmed, paired = line_dedup._confirmed, []
+
+    def counted(pairs, *others):
+        paired.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_confirmed", counted)
+    rows = [(doc_id, f"{prose(10, 0)} {letter * 60}") for doc_id, letter in enumerate("abcdefgh")]
+    assert_same_rows(dedup_lines(table(DOCS, rows), edit_percent=5).select("doc_id", "text"), rows)
+    assert paired == [0, 0]
+
+
+def test_the_search_builds_no_table_outside_spark(spark, table, monkeypatch):
+    line = prose(20, 0)
+    docs = table(DOCS, [(1, line), (2, f"{line}!")])
+    with monkeypatch.context() as patch:
+        patch.delattr(type(spark), "createDataFrame")
+        found = dedup_lines(docs, edit_percent=5)
+    assert_same_rows(found.select("doc_id", "text"), [(1, line), (2, "")])
+
+
 def test_evenly_spread_edits_count_up_to_the_limit_at_any_length(table):
     draw, expected = random.Random(0), []
     for length in (40, 59, 60, 86, 87, 162, 399, 400, 420, 486, 808, 3000):
