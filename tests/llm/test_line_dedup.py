@@ -105,6 +105,12 @@ def test_each_pass_frees_its_working_tables(table, monkeypatch, working_tables):
     assert peaks[1] < peaks[0] / 2
 
 
+def test_distinct_lines_are_stored_in_order_of_length(table, working_tables):
+    dedup_lines(table(DOCS, [(seed, prose(5 + seed * 7 % 40, seed)) for seed in range(100)]), edit_percent=5)
+    lengths = [file["length"].to_pylist() for file in working_tables[0][0]]
+    assert sum(map(len, lengths)) == 100 and lengths == [sorted(some) for some in lengths]
+
+
 def test_texts_that_share_only_an_opening_are_not_paired(table, monkeypatch):
     confirmed, paired = line_dedup._confirmed, []
 
