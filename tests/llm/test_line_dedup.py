@@ -1,6 +1,7 @@
 import random
 from itertools import product
 from pathlib import Path
+from string import ascii_lowercase
 from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
@@ -124,6 +125,17 @@ def test_texts_that_share_only_an_opening_are_not_paired(table, monkeypatch):
     assert paired == [0, 0]
 
 
+@pytest.mark.parametrize("lines_per_tile", [100, 2048])
+def test_a_family_of_similar_lines_is_searched_without_listing_its_pairs(table, working_tables, lines_per_tile):
+    # Made up for the test: lines that counts cannot tell apart, and altered copies of the last twenty.
+    draw = random.Random(0)
+    family = [f"{prose(30, 0)[:70]}{''.join(draw.sample(ascii_lowercase, 26))}" for _ in range(300)]
+    rows = list(enumerate([*family, *(f"{line[:75]}#{line[76:-1]}#" for line in family[-20:])]))
+    found = dedup_lines(table(DOCS, rows), lines_per_tile=lines_per_tile, edit_percent=5)
+    assert_same_rows(found.select("doc_id", "text"), enumerate([*family, *[""] * 20]))
+    assert max(sum(map(len, files)) for files, _ in working_tables) < 20 * len(rows)
+
+
 def test_the_search_builds_no_table_outside_spark(spark, table, monkeypatch):
     line = prose(20, 0)
     docs = table(DOCS, [(1, line), (2, f"{line}!")])
