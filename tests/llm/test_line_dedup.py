@@ -6,13 +6,14 @@ from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import remove_repeated_lines
 from tests.llm.support import DOCS, edit_distance, prose, stored_rows, words_of
 from tests.support import assert_same_rows, data_folder, plan_of, random_texts, rows_of
 from tidewatch import session
 from tidewatch.llm import line_dedup
-from tidewatch.llm.edit_distance import bounded_edit_distance
+from tidewatch.llm.edit_distance import bounded_edit_distance, within_edits
 from tidewatch.llm.line_dedup import dedup_lines
 from tidewatch.llm.queries import deduplicated_lines
 
@@ -55,6 +56,32 @@ def test_the_banded_distance_equals_the_full_one(table, limit):
     assert_same_rows(rows.select("*", bounded_edit_distance(rows.a, rows.b, limit)), [*expected, (None, "a", None)])
 
 
+def test_long_texts_are_within_their_distance_and_no_less(table):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("abé😀 ", k=draw.randint(700, 1400))) for _ in range(20)] + ["ab" * 500, "a" * 1024]
+    pairs = [(text, edited(text, draw.randint(2, 80), draw) + "#") for text in texts]
+    pairs += [(text, other) for text in texts for other in (text[:300] + text[420:], f"#{text[::-1]}", "")]
+    rows = table("a string, b string", [*pairs, *(pair[::-1] for pair in pairs), (texts[0], None), (None, "a")])
+    rows = session.store(rows.withColumn("distance", F.coalesce(F.levenshtein("a", "b"), F.lit(1))))
+    found = rows.select(*(within_edits(rows.a, rows.b, rows.distance - less).alias(f"less_{less}") for less in (0, 1)))
+    assert_same_rows(found, [(True, False)] * 2 * len(pairs) + [(None, None)] * 2)
+
+
+def test_a_long_near_copy_is_found_without_measuring_it_whole(table, monkeypatch):
+    call_function = F.call_function
+
+    def short_only(name, first, *others):
+        if name == "levenshtein":
+            first = F.when(F.length(first) < 1000, first).otherwise(F.raise_error("measured whole"))
+        return call_function(name, first, *others)
+
+    monkeypatch.setattr(F, "call_function", short_only)
+    # The prose and its altered copy are made up for the test.
+    line = prose(4000, 0)
+    docs = table(DOCS, [(1, line), (2, edited(line, len(line) // 40, random.Random(0)))])
+    assert_same_rows(dedup_lines(docs, edit_percent=5).select("doc_id", "text"), [(1, line), (2, "")])
+
+
 @pytest.mark.parametrize(("max_edits", "min_length", "lines_per_tile"), [(2, 8, 2048), (3, 4, 5), (0, 1, 2048)])
 def test_lines_go_as_if_all_pairs_were_compared(table, max_edits, min_length, lines_per_tile):
     draw = random.Random(max_edits)
