@@ -82,6 +82,33 @@ def test_a_long_near_copy_is_found_without_measuring_it_whole(table, monkeypatch
     assert_same_rows(dedup_lines(docs, edit_percent=5).select("doc_id", "text"), [(1, line), (2, "")])
 
 
+def test_few_edits_are_counted_exactly_without_the_quadratic_distance(table, monkeypatch):
+    draw, call_function = random.Random(0), F.call_function
+    texts = ["".join(draw.choices(letters, k=draw.randint(150, 600))) for letters in ["ab", "abcdefé😀 "] * 100]
+    pairs = [(text, edited(text, draw.randint(0, 10), draw)) for text in [*texts, *["ab" * 128, "a" * 256] * 10]]
+    pairs += [(text, other) for text in texts[:6] for other in (text[9:], text[:-9], f"####{text[:-5]}")]
+    pairs += [(text * 12, edited(text * 12, 100, draw)) for text in texts[:4]]
+    rows = table("a string, b string", [*pairs, *(pair[::-1] for pair in pairs)])
+    rows = session.store(rows.withColumn("distance", F.levenshtein("a", "b")))
+
+    def refused(name, *arguments):
+        return F.raise_error("quadratic").cast("int") if name == "levenshtein" else call_function(name, *arguments)
+
+    monkeypatch.setattr(F, "call_function", refused)
+    rows = rows.withColumn("more", F.explode(F.lit([-1, 0, 1])))
+    close = within_edits(rows.a, rows.b, rows.distance + rows.more, pieces_from=10**6)
+    found = rows.select("more", close.alias("close"))
+    assert_same_rows(found, [(-1, False), (0, True), (1, True)] * 2 * len(pairs))
+
+
+def test_lines_meet_whatever_scripts_they_mix(table):
+    # Made up for the test: random letters, and copies in which two are replaced from another script.
+    draw, scripts = random.Random(0), ["abcdef", "aéñłš§", "a“”–…’", "абвэюя", "αβγχψω", "水火木金土日", "a😀😁😂אב"]
+    lines = [("".join(draw.choices(own, k=50)), other[-1]) for own, other in product(scripts, repeat=2)]
+    docs = table(DOCS, enumerate(f"{line}\n{mark}{line[1:-1]}{mark}" for line, mark in lines))
+    assert_same_rows(dedup_lines(docs).select("doc_id", "text"), enumerate(line for line, _ in lines))
+
+
 @pytest.mark.parametrize(("max_edits", "min_length", "lines_per_tile"), [(2, 8, 2048), (3, 4, 5), (0, 1, 2048)])
 def test_lines_go_as_if_all_pairs_were_compared(table, max_edits, min_length, lines_per_tile):
     draw = random.Random(max_edits)
